@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenpulse.functions.joins import bounded_broadcast
-from tokenpulse.operators.market import forward_return, with_daily_return
+from tokenpulse.operators.market import CLOSES_CTE, forward_return, with_daily_return
+from tokenpulse.operators.sentiment import DAILY_SENTIMENT_CTE, ROLLING_CTE
 
 LAGS = (0, 1, 7, 14, 30)
 PEG_TOLERANCE = 0.02
@@ -256,3 +257,140 @@ def market_mood_index(panel: DataFrame, window_days: int = 7) -> DataFrame:
         calm.alias("calm_component"),
         mood.alias("mood"),
     )
+
+
+# Reference SQL (DuckDB, over the input tables) stating what the operators return.
+
+PANEL_CTE = f"""
+{DAILY_SENTIMENT_CTE},
+{CLOSES_CTE},
+panel AS (
+    SELECT r.symbol, r.collected_at, r.price, r.daily_return, d.mentions, d.mean_score, d.weighted_score
+    FROM returns r LEFT JOIN daily d ON d.token = r.symbol AND d.day = r.collected_at
+)
+"""
+
+SENTIMENT_VS_PRICE_SQL = f"WITH {PANEL_CTE} SELECT * FROM panel"
+
+LAGGED_CORRELATION_SQL = f"""
+WITH {PANEL_CTE},
+lags AS (SELECT unnest([0, 1, 7, 14, 30]) AS lag),
+pairs AS (
+    SELECT x.symbol, l.lag, x.mean_score AS x, y.daily_return AS y
+    FROM panel x CROSS JOIN lags l
+    JOIN panel y ON y.symbol = x.symbol AND y.collected_at = x.collected_at + l.lag
+    WHERE x.mean_score IS NOT NULL AND y.daily_return IS NOT NULL
+),
+agg AS (
+    SELECT symbol, lag, count(*) AS pairs, corr(x, y) AS c, var_samp(x) AS vx, var_samp(y) AS vy
+    FROM pairs GROUP BY 1, 2
+)
+SELECT s.symbol, CAST(l.lag AS INTEGER) AS lag, coalesce(a.pairs, 0) AS pairs,
+       CASE WHEN a.pairs >= 3 AND a.vx > 0 AND a.vy > 0 THEN a.c END AS correlation
+FROM (SELECT DISTINCT symbol FROM panel) s CROSS JOIN lags l
+LEFT JOIN agg a ON a.symbol = s.symbol AND a.lag = l.lag
+"""
+
+NEXT_DAY_CTE = """
+next_day AS (
+    SELECT x.symbol, x.mean_score AS x, y.daily_return AS y
+    FROM panel x JOIN panel y ON y.symbol = x.symbol AND y.collected_at = x.collected_at + 1
+    WHERE x.mean_score IS NOT NULL AND y.daily_return IS NOT NULL
+)
+"""
+
+RESPONSE_ASYMMETRY_SQL = f"""
+WITH {PANEL_CTE}, {NEXT_DAY_CTE}
+SELECT s.symbol,
+       count(n.x) FILTER (WHERE n.x < 0) AS negative_days,
+       count(n.x) FILTER (WHERE n.x > 0) AS positive_days,
+       avg(n.y) FILTER (WHERE n.x < 0) AS return_after_negative,
+       avg(n.y) FILTER (WHERE n.x > 0) AS return_after_positive
+FROM (SELECT DISTINCT symbol FROM panel WHERE mean_score IS NOT NULL) s
+LEFT JOIN next_day n ON n.symbol = s.symbol
+GROUP BY 1
+"""
+
+SENTIMENT_RETURN_REGRESSION_SQL = f"""
+WITH {PANEL_CTE}, {NEXT_DAY_CTE},
+agg AS (
+    SELECT symbol, count(*) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
+           covar_samp(x, y) AS sxy, var_samp(x) AS vx, var_samp(y) AS vy
+    FROM next_day GROUP BY 1
+)
+SELECT symbol, n,
+       CASE WHEN n >= 3 AND vx > 0 THEN slope END AS slope,
+       CASE WHEN n >= 3 AND vx > 0 THEN intercept END AS intercept,
+       CASE WHEN n >= 3 AND vx > 0 AND vy > 0 THEN sxy * sxy / (vx * vy) END AS r2
+FROM agg
+"""
+
+DEPEG_DAYS_SQL = f"""
+WITH {DAILY_SENTIMENT_CTE}, {CLOSES_CTE}
+SELECT c.symbol, c.collected_at, c.price, c.price / p.peg_usd - 1 AS deviation, d.mentions, d.mean_score
+FROM closes c JOIN stable_pegs p ON p.symbol = c.symbol
+LEFT JOIN daily d ON d.token = c.symbol AND d.day = c.collected_at
+WHERE c.price IS NOT NULL AND abs(c.price - p.peg_usd) / p.peg_usd > 0.02
+"""
+
+NEWS_EVENT_RETURNS_SQL = f"""
+WITH {DAILY_SENTIMENT_CTE}, {CLOSES_CTE}
+SELECT d.token, d.day, d.mean_score,
+       CASE WHEN c0.price <> 0 THEN c1.price / c0.price - 1 END AS ret_1d,
+       CASE WHEN c0.price <> 0 THEN c7.price / c0.price - 1 END AS ret_7d,
+       CASE WHEN c0.price <> 0 THEN c30.price / c0.price - 1 END AS ret_30d
+FROM daily d
+LEFT JOIN closes c0 ON c0.symbol = d.token AND c0.collected_at = d.day
+LEFT JOIN closes c1 ON c1.symbol = d.token AND c1.collected_at = d.day + 1
+LEFT JOIN closes c7 ON c7.symbol = d.token AND c7.collected_at = d.day + 7
+LEFT JOIN closes c30 ON c30.symbol = d.token AND c30.collected_at = d.day + 30
+"""
+
+SENTIMENT_TURNS_SQL = f"""
+WITH {DAILY_SENTIMENT_CTE}, {ROLLING_CTE}, {CLOSES_CTE},
+s AS (
+    SELECT *, lag(mean_score_7d) OVER (PARTITION BY token ORDER BY day) AS previous_score
+    FROM rolling WHERE mean_score_7d IS NOT NULL
+)
+SELECT s.token, s.day, s.previous_score, s.mean_score_7d,
+       CASE WHEN c0.price <> 0 THEN c30.price / c0.price - 1 END AS ret_30d
+FROM s
+LEFT JOIN closes c0 ON c0.symbol = s.token AND c0.collected_at = s.day
+LEFT JOIN closes c30 ON c30.symbol = s.token AND c30.collected_at = s.day + 30
+WHERE s.mean_score_7d > 0 AND s.previous_score <= 0
+"""
+
+MARKET_CAP_RANK_DAILY_SQL = f"""
+WITH {CLOSES_CTE}
+SELECT collected_at, symbol,
+       CAST(row_number() OVER (PARTITION BY collected_at ORDER BY market_cap DESC, symbol ASC) AS INTEGER) AS rank,
+       market_cap,
+       CASE WHEN sum(market_cap) OVER (PARTITION BY collected_at) <> 0
+            THEN market_cap / sum(market_cap) OVER (PARTITION BY collected_at) END AS share
+FROM closes WHERE market_cap IS NOT NULL
+"""
+
+MARKET_BREADTH_DAILY_SQL = f"""
+WITH {CLOSES_CTE}
+SELECT collected_at, count(*) AS symbols,
+       count(*) FILTER (WHERE daily_return > 0) AS advancing,
+       count(*) FILTER (WHERE daily_return < 0) AS declining,
+       sum(market_cap) AS total_market_cap
+FROM returns GROUP BY 1
+"""
+
+MONTHLY_VOLATILITY_SQL = f"""
+WITH {CLOSES_CTE}
+SELECT symbol, CAST(date_trunc('month', collected_at) AS DATE) AS month,
+       count(daily_return) AS returns, avg(daily_return) AS mean_return,
+       CASE WHEN count(daily_return) >= 2 THEN stddev_samp(daily_return) END AS volatility
+FROM returns GROUP BY 1, 2
+"""
+
+TOKEN_COVERAGE_SQL = f"""
+WITH {CLOSES_CTE}
+SELECT symbol, min(collected_at) AS first_day, max(collected_at) AS last_day,
+       count(*) AS days_with_close,
+       datediff('day', min(collected_at), max(collected_at)) + 1 - count(*) AS missing_days
+FROM closes GROUP BY 1
+"""

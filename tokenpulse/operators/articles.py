@@ -74,8 +74,9 @@ def valid(converted: DataFrame) -> DataFrame:
     return converted.where(F.col("published_at").isNotNull() & F.col("score").isNotNull())
 
 
-def in_request_window(col: Column = F.col("published_at")) -> Column:
+def in_request_window(col: Column | None = None) -> Column:
     """Published in [start_date, end_date) of the request, UTC midnights."""
+    col = F.col("published_at") if col is None else col
     return (col >= midnight(F.col("start_date"))) & (col < midnight(F.col("end_date")))
 
 

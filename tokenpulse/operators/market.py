@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenpulse.functions.joins import bounded_broadcast
+from tokenpulse.functions.sqltext import utc_day
 from tokenpulse.functions.time import day_of, epoch_ms_to_second, midnight, month_of
 
 SERIES = {"prices": "price", "market_caps": "market_cap", "total_volumes": "volume"}
@@ -121,8 +122,9 @@ def stamp_symbols(aligned: DataFrame, coins: DataFrame) -> DataFrame:
     return aligned.join(m, "coin_id", "inner")
 
 
-def in_range(col: Column = F.col("date")) -> Column:
+def in_range(col: Column | None = None) -> Column:
     """Tick inside [start_date, end_date) of its request, UTC midnights."""
+    col = F.col("date") if col is None else col
     return (col >= midnight(F.col("start_date"))) & (col < midnight(F.col("end_date")))
 
 
@@ -226,3 +228,48 @@ def forward_return(closes: DataFrame, days: int, name: str) -> DataFrame:
 
 def month_column(col: str = "collected_at") -> Column:
     return month_of(F.col(col))
+
+
+# Reference SQL (DuckDB, over the input tables) stating what the operators return.
+
+def closes_cte(source: str = "market_ticks") -> str:
+    """CTEs ``closes`` and ``returns``: daily closes of the ticks in ``source``."""
+    return f"""
+closes AS (
+    SELECT collected_at, symbol, price, volume, market_cap FROM (
+        SELECT {utc_day('date')} AS collected_at, symbol, price, volume, market_cap,
+               row_number() OVER (
+                   PARTITION BY symbol, {utc_day('date')}
+                   ORDER BY date DESC, price DESC NULLS LAST, volume DESC NULLS LAST,
+                            market_cap DESC NULLS LAST
+               ) AS rn
+        FROM {source}
+    ) WHERE rn = 1
+),
+returns AS (
+    SELECT c.*, CASE WHEN p.price <> 0 THEN c.price / p.price - 1 END AS daily_return
+    FROM closes c LEFT JOIN closes p ON p.symbol = c.symbol AND p.collected_at = c.collected_at - 1
+)
+"""
+
+
+CLOSES_CTE = closes_cte()
+
+DAILY_PRICES_SQL = f"WITH {CLOSES_CTE} SELECT * FROM closes"
+
+DAILY_OHLC_SQL = f"""
+WITH p AS (SELECT *, {utc_day('date')} AS day FROM market_ticks WHERE price IS NOT NULL),
+o AS (
+    SELECT symbol, day, price AS open FROM (
+        SELECT *, row_number() OVER (PARTITION BY symbol, day ORDER BY date ASC, price ASC) AS rn FROM p
+    ) WHERE rn = 1
+),
+c AS (
+    SELECT symbol, day, price AS close FROM (
+        SELECT *, row_number() OVER (PARTITION BY symbol, day ORDER BY date DESC, price DESC) AS rn FROM p
+    ) WHERE rn = 1
+),
+a AS (SELECT symbol, day, max(price) AS high, min(price) AS low, count(*) AS ticks FROM p GROUP BY 1, 2)
+SELECT a.day, a.symbol, o.open, a.high, a.low, c.close, a.ticks
+FROM a JOIN o USING (symbol, day) JOIN c USING (symbol, day)
+"""

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tokenpulse.functions.joins import bounded_broadcast
 from tokenpulse.functions.numbers import decimal_text_to_double
+from tokenpulse.functions.sqltext import decimal_sql as _num
 from tokenpulse.functions.text import is_crypto_ticker, strip_crypto_prefix
+from tokenpulse.operators.tokens import TOKENS_CTE
 from tokenpulse.schemas import MENTION_FACTS
 
 ARTICLE_COLUMNS = [
@@ -95,3 +97,66 @@ def unknown_token_mentions(articles: DataFrame, tokens: DataFrame) -> DataFrame:
         F.min("published_at").alias("first_seen"),
         F.max("published_at").alias("last_seen"),
     )
+
+
+# Reference SQL (DuckDB, over the input tables) stating what the operators return.
+
+def mention_elements_cte(source: str = "news_articles") -> str:
+    """CTE ``mention_elements``: one row per mention element of the articles in ``source``."""
+    return f"""
+mention_elements AS (
+    SELECT published_at, title, url, source, source_domain, relevance_score,
+           overall_sentiment_score, overall_sentiment_label,
+           unnest(ticker_sentiment) AS item,
+           unnest(range(len(ticker_sentiment))) AS element
+    FROM {source}
+)
+"""
+
+
+def mention_facts_cte(source: str = "news_articles") -> str:
+    """CTEs ending in ``mentions``: mention facts of the articles in ``source``."""
+    return f"""
+{TOKENS_CTE},
+{mention_elements_cte(source)},
+mentions AS (
+    SELECT m.published_at, m.title, m.url, m.source, m.source_domain,
+           m.relevance_score AS overall_relevance_score,
+           m.overall_sentiment_score, m.overall_sentiment_label,
+           replace(m.item.ticker, 'CRYPTO:', '') AS token,
+           t.name AS token_name,
+           {_num('m.item.relevance_score')} AS token_relevance_score,
+           m.item.ticker_sentiment_label AS token_sentiment_label,
+           {_num('m.item.ticker_sentiment_score')} AS token_sentiment_score
+    FROM mention_elements m JOIN tokens t ON replace(m.item.ticker, 'CRYPTO:', '') = t.symbol
+    WHERE starts_with(m.item.ticker, 'CRYPTO:')
+)
+"""
+
+
+MENTION_ELEMENTS_CTE = mention_elements_cte()
+MENTION_FACTS_CTE = mention_facts_cte()
+
+TOKEN_MENTIONS_SQL = f"WITH {MENTION_FACTS_CTE} SELECT * FROM mentions"
+
+ALL_MENTIONS_SQL = f"""
+WITH {MENTION_ELEMENTS_CTE}
+SELECT published_at, url, CAST(element AS INTEGER) AS element, item.ticker AS ticker,
+       {_num('item.relevance_score')} AS relevance_score,
+       {_num('item.ticker_sentiment_score')} AS sentiment_score,
+       item.ticker_sentiment_label AS sentiment_label,
+       starts_with(item.ticker, 'CRYPTO:') AS is_crypto
+FROM mention_elements
+"""
+
+UNKNOWN_TOKEN_MENTIONS_SQL = f"""
+WITH {TOKENS_CTE}, {MENTION_ELEMENTS_CTE},
+crypto AS (
+    SELECT replace(item.ticker, 'CRYPTO:', '') AS token, url, published_at
+    FROM mention_elements WHERE starts_with(item.ticker, 'CRYPTO:')
+)
+SELECT token, count(*) AS mentions, count(DISTINCT url) AS articles,
+       min(published_at) AS first_seen, max(published_at) AS last_seen
+FROM crypto WHERE token NOT IN (SELECT symbol FROM tokens WHERE symbol IS NOT NULL)
+GROUP BY token
+"""

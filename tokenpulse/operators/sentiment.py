@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tokenpulse.functions.sqltext import utc_day, utc_month
 from tokenpulse.functions.time import day_of, month_of
+from tokenpulse.operators.mentions import MENTION_FACTS_CTE
 
 BULLISH_LABELS = ("Bullish", "Somewhat-Bullish")
 BEARISH_LABELS = ("Bearish", "Somewhat-Bearish")
@@ -227,3 +229,104 @@ def approx_top_tickers(articles: DataFrame, share: float = 0.01) -> DataFrame:
     counts = tickers.groupBy("ticker").agg(F.count(F.lit(1)).alias("approx_count"))
     total = counts.agg(F.sum("approx_count")).first()[0] or 0
     return counts.where(F.col("approx_count") >= F.lit(share * total))
+
+
+# Reference SQL (DuckDB, over the input tables) stating what the operators return.
+
+DAILY_SENTIMENT_CTE = f"""
+{MENTION_FACTS_CTE},
+daily AS (
+    SELECT token, {utc_day('published_at')} AS day,
+           count(*) AS mentions,
+           count(DISTINCT url) AS articles,
+           avg(token_sentiment_score) AS mean_score,
+           CASE WHEN sum(CASE WHEN token_sentiment_score IS NOT NULL THEN token_relevance_score END) <> 0
+                THEN sum(token_sentiment_score * token_relevance_score)
+                     / sum(CASE WHEN token_sentiment_score IS NOT NULL THEN token_relevance_score END)
+           END AS weighted_score,
+           count(*) FILTER (WHERE token_sentiment_score > 0) AS positive,
+           count(*) FILTER (WHERE token_sentiment_score < 0) AS negative
+    FROM mentions GROUP BY 1, 2
+)
+"""
+
+DAILY_TOKEN_SENTIMENT_SQL = f"WITH {DAILY_SENTIMENT_CTE} SELECT * FROM daily"
+
+MONTHLY_TOKEN_SENTIMENT_SQL = f"""
+WITH {MENTION_FACTS_CTE}
+SELECT token, {utc_month('published_at')} AS month,
+       count(*) AS mentions, count(DISTINCT url) AS articles,
+       avg(token_sentiment_score) AS mean_score,
+       count(*) FILTER (WHERE token_sentiment_label IN ('Bullish', 'Somewhat-Bullish')) / count(*) AS bullish_share,
+       count(*) FILTER (WHERE token_sentiment_label IN ('Bearish', 'Somewhat-Bearish')) / count(*) AS bearish_share
+FROM mentions GROUP BY 1, 2
+"""
+
+ROLLING_CTE = f"""
+rolling_m AS (SELECT token, {utc_day('published_at')} AS day, token_sentiment_score AS s FROM mentions),
+rolling_days AS (SELECT DISTINCT token, day FROM rolling_m),
+rolling AS (
+    SELECT d.token, d.day, count(*) AS mentions_7d, avg(m.s) AS mean_score_7d
+    FROM rolling_days d JOIN rolling_m m ON m.token = d.token AND m.day BETWEEN d.day - 6 AND d.day
+    GROUP BY 1, 2
+)
+"""
+
+ROLLING_7D_SENTIMENT_SQL = f"WITH {MENTION_FACTS_CTE}, {ROLLING_CTE} SELECT * FROM rolling"
+
+TOP_TOKENS_DAILY_SQL = f"""
+WITH {DAILY_SENTIMENT_CTE}
+SELECT day, rank, token, mentions, mean_score FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY mentions DESC, token ASC) AS INTEGER) AS rank
+    FROM daily
+) WHERE rank <= 10
+"""
+
+MOST_NEGATIVE_ARTICLES_SQL = f"""
+WITH {MENTION_FACTS_CTE}
+SELECT token, month, rank, published_at, url, title, token_sentiment_score FROM (
+    SELECT *, {utc_month('published_at')} AS month,
+           CAST(row_number() OVER (
+               PARTITION BY token, {utc_month('published_at')}
+               ORDER BY token_sentiment_score ASC, published_at ASC, url ASC NULLS LAST, title ASC NULLS LAST
+           ) AS INTEGER) AS rank
+    FROM mentions WHERE token_sentiment_score IS NOT NULL
+) WHERE rank <= 5
+"""
+
+SENTIMENT_EWMA_SQL = f"""
+WITH RECURSIVE {DAILY_SENTIMENT_CTE},
+s AS (
+    SELECT token, day, mean_score, row_number() OVER (PARTITION BY token ORDER BY day) AS rn
+    FROM daily WHERE mean_score IS NOT NULL
+),
+e AS (
+    SELECT token, rn, day, mean_score, mean_score AS ewma FROM s WHERE rn = 1
+    UNION ALL
+    SELECT s.token, s.rn, s.day, s.mean_score,
+           CAST(0.2 AS DOUBLE) * s.mean_score + (1.0 - CAST(0.2 AS DOUBLE)) * e.ewma
+    FROM e JOIN s ON s.token = e.token AND s.rn = e.rn + 1
+)
+SELECT token, day, mean_score, ewma FROM e
+"""
+
+CO_MENTIONED_PAIRS_SQL = f"""
+WITH {MENTION_FACTS_CTE},
+art AS (SELECT DISTINCT url, published_at, token FROM mentions WHERE url IS NOT NULL)
+SELECT {utc_month('a.published_at')} AS month, a.token AS token_a, b.token AS token_b, count(*) AS articles
+FROM art a JOIN art b ON a.url = b.url AND a.published_at = b.published_at AND a.token < b.token
+GROUP BY 1, 2, 3
+"""
+
+ARTICLE_LABEL_DAILY_SQL = f"""
+SELECT {utc_day('published_at')} AS day, overall_sentiment_label,
+       count(*) AS articles, avg(overall_sentiment_score) AS mean_score
+FROM news_articles GROUP BY 1, 2
+"""
+
+SOURCE_SENTIMENT_MONTHLY_SQL = f"""
+SELECT source_domain, {utc_month('published_at')} AS month, count(*) AS articles,
+       count(DISTINCT url) AS distinct_urls, avg(overall_sentiment_score) AS mean_score,
+       avg(relevance_score) AS mean_relevance
+FROM news_articles GROUP BY 1, 2
+"""

@@ -90,3 +90,38 @@ def symbol_conflicts(candidates: DataFrame) -> DataFrame:
         )
         .where(F.col("coins") > 1)
     )
+
+
+# Reference SQL (DuckDB, over the input tables) stating what the operators return.
+
+# CTEs: first coin per symbol as sent, distinct codes, dimension rows with positions.
+TOKENS_CTE = """
+first_coins AS (
+    SELECT symbol, position, id, name FROM (
+        SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY position) AS rn
+        FROM coin_list WHERE symbol IS NOT NULL
+    ) WHERE rn = 1
+),
+codes AS (
+    SELECT DISTINCT currency_code AS code, upper(currency_code) AS symbol
+    FROM currency_list WHERE currency_code IS NOT NULL
+),
+token_candidates AS (
+    SELECT f.id AS coingecko_id, upper(f.symbol) AS symbol, f.name, f.position
+    FROM first_coins f JOIN codes c ON upper(f.symbol) = c.symbol
+),
+tokens AS (SELECT coingecko_id, symbol, name FROM token_candidates)
+"""
+
+FIRST_PER_SYMBOL_SQL = f"WITH {TOKENS_CTE} SELECT symbol, position, id, name FROM first_coins"
+
+DISTINCT_CODES_SQL = f"WITH {TOKENS_CTE} SELECT code, symbol FROM codes"
+
+TOKEN_DIMENSION_SQL = f"WITH {TOKENS_CTE} SELECT coingecko_id, symbol, name FROM tokens"
+
+SYMBOL_CONFLICTS_SQL = f"""
+WITH {TOKENS_CTE}
+SELECT symbol, count(DISTINCT coingecko_id) AS coins, count(*) AS rows,
+       arg_max(coingecko_id, position) AS price_coin
+FROM token_candidates GROUP BY symbol HAVING count(DISTINCT coingecko_id) > 1
+"""

@@ -7,11 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tokenpulse.functions.sqltext import utc_day, utc_month
 from tokenpulse.operators.market import daily_prices
-from tokenpulse.plans.load import _as_date, load_market
+from tokenpulse.operators.tokens import TOKENS_CTE
+from tokenpulse.plans.load import _as_date, load_market, loaded_ticks_cte
 from tokenpulse.plans.refresh import RESTATE, refresh_daily_prices, touched_months
 from tokenpulse.sources import lake
-from tokenpulse.sources.landing import MARKET, NEWS
+from tokenpulse.sources.landing import MARKET, NEWS, TRIAGE_CTE
 
 
 def _days(start: dt.date, end: dt.date):
@@ -100,3 +102,50 @@ def restated_closes(spark: SparkSession, root: str, months: list[dt.date]) -> Da
     """Daily closes recomputed from the price lake for the given months (no write)."""
     ticks = lake.scan_lake_where(spark, root, lake.PRICES, lambda c: F.trunc(c, "month").isin(months))
     return daily_prices(ticks)
+
+
+# Reference SQL (DuckDB, over the input tables) for the plans above, with the ranges the
+# ready-made jobs use.
+
+BACKFILL_MANIFEST_SQL = f"""
+WITH {TOKENS_CTE}
+SELECT 'news' AS kind, CAST(NULL AS VARCHAR) AS request_key, CAST(d AS DATE) AS start_date,
+       CAST(d AS DATE) + 1 AS end_date
+FROM range(DATE '2023-07-01', DATE '2024-07-01', INTERVAL 1 DAY) t(d)
+UNION ALL
+SELECT DISTINCT 'market', coingecko_id, DATE '2023-07-01', DATE '2024-07-01' FROM tokens
+"""
+
+MISSING_REQUESTS_SQL = f"""
+WITH {TOKENS_CTE}, {TRIAGE_CTE},
+days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2023-07-01', DATE '2024-07-01', INTERVAL 1 DAY) t(d)),
+coins AS (SELECT DISTINCT coingecko_id FROM tokens)
+SELECT 'news' AS kind, CAST(NULL AS VARCHAR) AS request_key, day FROM days
+WHERE NOT EXISTS (
+    SELECT 1 FROM chosen c WHERE c.kind = 'news' AND c.request_key IS NULL AND c.start_date = days.day)
+UNION ALL
+SELECT 'market', k.coingecko_id, d.day FROM coins k CROSS JOIN days d
+WHERE NOT EXISTS (
+    SELECT 1 FROM chosen c WHERE c.kind = 'market' AND c.request_key = k.coingecko_id
+      AND c.start_date <= d.day AND d.day < c.end_date)
+"""
+
+BACKFILL_CLOSES_SQL = f"""
+WITH {loaded_ticks_cte('2023-10-01', '2024-01-01')},
+backfilled AS (SELECT * FROM new_ticks),
+merged AS (
+    SELECT date, symbol, price, volume, market_cap FROM market_ticks o
+    WHERE NOT EXISTS (SELECT 1 FROM backfilled n WHERE n.symbol = o.symbol AND n.date = o.date)
+    UNION ALL
+    SELECT date, symbol, price, volume, market_cap FROM backfilled
+),
+months AS (SELECT DISTINCT {utc_month('date')} AS month FROM backfilled)
+SELECT collected_at, symbol, price, volume, market_cap FROM (
+    SELECT {utc_day('date')} AS collected_at, symbol, price, volume, market_cap,
+           row_number() OVER (
+               PARTITION BY symbol, {utc_day('date')}
+               ORDER BY date DESC, price DESC NULLS LAST, volume DESC NULLS LAST, market_cap DESC NULLS LAST
+           ) AS rn
+    FROM merged WHERE {utc_month('date')} IN (SELECT month FROM months)
+) WHERE rn = 1
+"""

@@ -6,9 +6,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tokenpulse.plans.load import load_market, load_news
+from tokenpulse.operators.market import closes_cte
+from tokenpulse.operators.mentions import mention_facts_cte
+from tokenpulse.plans.load import loaded_ticks_cte, load_market, load_news
 from tokenpulse.plans.refresh import RESTATE, refresh_daily_prices, refresh_mentions
 from tokenpulse.sources import lake
+from tokenpulse.sources.landing import TOP_ARTICLES_CTE, TRIAGE_CTE
 
 DATABASE = "tokenpulse"
 
@@ -45,3 +48,16 @@ def run_daily_load(
     refresh_mentions(spark, root, tokens, mode, batch=news)
     lake.register_lake(spark, database, root)
     return lake.scan_lake(spark, root, lake.MENTIONS)
+
+
+# Reference SQL (DuckDB, over the input tables) for a run over the whole landing table.
+
+RUN_DAILY_LOAD_SQL = f"""
+WITH {TRIAGE_CTE}, {TOP_ARTICLES_CTE}, {mention_facts_cte('loaded')}
+SELECT * FROM mentions
+"""
+
+LANDING_TO_DAILY_CLOSES_SQL = f"""
+WITH {loaded_ticks_cte()}, {closes_cte('new_ticks')}
+SELECT * FROM closes
+"""

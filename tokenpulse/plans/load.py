@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenpulse import schemas
+from tokenpulse.functions.sqltext import utc_midnight
 from tokenpulse.functions.time import day_of
 from tokenpulse.operators import articles as art
 from tokenpulse.operators import market as mkt
-from tokenpulse.operators.tokens import price_coins, token_candidates
+from tokenpulse.operators.tokens import TOKENS_CTE, price_coins, token_candidates
 from tokenpulse.sources import lake
 from tokenpulse.sources import landing as land
 
@@ -246,3 +247,46 @@ def load_market(
 def staging_folder(root: str, run_id: str) -> str:
     """Where a run stages intermediate tables; rewritten by a rerun of the same run id."""
     return f"{root.rstrip('/')}/_staging/{run_id}"
+
+
+# Reference SQL (DuckDB, over the input tables) stating what the loads return when they
+# cover the whole landing table.
+
+def loaded_ticks_cte(start: str = "2023-01-01", end: str = "2025-01-01") -> str:
+    """CTEs ending in ``new_ticks``: what a market load of requests starting in [start, end)
+    adds to the price lake."""
+    return f"""
+{TOKENS_CTE},
+{land.TRIAGE_CTE},
+{land._series_cte('chosen')},
+price_coins AS (
+    SELECT symbol, arg_max(coingecko_id, position) AS coingecko_id FROM token_candidates GROUP BY 1
+),
+stamped AS (
+    SELECT a.date, pc.symbol, a.price, a.volume, a.market_cap, c.fetched_at, c.response_id, c.start_date
+    FROM aligned a JOIN chosen c USING (response_id)
+    JOIN price_coins pc ON pc.coingecko_id = c.request_key
+    WHERE a.date >= {utc_midnight('c.start_date')} AND a.date < {utc_midnight('c.end_date')}
+      AND c.start_date >= DATE '{start}' AND c.start_date < DATE '{end}'
+),
+new_ticks AS (
+    SELECT date, symbol, price, volume, market_cap, start_date FROM (
+        SELECT *, dense_rank() OVER (
+                   PARTITION BY symbol, date ORDER BY fetched_at DESC, response_id DESC) AS dr
+        FROM stamped
+    ) WHERE dr = 1
+)
+"""
+
+
+LOADED_TICKS_CTE = loaded_ticks_cte()
+
+LOAD_MARKET_SQL = f"WITH {LOADED_TICKS_CTE} SELECT date, symbol, price, volume, market_cap FROM new_ticks"
+
+UPSERT_PRICES_SQL = f"""
+WITH {LOADED_TICKS_CTE}
+SELECT date, symbol, price, volume, market_cap FROM market_ticks o
+WHERE NOT EXISTS (SELECT 1 FROM new_ticks n WHERE n.symbol = o.symbol AND n.date = o.date)
+UNION ALL
+SELECT date, symbol, price, volume, market_cap FROM new_ticks
+"""

@@ -25,6 +25,7 @@ staged as their own table, which also cuts the lineage.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,13 +43,13 @@ REJECTS = "rejects"
 QUARANTINE = "quarantine"
 AUDIT = "audit"
 
-# Table folder -> (public schema, partition column, expression deriving it).
-LAYOUT: dict[str, tuple[T.StructType, str | None, Column | None]] = {
-    ARTICLES: (schemas.ARTICLES, "published_date", day_of(F.col("published_at"))),
+# Table folder -> (public schema, partition column, function deriving it).
+LAYOUT: dict[str, tuple[T.StructType, str | None, Callable[[], Column] | None]] = {
+    ARTICLES: (schemas.ARTICLES, "published_date", lambda: day_of(F.col("published_at"))),
     TOKENS: (schemas.TOKENS, None, None),
-    PRICES: (schemas.TICKS, "price_date", day_of(F.col("date"))),
-    CLOSES: (schemas.CLOSES, "collected_month", month_of(F.col("collected_at"))),
-    MENTIONS: (schemas.MENTION_FACTS, "published_month", month_of(F.col("published_at"))),
+    PRICES: (schemas.TICKS, "price_date", lambda: day_of(F.col("date"))),
+    CLOSES: (schemas.CLOSES, "collected_month", lambda: month_of(F.col("collected_at"))),
+    MENTIONS: (schemas.MENTION_FACTS, "published_month", lambda: month_of(F.col("published_at"))),
 }
 
 COMPRESSION = "zstd"
@@ -125,7 +126,7 @@ def _with_partition(df: DataFrame, table: str) -> DataFrame:
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
     if part_col is None:
         return df.select(cols)
-    return df.select(*cols, expr.alias(part_col))
+    return df.select(*cols, expr().alias(part_col))
 
 
 def write_table(df: DataFrame, root: str, table: str, mode: str = "overwrite") -> None:
@@ -250,7 +251,7 @@ def register_lake(spark: SparkSession, database: str, root: str) -> list[str]:
             continue
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         name = f"`{database}`.`{table}`"
-        if spark.catalog.tableExists(table, database) and _location(spark, name) != _qualified(
+        if spark.catalog.tableExists(f"{database}.{table}") and _location(spark, name) != _qualified(
             spark, location
         ):
             # An external table: dropping the definition leaves its files alone.

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tokenpulse.functions.sqltext import decimal_sql as _num
+from tokenpulse.functions.sqltext import utc_midnight
 from tokenpulse.schemas import BODY, BODY_TEXT, CORRUPT, FEED_ARTICLE
 
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
@@ -215,3 +217,222 @@ def read_market(landing: DataFrame) -> DataFrame:
         "fetched_at",
         *[F.col(f"parsed.{s}").alias(s) for s in SERIES],
     )
+
+
+# Reference SQL (DuckDB, over the input tables) stating what the functions return.
+
+def _is_array(path: str) -> str:
+    return f"coalesce(json_type(body, '{path}') = 'ARRAY', false)"
+
+
+TRIAGE_CTE = f"""
+triage_base AS (
+    SELECT response_id, kind, request_key, start_date, end_date, fetched_at, status, body,
+           CASE
+               WHEN status IS NULL OR status <> 200 THEN 'http_status'
+               WHEN body IS NULL OR NOT json_valid(body) THEN 'malformed'
+               WHEN kind = 'news' AND NOT {_is_array('$.feed')} THEN 'missing_field'
+               WHEN kind <> 'news' AND NOT ({_is_array('$.prices')} AND {_is_array('$.market_caps')}
+                                            AND {_is_array('$.total_volumes')}) THEN 'missing_field'
+           END AS reason
+    FROM landing
+),
+triage AS (
+    SELECT *, reason IS NULL AND row_number() OVER (
+               PARTITION BY kind, request_key, start_date, end_date, reason IS NULL
+               ORDER BY fetched_at DESC, response_id DESC) = 1 AS chosen
+    FROM triage_base
+),
+chosen AS (SELECT * FROM triage WHERE chosen)
+"""
+
+TRIAGE_RESPONSES_SQL = f"""
+WITH {TRIAGE_CTE}
+SELECT response_id, kind, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS verdict,
+       reason, chosen
+FROM triage
+"""
+
+LATEST_GOOD_RESPONSES_SQL = f"""
+WITH {TRIAGE_CTE},
+landings AS (
+    SELECT kind, request_key, start_date, end_date, count(*) AS landings
+    FROM landing GROUP BY 1, 2, 3, 4
+)
+SELECT c.kind, c.request_key, c.start_date, c.end_date, c.response_id, c.fetched_at, l.landings
+FROM chosen c JOIN landings l
+  ON l.kind = c.kind AND l.request_key IS NOT DISTINCT FROM c.request_key
+ AND l.start_date = c.start_date AND l.end_date = c.end_date
+"""
+
+TICKER_STRUCT = (
+    '[{"relevance_score":"VARCHAR","ticker":"VARCHAR",'
+    '"ticker_sentiment_label":"VARCHAR","ticker_sentiment_score":"VARCHAR"}]'
+)
+
+
+def _feed_cte(source: str) -> str:
+    """Feed elements of the responses in ``source`` (a CTE with body and request columns)."""
+    return f"""
+feed_raw AS (
+    SELECT response_id, kind, request_key, start_date, end_date, fetched_at,
+           unnest(json_extract(body, '$.feed[*]')) AS a,
+           CAST(unnest(range(CAST(json_array_length(body, '$.feed') AS BIGINT))) AS INTEGER) AS position
+    FROM {source} WHERE kind = 'news'
+),
+feed AS (
+    SELECT response_id, position, start_date, end_date,
+           json_extract_string(a, '$.title') AS title,
+           json_extract_string(a, '$.url') AS url,
+           json_extract_string(a, '$.time_published') AS time_published,
+           json_extract_string(a, '$.source') AS source,
+           json_extract_string(a, '$.source_domain') AS source_domain,
+           json_extract_string(a, '$.overall_sentiment_score') AS score_text,
+           {_num("json_extract_string(a, '$.overall_sentiment_score')")} AS overall_sentiment_score,
+           json_extract_string(a, '$.overall_sentiment_label') AS overall_sentiment_label,
+           {_num("json_extract_string(list_filter(json_extract(a, '$.topics[*]'), lambda t: json_extract_string(t, '$.topic') = 'Blockchain')[1], '$.relevance_score')")} AS relevance_score,
+           coalesce(len(list_filter(json_extract(a, '$.topics[*]'), lambda t: json_extract_string(t, '$.topic') = 'Blockchain')) > 0, false) AS has_topic,
+           from_json(json_extract(a, '$.ticker_sentiment'), '{TICKER_STRUCT}') AS ticker_sentiment,
+           try_strptime(json_extract_string(a, '$.time_published'), '%Y%m%dT%H%M%S') AS published_naive
+    FROM feed_raw
+),
+converted AS (
+    SELECT *,
+           CASE WHEN regexp_full_match(time_published, '[0-9]{{8}}T[0-9]{{6}}')
+                THEN timezone('UTC', published_naive) END AS published_at
+    FROM feed
+)
+"""
+
+
+TOPIC_RELEVANCE_SQL = f"""
+WITH {TRIAGE_CTE}, accepted AS (SELECT * FROM triage WHERE reason IS NULL), {_feed_cte('accepted')}
+SELECT response_id, position, relevance_score, has_topic FROM feed
+"""
+
+QUARANTINE_ARTICLES_SQL = f"""
+WITH {TRIAGE_CTE}, {_feed_cte('chosen')}
+SELECT response_id, position,
+       CASE WHEN published_at IS NULL THEN 'time_published' ELSE 'overall_sentiment_score' END AS field,
+       CASE WHEN published_at IS NULL THEN time_published ELSE score_text END AS raw_value,
+       'bad_value' AS reason
+FROM converted WHERE published_at IS NULL OR overall_sentiment_score IS NULL
+"""
+
+NEWS_WINDOW_VIOLATIONS_SQL = f"""
+WITH {TRIAGE_CTE}, {_feed_cte('chosen')}
+SELECT response_id, position, published_at, start_date,
+       CAST(datediff('day', start_date, CAST(timezone('UTC', published_at) AS DATE)) AS INTEGER) AS days_off
+FROM converted
+WHERE published_at IS NOT NULL
+  AND (published_at < {utc_midnight('start_date')} OR published_at >= {utc_midnight('end_date')})
+"""
+
+TOP_ARTICLES_CTE = f"""
+{_feed_cte('chosen')},
+ranked AS (
+    SELECT *, CAST(row_number() OVER (
+               PARTITION BY response_id
+               ORDER BY relevance_score DESC NULLS LAST, published_at ASC, url ASC NULLS LAST, position ASC
+           ) AS INTEGER) AS rank
+    FROM converted
+    WHERE published_at IS NOT NULL AND overall_sentiment_score IS NOT NULL
+      AND published_at >= {utc_midnight('start_date')} AND published_at < {utc_midnight('end_date')}
+),
+loaded AS (
+    SELECT published_at, title, url, source, source_domain, relevance_score,
+           overall_sentiment_score, overall_sentiment_label, ticker_sentiment
+    FROM ranked WHERE rank <= 200
+)
+"""
+
+TOP_ARTICLES_PER_REQUEST_SQL = f"""
+WITH {TRIAGE_CTE}, {TOP_ARTICLES_CTE}
+SELECT response_id, position, rank, published_at, url, relevance_score FROM ranked WHERE rank <= 200
+"""
+
+LOAD_NEWS_SQL = f"WITH {TRIAGE_CTE}, {TOP_ARTICLES_CTE} SELECT * FROM loaded"
+
+
+def _series_cte(source: str) -> str:
+    parts = []
+    for series, value in (("prices", "price"), ("market_caps", "market_cap"), ("total_volumes", "volume")):
+        parts.append(
+            f"""
+{series}_pairs AS (
+    SELECT response_id, '{series}' AS series,
+           CAST(CAST(json_extract(p, '$[0]') AS DOUBLE) AS BIGINT) AS epoch_ms,
+           CAST(json_extract(p, '$[1]') AS DOUBLE) AS value
+    FROM (SELECT response_id, unnest(json_extract(body, '$.{series}[*]')) AS p
+          FROM {source} WHERE kind = 'market')
+)"""
+        )
+    parts.append(
+        """
+pairs AS (
+    SELECT response_id, series, epoch_ms, to_timestamp(floor(epoch_ms / 1000)) AS tick, value
+    FROM (SELECT * FROM prices_pairs UNION ALL SELECT * FROM market_caps_pairs
+          UNION ALL SELECT * FROM total_volumes_pairs)
+),
+aligned AS (
+    SELECT p.response_id, p.tick AS date, p.value AS price, c.value AS market_cap, v.value AS volume
+    FROM pairs p
+    JOIN pairs c ON c.response_id = p.response_id AND c.tick = p.tick AND c.series = 'market_caps'
+    JOIN pairs v ON v.response_id = p.response_id AND v.tick = p.tick AND v.series = 'total_volumes'
+    WHERE p.series = 'prices'
+)"""
+    )
+    return ",".join(parts)
+
+
+SERIES_ROWS_SQL = f"""
+WITH {TRIAGE_CTE}, {_series_cte('chosen')}
+SELECT response_id, series, epoch_ms, tick, value FROM pairs
+"""
+
+ALIGN_SERIES_SQL = f"""
+WITH {TRIAGE_CTE}, {_series_cte('chosen')}
+SELECT a.response_id, c.request_key AS coin_id, a.date, a.price, a.market_cap, a.volume
+FROM aligned a JOIN chosen c USING (response_id)
+"""
+
+ALIGNMENT_LOSS_SQL = f"""
+WITH {TRIAGE_CTE}, {_series_cte('chosen')},
+counts AS (
+    SELECT response_id,
+           count(*) FILTER (WHERE series = 'prices') AS price_pairs,
+           count(*) FILTER (WHERE series = 'market_caps') AS cap_pairs,
+           count(*) FILTER (WHERE series = 'total_volumes') AS volume_pairs
+    FROM pairs GROUP BY 1
+),
+aligned_counts AS (SELECT response_id, count(*) AS aligned_rows FROM aligned GROUP BY 1),
+seconds AS (
+    SELECT response_id, tick,
+           bool_or(series = 'prices') AS p, bool_or(series = 'market_caps') AS c,
+           bool_or(series = 'total_volumes') AS v
+    FROM pairs GROUP BY 1, 2
+),
+lost AS (SELECT response_id, count(*) FILTER (WHERE p AND NOT (c AND v)) AS lost_seconds FROM seconds GROUP BY 1)
+SELECT ch.response_id, ch.request_key AS coin_id,
+       coalesce(n.price_pairs, 0) AS price_pairs, coalesce(n.cap_pairs, 0) AS cap_pairs,
+       coalesce(n.volume_pairs, 0) AS volume_pairs, coalesce(a.aligned_rows, 0) AS aligned_rows,
+       coalesce(l.lost_seconds, 0) AS lost_seconds
+FROM chosen ch
+LEFT JOIN counts n USING (response_id)
+LEFT JOIN aligned_counts a USING (response_id)
+LEFT JOIN lost l USING (response_id)
+WHERE ch.kind = 'market'
+"""
+
+EXTRACTION_AUDIT_SQL = f"""
+WITH {TRIAGE_CTE}, {_series_cte('chosen')},
+market_counts AS (SELECT response_id, count(*) AS n FROM aligned GROUP BY 1),
+news_counts AS (
+    SELECT response_id, json_array_length(body, '$.feed') AS n FROM chosen WHERE kind = 'news'
+)
+SELECT c.response_id, c.kind, c.request_key, c.start_date, c.end_date, c.fetched_at,
+       CAST(coalesce(m.n, nc.n, 0) AS BIGINT) AS rows_extracted
+FROM chosen c
+LEFT JOIN market_counts m USING (response_id)
+LEFT JOIN news_counts nc USING (response_id)
+"""
