@@ -51,11 +51,13 @@ def series_rows(responses: DataFrame) -> DataFrame:
     )
 
 
-def _series(responses: DataFrame, name: str) -> DataFrame:
+def _series(responses: DataFrame, name: str, carry: list[str] | None = None) -> DataFrame:
     value = SERIES[name]
-    pairs = responses.select("response_id", F.explode(name).alias("pair"))
+    carry = carry or []
+    pairs = responses.select("response_id", *carry, F.explode(name).alias("pair"))
     return pairs.select(
         "response_id",
+        *carry,
         epoch_ms_to_second(F.get(F.col("pair"), 0).cast("bigint")).alias("date"),
         F.get(F.col("pair"), 1).alias(value),
     )
@@ -67,17 +69,17 @@ def align_series(responses: DataFrame) -> DataFrame:
     A second missing from any series gives no row; n, m and k pairs in one second give
     n*m*k rows. Columns: response_id, date, price, market_cap, volume, plus any of
     ``coin_id``, ``start_date``, ``end_date``, ``fetched_at`` present on the input.
+
+    The join key includes the response id, so the exchange is spread evenly however hot a
+    token is. Response metadata rides on the price rows through the explode, which saves a
+    join back to the responses.
     """
     meta = [c for c in ("coin_id", "start_date", "end_date", "fetched_at") if c in responses.columns]
     keys = ["response_id", "date"]
-    prices = _series(responses, "prices")
+    prices = _series(responses, "prices", meta)
     caps = _series(responses, "market_caps")
     vols = _series(responses, "total_volumes")
     aligned = prices.join(caps, keys, "inner").join(vols, keys, "inner")
-    if meta:
-        # Metadata rides along by response id; responses are few compared with ticks.
-        info = responses.select("response_id", *meta)
-        aligned = aligned.join(info, "response_id", "inner")
     return aligned.select("response_id", *meta, "date", "price", "market_cap", "volume")
 
 

@@ -100,7 +100,8 @@ def backfill_closes(
 
 def restated_closes(spark: SparkSession, root: str, months: list[dt.date]) -> DataFrame:
     """Daily closes recomputed from the price lake for the given months (no write)."""
-    ticks = lake.scan_lake_where(spark, root, lake.PRICES, lambda c: F.trunc(c, "month").isin(months))
+    wanted = set(months)
+    ticks = lake.scan_lake_where(spark, root, lake.PRICES, lambda d: d.replace(day=1) in wanted)
     return daily_prices(ticks)
 
 

@@ -57,9 +57,8 @@ def refresh_daily_prices(
         months = touched_months(batch, "date")
         if not months:
             return
-        ticks = lake.scan_lake_where(
-            spark, root, lake.PRICES, lambda c: F.trunc(c, "month").isin(months)
-        )
+        wanted = set(months)
+        ticks = lake.scan_lake_where(spark, root, lake.PRICES, lambda d: d.replace(day=1) in wanted)
         lake.replace_partitions(
             spark, daily_prices(ticks), root, lake.CLOSES, _staging(root, "closes-restate")
         )
@@ -70,7 +69,7 @@ def refresh_daily_prices(
             ticks = lake.scan_lake(spark, root, lake.PRICES)
             lake.write_table(daily_prices(ticks), root, lake.CLOSES, mode="overwrite")
             return
-        ticks = lake.scan_lake_where(spark, root, lake.PRICES, lambda c: c >= F.lit(mark))
+        ticks = lake.scan_lake_where(spark, root, lake.PRICES, lambda d: d >= mark)
         fresh = daily_prices(ticks)
         # Days before the mark that share its month keep the target's rows.
         month = mark.replace(day=1)
@@ -101,8 +100,9 @@ def refresh_mentions(
         months = touched_months(batch, "published_at")
         if not months:
             return
+        wanted = set(months)
         articles = lake.scan_lake_where(
-            spark, root, lake.ARTICLES, lambda c: F.trunc(c, "month").isin(months)
+            spark, root, lake.ARTICLES, lambda d: d.replace(day=1) in wanted
         )
         lake.replace_partitions(
             spark,

@@ -27,6 +27,8 @@ def build_session(master: str = "local[*]", app_name: str = "tokenpulse", **conf
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.ui.enabled", "false")
+        # Below this many folders, list files on the driver rather than in a Spark job.
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1024")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)

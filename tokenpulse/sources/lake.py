@@ -24,6 +24,7 @@ staged as their own table, which also cuts the lineage.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable
 
@@ -93,34 +94,57 @@ def scan_lake(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.schema(full).parquet(location).drop(part_col)
 
 
-def scan_lake_where(spark: SparkSession, root: str, table: str, partition_filter) -> DataFrame:
-    """Read the partitions of a lake table that ``partition_filter(partition column)`` keeps.
+def partition_values(spark: SparkSession, root: str, table: str) -> list[dt.date]:
+    """The partition values present in a lake table, from one listing of its folder."""
+    _, part_col, _ = LAYOUT[table]
+    location = path(root, table)
+    if not exists(spark, location):
+        return []
+    fs, p = _hadoop_fs(spark, location)
+    prefix = f"{part_col}="
+    values = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            values.append(dt.date.fromisoformat(name[len(prefix):]))
+    return sorted(values)
+
+
+def scan_lake_where(
+    spark: SparkSession, root: str, table: str, keep: Callable[[dt.date], bool]
+) -> DataFrame:
+    """Read the partitions of a lake table whose value ``keep`` accepts.
 
-    The filter only refers to the partition column, so Spark prunes folders before reading.
+    The partition folders are listed once and chosen on the driver, so only the chosen
+    folders are read (and listed for files), however many partitions the table holds.
     """
+    wanted = [v for v in partition_values(spark, root, table) if keep(v)]
+    return _read_partitions(spark, root, table, wanted)
+
+
+def scan_lake_partitions(
+    spark: SparkSession, root: str, table: str, partitions: list
+) -> DataFrame:
+    """Read only the given partitions of a lake table; absent ones are skipped."""
+    wanted = set(partitions)
+    return scan_lake_where(spark, root, table, lambda v: v in wanted)
+
+
+def _read_partitions(spark: SparkSession, root: str, table: str, values: list[dt.date]) -> DataFrame:
     schema, part_col, _ = LAYOUT[table]
-    location = path(root, table)
-    if not exists(spark, location):
+    if not values:
         return spark.createDataFrame([], schema)
+    location = path(root, table)
     full = T.StructType(schema.fields + [T.StructField(part_col, T.DateType())])
+    paths = [f"{location}/{part_col}={v.isoformat()}" for v in values]
     return (
         spark.read.schema(full)
-        .parquet(location)
-        .where(partition_filter(F.col(part_col)))
+        .option("basePath", location)
+        .parquet(*paths)
         .drop(part_col)
     )
 
 
-def scan_lake_partitions(
-    spark: SparkSession, root: str, table: str, partitions: list
-) -> DataFrame:
-    """Read only the given partitions of a lake table (partition pruning by literal list)."""
-    schema, _, _ = LAYOUT[table]
-    if not partitions:
-        return spark.createDataFrame([], schema)
-    return scan_lake_where(spark, root, table, lambda c: c.isin(partitions))
-
-
 def _with_partition(df: DataFrame, table: str) -> DataFrame:
     schema, part_col, expr = LAYOUT[table]
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
