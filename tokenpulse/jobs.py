@@ -289,8 +289,7 @@ def triage_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     root = run_folder(spark, "triage")
     out = land.triage_responses(tb.landing(spark, tables_dir))
-    lake.write_run_table(out, lake.path(root, "triage_responses"), "all")
-    written = spark.read.parquet(lake.path(root, "triage_responses")).drop("run_id")
+    written = lake.write_run_table(out, lake.path(root, "triage_responses"), "all")
     lake.write_run_table(
         written.where(F.col("verdict") == land.REJECTED), lake.path(root, lake.REJECTS), "all"
     )
@@ -319,8 +318,7 @@ def quarantine_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     root = run_folder(spark, "quarantine")
     out = art.quarantine(art.with_conversions(_chosen_feed(spark, tables_dir)))
-    lake.write_run_table(out, lake.path(root, lake.QUARANTINE), "all")
-    return spark.read.parquet(lake.path(root, lake.QUARANTINE)).drop("run_id")
+    return lake.write_run_table(out, lake.path(root, lake.QUARANTINE), "all")
 
 
 def series_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -361,8 +359,7 @@ def extraction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     news_counts = news.groupBy("response_id").agg(F.count(F.lit(1)).alias("rows_extracted"))
     aligned = mkt.align_series(_chosen_market(spark, tables_dir).select("response_id", *land.SERIES))
     market_counts = aligned.groupBy("response_id").agg(F.count(F.lit(1)).alias("rows_extracted"))
-    ld.record_extraction(spark, root, "all", chosen, news_counts.unionByName(market_counts))
-    return spark.read.parquet(f"{lake.path(root, lake.AUDIT)}/{ld.EXTRACTION}").drop("run_id")
+    return ld.record_extraction(spark, root, "all", chosen, news_counts.unionByName(market_counts))
 
 
 def rejects_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,9 +65,7 @@ class Triaged:
 
 def triage_and_record(spark: SparkSession, landing: DataFrame, root: str, run_id: str) -> Triaged:
     """Triage the landing rows, write triage and rejects tables, return both read back."""
-    triage_path = lake.path(root, TRIAGE)
-    lake.write_run_table(land.triage(landing), triage_path, run_id)
-    t = spark.read.parquet(triage_path).where(F.col("run_id") == run_id).drop("run_id")
+    t = lake.write_run_table(land.triage(landing), lake.path(root, TRIAGE), run_id)
     lake.write_run_table(
         t.where(F.col("verdict") == land.REJECTED), lake.path(root, lake.REJECTS), run_id
     )
@@ -85,8 +83,8 @@ def _audit_path(root: str, key: str) -> str:
 
 def record_extraction(
     spark: SparkSession, root: str, run_id: str, responses: DataFrame, counts: DataFrame
-) -> None:
-    """Append per-response extraction counts to the audit ``extraction`` table."""
+) -> DataFrame:
+    """Write per-response extraction counts to the audit ``extraction`` table (read back)."""
     audit = responses.join(counts, "response_id", "left").select(
         "response_id",
         "kind",
@@ -96,7 +94,7 @@ def record_extraction(
         "fetched_at",
         F.coalesce("rows_extracted", F.lit(0)).cast("bigint").alias("rows_extracted"),
     )
-    lake.write_run_table(audit, _audit_path(root, EXTRACTION), run_id)
+    return lake.write_run_table(audit, _audit_path(root, EXTRACTION), run_id)
 
 
 def load_news(
@@ -120,9 +118,7 @@ def load_news(
     tri = triage_and_record(spark, rows, root, run_id)
 
     responses = land.chosen_responses(rows, land.NEWS, tri.chosen)
-    batch_path = _audit_path(root, NEWS_BATCHES)
-    lake.write_run_table(land.feed_articles(responses), batch_path, run_id)
-    feed = spark.read.parquet(batch_path).where(F.col("run_id") == run_id).drop("run_id")
+    feed = lake.write_run_table(land.feed_articles(responses), _audit_path(root, NEWS_BATCHES), run_id)
 
     counts = feed.groupBy("response_id").agg(F.count(F.lit(1)).alias("rows_extracted"))
     meta = tri.table.join(tri.chosen, "response_id", "left_semi")
@@ -152,9 +148,7 @@ def write_token_snapshot(
     The returned rows keep the coin list position, which decides the price coin per symbol.
     """
     candidates = token_candidates(coins, currencies)
-    snap_path = _audit_path(root, TOKEN_SNAPSHOTS)
-    lake.write_run_table(candidates, snap_path, run_id)
-    written = spark.read.parquet(snap_path).where(F.col("run_id") == run_id).drop("run_id")
+    written = lake.write_run_table(candidates, _audit_path(root, TOKEN_SNAPSHOTS), run_id)
     lake.write_table(written, root, lake.TOKENS, mode="overwrite")
     return written
 
@@ -185,9 +179,7 @@ def extract_market(
         "fetched_at",
         *[F.col(f"parsed.{s}").alias(s) for s in land.SERIES],
     )
-    batch_path = _audit_path(root, MARKET_BATCHES)
-    lake.write_run_table(mkt.align_series(responses), batch_path, run_id)
-    aligned = spark.read.parquet(batch_path).where(F.col("run_id") == run_id).drop("run_id")
+    aligned = lake.write_run_table(mkt.align_series(responses), _audit_path(root, MARKET_BATCHES), run_id)
 
     counts = aligned.groupBy("response_id").agg(F.count(F.lit(1)).alias("rows_extracted"))
     meta = tri.table.join(tri.chosen, "response_id", "left_semi")

@@ -245,10 +245,11 @@ def clear_partitions(spark: SparkSession, root: str, table: str, values: list) -
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def write_run_table(df: DataFrame, location: str, run_id: str) -> None:
-    """Append one run's rows to a table partitioned by ``run_id`` (rejects, audit, quarantine).
+def write_run_table(df: DataFrame, location: str, run_id: str) -> DataFrame:
+    """Write one run's rows to a table partitioned by ``run_id`` (rejects, audit, quarantine).
 
     Rewriting the same run id replaces that run's partition, so replays are idempotent.
+    Returns this run's rows read back from the table, which cuts their lineage.
     """
     (
         df.withColumn("run_id", F.lit(run_id))
@@ -259,6 +260,16 @@ def write_run_table(df: DataFrame, location: str, run_id: str) -> None:
         .mode("overwrite")
         .parquet(location)
     )
+    spark = df.sparkSession
+    return read_run_table(spark, location, df.schema).where(F.col("run_id") == run_id).drop("run_id")
+
+
+def read_run_table(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+    """All runs of a run-partitioned table (with ``run_id``); empty when nothing was written."""
+    full = T.StructType(schema.fields + [T.StructField("run_id", T.StringType())])
+    if not exists(spark, location):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(location)
 
 
 def register_lake(spark: SparkSession, database: str, root: str) -> list[str]:

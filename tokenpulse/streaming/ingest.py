@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tokenpulse import schemas
 from tokenpulse.functions.joins import bounded_broadcast
@@ -33,6 +34,21 @@ from tokenpulse.sources import lake
 from tokenpulse.sources import landing as land
 
 
+TRIAGE_SCHEMA = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("request_key", T.StringType()),
+        T.StructField("start_date", T.DateType()),
+        T.StructField("end_date", T.DateType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("verdict", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+
 def read_landing_stream(
     spark: SparkSession, source_dir: str, file_filter: str | None = None, files_per_batch: int = 1
 ) -> DataFrame:
@@ -52,7 +68,7 @@ def _new_winners(spark: SparkSession, root: str, run_id: str) -> tuple[DataFrame
 
     Both carry the request columns and response_id.
     """
-    t = spark.read.parquet(lake.path(root, ld.TRIAGE))
+    t = lake.read_run_table(spark, lake.path(root, ld.TRIAGE), TRIAGE_SCHEMA)
     best = F.max(F.when(F.col("verdict") == land.ACCEPTED, F.struct("fetched_at", "response_id", "run_id")))
     chosen = (
         t.groupBy(*land.REQUEST)
@@ -83,14 +99,15 @@ def process_news_batch(batch: DataFrame, batch_id: int, root: str, k: int = art.
 
     responses = land.chosen_responses(rows, land.NEWS, fresh.select("response_id"))
     batch_path = f"{lake.path(root, lake.AUDIT)}/{ld.NEWS_BATCHES}"
-    lake.write_run_table(land.feed_articles(responses), batch_path, run_id)
+    feed = land.feed_articles(responses)
+    lake.write_run_table(feed, batch_path, run_id)
 
     days = [r[0] for r in _request_days(fresh).select("day").distinct().collect()]
     if not days:
         return
     # Chosen responses covering any restated day; their stored extracts rebuild those days.
     covering = _request_days(chosen).where(F.col("day").isin(days)).select("response_id").distinct()
-    extracts = spark.read.parquet(batch_path).join(
+    extracts = lake.read_run_table(spark, batch_path, feed.schema).join(
         bounded_broadcast(covering), "response_id", "left_semi"
     ).drop("run_id")
     rebuilt = art.load_ready(extracts, k).where(day_of(F.col("published_at")).isin(days))
@@ -123,7 +140,8 @@ def process_market_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         *[F.col(f"parsed.{s}").alias(s) for s in land.SERIES],
     )
     batch_path = f"{lake.path(root, lake.AUDIT)}/{ld.MARKET_BATCHES}"
-    lake.write_run_table(mkt.align_series(responses), batch_path, run_id)
+    aligned = mkt.align_series(responses)
+    lake.write_run_table(aligned, batch_path, run_id)
 
     coins = price_coins(candidates)
     fresh_keys = _request_days(
@@ -134,7 +152,7 @@ def process_market_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         return
     symbols_days = bounded_broadcast(fresh_keys)
     covering = _request_days(chosen).where(F.col("day").isin(days)).select("response_id").distinct()
-    extracts = spark.read.parquet(batch_path).join(
+    extracts = lake.read_run_table(spark, batch_path, aligned.schema).join(
         bounded_broadcast(covering), "response_id", "left_semi"
     ).drop("run_id")
     stamped = mkt.stamp_symbols(extracts, coins).where(mkt.in_range())
