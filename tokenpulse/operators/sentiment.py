@@ -178,11 +178,18 @@ def co_mentioned_pairs(mentions: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("articles"))
 
 
-def approx_distinct_articles_monthly(mentions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per (token, month): exact mentions and a HyperLogLog++ estimate of distinct URLs."""
+def approx_distinct_articles_monthly(mentions: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per (token, month): exact mentions and a sketch estimate of distinct URLs.
+
+    The DataSketches HLL sketch keeps exact hash coupons while a group is small and switches
+    to a fixed-size sketch (2^lg_config_k registers, about 0.8% standard error at 14) as it
+    grows, so small groups are near exact and large ones cost constant memory. Sketches
+    merge, so per-day sketches could be stored and unioned into any range.
+    """
+    sketch = F.hll_sketch_agg("url", lg_config_k)
     return mentions.groupBy("token", month_of(F.col("published_at")).alias("month")).agg(
         F.count(F.lit(1)).alias("mentions"),
-        F.approx_count_distinct("url", rsd).cast("double").alias("approx_articles"),
+        F.hll_sketch_estimate(sketch).cast("double").alias("approx_articles"),
     )
 
 
