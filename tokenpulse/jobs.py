@@ -10,6 +10,8 @@ calendar days or months and single scalars.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +40,17 @@ PLAN_START = dt.date(2023, 7, 1)
 PLAN_END = dt.date(2024, 7, 1)
 
 
+def job(fn: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """Mark a function of (spark, tables_dir) as a job: apply the session settings first."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+        prepare(spark)
+        return fn(spark, tables_dir)
+
+    return run
+
+
 # ---------------------------------------------------------------- shared inputs
 
 
@@ -89,9 +102,9 @@ def _chosen_market(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- token dimension
 
 
+@job
 def token_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the token dimension, write its snapshot (and audit copy), return the snapshot."""
-    prepare(spark)
     root = run_folder(spark, "token-dimension")
     ld.write_token_snapshot(
         spark, tb.coin_list(spark, tables_dir), tb.currency_list(spark, tables_dir), root, "tokens"
@@ -99,14 +112,17 @@ def token_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.scan_lake(spark, root, lake.TOKENS)
 
 
+@job
 def first_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tk.first_per_symbol(tb.coin_list(spark, tables_dir))
 
 
+@job
 def distinct_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tk.distinct_codes(tb.currency_list(spark, tables_dir))
 
 
+@job
 def symbol_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tk.symbol_conflicts(
         tk.token_candidates(tb.coin_list(spark, tables_dir), tb.currency_list(spark, tables_dir))
@@ -116,18 +132,20 @@ def symbol_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- mentions
 
 
+@job
 def token_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mention facts of the article table, written by month and read back."""
-    prepare(spark)
     root = run_folder(spark, "token-mentions")
     lake.write_table(_mentions(spark, tables_dir), root, lake.MENTIONS)
     return lake.scan_lake(spark, root, lake.MENTIONS)
 
 
+@job
 def all_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mn.all_mentions(tb.news_articles(spark, tables_dir))
 
 
+@job
 def unknown_token_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mn.unknown_token_mentions(tb.news_articles(spark, tables_dir), _tokens(spark, tables_dir))
 
@@ -135,101 +153,103 @@ def unknown_token_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- sentiment rollups
 
 
+@job
 def daily_token_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     return _daily_sentiment(spark, tables_dir)
 
 
+@job
 def monthly_token_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     return se.monthly_token_sentiment(_mentions(spark, tables_dir))
 
 
+@job
 def rolling_7d_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     return se.rolling_7d_sentiment(_mentions(spark, tables_dir))
 
 
+@job
 def top_tokens_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     return se.top_tokens_daily(_daily_sentiment(spark, tables_dir))
 
 
+@job
 def most_negative_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     return se.most_negative_articles(_mentions(spark, tables_dir))
 
 
+@job
 def sentiment_ewma(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     return se.sentiment_ewma(_daily_sentiment(spark, tables_dir))
 
 
+@job
 def co_mentioned_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     return se.co_mentioned_pairs(_mentions(spark, tables_dir))
 
 
+@job
 def approx_distinct_articles_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     return se.approx_distinct_articles_monthly(_mentions(spark, tables_dir))
 
 
+@job
 def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     return se.approx_score_quantiles(_mentions(spark, tables_dir))
 
 
+@job
 def approx_top_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return se.approx_top_tickers(tb.news_articles(spark, tables_dir))
 
 
+@job
 def article_label_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     return se.article_label_daily(tb.news_articles(spark, tables_dir))
 
 
+@job
 def source_sentiment_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     return se.source_sentiment_monthly(tb.news_articles(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- prices
 
 
+@job
 def daily_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily closes of the tick table, written by month and read back."""
-    prepare(spark)
     root = run_folder(spark, "daily-prices")
     lake.write_table(_closes(spark, tables_dir), root, lake.CLOSES)
     return lake.scan_lake(spark, root, lake.CLOSES)
 
 
+@job
 def daily_ohlc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     return mkt.daily_ohlc(tb.market_ticks(spark, tables_dir))
 
 
+@job
 def market_cap_rank_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     return an.market_cap_rank_daily(_closes(spark, tables_dir))
 
 
+@job
 def market_breadth_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     return an.market_breadth_daily(_closes(spark, tables_dir))
 
 
+@job
 def monthly_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     return an.monthly_volatility(_closes(spark, tables_dir))
 
 
+@job
 def token_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     return an.token_coverage(_closes(spark, tables_dir))
 
 
+@job
 def repeated_tick_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qa.repeated_tick_keys(tb.market_ticks(spark, tables_dir))
 
@@ -237,56 +257,56 @@ def repeated_tick_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- sentiment and price
 
 
+@job
 def sentiment_vs_price(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     return _panel(spark, tables_dir)
 
 
+@job
 def lagged_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     return an.lagged_correlation(_panel(spark, tables_dir))
 
 
+@job
 def response_asymmetry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     return an.response_asymmetry(_panel(spark, tables_dir))
 
 
+@job
 def sentiment_return_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     return an.sentiment_return_regression(_panel(spark, tables_dir))
 
 
+@job
 def depeg_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     return an.depeg_days(
         _closes(spark, tables_dir), tb.stable_pegs(spark, tables_dir), _daily_sentiment(spark, tables_dir)
     )
 
 
+@job
 def news_event_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     return an.news_event_returns(_daily_sentiment(spark, tables_dir), _closes(spark, tables_dir))
 
 
+@job
 def sentiment_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     return an.sentiment_turns(
         se.rolling_7d_sentiment(_mentions(spark, tables_dir)), _closes(spark, tables_dir)
     )
 
 
+@job
 def market_mood_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     return an.market_mood_index(_panel(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- landing
 
 
+@job
 def triage_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict per landed response; rejected ones are written to a reject table."""
-    prepare(spark)
     root = run_folder(spark, "triage")
     out = land.triage_responses(tb.landing(spark, tables_dir))
     written = lake.write_run_table(out, lake.path(root, "triage_responses"), "all")
@@ -296,62 +316,66 @@ def triage_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written
 
 
+@job
 def latest_good_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _chosen(spark, tables_dir)
 
 
+@job
 def read_news(spark: SparkSession, tables_dir: str) -> DataFrame:
     return land.read_news(tb.landing(spark, tables_dir))
 
 
+@job
 def read_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     return land.read_market(tb.landing(spark, tables_dir))
 
 
+@job
 def topic_relevance(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = land.feed_articles(land.accepted_responses(tb.landing(spark, tables_dir), land.NEWS))
     return art.topic_relevance(feed)
 
 
+@job
 def quarantine_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Articles of chosen responses that fail conversion, written as a quarantine table."""
-    prepare(spark)
     root = run_folder(spark, "quarantine")
     out = art.quarantine(art.with_conversions(_chosen_feed(spark, tables_dir)))
     return lake.write_run_table(out, lake.path(root, lake.QUARANTINE), "all")
 
 
+@job
 def series_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     return mkt.series_rows(_chosen_market(spark, tables_dir))
 
 
+@job
 def align_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     return mkt.align_series(_chosen_market(spark, tables_dir).drop("start_date", "end_date", "fetched_at"))
 
 
+@job
 def alignment_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     return mkt.alignment_loss(_chosen_market(spark, tables_dir))
 
 
+@job
 def top_articles_per_request(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     kept = art.valid(art.with_conversions(_chosen_feed(spark, tables_dir))).where(art.in_request_window())
     return art.top_per_response(kept).select(
         "response_id", "position", F.col("rank").cast("int").alias("rank"), "published_at", "url", "relevance_score"
     )
 
 
+@job
 def news_window_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     return art.window_violations(art.with_conversions(_chosen_feed(spark, tables_dir)))
 
 
+@job
 def extraction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per chosen response, rows extracted; written as an audit table partitioned by run."""
-    prepare(spark)
     root = run_folder(spark, "extraction-audit")
     landing = tb.landing(spark, tables_dir)
     chosen = land.latest_good_responses(landing)
@@ -362,8 +386,8 @@ def extraction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ld.record_extraction(spark, root, "all", chosen, news_counts.unionByName(market_counts))
 
 
+@job
 def rejects_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     landing = tb.landing(spark, tables_dir)
     triaged = land.triage_responses(landing).join(
         landing.select("response_id", "start_date"), "response_id", "inner"
@@ -371,15 +395,17 @@ def rejects_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qa.rejects_summary(triaged)
 
 
+@job
 def late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     return qa.late_landings(land.triage(tb.landing(spark, tables_dir)))
 
 
+@job
 def high_water_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qa.high_water_marks(tb.news_articles(spark, tables_dir), tb.market_ticks(spark, tables_dir))
 
 
+@job
 def repeated_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qa.repeated_articles(tb.news_articles(spark, tables_dir))
 
@@ -387,17 +413,17 @@ def repeated_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- loads and plans
 
 
+@job
 def load_news(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every landed news response into an empty lake; return the article table."""
-    prepare(spark)
     root = run_folder(spark, "load-news")
     ld.load_news(spark, tb.landing(spark, tables_dir), root, LOAD_START, LOAD_END)
     return lake.scan_lake(spark, root, lake.ARTICLES)
 
 
+@job
 def load_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every landed market response into an empty lake; return the price table."""
-    prepare(spark)
     root = run_folder(spark, "load-market")
     ld.load_market(
         spark,
@@ -411,11 +437,11 @@ def load_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.scan_lake(spark, root, lake.PRICES)
 
 
+@job
 def landing_to_daily_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load landed market responses into an empty lake, then write and return daily closes."""
     from tokenpulse.plans.refresh import RESTATE, refresh_daily_prices
 
-    prepare(spark)
     root = run_folder(spark, "landing-closes")
     new = ld.load_market(
         spark,
@@ -430,9 +456,9 @@ def landing_to_daily_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.scan_lake(spark, root, lake.CLOSES)
 
 
+@job
 def run_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily run over the whole landing table into an empty lake; returns mentions."""
-    prepare(spark)
     root = run_folder(spark, "daily-run")
     return _run_daily_load(
         spark,
@@ -446,21 +472,21 @@ def run_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@job
 def backfill_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     return bf.backfill_manifest(spark, _tokens(spark, tables_dir), PLAN_START, PLAN_END)
 
 
+@job
 def missing_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     return bf.missing_requests(
         spark, _chosen(spark, tables_dir), _tokens(spark, tables_dir), PLAN_START, PLAN_END
     )
 
 
+@job
 def register_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Import the article, tick and token tables into a lake, register it, list the tables."""
-    prepare(spark)
     root = run_folder(spark, "register")
     lake.write_table(tb.news_articles(spark, tables_dir), root, lake.ARTICLES)
     lake.write_table(tb.market_ticks(spark, tables_dir), root, lake.PRICES)
@@ -485,18 +511,18 @@ def _stream_root(spark: SparkSession, name: str) -> tuple[str, str]:
     return root, f"{root}/_checkpoint"
 
 
+@job
 def stream_news_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landing table into the article lake until all input is processed."""
-    prepare(spark)
     root, checkpoint = _stream_root(spark, "stream-news")
     stream = ingest.read_landing_stream(spark, tables_dir, "landing.parquet")
     ingest.start_news_stream(stream, root, checkpoint).awaitTermination()
     return lake.scan_lake(spark, root, lake.ARTICLES)
 
 
+@job
 def stream_market_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landing table into the price lake with the stored token snapshot."""
-    prepare(spark)
     root, checkpoint = _stream_root(spark, "stream-market")
     ld.write_token_snapshot(
         spark, tb.coin_list(spark, tables_dir), tb.currency_list(spark, tables_dir), root, "tokens"
@@ -506,33 +532,33 @@ def stream_market_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.scan_lake(spark, root, lake.PRICES)
 
 
+@job
 def stream_daily_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the tick table into daily closes until all input is processed."""
     from tokenpulse.schemas import TICKS
 
-    prepare(spark)
     root, checkpoint = _stream_root(spark, "stream-closes")
     ticks = models.read_table_stream(spark, tables_dir, TICKS, "market_ticks.parquet")
     models.start_closes_stream(ticks, root, checkpoint).awaitTermination()
     return lake.scan_lake(spark, root, lake.CLOSES)
 
 
+@job
 def stream_token_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the article table into mention facts, appended by month."""
     from tokenpulse.schemas import ARTICLES
 
-    prepare(spark)
     root, checkpoint = _stream_root(spark, "stream-mentions")
     articles = models.read_table_stream(spark, tables_dir, ARTICLES, "news_articles.parquet")
     models.start_mentions_stream(articles, _tokens(spark, tables_dir), root, checkpoint).awaitTermination()
     return models.read_stream_mentions(spark, root)
 
 
+@job
 def stream_daily_mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the article table into running daily mention counts per token."""
     from tokenpulse.schemas import ARTICLES
 
-    prepare(spark)
     root, checkpoint = _stream_root(spark, "stream-counts")
     articles = models.read_table_stream(spark, tables_dir, ARTICLES, "news_articles.parquet")
     models.start_mention_counts_stream(
