@@ -48,13 +48,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
     On a cluster this is ``spark.checkpoint.dir`` (or the context's checkpoint directory),
-    which must name storage every executor can reach. Only when neither is set, as in a
-    local test session, is a fresh local folder created and registered.
+    which must name storage every executor can reach. Only a local-mode session (one
+    machine, as in tests) may fall back to a fresh local folder when neither is set; any
+    other master gets an error, since a machine-local folder would not survive the loss of
+    an executor or be visible to the others.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                "set spark.checkpoint.dir to a folder on shared storage; jobs write their "
+                "output and checkpoints there"
+            )
         root = tempfile.mkdtemp(prefix="tokenpulse-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root

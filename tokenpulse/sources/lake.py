@@ -250,10 +250,15 @@ def write_run_table(df: DataFrame, location: str, run_id: str) -> DataFrame:
 
     Rewriting the same run id replaces that run's partition, so replays are idempotent.
     Returns this run's rows read back from the table, which cuts their lineage.
+
+    The ``rebalance`` hint adds one shuffle in front of the write: the stage computing the
+    rows (often a JSON decode of every chosen response) keeps its full parallelism, and
+    adaptive execution sizes the written files, few for a small rejects table and many for
+    a large batch copy. ``coalesce`` would instead shrink the computing stage itself.
     """
     (
         df.withColumn("run_id", F.lit(run_id))
-        .coalesce(8)
+        .hint("rebalance")
         .write.option("compression", COMPRESSION)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id")
