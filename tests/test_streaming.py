@@ -8,8 +8,10 @@ import tempfile
 
 import pyarrow.parquet as pq
 
+import datetime as dt
+
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
-from tokenpulse.operators.market import DAILY_PRICES_SQL
+from tokenpulse.operators.market import DAILY_OHLC_SQL, DAILY_PRICES_SQL, daily_ohlc
 from tokenpulse.operators.mentions import TOKEN_MENTIONS_SQL
 from tokenpulse.operators.tokens import token_dimension
 from tokenpulse.plans import load as ld
@@ -81,6 +83,50 @@ def test_closes_stream_with_late_ticks_equals_batch(spark, sf001):
     assert_same_rows(spark_rows(lake.scan_lake(spark, root, lake.CLOSES)), duckdb_rows(DAILY_PRICES_SQL, sf001))
 
 
+def test_ohlc_stream_with_late_ticks_equals_batch(spark, sf001):
+    root = tempfile.mkdtemp(prefix="tokenpulse-root-")
+    paths = _split(sf001, "market_ticks", 6, "date", descending=True)
+    _run_in_two_starts(
+        spark, paths,
+        lambda s, c: models.start_ohlc_stream(s, root, c),
+        lambda d: models.read_table_stream(spark, d, TICKS),
+    )
+    assert_same_rows(spark_rows(models.read_daily_ohlc(spark, root)), duckdb_rows(DAILY_OHLC_SQL, sf001))
+
+
+def _tick(day: int, hour: int, second: int, symbol: str, price):
+    return (dt.datetime(2024, 1, day, hour, 0, second), symbol, price, 1.0, 2.0)
+
+
+def test_ohlc_replayed_batch_is_counted_once(spark):
+    """Hand-made ticks: a NULL price, two ticks in one second, a lower-case symbol, and a
+    late tick for a day an earlier batch already closed."""
+    first = [
+        _tick(1, 9, 0, "ORBX", 10.0),
+        _tick(1, 9, 0, "ORBX", 12.0),
+        _tick(1, 18, 5, "ORBX", None),
+        _tick(1, 20, 0, "orbx", 3.0),
+        _tick(2, 1, 0, "ORBX", 11.0),
+    ]
+    second = [
+        _tick(1, 8, 59, "ORBX", 9.5),
+        _tick(1, 23, 59, "ORBX", 13.0),
+        _tick(1, 23, 59, "ORBX", 12.5),
+        _tick(3, 0, 0, "KAEL", 1.0),
+    ]
+    schema = "date timestamp, symbol string, price double, volume double, market_cap double"
+    a = spark.createDataFrame(first, schema)
+    b = spark.createDataFrame(second, schema)
+    root = tempfile.mkdtemp(prefix="tokenpulse-root-")
+    models.merge_ohlc_batch(a, 0, root)
+    models.merge_ohlc_batch(b, 1, root)
+    models.merge_ohlc_batch(b, 1, root)
+    want = spark_rows(daily_ohlc(a.unionByName(b)))
+    assert_same_rows(spark_rows(models.read_daily_ohlc(spark, root)), want)
+    orbx = {r.day.day: r for r in models.read_daily_ohlc(spark, root).where("symbol = 'ORBX'").collect()}
+    assert (orbx[1].open, orbx[1].high, orbx[1].low, orbx[1].close, orbx[1].ticks) == (9.5, 13.0, 9.5, 13.0, 5)
+
+
 def test_mention_streams_equal_batch(spark, sf001):
     root = tempfile.mkdtemp(prefix="tokenpulse-root-")
     tokens = token_dimension(tb.coin_list(spark, sf001), tb.currency_list(spark, sf001))

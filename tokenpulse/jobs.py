@@ -543,6 +543,17 @@ def stream_daily_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.scan_lake(spark, root, lake.CLOSES)
 
 
+@job
+def stream_daily_ohlc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the tick table into daily candles until all input is processed."""
+    from tokenpulse.schemas import TICKS
+
+    root, checkpoint = _stream_root(spark, "stream-ohlc")
+    ticks = models.read_table_stream(spark, tables_dir, TICKS, "market_ticks.parquet")
+    models.start_ohlc_stream(ticks, root, checkpoint).awaitTermination()
+    return models.read_daily_ohlc(spark, root)
+
+
 @job
 def stream_token_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the article table into mention facts, appended by month."""

@@ -174,27 +174,57 @@ def daily_prices(ticks: DataFrame) -> DataFrame:
     )
 
 
-def daily_ohlc(ticks: DataFrame) -> DataFrame:
-    """Daily open, high, low, close and tick count over ticks with a price."""
+def ohlc_parts(ticks: DataFrame) -> DataFrame:
+    """Partial candles per (symbol, UTC day) of some ticks with a price.
+
+    Columns: symbol, day, o (earliest (date, price)), c (latest (date, price)), high, low,
+    ticks. Every field combines with min, max or sum, so candles of disjoint tick sets merge
+    into the candle of their union in any order (see ``combine_ohlc``); ties within a second
+    open at the lowest price and close at the highest.
+    """
     priced = ticks.where(F.col("price").isNotNull())
-    agg = priced.groupBy("symbol", day_of(F.col("date")).alias("day")).agg(
+    return priced.groupBy("symbol", day_of(F.col("date")).alias("day")).agg(
         F.min(F.struct("date", "price")).alias("o"),
         F.max(F.struct("date", "price")).alias("c"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
         F.count(F.lit(1)).alias("ticks"),
     )
-    return agg.select(
+
+
+def combine_ohlc(parts: DataFrame) -> DataFrame:
+    """Merge partial candles of the same (symbol, day) into one."""
+    return parts.groupBy("symbol", "day").agg(
+        F.min("o").alias("o"),
+        F.max("c").alias("c"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.sum("ticks").alias("ticks"),
+    )
+
+
+def ohlc_columns(parts: DataFrame) -> DataFrame:
+    """Public candle columns: day, symbol, open, high, low, close, ticks."""
+    return parts.select(
         "day",
         "symbol",
         F.col("o.price").alias("open"),
         "high",
         "low",
         F.col("c.price").alias("close"),
-        "ticks",
+        F.col("ticks").cast("bigint").alias("ticks"),
     )
 
 
+def daily_ohlc(ticks: DataFrame) -> DataFrame:
+    """Daily open, high, low, close and tick count over ticks with a price.
+
+    One aggregate with partial combining before the shuffle, so a hot symbol-day sends one
+    row per input partition through the exchange.
+    """
+    return ohlc_columns(ohlc_parts(ticks))
+
+
 def with_daily_return(closes: DataFrame) -> DataFrame:
     """Add ``daily_return``: price over the previous calendar day's close, minus 1.
 
