@@ -6,8 +6,11 @@ import math
 
 import pytest
 
+import datetime as dt
+
 from tests.compare import duckdb_rows
 from tokenpulse import jobs
+from tokenpulse.operators.sentiment import articles_over_range
 from tokenpulse.operators.mentions import MENTION_FACTS_CTE, MENTION_ELEMENTS_CTE
 
 EXACT_DISTINCT = f"""
@@ -24,6 +27,24 @@ SELECT token, CAST(date_trunc('month', timezone('UTC', published_at)) AS DATE) A
 FROM mentions WHERE token_sentiment_score IS NOT NULL GROUP BY 1, 2
 """
 
+EXACT_DAILY = f"""
+WITH {MENTION_FACTS_CTE}
+SELECT token, CAST(timezone('UTC', published_at) AS DATE) AS day,
+       count(*) AS mentions, count(DISTINCT url) AS articles
+FROM mentions GROUP BY 1, 2
+"""
+
+
+def exact_range(start: str, end: str) -> str:
+    return f"""
+WITH {MENTION_FACTS_CTE}
+SELECT token, count(*) AS mentions, count(DISTINCT url) AS articles FROM mentions
+WHERE CAST(timezone('UTC', published_at) AS DATE) >= DATE '{start}'
+  AND CAST(timezone('UTC', published_at) AS DATE) < DATE '{end}'
+GROUP BY 1
+"""
+
+
 TICKER_COUNTS = f"""
 WITH {MENTION_ELEMENTS_CTE}
 SELECT item.ticker AS ticker, count(*) AS n FROM mention_elements
@@ -44,6 +65,30 @@ def test_approx_distinct_articles_within_five_percent(spark, data_dir, tables):
         assert abs(approx - articles) <= 0.05 * articles
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_daily_sketches_and_their_unions_within_five_percent(spark, data_dir, tables):
+    folder = f"{data_dir}/{tables}"
+    sketches = jobs.mention_sketches_daily(spark, folder)
+    got = {(r.token, r.day): (r.mentions, r.approx_articles) for r in sketches.collect()}
+    _, exact = duckdb_rows(EXACT_DAILY, folder)
+    assert len(got) == len(exact)
+    for token, day, mentions, articles in exact:
+        m, approx = got[(token, day)]
+        assert m == mentions
+        assert abs(approx - articles) <= 0.05 * articles
+    # Unions of stored days: the whole lake, and one month.
+    for start, end in (("1970-01-01", "2100-01-01"), ("2024-01-01", "2024-02-01")):
+        s, e = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
+        union = {r.token: (r.mentions, r.approx_articles)
+                 for r in articles_over_range(sketches, s, e).collect()}
+        _, want = duckdb_rows(exact_range(start, end), folder)
+        assert len(union) == len(want)
+        for token, mentions, articles in want:
+            m, approx = union[token]
+            assert m == mentions
+            assert abs(approx - articles) <= 0.05 * articles
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_approx_quantiles_within_rank_bound(spark, data_dir, tables):
     folder = f"{data_dir}/{tables}"

@@ -193,6 +193,14 @@ def approx_distinct_articles_monthly(spark: SparkSession, tables_dir: str) -> Da
     return se.approx_distinct_articles_monthly(_mentions(spark, tables_dir))
 
 
+@job
+def mention_sketches_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily URL sketches per token, stored by month and read back with their estimates."""
+    root = run_folder(spark, "mention-sketches")
+    lake.write_table(se.mention_sketches_daily(_mentions(spark, tables_dir)), root, lake.MENTION_SKETCHES)
+    return se.with_sketch_estimate(lake.scan_lake(spark, root, lake.MENTION_SKETCHES))
+
+
 @job
 def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return se.approx_score_quantiles(_mentions(spark, tables_dir))

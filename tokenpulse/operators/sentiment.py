@@ -193,6 +193,56 @@ def approx_distinct_articles_monthly(mentions: DataFrame, lg_config_k: int = 14)
     )
 
 
+# Size parameter of the URL sketches: 2^14 registers, about 0.8% standard error once a
+# group outgrows the sketch's exact coupon list.
+URL_SKETCH_LG_K = 14
+
+
+def mention_sketches_daily(mentions: DataFrame, lg_config_k: int = URL_SKETCH_LG_K) -> DataFrame:
+    """Per (token, UTC day): exact mentions and an HLL sketch of the distinct article URLs.
+
+    The sketches are built once, with partial aggregation before the shuffle, and stored;
+    the distinct-article count of any range of days is then the estimate of the union of
+    its days' sketches (``articles_over_range``), so dashboards never rescan mention facts.
+    A quiet day keeps an exact coupon list of a few bytes; a busy one a fixed-size sketch.
+    Columns: token, day, mentions, url_sketch.
+    """
+    return mentions.groupBy("token", day_of(F.col("published_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("mentions"),
+        F.hll_sketch_agg("url", lg_config_k).alias("url_sketch"),
+    )
+
+
+def with_sketch_estimate(sketches: DataFrame) -> DataFrame:
+    """Add ``approx_articles``, the estimate of each row's URL sketch."""
+    return sketches.withColumn(
+        "approx_articles", F.hll_sketch_estimate("url_sketch").cast("double")
+    )
+
+
+def articles_over_range(sketches: DataFrame, start=None, end=None, monthly: bool = False) -> DataFrame:
+    """Mentions and estimated distinct articles per token over the days in [start, end).
+
+    ``sketches`` are rows of ``mention_sketches_daily``; either bound may be None (open).
+    With ``monthly`` the result has one row per token and month. Only the stored sketches
+    move: one row per token and day, never the mentions behind them.
+    """
+    rows = sketches
+    if start is not None:
+        rows = rows.where(F.col("day") >= F.lit(start))
+    if end is not None:
+        rows = rows.where(F.col("day") < F.lit(end))
+    keys = [F.col("token")] + ([month_of(F.col("day")).alias("month")] if monthly else [])
+    agg = rows.groupBy(*keys).agg(
+        F.sum("mentions").alias("mentions"),
+        F.hll_union_agg("url_sketch", True).alias("u"),
+    )
+    names = ["token"] + (["month"] if monthly else [])
+    return agg.select(
+        *names, "mentions", F.hll_sketch_estimate("u").cast("double").alias("approx_articles")
+    )
+
+
 def approx_score_quantiles(mentions: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per (token, month): approximate median and 90th percentile of mention scores."""
     scored = mentions.where(F.col("token_sentiment_score").isNotNull())

@@ -161,6 +161,16 @@ MENTION_FACTS = T.StructType(
     ]
 )
 
+# Daily mergeable sketches of the distinct article URLs mentioning each token.
+MENTION_SKETCHES = T.StructType(
+    [
+        T.StructField("token", S),
+        T.StructField("day", T.DateType()),
+        T.StructField("mentions", T.LongType()),
+        T.StructField("url_sketch", T.BinaryType()),
+    ]
+)
+
 TABLES = {
     "landing": LANDING,
     "news_articles": ARTICLES,

@@ -10,6 +10,7 @@ tokens        (none)                      token dimension snapshot
 prices        price_date                  price ticks, one (symbol, second) per load
 closes        collected_month             daily closes
 mentions      published_month             mention facts
+mention_sketches  sketch_month            daily URL sketches per token
 rejects       run_id                      rejected responses with reason
 quarantine    run_id                      articles that failed conversion
 audit/<key>   run_id                      copies of extracted batches
@@ -40,6 +41,7 @@ TOKENS = "tokens"
 PRICES = "prices"
 CLOSES = "closes"
 MENTIONS = "mentions"
+MENTION_SKETCHES = "mention_sketches"
 REJECTS = "rejects"
 QUARANTINE = "quarantine"
 AUDIT = "audit"
@@ -51,6 +53,7 @@ LAYOUT: dict[str, tuple[T.StructType, str | None, Callable[[], Column] | None]]
     PRICES: (schemas.TICKS, "price_date", lambda: day_of(F.col("date"))),
     CLOSES: (schemas.CLOSES, "collected_month", lambda: month_of(F.col("collected_at"))),
     MENTIONS: (schemas.MENTION_FACTS, "published_month", lambda: month_of(F.col("published_at"))),
+    MENTION_SKETCHES: (schemas.MENTION_SKETCHES, "sketch_month", lambda: month_of(F.col("day"))),
 }
 
 COMPRESSION = "zstd"
