@@ -118,6 +118,7 @@ def test_ohlc_replayed_batch_is_counted_once(spark):
     a = spark.createDataFrame(first, schema)
     b = spark.createDataFrame(second, schema)
     root = tempfile.mkdtemp(prefix="tokenpulse-root-")
+    c = spark.createDataFrame([_tick(2, 0, 0, "ORBX", 10.5), _tick(1, 12, 0, "ORBX", 8.0)], schema)
     models.merge_ohlc_batch(a, 0, root)
     models.merge_ohlc_batch(b, 1, root)
     models.merge_ohlc_batch(b, 1, root)
@@ -125,6 +126,11 @@ def test_ohlc_replayed_batch_is_counted_once(spark):
     assert_same_rows(spark_rows(models.read_daily_ohlc(spark, root)), want)
     orbx = {r.day.day: r for r in models.read_daily_ohlc(spark, root).where("symbol = 'ORBX'").collect()}
     assert (orbx[1].open, orbx[1].high, orbx[1].low, orbx[1].close, orbx[1].ticks) == (9.5, 13.0, 9.5, 13.0, 5)
+    # A third batch folds the first two into one part; replaying it still counts it once.
+    models.merge_ohlc_batch(c, 2, root)
+    models.merge_ohlc_batch(c, 2, root)
+    want = spark_rows(daily_ohlc(a.unionByName(b).unionByName(c)))
+    assert_same_rows(spark_rows(models.read_daily_ohlc(spark, root)), want)
 
 
 def test_mention_streams_equal_batch(spark, sf001):
