@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenpulse.operators import articles as art
 from tokenpulse.operators import market as mkt
 from tokenpulse.operators import mentions as mn
+from tokenpulse.operators import quality as qa
 from tokenpulse.operators import tokens as tk
 from tokenpulse.plans import backfill as bf
 from tokenpulse.schemas import ARTICLES, COIN_LIST, CURRENCY_LIST, LANDING, TICKS
@@ -187,6 +188,29 @@ def test_latest_good_response_wins(spark):
     assert [(r.response_id, r.landings) for r in got] == [(11, 3)]
 
 
+def test_coverage_gaps_list_ticker_requests_of_days_without_a_good_feed(spark):
+    rows = [
+        # 2024-03-01: the feed failed twice, the later landing malformed; one ticker request.
+        _news_row(20, '{"feed": []}', status=500, day="2024-03-01", fetched_hour=1),
+        _news_row(21, '{"feed":[', day="2024-03-01", fetched_hour=2),
+        _news_row(22, '{"feed": []}', day="2024-03-01", key="CRYPTO:AAA"),
+        # 2024-03-02: the feed is good, so its ticker request is no gap.
+        _news_row(23, '{"feed": []}', day="2024-03-02"),
+        _news_row(24, '{"feed": []}', day="2024-03-02", key="CRYPTO:AAA"),
+        # 2024-03-03: no feed request at all; the ticker request itself never succeeded.
+        _news_row(25, None, day="2024-03-03", key="CRYPTO:BBB", fetched_hour=1),
+        _news_row(26, '{"feed": []}', status=429, day="2024-03-03", key="CRYPTO:BBB", fetched_hour=2),
+    ]
+    got = qa.news_coverage_gaps_by_ticker(land.triage(_news_landing(spark, rows)))
+    assert sorted(
+        (r.day.isoformat(), r.request_key, r.ticker_landings, r.ticker_response_id, r.feed_landings, r.feed_last_reason)
+        for r in got.collect()
+    ) == [
+        ("2024-03-01", "CRYPTO:AAA", 1, 22, 2, "malformed"),
+        ("2024-03-03", "CRYPTO:BBB", 2, None, 0, None),
+    ]
+
+
 def _feed_body(articles):
     return json.dumps({"items": str(len(articles)), "feed": articles})
 

@@ -403,6 +403,11 @@ def rejects_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qa.rejects_summary(triaged)
 
 
+@job
+def news_coverage_gaps_by_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qa.news_coverage_gaps_by_ticker(land.triage(tb.landing(spark, tables_dir)))
+
+
 @job
 def late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qa.late_landings(land.triage(tb.landing(spark, tables_dir)))
