@@ -317,9 +317,10 @@ def triage_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict per landed response; rejected ones are written to a reject table."""
     root = run_folder(spark, "triage")
     out = land.triage_responses(tb.landing(spark, tables_dir))
-    written = lake.write_run_table(out, lake.path(root, "triage_responses"), "all")
+    written = lake.write_run_table(out, lake.path(root, "triage_responses"), "all", rebalance=False)
     lake.write_run_table(
-        written.where(F.col("verdict") == land.REJECTED), lake.path(root, lake.REJECTS), "all"
+        written.where(F.col("verdict") == land.REJECTED), lake.path(root, lake.REJECTS), "all",
+        rebalance=False,
     )
     return written
 
@@ -350,7 +351,7 @@ def quarantine_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Articles of chosen responses that fail conversion, written as a quarantine table."""
     root = run_folder(spark, "quarantine")
     out = art.quarantine(art.with_conversions(_chosen_feed(spark, tables_dir)))
-    return lake.write_run_table(out, lake.path(root, lake.QUARANTINE), "all")
+    return lake.write_run_table(out, lake.path(root, lake.QUARANTINE), "all", rebalance=False)
 
 
 @job

@@ -67,7 +67,8 @@ def triage_and_record(spark: SparkSession, landing: DataFrame, root: str, run_id
     """Triage the landing rows, write triage and rejects tables, return both read back."""
     t = lake.write_run_table(land.triage(landing), lake.path(root, TRIAGE), run_id)
     lake.write_run_table(
-        t.where(F.col("verdict") == land.REJECTED), lake.path(root, lake.REJECTS), run_id
+        t.where(F.col("verdict") == land.REJECTED), lake.path(root, lake.REJECTS), run_id,
+        rebalance=False,
     )
     accepted = t.where(F.col("verdict") == land.ACCEPTED)
     best = F.max(F.struct("fetched_at", "response_id"))
@@ -94,7 +95,7 @@ def record_extraction(
         "fetched_at",
         F.coalesce("rows_extracted", F.lit(0)).cast("bigint").alias("rows_extracted"),
     )
-    return lake.write_run_table(audit, _audit_path(root, EXTRACTION), run_id)
+    return lake.write_run_table(audit, _audit_path(root, EXTRACTION), run_id, rebalance=False)
 
 
 def load_news(
@@ -125,7 +126,9 @@ def load_news(
     record_extraction(spark, root, run_id, meta, counts)
 
     converted = art.with_conversions(feed)
-    lake.write_run_table(art.quarantine(converted), lake.path(root, lake.QUARANTINE), run_id)
+    lake.write_run_table(
+        art.quarantine(converted), lake.path(root, lake.QUARANTINE), run_id, rebalance=False
+    )
 
     loaded = art.load_ready(feed, k)
     lake.write_table(loaded, root, lake.ARTICLES, mode="overwrite")
@@ -148,7 +151,9 @@ def write_token_snapshot(
     The returned rows keep the coin list position, which decides the price coin per symbol.
     """
     candidates = token_candidates(coins, currencies)
-    written = lake.write_run_table(candidates, _audit_path(root, TOKEN_SNAPSHOTS), run_id)
+    written = lake.write_run_table(
+        candidates, _audit_path(root, TOKEN_SNAPSHOTS), run_id, rebalance=False
+    )
     lake.write_table(written, root, lake.TOKENS, mode="overwrite")
     return written
 
@@ -179,7 +184,9 @@ def extract_market(
         "fetched_at",
         *[F.col(f"parsed.{s}").alias(s) for s in land.SERIES],
     )
-    aligned = lake.write_run_table(mkt.align_series(responses), _audit_path(root, MARKET_BATCHES), run_id)
+    aligned = lake.write_run_table(
+        mkt.align_series(responses), _audit_path(root, MARKET_BATCHES), run_id, rebalance=False
+    )
 
     counts = aligned.groupBy("response_id").agg(F.count(F.lit(1)).alias("rows_extracted"))
     meta = tri.table.join(tri.chosen, "response_id", "left_semi")

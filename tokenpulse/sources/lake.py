@@ -248,21 +248,23 @@ def clear_partitions(spark: SparkSession, root: str, table: str, values: list) -
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def write_run_table(df: DataFrame, location: str, run_id: str) -> DataFrame:
+def write_run_table(df: DataFrame, location: str, run_id: str, rebalance: bool = True) -> DataFrame:
     """Write one run's rows to a table partitioned by ``run_id`` (rejects, audit, quarantine).
 
     Rewriting the same run id replaces that run's partition, so replays are idempotent.
     Returns this run's rows read back from the table, which cuts their lineage.
 
-    The ``rebalance`` hint adds one shuffle in front of the write: the stage computing the
-    rows (often a JSON decode of every chosen response) keeps its full parallelism, and
-    adaptive execution sizes the written files, few for a small rejects table and many for
-    a large batch copy. ``coalesce`` would instead shrink the computing stage itself.
+    With ``rebalance`` (for rows computed straight from a scan, such as the decode of every
+    chosen response) one shuffle goes in front of the write: the computing stage keeps its
+    full parallelism and adaptive execution sizes the written files, where ``coalesce``
+    would shrink the computing stage itself. Rows that already come out of a shuffle, or
+    from a small table read back, are written as they are partitioned.
     """
+    out = df.withColumn("run_id", F.lit(run_id))
+    if rebalance:
+        out = out.hint("rebalance")
     (
-        df.withColumn("run_id", F.lit(run_id))
-        .hint("rebalance")
-        .write.option("compression", COMPRESSION)
+        out.write.option("compression", COMPRESSION)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id")
         .mode("overwrite")

@@ -141,7 +141,7 @@ def process_market_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     )
     batch_path = f"{lake.path(root, lake.AUDIT)}/{ld.MARKET_BATCHES}"
     aligned = mkt.align_series(responses)
-    lake.write_run_table(aligned, batch_path, run_id)
+    lake.write_run_table(aligned, batch_path, run_id, rebalance=False)
 
     coins = price_coins(candidates)
     fresh_keys = _request_days(
