@@ -7,6 +7,7 @@ import math
 import pytest
 
 import datetime as dt
+import statistics
 
 from tests.compare import duckdb_rows
 from tokenpulse import jobs
@@ -128,3 +129,48 @@ def test_mood_index_is_bounded_and_covers_every_close(spark, sf001):
     assert mood.count() == closes.count()
     lo, hi = mood.selectExpr("min(mood)", "max(mood)").first()
     assert 0.0 <= lo <= hi <= 100.0
+
+
+def _mood_by_hand(panel_rows, window_days=7):
+    """The mood index recomputed row by row from the panel, by its documented formula."""
+    rows = {(r.symbol, r.collected_at): r for r in panel_rows}
+    out = {}
+    for (symbol, day), r in rows.items():
+        window = [rows.get((symbol, day - dt.timedelta(days=k))) for k in range(window_days)]
+        window = [w for w in window if w is not None]
+        scored = [w for w in window if w.mean_score is not None and w.mentions is not None]
+        wn = sum(w.mentions for w in scored) if scored else None
+        ws = sum(w.mean_score * w.mentions for w in scored) if scored else None
+        sentiment = None
+        if ws is not None and wn:
+            sentiment = max(-1.0, min(1.0, ws / wn / 0.35))
+        past = rows.get((symbol, day - dt.timedelta(days=window_days)))
+        momentum = None
+        if past is not None and past.price and r.price is not None:
+            momentum = math.tanh(10.0 * (r.price / past.price - 1.0))
+        returns = [w.daily_return for w in window if w.daily_return is not None]
+        calm = None
+        if len(returns) >= 2:
+            calm = 1.0 - 2.0 * min(1.0, 20.0 * statistics.stdev(returns))
+        parts = [p for p in (sentiment, momentum, calm) if p is not None]
+        mood = 50.0 * (1.0 + sum(parts) / len(parts)) if parts else None
+        out[(symbol, day)] = (sentiment, momentum, calm, mood)
+    return out
+
+
+def _near(a, b):
+    if a is None or b is None:
+        return a is None and b is None
+    return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_mood_index_matches_its_formula_by_hand(spark, data_dir, tables):
+    folder = f"{data_dir}/{tables}"
+    want = _mood_by_hand(jobs.sentiment_vs_price(spark, folder).collect())
+    got = jobs.market_mood_index(spark, folder).collect()
+    assert len(got) == len(want)
+    for r in got:
+        expected = want[(r.symbol, r.collected_at)]
+        actual = (r.sentiment_component, r.momentum_component, r.calm_component, r.mood)
+        assert all(_near(a, b) for a, b in zip(actual, expected)), (r, expected)

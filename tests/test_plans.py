@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tokenpulse import jobs
+from tokenpulse.functions.joins import bounded_broadcast
 from tokenpulse.operators import market as mkt
 from tokenpulse.operators import mentions as mn
 from tokenpulse.operators import sentiment as se
@@ -24,7 +25,7 @@ READ_ONLY_JOBS = [
     "market_mood_index", "latest_good_responses", "read_news", "read_market", "topic_relevance",
     "series_rows", "align_series", "alignment_loss", "top_articles_per_request",
     "news_window_violations", "rejects_summary", "late_landings", "high_water_marks",
-    "repeated_articles", "backfill_manifest", "missing_requests",
+    "repeated_articles", "backfill_manifest", "missing_requests", "news_coverage_gaps_by_ticker",
 ]
 
 
@@ -61,3 +62,17 @@ def test_scans_read_only_needed_columns(spark, sf001):
     text = plan(jobs.high_water_marks(spark, sf001))
     assert "ReadSchema: struct<date:timestamp>" in text
     assert "ReadSchema: struct<published_at:timestamp>" in text
+
+
+def test_broadcast_only_within_the_checked_bound(spark):
+    big = spark.range(100).withColumnRenamed("id", "k")
+    small = spark.range(5).withColumnRenamed("id", "k")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        within = plan(big.join(bounded_broadcast(small, max_rows=5), "k"))
+        beyond = plan(big.join(bounded_broadcast(small, max_rows=4), "k"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in within
+    assert "BroadcastHashJoin" not in beyond and "SortMergeJoin" in beyond

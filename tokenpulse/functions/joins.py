@@ -12,9 +12,10 @@ BROADCAST_MAX_ROWS = 2_000_000
 def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``small`` for broadcast only after checking that it is really small.
 
-    Counting costs one job over a side that is expected to be tiny (a token list, a set of
-    chosen response ids). When it is larger than ``max_rows`` the DataFrame is returned
-    unmarked, and Spark plans a shuffle join instead (AQE may still broadcast it if the
-    runtime size turns out to be small).
+    The check counts at most ``max_rows + 1`` rows, one small job over a side expected to
+    be tiny (a token list, a set of chosen response ids) that stops early when the side is
+    not. When it is larger than ``max_rows`` the DataFrame is returned unmarked, and Spark
+    plans a shuffle join instead (adaptive execution may still broadcast it if the runtime
+    size turns out to be small).
     """
-    return F.broadcast(small) if small.count() <= max_rows else small
+    return F.broadcast(small) if small.limit(max_rows + 1).count() <= max_rows else small

@@ -242,9 +242,17 @@ def market_mood_index(panel: DataFrame, window_days: int = 7) -> DataFrame:
     )
     joined = scored.join(back, ["symbol", "collected_at"], "left")
     momentum_r = F.when(F.col("_past") != 0, F.try_divide(F.col("price"), F.col("_past")) - 1)
-    sentiment = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.try_divide(F.col("_ws"), F.col("_wn")), F.lit(0.35))))
+    # least and greatest skip NULL arguments, so each clipped component is guarded: a window
+    # without scored news or without two returns gives NULL, not a clip bound.
+    raw_sentiment = F.try_divide(F.try_divide(F.col("_ws"), F.col("_wn")), F.lit(0.35))
+    sentiment = F.when(
+        raw_sentiment.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw_sentiment))
+    )
     momentum = F.tanh(F.lit(10.0) * momentum_r)
-    calm = F.lit(1.0) - F.lit(2.0) * F.least(F.lit(1.0), F.lit(20.0) * F.col("_sd"))
+    calm = F.when(
+        F.col("_sd").isNotNull(),
+        F.lit(1.0) - F.lit(2.0) * F.least(F.lit(1.0), F.lit(20.0) * F.col("_sd")),
+    )
     parts = [sentiment, momentum, calm]
     present = sum((F.when(p.isNotNull(), 1).otherwise(0) for p in parts), F.lit(0))
     total = sum((F.coalesce(p, F.lit(0.0)) for p in parts), F.lit(0.0))
