@@ -26,6 +26,7 @@ READ_ONLY_JOBS = [
     "series_rows", "align_series", "alignment_loss", "top_articles_per_request",
     "news_window_violations", "rejects_summary", "late_landings", "high_water_marks",
     "repeated_articles", "backfill_manifest", "missing_requests", "news_coverage_gaps_by_ticker",
+    "share_of_voice_daily", "outlet_token_bias",
 ]
 
 

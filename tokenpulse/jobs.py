@@ -173,6 +173,16 @@ def top_tokens_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return se.top_tokens_daily(_daily_sentiment(spark, tables_dir))
 
 
+@job
+def share_of_voice_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return se.share_of_voice_daily(_mentions(spark, tables_dir))
+
+
+@job
+def outlet_token_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return se.outlet_token_bias(_mentions(spark, tables_dir))
+
+
 @job
 def most_negative_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return se.most_negative_articles(_mentions(spark, tables_dir))

@@ -193,6 +193,50 @@ def approx_distinct_articles_monthly(mentions: DataFrame, lg_config_k: int = 14)
     )
 
 
+def share_of_voice_daily(mentions: DataFrame) -> DataFrame:
+    """Per (UTC day, token): mentions and their share of all known-token mentions that day.
+
+    Day totals are an aggregate of the per-token daily counts (one row per day) joined back
+    on the day, so a busy day never lands in one window partition. Columns: day, token,
+    mentions, share.
+    """
+    daily = mentions.groupBy(day_of(F.col("published_at")).alias("day"), "token").agg(
+        F.count(F.lit(1)).alias("mentions")
+    )
+    totals = daily.groupBy("day").agg(F.sum("mentions").alias("_day_mentions"))
+    return daily.join(totals, "day", "inner").select(
+        "day", "token", "mentions", (F.col("mentions") / F.col("_day_mentions")).alias("share")
+    )
+
+
+# Fewest scored mentions of a token by one outlet for its bias to be reported.
+MIN_OUTLET_MENTIONS = 5
+
+
+def outlet_token_bias(mentions: DataFrame, min_mentions: int = MIN_OUTLET_MENTIONS) -> DataFrame:
+    """Per (outlet domain, token): how far the outlet's mean mention score sits from the
+    token's mean over all outlets, for pairs with at least ``min_mentions`` scored mentions.
+
+    A NULL domain is its own outlet. Columns: source_domain, token, mentions, outlet_mean,
+    token_mean, bias (outlet_mean - token_mean).
+    """
+    scored = mentions.where(F.col("token_sentiment_score").isNotNull())
+    score = F.col("token_sentiment_score")
+    per_outlet = scored.groupBy("source_domain", "token").agg(
+        F.count(F.lit(1)).alias("mentions"), F.avg(score).alias("outlet_mean")
+    )
+    per_token = scored.groupBy("token").agg(F.avg(score).alias("token_mean"))
+    kept = per_outlet.where(F.col("mentions") >= min_mentions)
+    return kept.join(per_token, "token", "inner").select(
+        "source_domain",
+        "token",
+        "mentions",
+        "outlet_mean",
+        "token_mean",
+        (F.col("outlet_mean") - F.col("token_mean")).alias("bias"),
+    )
+
+
 # Size parameter of the URL sketches: 2^14 registers, about 0.8% standard error once a
 # group outgrows the sketch's exact coupon list.
 URL_SKETCH_LG_K = 14
@@ -387,3 +431,22 @@ SELECT source_domain, {utc_month('published_at')} AS month, count(*) AS articles
        avg(relevance_score) AS mean_relevance
 FROM news_articles GROUP BY 1, 2
 """
+
+SHARE_OF_VOICE_DAILY_SQL = f"""
+WITH {MENTION_FACTS_CTE},
+d AS (SELECT {utc_day('published_at')} AS day, token, count(*) AS mentions FROM mentions GROUP BY 1, 2)
+SELECT day, token, mentions, mentions / sum(mentions) OVER (PARTITION BY day) AS share FROM d
+"""
+
+OUTLET_TOKEN_BIAS_SQL = f"""
+WITH {MENTION_FACTS_CTE},
+s AS (SELECT * FROM mentions WHERE token_sentiment_score IS NOT NULL),
+per AS (
+    SELECT source_domain, token, count(*) AS mentions, avg(token_sentiment_score) AS outlet_mean
+    FROM s GROUP BY 1, 2
+),
+overall AS (SELECT token, avg(token_sentiment_score) AS token_mean FROM s GROUP BY 1)
+SELECT p.source_domain, p.token, p.mentions, p.outlet_mean, o.token_mean,
+       p.outlet_mean - o.token_mean AS bias
+FROM per p JOIN overall o USING (token) WHERE p.mentions >= 5
+"""
