@@ -3,8 +3,10 @@
 Inputs are daily closes (``tokenpulse.operators.market.daily_prices``) and daily token
 sentiment (``tokenpulse.operators.sentiment.daily_token_sentiment``): one row per symbol
 and day each, bounded by the calendar. Relations between days ("the next day", "30 days
-later") are equi-joins on shifted dates, so missing days give NULL instead of silently
-pairing with the nearest row, and every join partitions by (symbol, day).
+later") are window frames of exactly one day number over a symbol's days
+(``tokenpulse.operators.market.days_away``), so missing days give NULL instead of pairing
+with the nearest row, and the daily rows are computed once rather than once per side of a
+self-join.
 """
 
 from __future__ import annotations
@@ -13,7 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenpulse.functions.joins import bounded_broadcast
-from tokenpulse.operators.market import CLOSES_CTE, forward_return, with_daily_return
+from tokenpulse.operators.market import (
+    CLOSES_CTE,
+    days_away,
+    forward_return,
+    forward_return_column,
+    price_change,
+    with_daily_return,
+)
 from tokenpulse.operators.sentiment import DAILY_SENTIMENT_CTE, ROLLING_CTE
 
 LAGS = (0, 1, 7, 14, 30)
@@ -36,66 +45,62 @@ def sentiment_vs_price(closes: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
-def _pearson(x: Column, y: Column) -> tuple[Column, Column]:
-    """(covariance sum, correlation) as aggregate expressions; NULL for zero variance."""
-    cov = F.covar_samp(x, y)
-    corr = F.try_divide(cov, F.stddev_samp(x) * F.stddev_samp(y))
-    return cov, corr
-
+def _lead_rows(panel: DataFrame, lags: tuple[int, ...]) -> DataFrame:
+    """(symbol, lag, x = mean_score on d, y = daily_return on d + lag) per panel row and lag.
 
-def _lead_pairs(panel: DataFrame, lags: Column) -> DataFrame:
-    """(symbol, lag, x = mean_score on d, y = daily_return on d + lag) for valid pairs."""
-    x = panel.where(F.col("mean_score").isNotNull()).select(
-        "symbol", "collected_at", F.col("mean_score").alias("x"), F.explode(lags).alias("lag")
+    x or y is NULL where that day has no sentiment or no return; callers keep the pairs
+    they need. Every lag comes from the same window over the symbol's days.
+    """
+    lags = tuple(int(v) for v in lags)
+    shifted = panel.select(
+        "symbol",
+        F.col("mean_score").alias("x"),
+        *[days_away("daily_return", v).alias(f"_y{i}") for i, v in enumerate(lags)],
     )
-    y = panel.where(F.col("daily_return").isNotNull()).select(
-        "symbol", F.col("collected_at").alias("later"), F.col("daily_return").alias("y")
+    ys = [F.struct(F.lit(v).alias("lag"), F.col(f"_y{i}").alias("y")) for i, v in enumerate(lags)]
+    return shifted.select("symbol", "x", F.explode(F.array(*ys)).alias("p")).select(
+        "symbol", "p.lag", "x", "p.y"
     )
-    return x.join(
-        y,
-        (x["symbol"] == y["symbol"]) & (F.date_add(x["collected_at"], x["lag"]) == y["later"]),
-        "inner",
-    ).select(x["symbol"], x["lag"], "x", "y")
 
 
 def lagged_correlation(panel: DataFrame, lags: tuple[int, ...] = LAGS) -> DataFrame:
-    """Per symbol and lag: Pearson correlation of day-d sentiment with the return at d + lag."""
-    lag_array = F.array(*[F.lit(int(v)) for v in lags])
-    pairs = _lead_pairs(panel, lag_array)
-    _, corr = _pearson(F.col("x"), F.col("y"))
-    agg = pairs.groupBy("symbol", "lag").agg(F.count(F.lit(1)).alias("pairs"), corr.alias("c"))
-    symbols = panel.select("symbol").distinct().select("symbol", F.explode(lag_array).alias("lag"))
-    out = symbols.join(agg, ["symbol", "lag"], "left")
-    return out.select(
+    """Per symbol and lag: Pearson correlation of day-d sentiment with the return at d + lag.
+
+    Every symbol of the panel gets a row per lag; ``pairs`` counts days with both values,
+    and the correlation needs at least ``MIN_PAIRS`` of them (NULL for zero variance).
+    """
+    rows = _lead_rows(panel, lags)
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    x, y = F.when(both, F.col("x")), F.when(both, F.col("y"))
+    corr = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+    agg = rows.groupBy("symbol", "lag").agg(
+        F.count(F.when(both, 1)).alias("pairs"), corr.alias("c")
+    )
+    return agg.select(
         "symbol",
         F.col("lag").cast("int").alias("lag"),
-        F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"),
+        F.col("pairs").cast("bigint").alias("pairs"),
         F.when(F.col("pairs") >= MIN_PAIRS, F.col("c")).alias("correlation"),
     )
 
 
 def response_asymmetry(panel: DataFrame) -> DataFrame:
     """Per symbol with sentiment: mean next-day return after negative and positive days."""
-    pairs = _lead_pairs(panel, F.array(F.lit(1)))
-    agg = pairs.groupBy("symbol").agg(
-        F.count(F.when(F.col("x") < 0, 1)).alias("negative_days"),
-        F.count(F.when(F.col("x") > 0, 1)).alias("positive_days"),
-        F.avg(F.when(F.col("x") < 0, F.col("y"))).alias("return_after_negative"),
-        F.avg(F.when(F.col("x") > 0, F.col("y"))).alias("return_after_positive"),
-    )
-    symbols = panel.where(F.col("mean_score").isNotNull()).select("symbol").distinct()
-    return symbols.join(agg, "symbol", "left").select(
-        "symbol",
-        F.coalesce("negative_days", F.lit(0)).cast("bigint").alias("negative_days"),
-        F.coalesce("positive_days", F.lit(0)).cast("bigint").alias("positive_days"),
-        "return_after_negative",
-        "return_after_positive",
+    rows = _lead_rows(panel, (1,)).where(F.col("x").isNotNull())
+    ok = F.col("y").isNotNull()
+    negative = ok & (F.col("x") < 0)
+    positive = ok & (F.col("x") > 0)
+    return rows.groupBy("symbol").agg(
+        F.count(F.when(negative, 1)).cast("bigint").alias("negative_days"),
+        F.count(F.when(positive, 1)).cast("bigint").alias("positive_days"),
+        F.avg(F.when(negative, F.col("y"))).alias("return_after_negative"),
+        F.avg(F.when(positive, F.col("y"))).alias("return_after_positive"),
     )
 
 
 def sentiment_return_regression(panel: DataFrame) -> DataFrame:
     """Per symbol: OLS fit of next-day return on the day's mean sentiment."""
-    pairs = _lead_pairs(panel, F.array(F.lit(1)))
+    pairs = _lead_rows(panel, (1,)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
     x, y = F.col("x"), F.col("y")
     agg = pairs.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n"),
@@ -136,13 +141,15 @@ def depeg_days(closes: DataFrame, pegs: DataFrame, daily: DataFrame, tolerance:
 
 def news_event_returns(daily: DataFrame, closes: DataFrame) -> DataFrame:
     """Per token day with news: price change over the following 1, 7 and 30 days."""
-    out = daily.select("token", "day", "mean_score")
-    for h in (1, 7, 30):
-        fr = forward_return(closes, h, f"ret_{h}d").select(
-            F.col("symbol").alias("token"), F.col("collected_at").alias("day"), f"ret_{h}d"
-        )
-        out = out.join(fr, ["token", "day"], "left")
-    return out.select("token", "day", "mean_score", "ret_1d", "ret_7d", "ret_30d")
+    horizons = (1, 7, 30)
+    returns = closes.select(
+        F.col("symbol").alias("token"),
+        F.col("collected_at").alias("day"),
+        *[forward_return_column(h).alias(f"ret_{h}d") for h in horizons],
+    )
+    return daily.select("token", "day", "mean_score").join(returns, ["token", "day"], "left").select(
+        "token", "day", "mean_score", "ret_1d", "ret_7d", "ret_30d"
+    )
 
 
 def sentiment_turns(rolling: DataFrame, closes: DataFrame) -> DataFrame:
@@ -162,10 +169,12 @@ def sentiment_turns(rolling: DataFrame, closes: DataFrame) -> DataFrame:
 def market_cap_rank_daily(closes: DataFrame) -> DataFrame:
     """Per day: closes ranked by market cap, with each token's share of the day's total."""
     capped = closes.where(F.col("market_cap").isNotNull())
-    totals = capped.groupBy("collected_at").agg(F.sum("market_cap").alias("_total"))
-    w = Window.partitionBy("collected_at").orderBy(F.col("market_cap").desc(), F.col("symbol").asc())
-    ranked = capped.withColumn("rank", F.row_number().over(w))
-    return ranked.join(totals, "collected_at", "inner").select(
+    day = Window.partitionBy("collected_at")
+    w = day.orderBy(F.col("market_cap").desc(), F.col("symbol").asc())
+    ranked = capped.withColumn("rank", F.row_number().over(w)).withColumn(
+        "_total", F.sum("market_cap").over(day)
+    )
+    return ranked.select(
         "collected_at",
         "symbol",
         "rank",
@@ -234,14 +243,10 @@ def market_mood_index(panel: DataFrame, window_days: int = 7) -> DataFrame:
         panel.withColumn("_ws", F.sum(weighted).over(w))
         .withColumn("_wn", F.sum(F.when(F.col("mean_score").isNotNull(), F.col("mentions"))).over(w))
         .withColumn("_sd", F.stddev_samp("daily_return").over(w))
+        .withColumn("_past", days_away("price", -window_days))
     )
-    back = panel.select(
-        "symbol",
-        F.date_add("collected_at", window_days).alias("collected_at"),
-        F.col("price").alias("_past"),
-    )
-    joined = scored.join(back, ["symbol", "collected_at"], "left")
-    momentum_r = F.when(F.col("_past") != 0, F.try_divide(F.col("price"), F.col("_past")) - 1)
+    joined = scored
+    momentum_r = price_change(F.col("price"), F.col("_past"))
     # least and greatest skip NULL arguments, so each clipped component is guarded: a window
     # without scored news or without two returns gives NULL, not a clip bound.
     raw_sentiment = F.try_divide(F.try_divide(F.col("_ws"), F.col("_wn")), F.lit(0.35))

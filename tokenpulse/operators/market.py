@@ -225,37 +225,47 @@ def daily_ohlc(ticks: DataFrame) -> DataFrame:
     return ohlc_columns(ohlc_parts(ticks))
 
 
+def days_away(col: str, days: int) -> Column:
+    """``col`` of the same symbol's row exactly ``days`` calendar days away (negative: earlier).
+
+    NULL when that day has no row. The frame is a range of exactly one day number over the
+    symbol's rows ordered by day, so a gap gives NULL instead of the nearest row. The input
+    has one row per (symbol, collected_at): a symbol's partition holds at most one row per
+    calendar day, whatever the number of ticks behind it, and every offset taken from the
+    same rows is computed in one pass, without joining the rows to themselves (which would
+    compute them twice).
+    """
+    w = (
+        Window.partitionBy("symbol")
+        .orderBy(F.unix_date(F.col("collected_at")))
+        .rangeBetween(days, days)
+    )
+    return F.first(col).over(w)
+
+
+def price_change(later: Column, earlier: Column) -> Column:
+    """later / earlier - 1; NULL when either is NULL or ``earlier`` is 0."""
+    return F.when(earlier != 0, F.try_divide(later, earlier) - F.lit(1.0))
+
+
 def with_daily_return(closes: DataFrame) -> DataFrame:
     """Add ``daily_return``: price over the previous calendar day's close, minus 1.
 
     NULL when that day has no close, either price is NULL or the previous price is 0.
-    The previous day is found by an equi-join on (symbol, day - 1), not by ``lag``, so
-    gaps give NULL and the join partitions by (symbol, day) rather than by symbol alone.
     """
-    prev = closes.select(
-        "symbol",
-        F.date_add("collected_at", 1).alias("collected_at"),
-        F.col("price").alias("_prev_price"),
+    return closes.withColumn(
+        "daily_return", price_change(F.col("price"), days_away("price", -1))
     )
-    joined = closes.join(prev, ["symbol", "collected_at"], "left")
-    ret = F.try_divide(F.col("price"), F.col("_prev_price")) - F.lit(1.0)
-    return joined.withColumn(
-        "daily_return", F.when(F.col("_prev_price") != 0, ret)
-    ).drop("_prev_price")
+
+
+def forward_return_column(days: int) -> Column:
+    """The close ``days`` calendar days later over this close, minus 1 (see ``days_away``)."""
+    return price_change(days_away("price", days), F.col("price"))
 
 
 def forward_return(closes: DataFrame, days: int, name: str) -> DataFrame:
     """(symbol, collected_at, name): close on day + ``days`` over close on day, minus 1."""
-    later = closes.select(
-        "symbol",
-        F.date_sub("collected_at", days).alias("collected_at"),
-        F.col("price").alias("_later"),
-    )
-    base = closes.select("symbol", "collected_at", "price")
-    ret = F.when(F.col("price") != 0, F.try_divide(F.col("_later"), F.col("price")) - F.lit(1.0))
-    return base.join(later, ["symbol", "collected_at"], "left").select(
-        "symbol", "collected_at", ret.alias(name)
-    )
+    return closes.select("symbol", "collected_at", forward_return_column(days).alias(name))
 
 
 def month_column(col: str = "collected_at") -> Column:

@@ -196,17 +196,15 @@ def approx_distinct_articles_monthly(mentions: DataFrame, lg_config_k: int = 14)
 def share_of_voice_daily(mentions: DataFrame) -> DataFrame:
     """Per (UTC day, token): mentions and their share of all known-token mentions that day.
 
-    Day totals are an aggregate of the per-token daily counts (one row per day) joined back
-    on the day, so a busy day never lands in one window partition. Columns: day, token,
-    mentions, share.
+    The day total is a sum over the day's per-token counts, which hold one row per token
+    mentioned that day (bounded by the token dimension, however many mentions a hot token
+    has), so the counts are computed once. Columns: day, token, mentions, share.
     """
     daily = mentions.groupBy(day_of(F.col("published_at")).alias("day"), "token").agg(
         F.count(F.lit(1)).alias("mentions")
     )
-    totals = daily.groupBy("day").agg(F.sum("mentions").alias("_day_mentions"))
-    return daily.join(totals, "day", "inner").select(
-        "day", "token", "mentions", (F.col("mentions") / F.col("_day_mentions")).alias("share")
-    )
+    total = F.sum("mentions").over(Window.partitionBy("day"))
+    return daily.select("day", "token", "mentions", (F.col("mentions") / total).alias("share"))
 
 
 # Fewest scored mentions of a token by one outlet for its bias to be reported.
@@ -223,11 +221,16 @@ def outlet_token_bias(mentions: DataFrame, min_mentions: int = MIN_OUTLET_MENTIO
     scored = mentions.where(F.col("token_sentiment_score").isNotNull())
     score = F.col("token_sentiment_score")
     per_outlet = scored.groupBy("source_domain", "token").agg(
-        F.count(F.lit(1)).alias("mentions"), F.avg(score).alias("outlet_mean")
+        F.count(F.lit(1)).alias("mentions"),
+        F.sum(score).alias("_sum"),
+        F.avg(score).alias("outlet_mean"),
     )
-    per_token = scored.groupBy("token").agg(F.avg(score).alias("token_mean"))
-    kept = per_outlet.where(F.col("mentions") >= min_mentions)
-    return kept.join(per_token, "token", "inner").select(
+    # The token's mean over all outlets, from the per-outlet sums: one row per outlet of
+    # the token in each window partition, and the mentions are aggregated only once.
+    token = Window.partitionBy("token")
+    token_mean = F.sum("_sum").over(token) / F.sum("mentions").over(token)
+    with_mean = per_outlet.withColumn("token_mean", token_mean)
+    return with_mean.where(F.col("mentions") >= min_mentions).select(
         "source_domain",
         "token",
         "mentions",
