@@ -51,36 +51,57 @@ def series_rows(responses: DataFrame) -> DataFrame:
     )
 
 
-def _series(responses: DataFrame, name: str, carry: list[str] | None = None) -> DataFrame:
-    value = SERIES[name]
-    carry = carry or []
-    pairs = responses.select("response_id", *carry, F.explode(name).alias("pair"))
-    return pairs.select(
-        "response_id",
-        *carry,
-        epoch_ms_to_second(F.get(F.col("pair"), 0).cast("bigint")).alias("date"),
-        F.get(F.col("pair"), 1).alias(value),
-    )
-
-
 def align_series(responses: DataFrame) -> DataFrame:
-    """Join the three series of each response on the truncated second.
+    """Align price, market cap and volume of each response on the truncated second.
 
     A second missing from any series gives no row; n, m and k pairs in one second give
-    n*m*k rows. Columns: response_id, date, price, market_cap, volume, plus any of
-    ``coin_id``, ``start_date``, ``end_date``, ``fetched_at`` present on the input.
-
-    The join key includes the response id, so the exchange is spread evenly however hot a
-    token is. Response metadata rides on the price rows through the explode, which saves a
-    join back to the responses.
+    n*m*k rows, as inner joins of the three series on (response, second) would. Columns:
+    response_id, date, price, market_cap, volume, plus any of ``coin_id``, ``start_date``,
+    ``end_date``, ``fetched_at`` present on the input.
+
+    Each response is decoded once: its three series are exploded in one pass, grouped by
+    (response, second), and the combinations of one second are expanded from the group's
+    three value lists (each value wrapped in a struct so that a NULL value is kept). The
+    exchange is keyed by response and second, so a hot token spreads over its many
+    responses and seconds, and a group holds the pairs of one second of one response.
     """
     meta = [c for c in ("coin_id", "start_date", "end_date", "fetched_at") if c in responses.columns]
-    keys = ["response_id", "date"]
-    prices = _series(responses, "prices", meta)
-    caps = _series(responses, "market_caps")
-    vols = _series(responses, "total_volumes")
-    aligned = prices.join(caps, keys, "inner").join(vols, keys, "inner")
-    return aligned.select("response_id", *meta, "date", "price", "market_cap", "volume")
+    stacked = responses.select(
+        "response_id",
+        *meta,
+        F.explode(
+            F.array(
+                *[F.struct(F.lit(name).alias("series"), F.col(name).alias("pairs")) for name in SERIES]
+            )
+        ).alias("s"),
+    )
+    pairs = stacked.select("response_id", *meta, "s.series", F.explode("s.pairs").alias("pair"))
+    ticks = pairs.select(
+        "response_id",
+        *meta,
+        "series",
+        epoch_ms_to_second(F.get(F.col("pair"), 0).cast("bigint")).alias("date"),
+        F.get(F.col("pair"), 1).alias("value"),
+    ).where(F.col("date").isNotNull())
+
+    def values(name: str) -> Column:
+        return F.collect_list(F.when(F.col("series") == name, F.struct(F.col("value").alias("v"))))
+
+    keys = ["response_id", *meta, "date"]
+    grouped = ticks.groupBy(*keys).agg(*[values(name).alias(name) for name in SERIES])
+    aligned = (
+        grouped.select(*keys, F.explode("prices").alias("p"), "market_caps", "total_volumes")
+        .select(*keys, "p", F.explode("market_caps").alias("c"), "total_volumes")
+        .select(*keys, "p", "c", F.explode("total_volumes").alias("t"))
+    )
+    return aligned.select(
+        "response_id",
+        *meta,
+        "date",
+        F.col("p.v").alias("price"),
+        F.col("c.v").alias("market_cap"),
+        F.col("t.v").alias("volume"),
+    )
 
 
 def alignment_loss(responses: DataFrame) -> DataFrame:
