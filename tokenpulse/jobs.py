@@ -407,11 +407,7 @@ def extraction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def rejects_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    landing = tb.landing(spark, tables_dir)
-    triaged = land.triage_responses(landing).join(
-        landing.select("response_id", "start_date"), "response_id", "inner"
-    )
-    return qa.rejects_summary(triaged)
+    return qa.rejects_summary(land.triage_with_choice(tb.landing(spark, tables_dir)))
 
 
 @job

@@ -108,22 +108,22 @@ def _winner_order() -> list[Column]:
     return [F.col("fetched_at").desc(), F.col("response_id").desc()]
 
 
-def triage_responses(landing: DataFrame) -> DataFrame:
-    """Every landed response with its verdict, reason and whether its request uses it.
+def triage_with_choice(landing: DataFrame) -> DataFrame:
+    """``triage`` plus ``chosen``: whether the response is the one its request uses.
 
     ``chosen`` is true for the accepted response of a request with the latest fetched_at,
-    ties to the highest response_id. NULL request keys compare equal.
+    ties to the highest response_id. NULL request keys compare equal. The window partition
+    is one request's landings, a handful of small rows without bodies.
     """
     t = triage(landing)
     accepted = F.col("verdict") == ACCEPTED
     w = Window.partitionBy(*REQUEST, "verdict").orderBy(*_winner_order())
-    return t.select(
-        "response_id",
-        "kind",
-        "verdict",
-        "reason",
-        (accepted & (F.row_number().over(w) == 1)).alias("chosen"),
-    )
+    return t.withColumn("chosen", accepted & (F.row_number().over(w) == 1))
+
+
+def triage_responses(landing: DataFrame) -> DataFrame:
+    """Every landed response with its verdict, reason and whether its request uses it."""
+    return triage_with_choice(landing).select("response_id", "kind", "verdict", "reason", "chosen")
 
 
 def latest_good_responses(landing: DataFrame) -> DataFrame:
