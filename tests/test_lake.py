@@ -122,3 +122,19 @@ def test_disjoint_restates_in_any_order_equal_a_full_build(spark, sf001):
     # Upserting replaces repeated (symbol, second) keys only between loads, not within one,
     # so compare with the closes of the same ticks.
     assert_same_rows(got, spark_rows(daily_prices(ticks)))
+
+
+def test_latest_value_reads_the_newest_partition_only(spark, sf001):
+    root = _root()
+    assert lake.latest_value(spark, root, lake.MENTIONS, "published_at") is None
+    tokens = token_dimension(tb.coin_list(spark, sf001), tb.currency_list(spark, sf001))
+    mentions = token_mentions(tb.news_articles(spark, sf001), tokens)
+    lake.write_table(mentions, root, lake.MENTIONS)
+    want = mentions.agg(F.max("published_at")).first()[0]
+    assert lake.latest_value(spark, root, lake.MENTIONS, "published_at") == want
+    closes = daily_prices(tb.market_ticks(spark, sf001))
+    lake.write_table(closes, root, lake.CLOSES)
+    assert lake.latest_value(spark, root, lake.CLOSES, "collected_at") == closes.agg(
+        F.max("collected_at")
+    ).first()[0]
+    assert len(lake.partition_values(spark, root, lake.CLOSES)) > 1

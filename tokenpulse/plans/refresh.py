@@ -6,7 +6,7 @@ Two modes:
     Recompute every calendar month that the new batch touches, from the whole lake, and
     replace those months. Late rows and backfills are handled; other months are untouched.
 ``watermark``
-    Compare against the target's high-water mark. Closes: recompute and replace days on or
+    Compare against the target's high-water mark, read from its latest partition. Closes: recompute and replace days on or
     after the latest close day. Mentions: append mentions of articles published strictly
     after the latest article. Cheaper, but late rows before the mark are not applied.
 
@@ -63,8 +63,7 @@ def refresh_daily_prices(
             spark, daily_prices(ticks), root, lake.CLOSES, _staging(root, "closes-restate")
         )
     elif mode == WATERMARK:
-        target = lake.scan_lake(spark, root, lake.CLOSES)
-        mark = high_water_mark(target, "collected_at")
+        mark = lake.latest_value(spark, root, lake.CLOSES, "collected_at")
         if mark is None:
             ticks = lake.scan_lake(spark, root, lake.PRICES)
             lake.write_table(daily_prices(ticks), root, lake.CLOSES, mode="overwrite")
@@ -112,8 +111,7 @@ def refresh_mentions(
             _staging(root, "mentions-restate"),
         )
     elif mode == WATERMARK:
-        target = lake.scan_lake(spark, root, lake.MENTIONS)
-        mark = high_water_mark(target, "published_at")
+        mark = lake.latest_value(spark, root, lake.MENTIONS, "published_at")
         if mark is None:
             source = lake.scan_lake(spark, root, lake.ARTICLES)
         else:

@@ -113,6 +113,21 @@ def partition_values(spark: SparkSession, root: str, table: str) -> list[dt.date
     return sorted(values)
 
 
+def latest_value(spark: SparkSession, root: str, table: str, column: str):
+    """max(column) of a lake table whose partition is derived from ``column``, or None.
+
+    The table's partition value is a function of ``column`` that never decreases with it
+    (its day or month), so the maximum lies in the latest partition holding a non-NULL
+    value: partitions are listed once and read newest first, normally just one, instead of
+    aggregating the whole table.
+    """
+    for value in reversed(partition_values(spark, root, table)):
+        found = _read_partitions(spark, root, table, [value]).agg(F.max(column)).first()[0]
+        if found is not None:
+            return found
+    return None
+
+
 def scan_lake_where(
     spark: SparkSession, root: str, table: str, keep: Callable[[dt.date], bool]
 ) -> DataFrame:
