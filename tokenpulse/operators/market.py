@@ -105,37 +105,46 @@ def align_series(responses: DataFrame) -> DataFrame:
 
 
 def alignment_loss(responses: DataFrame) -> DataFrame:
-    """Per response: pair counts per series, aligned rows and seconds lost in alignment."""
-    sizes = responses.select(
+    """Per response: pair counts per series, aligned rows and seconds lost in alignment.
+
+    One decode and one pass: the three series are exploded together (an empty series keeps
+    one placeholder row, with no position, so every response appears), counted per
+    (response, second), then summed per response. ``aligned_rows`` is the product of the
+    three counts summed over the seconds, the row count ``align_series`` gives;
+    ``lost_seconds`` counts seconds with a price but without a market cap or volume.
+    """
+    stacked = responses.select(
         "response_id",
         "coin_id",
-        F.size("prices").cast("bigint").alias("price_pairs"),
-        F.size("market_caps").cast("bigint").alias("cap_pairs"),
-        F.size("total_volumes").cast("bigint").alias("volume_pairs"),
+        F.explode(
+            F.array(
+                *[F.struct(F.lit(name).alias("series"), F.col(name).alias("pairs")) for name in SERIES]
+            )
+        ).alias("s"),
     )
-    per_second = (
-        series_rows(responses)
-        .groupBy("response_id", "tick")
-        .agg(*[F.count(F.when(F.col("series") == s, 1)).alias(s) for s in SERIES])
+    rows = stacked.select(
+        "response_id", "coin_id", "s.series", F.posexplode_outer("s.pairs").alias("pos", "pair")
     )
-    per_response = per_second.groupBy("response_id").agg(
-        F.sum(F.col("prices") * F.col("market_caps") * F.col("total_volumes")).alias("aligned_rows"),
-        F.count(
-            F.when(
-                (F.col("prices") > 0)
-                & ((F.col("market_caps") == 0) | (F.col("total_volumes") == 0)),
-                1,
-            )
-        ).alias("lost_seconds"),
+    tick = epoch_ms_to_second(F.get(F.col("pair"), 0).cast("bigint"))
+    is_pair = F.col("pos").isNotNull()
+    per_second = rows.groupBy("response_id", "coin_id", tick.alias("tick")).agg(
+        *[F.count(F.when(is_pair & (F.col("series") == s), 1)).alias(s) for s in SERIES]
+    )
+    second = F.col("tick").isNotNull()
+    p, c, v = F.col("prices"), F.col("market_caps"), F.col("total_volumes")
+    per_response = per_second.groupBy("response_id", "coin_id").agg(
+        F.sum(p).alias("price_pairs"),
+        F.sum(c).alias("cap_pairs"),
+        F.sum(v).alias("volume_pairs"),
+        F.sum(F.when(second, p * c * v)).alias("aligned_rows"),
+        F.count(F.when(second & (p > 0) & ((c == 0) | (v == 0)), 1)).alias("lost_seconds"),
     )
-    return sizes.join(per_response, "response_id", "left").select(
+    return per_response.select(
         "response_id",
         "coin_id",
-        "price_pairs",
-        "cap_pairs",
-        "volume_pairs",
+        *[F.col(name).cast("bigint").alias(name) for name in ("price_pairs", "cap_pairs", "volume_pairs")],
         F.coalesce("aligned_rows", F.lit(0)).cast("bigint").alias("aligned_rows"),
-        F.coalesce("lost_seconds", F.lit(0)).cast("bigint").alias("lost_seconds"),
+        F.col("lost_seconds").cast("bigint").alias("lost_seconds"),
     )
 
 

@@ -412,7 +412,10 @@ seconds AS (
            bool_or(series = 'total_volumes') AS v
     FROM pairs GROUP BY 1, 2
 ),
-lost AS (SELECT response_id, count(*) FILTER (WHERE p AND NOT (c AND v)) AS lost_seconds FROM seconds GROUP BY 1)
+lost AS (
+    SELECT response_id, count(*) FILTER (WHERE tick IS NOT NULL AND p AND NOT (c AND v)) AS lost_seconds
+    FROM seconds GROUP BY 1
+)
 SELECT ch.response_id, ch.request_key AS coin_id,
        coalesce(n.price_pairs, 0) AS price_pairs, coalesce(n.cap_pairs, 0) AS cap_pairs,
        coalesce(n.volume_pairs, 0) AS volume_pairs, coalesce(a.aligned_rows, 0) AS aligned_rows,
