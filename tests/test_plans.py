@@ -77,3 +77,18 @@ def test_broadcast_only_within_the_checked_bound(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "BroadcastHashJoin" in within
     assert "BroadcastHashJoin" not in beyond and "SortMergeJoin" in beyond
+
+
+def test_broadcast_bound_also_counts_bytes(spark):
+    big = spark.range(100).withColumnRenamed("id", "k")
+    # Five keys, each with a made-up 1,000-character label: about 5 kB in all.
+    small = spark.range(5).selectExpr("id AS k", "repeat('x', 1000) AS label")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        within = plan(big.join(bounded_broadcast(small, max_bytes=10_000), "k"))
+        beyond = plan(big.join(bounded_broadcast(small, max_bytes=4_000), "k"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in within
+    assert "BroadcastHashJoin" not in beyond

@@ -2,20 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Largest row count a dimension may have and still be broadcast to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
+# Largest estimated size, in bytes, of a dimension that is broadcast.
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def _field_bytes(field: T.StructField) -> Column:
+    """Estimated bytes of one value: measured for text and binary, 8 for anything else."""
+    if isinstance(field.dataType, T.StringType | T.BinaryType):
+        return F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)).cast("long")
+    return F.lit(8).cast("long")
+
+
+def bounded_broadcast(
+    small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
     """Mark ``small`` for broadcast only after checking that it is really small.
 
-    The check counts at most ``max_rows + 1`` rows, one small job over a side expected to
-    be tiny (a token list, a set of chosen response ids) that stops early when the side is
-    not. When it is larger than ``max_rows`` the DataFrame is returned unmarked, and Spark
-    plans a shuffle join instead (adaptive execution may still broadcast it if the runtime
-    size turns out to be small).
+    One small job reads at most ``max_rows + 1`` rows of the side, counting them and
+    summing an estimate of their size (text and binary values measured, other values taken
+    as 8 bytes), so it stops early when the side is not small. Over either bound the
+    DataFrame is returned unmarked, and Spark plans a shuffle join instead (adaptive
+    execution may still broadcast it if the runtime size turns out to be small).
     """
-    return F.broadcast(small) if small.limit(max_rows + 1).count() <= max_rows else small
+    sized = small.limit(max_rows + 1).select(
+        sum((_field_bytes(f) for f in small.schema.fields), F.lit(0).cast("long")).alias("b")
+    )
+    rows, size = sized.agg(F.count(F.lit(1)), F.sum("b")).first()
+    return F.broadcast(small) if rows <= max_rows and (size or 0) <= max_bytes else small
