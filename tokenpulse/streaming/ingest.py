@@ -64,11 +64,24 @@ def _run_id(batch_id: int) -> str:
 
 
 def _new_winners(spark: SparkSession, root: str, run_id: str) -> tuple[DataFrame, DataFrame]:
-    """(all chosen responses so far, chosen responses that arrived in this batch).
+    """(chosen responses of requests overlapping this batch, those that won in this batch).
 
-    Both carry the request columns and response_id.
+    Both carry the request columns and response_id. Only requests whose [start_date,
+    end_date) overlaps the span of this batch's requests are read back from the triage
+    history: a request that wins in this batch lies in that span, and so does every request
+    covering a day the batch restates. The work per batch follows the dates it touches,
+    not the age of the stream.
     """
     t = lake.read_run_table(spark, lake.path(root, ld.TRIAGE), TRIAGE_SCHEMA)
+    lo, hi = (
+        t.where(F.col("run_id") == run_id)
+        .agg(F.min("start_date"), F.max("end_date"))
+        .first()
+    )
+    if lo is None:
+        t = t.where(F.lit(False))
+    else:
+        t = t.where((F.col("start_date") < F.lit(hi)) & (F.col("end_date") > F.lit(lo)))
     best = F.max(F.when(F.col("verdict") == land.ACCEPTED, F.struct("fetched_at", "response_id", "run_id")))
     chosen = (
         t.groupBy(*land.REQUEST)
