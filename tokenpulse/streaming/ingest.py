@@ -6,11 +6,12 @@ lands later may supersede the response a request used so far, so the batch re-de
 the lake days whose chosen responses changed:
 
 1. Triage the batch and append it to the ``triage`` table under the batch's run id.
-2. Recompute the chosen response per request over the whole triage table (an aggregate
-   over small rows) and find the requests whose chosen response arrived in this batch.
+2. Recompute the chosen response per request over the triage rows of requests overlapping
+   the batch's dates (an aggregate over small rows) and find the requests whose chosen
+   response arrived in this batch.
 3. Decode those responses only and store their extracted rows under the batch's run id.
 4. For the days those requests cover, rebuild the lake rows from the stored extracts of the
-   currently chosen responses and replace the days.
+   currently chosen responses (read from the runs they won in) and replace the days.
 
 Progress lives in the checkpoint; every write replaces what the same batch id wrote, so a
 batch replayed after a failure changes nothing. The final lake equals a batch load of all
@@ -90,7 +91,25 @@ def _new_winners(spark: SparkSession, root: str, run_id: str) -> tuple[DataFrame
         .select(*land.REQUEST, F.col("b.response_id").alias("response_id"), F.col("b.run_id").alias("won_in"))
     )
     fresh = chosen.where(F.col("won_in") == run_id)
-    return chosen.drop("won_in"), fresh.drop("won_in")
+    return chosen, fresh.drop("won_in")
+
+
+def _covering_extracts(
+    spark: SparkSession, batch_path: str, schema, chosen: DataFrame, days: list
+) -> DataFrame:
+    """Stored extracts of the chosen responses covering any of ``days``.
+
+    A response's extract was written in the run where it won (``won_in``), so only those
+    run partitions of the extract table are read, then narrowed to the responses.
+    """
+    covering = _request_days(chosen).where(F.col("day").isin(days)).select("response_id", "won_in").distinct()
+    runs = [r[0] for r in covering.select("won_in").distinct().collect()]
+    return (
+        lake.read_run_table(spark, batch_path, schema)
+        .where(F.col("run_id").isin(runs))
+        .join(bounded_broadcast(covering.select("response_id")), "response_id", "left_semi")
+        .drop("run_id")
+    )
 
 
 def _request_days(requests: DataFrame) -> DataFrame:
@@ -119,10 +138,7 @@ def process_news_batch(batch: DataFrame, batch_id: int, root: str, k: int = art.
     if not days:
         return
     # Chosen responses covering any restated day; their stored extracts rebuild those days.
-    covering = _request_days(chosen).where(F.col("day").isin(days)).select("response_id").distinct()
-    extracts = lake.read_run_table(spark, batch_path, feed.schema).join(
-        bounded_broadcast(covering), "response_id", "left_semi"
-    ).drop("run_id")
+    extracts = _covering_extracts(spark, batch_path, feed.schema, chosen, days)
     rebuilt = art.load_ready(extracts, k).where(day_of(F.col("published_at")).isin(days))
     # The rebuilt rows come from the stored extracts, not from the article table itself,
     # but staging them lets a day that lost all its articles be cleared explicitly.
@@ -164,10 +180,7 @@ def process_market_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     if not days:
         return
     symbols_days = bounded_broadcast(fresh_keys)
-    covering = _request_days(chosen).where(F.col("day").isin(days)).select("response_id").distinct()
-    extracts = lake.read_run_table(spark, batch_path, aligned.schema).join(
-        bounded_broadcast(covering), "response_id", "left_semi"
-    ).drop("run_id")
+    extracts = _covering_extracts(spark, batch_path, aligned.schema, chosen, days)
     stamped = mkt.stamp_symbols(extracts, coins).where(mkt.in_range())
     rebuilt = (
         mkt.last_landed_per_key(stamped)
