@@ -138,3 +138,21 @@ def test_latest_value_reads_the_newest_partition_only(spark, sf001):
         F.max("collected_at")
     ).first()[0]
     assert len(lake.partition_values(spark, root, lake.CLOSES)) > 1
+
+
+def test_register_lake_round_trip_and_new_partitions(spark, sf001):
+    root = _root()
+    articles = tb.news_articles(spark, sf001)
+    ticks = tb.market_ticks(spark, sf001)
+    cut = F.lit(dt.datetime(2024, 1, 1, tzinfo=UTC))
+    lake.write_table(articles, root, lake.ARTICLES)
+    lake.write_table(ticks.where(F.col("date") < cut), root, lake.PRICES)
+    database = f"lake_{root.rsplit('-', 1)[-1].lower()}"
+    names = lake.register_lake(spark, database, root)
+    assert sorted(names) == [f"{database}.articles", f"{database}.prices"]
+    assert spark.table(f"{database}.articles").count() == articles.count()
+    assert spark.table(f"{database}.prices").count() == ticks.where(F.col("date") < cut).count()
+    # Days written after registration become visible on the next call.
+    lake.write_table(ticks.where(F.col("date") >= cut), root, lake.PRICES)
+    assert lake.register_lake(spark, database, root) == names
+    assert spark.table(f"{database}.prices").count() == ticks.count()
