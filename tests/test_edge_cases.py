@@ -253,3 +253,38 @@ def test_backfill_manifest_counts_leap_day_and_empty_ranges(spark):
     assert m.where("kind = 'market'").count() == 3
     assert bf.backfill_manifest(spark, tokens, "2024-03-01", "2024-03-01").count() == 0
     assert bf.backfill_manifest(spark, tokens, "2024-03-02", "2024-03-01").count() == 0
+
+
+def test_currency_csv_round_trip_keeps_na_and_spaces(spark, sf001, tmp_path):
+    import pandas as pd
+
+    from tokenpulse.sources import tables as tb
+
+    table = tb.currency_list(spark, sf001).toPandas()
+    # Made-up rows: the literal code NA, a NULL code, a comma inside a name, outer spaces.
+    extra = pd.DataFrame(
+        [("NA", "Not A Coin"), (None, "No Code"), ("CMA", "Comma, Inc."), ("SPC ", " Spaced ")],
+        columns=["currency_code", "currency_name"],
+    )
+    want = pd.concat([table, extra], ignore_index=True)
+    path = tmp_path / "currencies.csv"
+    want.to_csv(path, index=False)
+    got_rows = [tuple(r) for r in tb.read_currencies_csv(spark, str(path)).collect()]
+    want_rows = [tuple(None if pd.isna(v) else v for v in r) for r in want.itertuples(index=False)]
+    assert sorted(got_rows, key=repr) == sorted(want_rows, key=repr)
+    assert ("NA", "Not A Coin") in got_rows and (None, "No Code") in got_rows
+
+
+def test_coin_payload_decodes_in_payload_order(spark, sf001):
+    from tokenpulse.sources import tables as tb
+
+    coins = tb.coin_list(spark, sf001).orderBy("position").collect()
+    body = json.dumps([{"id": c.id, "symbol": c.symbol, "name": c.name} for c in coins])
+    landed = spark.createDataFrame([(body,)], "body string")
+    decoded = tb.read_coins_json(landed).orderBy("position").collect()
+    assert [d.position for d in decoded] == list(range(len(coins)))
+    assert [(d.id, d.symbol, d.name) for d in decoded] == [(c.id, c.symbol, c.name) for c in coins]
+    # The first coin per symbol is the same whether positions come from the table or the payload.
+    from_table = {r.symbol: r.id for r in tk.first_per_symbol(tb.coin_list(spark, sf001)).collect()}
+    from_payload = {r.symbol: r.id for r in tk.first_per_symbol(tb.read_coins_json(landed)).collect()}
+    assert from_payload == from_table
