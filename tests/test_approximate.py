@@ -88,6 +88,15 @@ def test_daily_sketches_and_their_unions_within_five_percent(spark, data_dir, ta
             m, approx = union[token]
             assert m == mentions
             assert abs(approx - articles) <= 0.05 * articles
+    # Monthly unions of the daily sketches.
+    monthly = {(r.token, r.month): (r.mentions, r.approx_articles)
+               for r in articles_over_range(sketches, monthly=True).collect()}
+    _, exact_months = duckdb_rows(EXACT_DISTINCT, folder)
+    assert len(monthly) == len(exact_months)
+    for token, month, mentions, articles in exact_months:
+        m, approx = monthly[(token, month)]
+        assert m == mentions
+        assert abs(approx - articles) <= 0.05 * articles
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
