@@ -28,9 +28,23 @@ _OTHER_SPACE = re.compile(
     rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80"
 )
 
+#: Texts with none of these have single spaces and line feeds only, and split faster.
+_UNEVEN = (b"  ", b" \n", b"\n ", b"\n\n", b"\t", b"\v", b"\f", b"\r", b"\0")
+
 _encoders: dict[int, Encoder] = {}
 
 
+def _spaced_words(text: bytes) -> list[bytes]:
+    """A text's words with the white space that belongs to each."""
+    if any(x in text for x in _UNEVEN):
+        return _SPACED.findall(text)
+    return text.replace(b"\n", b"\0\n\0").replace(b" ", b"\0 ").split(b"\0")
+
+
+def _lower_words(text: bytes) -> list[bytes]:
+    return text.lower().split()
+
+
 class Encoder:
     """Encodes UTF-8 texts into little-endian unsigned 32-bit ids."""
 
@@ -40,13 +54,14 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True  # control strings in a text are plain text
         parts = json.loads(definition)
         # A normalizer that drops white space leaves bare words; without one, words keep theirs.
-        self.split = bytes.split if parts["normalizer"] else _SPACED.findall
         self.spaced = not parts["normalizer"]
+        lower = "Lowercase" in json.dumps(parts["normalizer"])
+        self.split = _spaced_words if self.spaced else _lower_words if lower else bytes.split
         # What stands between joined words: a word of its own with a single id.
         self.mark = b"\n" if self.spaced else b"~"
         self.between = b"\n" if self.spaced else b" ~ "
         (self.mark_id,) = self.tokenizer.encode(self.mark.decode(), add_special_tokens=False).ids
-        self.cache: dict[bytes, bytes] = {}
+        self.cache: dict[bytes, bytes] = {b"": b""}
 
     def _ids(self, texts: list[bytes]) -> list[bytes]:
         """Ids of texts of any kind, one by one."""

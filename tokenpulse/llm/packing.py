@@ -33,9 +33,13 @@ PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_toke
 def document_vectors(texts: pa.Array) -> np.ndarray:
     """Each text's words as a vector: the mean of a random sign per word and dimension."""
     w = read_words(texts, lower=True)
-    n = np.maximum(np.diff(w.first), 1)
-    signs = [sums(1 - 2 * ((w.hash >> np.uint64(k)) & np.uint64(1)).astype(np.int64), w.first) for k in range(DIMENSIONS)]
-    return np.stack(signs, 1) / n[:, None]
+    n = np.maximum(np.diff(w.first), 1)[:, None]
+    ones = []
+    for k in range(0, DIMENSIONS, 2):  # two counts at once, in the halves of 64 bits
+        bits = (w.hash >> np.uint64(k)) & np.uint64(1) | ((w.hash >> np.uint64(k + 1)) & np.uint64(1)) << np.uint64(32)
+        both = sums(bits.view(np.int64), w.first)
+        ones += [both & 0xFFFFFFFF, both >> 32]
+    return np.where(np.diff(w.first)[:, None] > 0, 2 * np.stack(ones, 1) / n - 1, 0)
 
 
 def hilbert_keys(cells: np.ndarray, bits: int = BITS) -> np.ndarray:

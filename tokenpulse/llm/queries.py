@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tokenpulse.llm import decontamination, packing, quality_rules, storage, token_counts, token_files
+from tokenpulse.llm import decontamination, packing, quality_rules, storage, token_counts, token_files, web_archive
 from tokenpulse.llm.encoder import read_definition
 
 
@@ -30,6 +30,13 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
+def web_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written as web archives, and every record as read back from them."""
+    uri = storage.new_folder(spark, "web-archives")
+    manifest = web_archive.write_archives(table(spark, folder, "pages"), uri)
+    return web_archive.read_archives(manifest, uri)
+
+
 def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     """All documents written as token-id files, and each document's place as read from them."""
     uri = storage.new_folder(spark, "token-ids")

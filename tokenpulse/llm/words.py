@@ -13,9 +13,9 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; a longer text is handled alone.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 #: Bytes whose powers are held at once while words are hashed.
-HASH_SPAN = 1 << 22
+HASH_SPAN = 1 << 18
 
 U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15
@@ -35,7 +35,6 @@ WHITE_SPACE = byte_set((0x20, 0x20), (0x09, 0x0D))
 #: A to Z in lower case, every other byte as it is.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 32
-_SAME = np.arange(256, dtype=np.uint8)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -83,7 +82,9 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
             out[at] = U64(h)
         else:
             total = np.zeros(last - origin + 1, U64)
-            np.cumsum(_BYTE_VALUE[data[origin:last]] * powers[: last - origin], out=total[1:])
+            value = np.take(_BYTE_VALUE, data[origin:last])
+            value *= powers[: last - origin]
+            np.cumsum(value, out=total[1:])
             s, e = starts[at:upto] - origin, ends[at:upto] - origin
             out[at:upto] = (total[e] - total[s]) * inverse[s] + (e - s).astype(U64)
         at = upto
@@ -138,7 +139,7 @@ def read_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, lower: boo
     """Find and hash the words of each text; ``lower`` compares A to Z in lower case."""
     data, offsets = text_bytes(texts)
     word = np.zeros(len(data) + 1, bool)
-    np.logical_not(separators[data], out=word[:-1])
+    np.take(~separators, data, out=word[:-1], mode="clip")
     begins = word.copy()
     begins[1:] &= ~word[:-1]
     stops = word[:-1] & ~word[1:]  # the last byte of a word
@@ -147,7 +148,7 @@ def read_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, lower: boo
     inner = edges[edges > 0]
     stops[inner - 1] = word[inner - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    folded = LOWER[data] if lower else data
+    folded = np.take(LOWER, data) if lower else data
     return Words(data, offsets, start, end, _hash_spans(folded, start, end), np.searchsorted(start, offsets))
 
 
