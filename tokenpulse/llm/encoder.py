@@ -17,7 +17,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words kept per process; beyond that, the half met first stays, which are the frequent ones.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 #: Words encoded in one call, which costs far less than a call for each.
 JOINED_WORDS = 64
 

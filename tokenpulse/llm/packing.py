@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tokenpulse.llm.encoder import encoder
-from tokenpulse.llm.words import chunks, read_words, sums, text_bytes
+from tokenpulse.llm.words import LOWER, WHITE_SPACE, chunks, find_words, mix, sums, text_bytes
 
 DIMENSIONS = 4
 BITS = 12  # per dimension
@@ -27,19 +27,31 @@ BITS = 12  # per dimension
 #: Sequences of one partition; a partition's number times this starts its sequence ids.
 SEQUENCES_PER_PARTITION = 1 << 40
 
+#: Masks that keep the first bytes of eight, by their number.
+_HEAD = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
+
 PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
 def document_vectors(texts: pa.Array) -> np.ndarray:
-    """Each text's words as a vector: the mean of a random sign per word and dimension."""
-    w = read_words(texts, lower=True)
-    n = np.maximum(np.diff(w.first), 1)[:, None]
+    """Each text as a vector: a random sign per word and dimension, summed and scaled to about 1.
+
+    A word is known by its first eight bytes. The scale is the length to expect of a text's word
+    counts if one pair of words in 200 is equal, so long and short texts spread alike.
+    """
+    data, offsets = text_bytes(texts)
+    w = find_words(np.take(LOWER, data), offsets, WHITE_SPACE, hashes=False)
+    padded = np.concatenate([w.data, np.zeros(8, np.uint8)])
+    head = np.lib.stride_tricks.sliding_window_view(padded, 8)[w.start].view("<u8")[:, 0]
+    keep = np.minimum(w.end - w.start, 8)
+    word = mix(head & _HEAD[keep])
+    n = np.diff(w.first)
     ones = []
     for k in range(0, DIMENSIONS, 2):  # two counts at once, in the halves of 64 bits
-        bits = (w.hash >> np.uint64(k)) & np.uint64(1) | ((w.hash >> np.uint64(k + 1)) & np.uint64(1)) << np.uint64(32)
+        bits = (word >> np.uint64(k)) & np.uint64(1) | ((word >> np.uint64(k + 1)) & np.uint64(1)) << np.uint64(32)
         both = sums(bits.view(np.int64), w.first)
         ones += [both & 0xFFFFFFFF, both >> 32]
-    return np.where(np.diff(w.first)[:, None] > 0, 2 * np.stack(ones, 1) / n - 1, 0)
+    return (2 * np.stack(ones, 1) - n[:, None]) / np.sqrt(np.maximum(n + n * n / 200, 1))[:, None]
 
 
 def hilbert_keys(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -68,7 +80,7 @@ def hilbert_keys(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
 
 def curve_places(texts: pa.Array) -> np.ndarray:
     """Each text's place on the curve; texts without words take the middle of the space."""
-    place = (np.tanh(3 * document_vectors(texts)) + 1) / 2
+    place = (np.tanh(document_vectors(texts)) + 1) / 2
     return hilbert_keys(np.minimum(place * (1 << BITS), (1 << BITS) - 1).astype(np.int64))
 
 

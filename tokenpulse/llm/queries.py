@@ -6,7 +6,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tokenpulse.llm import decontamination, packing, quality_rules, storage, token_counts, token_files, web_archive
+from tokenpulse.llm import (
+    decontamination,
+    near_duplicates,
+    packing,
+    quality_rules,
+    repeated_passages,
+    storage,
+    token_counts,
+    token_files,
+    web_archive,
+)
 from tokenpulse.llm.encoder import read_definition
 
 
@@ -25,11 +35,21 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.document_quality(table(spark, folder, "documents"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages in every document, with the verdict."""
     return decontamination.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that repeat passages of earlier documents, and digests of the rest."""
+    return repeated_passages.passage_digests(table(spark, folder, "documents"))
+
+
 def web_archives(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written as web archives, and every record as read back from them."""
     uri = storage.new_folder(spark, "web-archives")

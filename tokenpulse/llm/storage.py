@@ -13,7 +13,7 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tokenpulse.session import run_folder
 
@@ -44,3 +44,9 @@ def read_file(uri: str, name: str) -> pa.NativeFile:
     """Open a finished file for random access."""
     system, folder = open_folder(uri)
     return system.open_input_file(f"{folder}/{name}")
+
+
+def stored(df: DataFrame, folder: str) -> DataFrame:
+    """A table written to a new shared folder and read again: computed once, safe from lost executors."""
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -119,6 +119,13 @@ class Words:
         doc = self.doc
         return mix(h), doc[:n] == doc[size - 1 :]
 
+    def second_hash(self, at: np.ndarray, size: int) -> np.ndarray:
+        """Other hashes of the runs of ``size`` words that start at words ``at``."""
+        h = np.zeros(len(at), U64)
+        for k in range(size):
+            h = mix(h ^ self.hash[at + k])
+        return h
+
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of an array of texts, end to end, and each text's offset; nulls are empty."""
@@ -135,9 +142,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def read_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, lower: bool = False) -> Words:
-    """Find and hash the words of each text; ``lower`` compares A to Z in lower case."""
-    data, offsets = text_bytes(texts)
+def find_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray, lower: bool = False, hashes: bool = True) -> Words:
+    """The words of texts given as bytes end to end and each text's offset."""
     word = np.zeros(len(data) + 1, bool)
     np.take(~separators, data, out=word[:-1], mode="clip")
     begins = word.copy()
@@ -148,8 +154,13 @@ def read_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, lower: boo
     inner = edges[edges > 0]
     stops[inner - 1] = word[inner - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    folded = np.take(LOWER, data) if lower else data
-    return Words(data, offsets, start, end, _hash_spans(folded, start, end), np.searchsorted(start, offsets))
+    named = _hash_spans(np.take(LOWER, data) if lower else data, start, end) if hashes else np.zeros(0, U64)
+    return Words(data, offsets, start, end, named, np.searchsorted(start, offsets))
+
+
+def read_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, lower: bool = False) -> Words:
+    """Find and hash the words of each text; ``lower`` compares A to Z in lower case."""
+    return find_words(*text_bytes(texts), separators, lower)
 
 
 def chunks(batch: pa.RecordBatch, column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
