@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tokenpulse.functions.joins import bounded_broadcast
+from tokenpulse.llm import storage
 from tokenpulse.llm.words import LOWER, byte_set, chunks, covered, text_bytes
 
 WINDOW = 13
@@ -166,3 +168,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         is_contaminated(n_hit, F.col("n_words")).alias("contaminated"),
         "items",
     )
+
+
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that are not contaminated, with all their columns; rows without an id stay."""
+    folder = storage.new_folder(docs.sparkSession, "contaminated")
+    found = storage.stored(contamination(docs, benchmark).where("contaminated").select("doc_id"), folder)
+    return docs.join(bounded_broadcast(found.distinct()), "doc_id", "left_anti").select(docs.columns)

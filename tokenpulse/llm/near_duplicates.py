@@ -46,6 +46,8 @@ COUNT_BLOCK = 4_000_000
 BUCKET_CELLS = 1_000_000
 #: Documents compared with each other in one group; larger groups are split.
 GROUP_DOCS = 2000
+#: Members of groups that are sent to every task; more are joined by a shuffle of the texts.
+BROADCAST_ROWS = 1_000_000
 #: Texts of one part of a batch, as the number of a text takes 12 bits beside its shingles' 52.
 _PART_ROWS = 4096
 _HASH_BITS = np.uint64(52)
@@ -286,7 +288,8 @@ def _links(docs: DataFrame, members: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     n = members.count()
     buckets = n // GROUP_DOCS + spark.sparkContext.defaultParallelism * 4
-    rows = docs.join(members, "doc_id").withColumn("bucket", F.pmod(F.xxhash64("leader", "part"), F.lit(buckets)))
+    # Texts stay where they are while the list of members is small enough to send everywhere.
+    rows = docs.join(bounded_broadcast(members, BROADCAST_ROWS), "doc_id").withColumn("bucket", F.pmod(F.xxhash64("leader", "part"), F.lit(buckets)))
     return rows.groupBy("bucket").applyInArrow(_compare, "leader bigint, a bigint, b bigint")
 
 

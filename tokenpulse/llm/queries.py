@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tokenpulse.llm import (
     decontamination,
+    license_scan,
     near_duplicates,
     packing,
     quality_rules,
@@ -50,6 +51,11 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_passages.passage_digests(table(spark, folder, "documents"))
 
 
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document, with coverage and offsets."""
+    return license_scan.scan_licenses(table(spark, folder, "documents"))
+
+
 def web_archives(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written as web archives, and every record as read back from them."""
     uri = storage.new_folder(spark, "web-archives")
