@@ -52,7 +52,7 @@ NOTICES = {
 RUN = 3
 #: Neighbouring runs of which one is kept; so a common stretch of four words is always found.
 WINNOW = 2
-#: How far the alignment may stray from its diagonal, in words.
+#: How far the alignment may stray from its diagonal, in words, and at most half a notice.
 BAND = 8
 #: Share of a notice's words that must be found.
 LEAST_COVERAGE = 0.8
@@ -102,19 +102,24 @@ def _winnow(w: Words) -> tuple[np.ndarray, np.ndarray]:
     return at[keep], h[keep]
 
 
+def _band(notice: list[int]) -> int:
+    return min(BAND, len(notice) // 2)
+
+
 def align(notice: list[int], words: list[int], diagonal: int) -> tuple[int, int, int]:
     """Most words of a notice found in order around a diagonal, and the first and last place.
 
     ``diagonal`` is where the notice's first word is expected in ``words``. The result counts
     matched words; without any, the places are -1.
     """
-    width = 2 * BAND + 1
+    band = _band(notice)
+    width = 2 * band + 1
     nothing = (0, 0, -1, -1)  # matched, minus the length covered, first, last
     row = [nothing] * (width + 1)
     for i, word in enumerate(notice):
         new = [nothing] * (width + 1)
         for b in range(width):
-            k = diagonal + i + b - BAND
+            k = diagonal + i + b - band
             best = max(row[b + 1], new[b - 1] if b else nothing)  # a word of either side is left out
             if 0 <= k < len(words) and words[k] == word:
                 n, _, first, _ = row[b]
@@ -136,7 +141,7 @@ def _find(index: Index, words: list[int], hits: list[tuple[int, int]]) -> list[t
     for notice, diagonals in seeds.items():
         last = None
         for d in sorted(diagonals):
-            if last is None or d - last > BAND:
+            if last is None or d - last > _band(index.words[notice]):
                 n, first, end = align(index.words[notice], words, d)
                 if n >= LEAST_COVERAGE * len(index.words[notice]):
                     found.append((n, n / len(index.words[notice]), notice, first, end))
