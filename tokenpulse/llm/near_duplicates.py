@@ -41,7 +41,7 @@ CELLS = 0.65
 COMMON_DOCS = 2048
 _TABLE_BITS = 22
 #: Shingles in which common ones are counted at once.
-COUNT_BLOCK = 4_000_000
+COUNT_BLOCK = 2_000_000
 #: Sketch cells in one bucket, about.
 BUCKET_CELLS = 1_000_000
 #: Documents compared with each other in one group; larger groups are split.
@@ -200,7 +200,7 @@ def _deal(batches: Iterator[pa.RecordBatch], common: np.ndarray, buckets: int) -
     for ids, sets in _parts(batches):
         held.append(_keys(ids, sets, common))
         size += len(held[-1][0])
-        if size >= 2 * BUCKET_CELLS:
+        if size >= BUCKET_CELLS:
             yield rows()
             held, size = [], 0
     if size:

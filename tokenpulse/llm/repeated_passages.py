@@ -26,9 +26,9 @@ from tokenpulse.llm.words import WHITE_SPACE, Words, chunks, covered, find_words
 
 WINDOW = 13
 #: Words in one bucket, about; the number of buckets follows from the corpus.
-BUCKET_WORDS = 2_000_000
+BUCKET_WORDS = 1_000_000
 #: Bytes of text whose windows are settled and packed at once.
-PACK_BYTES = 8 << 20
+PACK_BYTES = 4 << 20
 #: A word is common from this share of all words on; so there are at most 4,096 common words.
 COMMON_SHARE = 1 / 4096
 #: Common words are looked up by this many bits of their hash; a word with the same bits passes for common.
@@ -68,9 +68,15 @@ def common_words(docs: DataFrame) -> tuple[np.ndarray, int]:
     return table, common[0].total if common else 0
 
 
-def _seen_earlier(words: Words, at: np.ndarray, docs: np.ndarray) -> np.ndarray:
+def _windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text's windows start, and their hashes."""
+    hashes, inside = words.windows(WINDOW)
+    at = np.flatnonzero(inside)
+    return at, hashes[at]
+
+
+def _seen_earlier(words: Words, at: np.ndarray, hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Which windows (starting at words ``at``, of ``docs``) also start in a smaller document."""
-    hashes = words.windows(WINDOW)[0][at]
     order = np.argsort(hashes)
     same = hashes[order][1:] == hashes[order][:-1]
     twice = np.zeros(len(at), bool)
@@ -111,12 +117,12 @@ def _pack(batches: Iterator[pa.RecordBatch], common: np.ndarray, buckets: int) -
     for batch in batches:
         for part in chunks(batch, "text", PACK_BYTES):
             w = read_words(part.column("text"))
-            at = np.flatnonzero(w.windows(WINDOW)[1])
+            at, hashes = _windows(w)
             if not len(at):
                 continue
             text = w.doc[at]
             doc, place = part.column("doc_id").to_numpy()[text], at - w.first[text]
-            settled = _seen_earlier(w, at, doc)
+            settled = _seen_earlier(w, at, hashes, doc)
             rows = []
 
             k = np.flatnonzero(settled)
@@ -158,9 +164,9 @@ def _count(table: pa.Table) -> pa.Table:
         data = np.frombuffer(bytes([_END]).join(map(expand.decompress, table["words"].to_pylist())) + bytes([_END]), np.uint8)
         ends = np.flatnonzero(data == _END) + 1
         w = find_words(data, np.concatenate([[0], ends]), _PACKED_SEPARATORS)
-        at = np.flatnonzero(w.windows(WINDOW)[1])
+        at, hashes = _windows(w)
         string = w.doc[at]
-        k = np.flatnonzero(_seen_earlier(w, at, docs[string]))
+        k = np.flatnonzero(_seen_earlier(w, at, hashes, docs[string]))
         a, b = _runs(at[k] - np.arange(len(k)), string[k]) if len(k) else (k, k)
         a, b = k[a], k[b]
         place = firsts[string] + at - w.first[string]
