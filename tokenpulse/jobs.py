@@ -32,7 +32,7 @@ from tokenpulse.sources import landing as land
 from tokenpulse.sources import tables as tb
 from tokenpulse.streaming import ingest, models
 
-# Whole-table load range used by the load jobs: every landed request starts inside it.
+# Range of the news loads; market loads take every landed request.
 LOAD_START = dt.date(2023, 1, 1)
 LOAD_END = dt.date(2025, 1, 1)
 # Range of the backfill plan and gap report: the year the lake covers.
@@ -78,24 +78,36 @@ def _chosen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return land.latest_good_responses(tb.landing(spark, tables_dir))
 
 
-def _chosen_responses(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
-    landing = tb.landing(spark, tables_dir)
-    ids = land.latest_good_responses(landing).where(F.col("kind") == kind).select("response_id")
-    return land.chosen_responses(landing, kind, ids)
+def _stored_choice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chosen responses, written once, so that bodies are triaged once per job."""
+    folder = run_folder(spark, "chosen")
+    chosen = _chosen(spark, tables_dir)
+    chosen.write.parquet(folder)
+    return spark.read.schema(chosen.schema).parquet(folder)
+
+
+def _chosen_responses(
+    spark: SparkSession, tables_dir: str, kind: str, chosen: DataFrame | None = None
+) -> DataFrame:
+    chosen = _stored_choice(spark, tables_dir) if chosen is None else chosen
+    ids = chosen.where(F.col("kind") == kind).select("response_id")
+    return land.chosen_responses(tb.landing(spark, tables_dir), kind, ids)
 
 
 def _chosen_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return land.feed_articles(_chosen_responses(spark, tables_dir, land.NEWS))
 
 
-def _chosen_market(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _chosen_responses(spark, tables_dir, land.MARKET).select(
+def _chosen_market(
+    spark: SparkSession, tables_dir: str, chosen: DataFrame | None = None
+) -> DataFrame:
+    return _chosen_responses(spark, tables_dir, land.MARKET, chosen).select(
         "response_id",
         F.col("request_key").alias("coin_id"),
         "start_date",
         "end_date",
         "fetched_at",
-        *[F.col(f"parsed.{s}").alias(s) for s in land.SERIES],
+        *[land.series(s) for s in land.SERIES],
     )
 
 
@@ -396,11 +408,12 @@ def news_window_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extraction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per chosen response, rows extracted; written as an audit table partitioned by run."""
     root = run_folder(spark, "extraction-audit")
-    landing = tb.landing(spark, tables_dir)
-    chosen = land.latest_good_responses(landing)
-    news = land.feed_articles(_chosen_responses(spark, tables_dir, land.NEWS))
+    chosen = _stored_choice(spark, tables_dir)
+    news = land.feed_articles(_chosen_responses(spark, tables_dir, land.NEWS, chosen))
     news_counts = news.groupBy("response_id").agg(F.count(F.lit(1)).alias("rows_extracted"))
-    aligned = mkt.align_series(_chosen_market(spark, tables_dir).select("response_id", *land.SERIES))
+    aligned = mkt.align_series(
+        _chosen_market(spark, tables_dir, chosen).select("response_id", *land.SERIES)
+    )
     market_counts = aligned.groupBy("response_id").agg(F.count(F.lit(1)).alias("rows_extracted"))
     return ld.record_extraction(spark, root, "all", chosen, news_counts.unionByName(market_counts))
 
@@ -451,8 +464,8 @@ def load_market(spark: SparkSession, tables_dir: str) -> DataFrame:
         tb.coin_list(spark, tables_dir),
         tb.currency_list(spark, tables_dir),
         root,
-        LOAD_START,
-        LOAD_END,
+        start=None,
+        end=None,
     )
     return lake.scan_lake(spark, root, lake.PRICES)
 
@@ -469,8 +482,8 @@ def landing_to_daily_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
         tb.coin_list(spark, tables_dir),
         tb.currency_list(spark, tables_dir),
         root,
-        LOAD_START,
-        LOAD_END,
+        start=None,
+        end=None,
     )
     refresh_daily_prices(spark, root, RESTATE, batch=new)
     return lake.scan_lake(spark, root, lake.CLOSES)

@@ -298,10 +298,6 @@ def forward_return(closes: DataFrame, days: int, name: str) -> DataFrame:
     return closes.select("symbol", "collected_at", forward_return_column(days).alias(name))
 
 
-def month_column(col: str = "collected_at") -> Column:
-    return month_of(F.col(col))
-
-
 # Reference SQL (DuckDB, over the input tables) stating what the operators return.
 
 def closes_cte(source: str = "market_ticks") -> str:

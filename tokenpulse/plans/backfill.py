@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenpulse.functions.sqltext import utc_day, utc_month
-from tokenpulse.operators.market import daily_prices
 from tokenpulse.operators.tokens import TOKENS_CTE
 from tokenpulse.plans.load import _as_date, load_market, loaded_ticks_cte
 from tokenpulse.plans.refresh import RESTATE, refresh_daily_prices, touched_months
@@ -98,13 +97,6 @@ def backfill_closes(
     return lake.scan_lake_partitions(spark, root, lake.CLOSES, months)
 
 
-def restated_closes(spark: SparkSession, root: str, months: list[dt.date]) -> DataFrame:
-    """Daily closes recomputed from the price lake for the given months (no write)."""
-    wanted = set(months)
-    ticks = lake.scan_lake_where(spark, root, lake.PRICES, lambda d: d.replace(day=1) in wanted)
-    return daily_prices(ticks)
-
-
 # Reference SQL (DuckDB, over the input tables) for the plans above, with the ranges the
 # ready-made jobs use.
 

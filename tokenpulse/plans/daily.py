@@ -8,10 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tokenpulse.operators.market import closes_cte
 from tokenpulse.operators.mentions import mention_facts_cte
-from tokenpulse.plans.load import loaded_ticks_cte, load_market, load_news
+from tokenpulse.plans.load import (
+    chosen_near_run,
+    covered_days,
+    load_market,
+    load_news,
+    loaded_ticks_cte,
+    run_id_for,
+)
 from tokenpulse.plans.refresh import RESTATE, refresh_daily_prices, refresh_mentions
 from tokenpulse.sources import lake
-from tokenpulse.sources.landing import TOP_ARTICLES_CTE, TRIAGE_CTE
+from tokenpulse.sources.landing import NEWS, TOP_ARTICLES_CTE, TRIAGE_CTE
 
 DATABASE = "tokenpulse"
 
@@ -42,10 +49,12 @@ def run_daily_load(
         start, end = default_range()
     news = load_news(spark, landing, root, start, end)
     ticks = load_market(spark, landing, coins, currencies, root, start, end)
-    lake.register_lake(spark, database, root)
     refresh_daily_prices(spark, root, mode, batch=ticks)
     tokens = lake.scan_lake(spark, root, lake.TOKENS)
-    refresh_mentions(spark, root, tokens, mode, batch=news)
+    # The days that the news requests cover, whether or not articles are left on them.
+    _, own = chosen_near_run(spark, root, run_id_for(NEWS, start, end), NEWS)
+    months = sorted({d.replace(day=1) for d in covered_days(own)})
+    refresh_mentions(spark, root, tokens, mode, batch=news, months=months)
     lake.register_lake(spark, database, root)
     return lake.scan_lake(spark, root, lake.MENTIONS)
 

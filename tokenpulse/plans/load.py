@@ -10,8 +10,9 @@ loop over days or tokens on the driver:
    (after a size check) in front of the parse.
 3. Write the extracted batch as the audit copy and continue from that written copy, which
    cuts the lineage back to the JSON and is never parsed twice.
-4. Validate, window and cut, then write the lake table by day with dynamic partition
-   overwrite, so a rerun over the same landing rewrites the same partitions identically.
+4. Rebuild the lake rows of every day the load's requests cover, from the stored extracts of
+   all chosen responses covering it, whichever load extracted them. So a rerun changes
+   nothing, a later empty response clears its day, and loads may come in any order.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenpulse import schemas
+from tokenpulse.functions.joins import bounded_broadcast
 from tokenpulse.functions.sqltext import utc_midnight
 from tokenpulse.functions.time import day_of
 from tokenpulse.operators import articles as art
@@ -44,15 +46,20 @@ def _as_date(value) -> dt.date:
 
 def run_id_for(kind: str, start, end) -> str:
     """A run id derived from the load's parameters, so a rerun replaces its own records."""
-    return f"{kind}-{_as_date(start).isoformat()}-{_as_date(end).isoformat()}"
+    return "-".join([kind, *("open" if d is None else _as_date(d).isoformat() for d in (start, end))])
 
 
 def in_load_range(landing: DataFrame, kind: str, start, end) -> DataFrame:
-    """Landing rows of one kind whose requested start_date lies in [start, end)."""
-    s, e = _as_date(start), _as_date(end)
-    return landing.where(
-        (F.col("kind") == kind) & (F.col("start_date") >= F.lit(s)) & (F.col("start_date") < F.lit(e))
-    )
+    """Landing rows of one kind whose requested start_date lies in [start, end).
+
+    A bound of None leaves that side open.
+    """
+    rows = landing.where(F.col("kind") == kind)
+    if start is not None:
+        rows = rows.where(F.col("start_date") >= F.lit(_as_date(start)))
+    if end is not None:
+        rows = rows.where(F.col("start_date") < F.lit(_as_date(end)))
+    return rows
 
 
 @dataclass
@@ -78,6 +85,73 @@ def triage_and_record(spark: SparkSession, landing: DataFrame, root: str, run_id
     return Triaged(t, chosen)
 
 
+def chosen_near_run(spark: SparkSession, root: str, run_id: str, kind: str) -> tuple[DataFrame, DataFrame]:
+    """(chosen responses of requests near a run's dates, those of them that the run holds).
+
+    Both have the request columns, response_id and ``won_in``, the run whose extract holds the
+    response. Only requests whose [start_date, end_date) overlaps the span of the run's own
+    are read back from the triage of all runs: every request covering a day the run touches
+    lies there. The work follows the dates a run touches, not the age of the lake.
+    """
+    t = lake.read_run_table(spark, lake.path(root, TRIAGE), schemas.TRIAGE).where(F.col("kind") == kind)
+    own = t.where(F.col("run_id") == run_id)
+    lo, hi = own.agg(F.min("start_date"), F.max("end_date")).first()
+    if lo is None:
+        t = t.where(F.lit(False))
+    else:
+        t = t.where((F.col("start_date") < F.lit(hi)) & (F.col("end_date") > F.lit(lo)))
+    # A response triaged by several runs counts as this run's, whose extract is the newest.
+    order = F.struct("fetched_at", "response_id", (F.col("run_id") == run_id).alias("own"), "run_id")
+    chosen = (
+        t.groupBy(*land.REQUEST)
+        .agg(F.max(F.when(F.col("verdict") == land.ACCEPTED, order)).alias("b"))
+        .where(F.col("b").isNotNull())
+        .select(*land.REQUEST, F.col("b.response_id").alias("response_id"), F.col("b.run_id").alias("won_in"))
+    )
+    return chosen, chosen.where(F.col("won_in") == run_id)
+
+
+def request_days(requests: DataFrame) -> DataFrame:
+    """The days [start_date, end_date) each request covers (guarded against empty ranges)."""
+    return requests.where(F.col("start_date") < F.col("end_date")).select(
+        "*", F.explode(F.sequence("start_date", F.date_sub("end_date", 1))).alias("day")
+    )
+
+
+def covered_days(requests: DataFrame) -> list[dt.date]:
+    """The days that requests cover, once each: a list bounded by the calendar."""
+    return [r[0] for r in request_days(requests).select("day").distinct().collect()]
+
+
+def covering_extracts(spark: SparkSession, batch_path: str, schema, chosen: DataFrame, days: list) -> DataFrame:
+    """Stored extracts of the chosen responses covering any of ``days``.
+
+    A response's extract is read from the run where it won only, so a response that several
+    runs extracted counts once, and other runs' folders are not read.
+    """
+    covering = request_days(chosen).where(F.col("day").isin(days)).select("response_id", F.col("won_in").alias("run_id")).distinct()
+    runs = [r[0] for r in covering.select("run_id").distinct().collect()]
+    return (
+        lake.read_run_table(spark, batch_path, schema)
+        .where(F.col("run_id").isin(runs))
+        .join(bounded_broadcast(covering), ["response_id", "run_id"], "left_semi")
+        .drop("run_id")
+    )
+
+
+def rebuild_articles(
+    spark: SparkSession, root: str, run_id: str, feed_schema, chosen: DataFrame, days: list, k: int
+) -> None:
+    """Replace days of the article lake by what all chosen responses covering them give."""
+    if not days:
+        return
+    extracts = covering_extracts(spark, _audit_path(root, NEWS_BATCHES), feed_schema, chosen, days)
+    rebuilt = art.load_ready(extracts, k).where(day_of(F.col("published_at")).isin(days))
+    lake.replace_partitions(
+        spark, rebuilt, root, lake.ARTICLES, staging_folder(root, run_id), expected=days
+    )
+
+
 def _audit_path(root: str, key: str) -> str:
     return f"{lake.path(root, lake.AUDIT)}/{key}"
 
@@ -111,8 +185,8 @@ def load_news(
 
     Writes: ``triage``, ``rejects``, ``audit/news_batches`` (every article of each chosen
     response, as decoded), ``quarantine`` (articles whose time or score fails conversion),
-    ``audit/extraction`` and the ``articles`` table by published day. Returns the articles
-    this load wrote, read back from the lake.
+    ``audit/extraction`` and the ``articles`` table by published day. Returns the articles of
+    the days that the load's requests cover, read back from the lake.
     """
     run_id = run_id or run_id_for(land.NEWS, start, end)
     rows = in_load_range(landing, land.NEWS, start, end)
@@ -130,11 +204,9 @@ def load_news(
         art.quarantine(converted), lake.path(root, lake.QUARANTINE), run_id, rebalance=False
     )
 
-    loaded = art.load_ready(feed, k)
-    lake.write_table(loaded, root, lake.ARTICLES, mode="overwrite")
-    # Days this load can have written: a cheap projection of the batch copy, no ranking.
-    candidates = art.valid(converted).where(art.in_request_window())
-    days = _distinct_days(spark, candidates, "published_at")
+    chosen, own = chosen_near_run(spark, root, run_id, land.NEWS)
+    days = covered_days(own)
+    rebuild_articles(spark, root, run_id, feed.schema, chosen, days, k)
     return lake.scan_lake_partitions(spark, root, lake.ARTICLES, days)
 
 
@@ -151,9 +223,10 @@ def write_token_snapshot(
     The returned rows keep the coin list position, which decides the price coin per symbol.
     """
     candidates = token_candidates(coins, currencies)
+    stamped = candidates.withColumn("written_at", F.lit(dt.datetime.now(dt.timezone.utc)))
     written = lake.write_run_table(
-        candidates, _audit_path(root, TOKEN_SNAPSHOTS), run_id, rebalance=False
-    )
+        stamped, _audit_path(root, TOKEN_SNAPSHOTS), run_id, rebalance=False
+    ).drop("written_at")
     lake.write_table(written, root, lake.TOKENS, mode="overwrite")
     return written
 
@@ -164,8 +237,8 @@ def stored_token_candidates(spark: SparkSession, root: str) -> DataFrame | None:
     if not lake.exists(spark, snap_path):
         return None
     snaps = spark.read.parquet(snap_path)
-    latest = snaps.agg(F.max("run_id")).first()[0]
-    return snaps.where(F.col("run_id") == latest).drop("run_id")
+    latest = snaps.agg(F.max_by("run_id", "written_at")).first()[0]
+    return snaps.where(F.col("run_id") == latest).drop("run_id", "written_at")
 
 
 def extract_market(
@@ -173,7 +246,9 @@ def extract_market(
 ) -> DataFrame:
     """Triage and align market responses; return stamped, in-range ticks of the last landing.
 
-    Columns: date, symbol, price, volume, market_cap (plus response metadata).
+    Where a response of another load overlaps these, whichever landed last counts, not
+    whichever was loaded last. Columns: date, symbol, price, volume, market_cap (plus
+    response metadata).
     """
     tri = triage_and_record(spark, landing, root, run_id)
     responses = land.chosen_responses(landing, land.MARKET, tri.chosen).select(
@@ -182,7 +257,7 @@ def extract_market(
         "start_date",
         "end_date",
         "fetched_at",
-        *[F.col(f"parsed.{s}").alias(s) for s in land.SERIES],
+        *[land.series(s) for s in land.SERIES],
     )
     aligned = lake.write_run_table(
         mkt.align_series(responses), _audit_path(root, MARKET_BATCHES), run_id, rebalance=False
@@ -192,7 +267,12 @@ def extract_market(
     meta = tri.table.join(tri.chosen, "response_id", "left_semi")
     record_extraction(spark, root, run_id, meta, counts)
 
-    stamped = mkt.stamp_symbols(aligned, price_coins(candidates)).where(mkt.in_range())
+    chosen, own = chosen_near_run(spark, root, run_id, land.MARKET)
+    days = covered_days(own)
+    extracts = covering_extracts(spark, _audit_path(root, MARKET_BATCHES), aligned.schema, chosen, days)
+    stamped = mkt.stamp_symbols(extracts, price_coins(candidates)).where(
+        mkt.in_range() & day_of(F.col("date")).isin(days)
+    )
     return mkt.last_landed_per_key(stamped)
 
 
@@ -251,9 +331,10 @@ def staging_folder(root: str, run_id: str) -> str:
 # Reference SQL (DuckDB, over the input tables) stating what the loads return when they
 # cover the whole landing table.
 
-def loaded_ticks_cte(start: str = "2023-01-01", end: str = "2025-01-01") -> str:
+def loaded_ticks_cte(start: str | None = None, end: str | None = None) -> str:
     """CTEs ending in ``new_ticks``: what a market load of requests starting in [start, end)
-    adds to the price lake."""
+    adds to the price lake; without bounds, of all requests."""
+    bounds = f"AND c.start_date >= DATE '{start}' AND c.start_date < DATE '{end}'" if start else ""
     return f"""
 {TOKENS_CTE},
 {land.TRIAGE_CTE},
@@ -266,7 +347,7 @@ stamped AS (
     FROM aligned a JOIN chosen c USING (response_id)
     JOIN price_coins pc ON pc.coingecko_id = c.request_key
     WHERE a.date >= {utc_midnight('c.start_date')} AND a.date < {utc_midnight('c.end_date')}
-      AND c.start_date >= DATE '{start}' AND c.start_date < DATE '{end}'
+      {bounds}
 ),
 new_ticks AS (
     SELECT date, symbol, price, volume, market_cap, start_date FROM (

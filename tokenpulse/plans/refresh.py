@@ -29,11 +29,6 @@ RESTATE = "restate"
 WATERMARK = "watermark"
 
 
-def high_water_mark(df: DataFrame, column: str):
-    """max(column) as a Python value, or None for an empty table ("load everything")."""
-    return df.agg(F.max(column)).first()[0]
-
-
 def touched_months(df: DataFrame, ts_col: str) -> list[dt.date]:
     """First days of the calendar months present in ``df`` (bounded by the calendar)."""
     return [r[0] for r in df.select(month_of(F.col(ts_col)).alias("m")).distinct().collect()]
@@ -44,7 +39,11 @@ def _staging(root: str, name: str) -> str:
 
 
 def refresh_daily_prices(
-    spark: SparkSession, root: str, mode: str = RESTATE, batch: DataFrame | None = None
+    spark: SparkSession,
+    root: str,
+    mode: str = RESTATE,
+    batch: DataFrame | None = None,
+    months: list[dt.date] | None = None,
 ) -> None:
     """Refresh the ``closes`` table from the ``prices`` lake.
 
@@ -52,15 +51,21 @@ def refresh_daily_prices(
     ``restate``; ``watermark`` only looks at the target).
     """
     if mode == RESTATE:
-        if batch is None:
-            raise ValueError("restate needs the batch of new ticks")
-        months = touched_months(batch, "date")
+        if months is None:
+            if batch is None:
+                raise ValueError("restate needs the batch of new ticks or the months to restate")
+            months = touched_months(batch, "date")
         if not months:
             return
         wanted = set(months)
         ticks = lake.scan_lake_where(spark, root, lake.PRICES, lambda d: d.replace(day=1) in wanted)
         lake.replace_partitions(
-            spark, daily_prices(ticks), root, lake.CLOSES, _staging(root, "closes-restate")
+            spark,
+            daily_prices(ticks),
+            root,
+            lake.CLOSES,
+            _staging(root, "closes-restate"),
+            expected=months,
         )
     elif mode == WATERMARK:
         mark = lake.latest_value(spark, root, lake.CLOSES, "collected_at")
@@ -88,15 +93,18 @@ def refresh_mentions(
     tokens: DataFrame,
     mode: str = RESTATE,
     batch: DataFrame | None = None,
+    months: list[dt.date] | None = None,
 ) -> None:
     """Refresh the ``mentions`` table from the ``articles`` lake and a token snapshot.
 
-    ``batch`` holds the articles added to the lake since the last refresh.
+    ``batch`` holds the articles added to the lake since the last refresh. ``months`` names the
+    months to restate instead, which also covers months that lost all their articles.
     """
     if mode == RESTATE:
-        if batch is None:
-            raise ValueError("restate needs the batch of new articles")
-        months = touched_months(batch, "published_at")
+        if months is None:
+            if batch is None:
+                raise ValueError("restate needs the batch of new articles or the months to restate")
+            months = touched_months(batch, "published_at")
         if not months:
             return
         wanted = set(months)
@@ -109,6 +117,7 @@ def refresh_mentions(
             root,
             lake.MENTIONS,
             _staging(root, "mentions-restate"),
+            expected=months,
         )
     elif mode == WATERMARK:
         mark = lake.latest_value(spark, root, lake.MENTIONS, "published_at")

@@ -50,7 +50,8 @@ FEED_ARTICLE = T.StructType(
     ]
 )
 
-PAIRS = T.ArrayType(T.ArrayType(D))
+# Numbers are read as text: one quoted number would else turn its whole series NULL.
+PAIRS = T.ArrayType(T.ArrayType(S))
 
 CORRUPT = "_corrupt_record"
 
@@ -179,3 +180,18 @@ TABLES = {
     "currency_list": CURRENCY_LIST,
     "stable_pegs": STABLE_PEGS,
 }
+
+# One landed response after triage, without its body.
+TRIAGE = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("request_key", T.StringType()),
+        T.StructField("start_date", T.DateType()),
+        T.StructField("end_date", T.DateType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("verdict", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)

@@ -74,6 +74,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    fs, p = _hadoop_fs(spark, location)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def remove_own_folder(spark: SparkSession, location: str) -> None:
     """Delete a staging folder that this process created earlier in the same run."""
     fs, p = _hadoop_fs(spark, location)
@@ -297,16 +302,6 @@ def read_run_table(spark: SparkSession, location: str, schema: T.StructType) ->
     return spark.read.schema(full).parquet(location)
 
 
-def union_batches(*batches: DataFrame) -> DataFrame:
-    """All rows of several batches of one table, duplicates kept (UNION ALL by name)."""
-    if not batches:
-        raise ValueError("no batches given")
-    out = batches[0]
-    for batch in batches[1:]:
-        out = out.unionByName(batch)
-    return out
-
-
 def register_lake(spark: SparkSession, database: str, root: str) -> list[str]:
     """Register the lake folders as external Parquet tables under one database.
 

@@ -15,11 +15,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tokenpulse.functions.joins import bounded_broadcast
+from tokenpulse.functions.numbers import decimal_text_to_double
 from tokenpulse.functions.sqltext import decimal_sql as _num
 from tokenpulse.functions.sqltext import utc_midnight
 from tokenpulse.schemas import BODY, BODY_TEXT, CORRUPT, FEED_ARTICLE
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+# Strict JSON: the parser would by default also take single quotes and NaN.
+JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 REQUEST = ["kind", "request_key", "start_date", "end_date"]
 
@@ -42,13 +50,17 @@ def parse_body(body: Column) -> Column:
 def _is_json_value(body: Column) -> Column:
     """True when the text is exactly one complete JSON value of any type.
 
-    Wrapping the text as the value of an object makes the parser check that the value
-    ends where the text ends; the field is skipped, so nothing is copied.
+    The parser ignores what follows a complete value. As the value of an object, a text that
+    closes too early breaks the object; as the only element of an array, a text with more
+    behind the value breaks the array or gives it more elements.
     """
     wrapped = F.from_json(
         F.concat(F.lit('{"v":'), body, F.lit("}")), "w STRING, _corrupt_record STRING", JSON_OPTIONS
     )
-    return wrapped.isNotNull() & wrapped[CORRUPT].isNull()
+    alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "ARRAY<STRING>", JSON_OPTIONS)
+    return F.coalesce(
+        wrapped.isNotNull() & wrapped[CORRUPT].isNull() & (F.size(alone) == 1), F.lit(False)
+    )
 
 
 def _field_is_array(parsed: Column, clean: Column, body: Column, field: str) -> Column:
@@ -63,6 +75,20 @@ def _field_is_array(parsed: Column, clean: Column, body: Column, field: str) ->
     )
 
 
+def _with_parsed(landing: DataFrame) -> DataFrame:
+    """Add the parsed body as ``parsed``.
+
+    Exploding an array of one keeps the optimiser from copying the parse into every filter
+    and column that reads it.
+    """
+    return landing.select("*", F.explode(F.array(parse_body(F.col("body")))).alias("parsed"))
+
+
+def series(name: str) -> Column:
+    """A parsed market series as pairs of numbers; a value that is no number becomes NULL."""
+    return F.transform(F.col(f"parsed.{name}"), lambda p: F.transform(p, decimal_text_to_double)).alias(name)
+
+
 def with_triage(landing: DataFrame) -> DataFrame:
     """Add ``verdict`` and ``reason`` to landing rows (body kept, parsed as ``parsed``).
 
@@ -72,12 +98,8 @@ def with_triage(landing: DataFrame) -> DataFrame:
     """
     parsed = F.col("parsed")
     body = F.col("body")
-    clean = (
-        parsed.isNotNull()
-        & parsed[CORRUPT].isNull()
-        & F.rtrim(body).endswith("}")
-    )
-    valid = body.isNotNull() & F.when(clean, F.lit(True)).otherwise(_is_json_value(body))
+    clean = parsed.isNotNull() & parsed[CORRUPT].isNull()
+    valid = body.isNotNull() & _is_json_value(body)
     has_fields = F.when(
         F.col("kind") == NEWS, _field_is_array(parsed, clean, body, "feed")
     ).otherwise(
@@ -91,7 +113,7 @@ def with_triage(landing: DataFrame) -> DataFrame:
         .when(~has_fields, F.lit(MISSING_FIELD))
     )
     return (
-        landing.withColumn("parsed", parse_body(body))
+        _with_parsed(landing)
         .withColumn("reason", reason)
         .withColumn("verdict", F.when(F.col("reason").isNull(), ACCEPTED).otherwise(REJECTED))
     )
@@ -157,12 +179,10 @@ def chosen_responses(landing: DataFrame, kind: str, chosen_ids: DataFrame) -> Da
     ``chosen_ids`` is the response_id column of ``latest_good_responses``; it joins before
     the body is parsed so that superseded payloads are never decoded twice.
     """
-    from tokenpulse.functions.joins import bounded_broadcast
-
     rows = landing.where(F.col("kind") == kind).join(
         bounded_broadcast(chosen_ids.select("response_id")), "response_id", "left_semi"
     )
-    return rows.withColumn("parsed", parse_body(F.col("body")))
+    return _with_parsed(rows)
 
 
 def feed_articles(responses: DataFrame) -> DataFrame:
@@ -189,8 +209,6 @@ def feed_articles(responses: DataFrame) -> DataFrame:
 
 def read_news(landing: DataFrame) -> DataFrame:
     """Every accepted news response decoded to one row per article, before validation."""
-    from tokenpulse.functions.numbers import decimal_text_to_double
-
     articles = feed_articles(accepted_responses(landing, NEWS))
     return articles.select(
         "response_id",
@@ -215,7 +233,7 @@ def read_market(landing: DataFrame) -> DataFrame:
         "start_date",
         "end_date",
         "fetched_at",
-        *[F.col(f"parsed.{s}").alias(s) for s in SERIES],
+        *[series(s) for s in SERIES],
     )
 
 

@@ -22,7 +22,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tokenpulse import schemas
 from tokenpulse.functions.joins import bounded_broadcast
@@ -33,132 +32,48 @@ from tokenpulse.operators.tokens import price_coins
 from tokenpulse.plans import load as ld
 from tokenpulse.sources import lake
 from tokenpulse.sources import landing as land
-
-
-TRIAGE_SCHEMA = T.StructType(
-    [
-        T.StructField("response_id", T.LongType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("request_key", T.StringType()),
-        T.StructField("start_date", T.DateType()),
-        T.StructField("end_date", T.DateType()),
-        T.StructField("fetched_at", T.TimestampType()),
-        T.StructField("status", T.IntegerType()),
-        T.StructField("verdict", T.StringType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
+from tokenpulse.streaming.models import FILES_PER_BATCH, read_table_stream
 
 
 def read_landing_stream(
-    spark: SparkSession, source_dir: str, file_filter: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, table: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Landed responses as a stream of Parquet files arriving in ``source_dir``."""
-    reader = spark.readStream.schema(schemas.LANDING).option("maxFilesPerTrigger", files_per_batch)
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
-    return reader.parquet(source_dir)
-
-
-def _run_id(batch_id: int) -> str:
-    return f"stream-{batch_id:010d}"
-
-
-def _new_winners(spark: SparkSession, root: str, run_id: str) -> tuple[DataFrame, DataFrame]:
-    """(chosen responses of requests overlapping this batch, those that won in this batch).
-
-    Both carry the request columns and response_id. Only requests whose [start_date,
-    end_date) overlaps the span of this batch's requests are read back from the triage
-    history: a request that wins in this batch lies in that span, and so does every request
-    covering a day the batch restates. The work per batch follows the dates it touches,
-    not the age of the stream.
-    """
-    t = lake.read_run_table(spark, lake.path(root, ld.TRIAGE), TRIAGE_SCHEMA)
-    lo, hi = (
-        t.where(F.col("run_id") == run_id)
-        .agg(F.min("start_date"), F.max("end_date"))
-        .first()
-    )
-    if lo is None:
-        t = t.where(F.lit(False))
-    else:
-        t = t.where((F.col("start_date") < F.lit(hi)) & (F.col("end_date") > F.lit(lo)))
-    best = F.max(F.when(F.col("verdict") == land.ACCEPTED, F.struct("fetched_at", "response_id", "run_id")))
-    chosen = (
-        t.groupBy(*land.REQUEST)
-        .agg(best.alias("b"))
-        .where(F.col("b").isNotNull())
-        .select(*land.REQUEST, F.col("b.response_id").alias("response_id"), F.col("b.run_id").alias("won_in"))
-    )
-    fresh = chosen.where(F.col("won_in") == run_id)
-    return chosen, fresh.drop("won_in")
+    """Landed responses as a stream; see ``read_table_stream``."""
+    return read_table_stream(spark, source_dir, schemas.LANDING, table, files_per_batch)
 
 
-def _covering_extracts(
-    spark: SparkSession, batch_path: str, schema, chosen: DataFrame, days: list
-) -> DataFrame:
-    """Stored extracts of the chosen responses covering any of ``days``.
-
-    A response's extract was written in the run where it won (``won_in``), so only those
-    run partitions of the extract table are read, then narrowed to the responses.
-    """
-    covering = _request_days(chosen).where(F.col("day").isin(days)).select("response_id", "won_in").distinct()
-    runs = [r[0] for r in covering.select("won_in").distinct().collect()]
-    return (
-        lake.read_run_table(spark, batch_path, schema)
-        .where(F.col("run_id").isin(runs))
-        .join(bounded_broadcast(covering.select("response_id")), "response_id", "left_semi")
-        .drop("run_id")
-    )
-
-
-def _request_days(requests: DataFrame) -> DataFrame:
-    """The days [start_date, end_date) each request covers (guarded against empty ranges)."""
-    return requests.where(F.col("start_date") < F.col("end_date")).select(
-        "*", F.explode(F.sequence("start_date", F.date_sub("end_date", 1))).alias("day")
-    )
+def _run_id(kind: str, batch_id: int) -> str:
+    """Each kind has its own runs, so that both streams can fill one lake."""
+    return f"stream-{kind}-{batch_id:010d}"
 
 
 def process_news_batch(batch: DataFrame, batch_id: int, root: str, k: int = art.ARTICLES_PER_REQUEST) -> None:
     """Apply one micro-batch of landed responses to the article lake (see module doc)."""
     spark = batch.sparkSession
-    run_id = _run_id(batch_id)
+    run_id = _run_id(land.NEWS, batch_id)
     rows = batch.where(F.col("kind") == land.NEWS)
     ld.triage_and_record(spark, rows, root, run_id)
-    chosen, fresh = _new_winners(spark, root, run_id)
-    chosen = chosen.where(F.col("kind") == land.NEWS)
-    fresh = fresh.where(F.col("kind") == land.NEWS)
+    chosen, fresh = ld.chosen_near_run(spark, root, run_id, land.NEWS)
 
     responses = land.chosen_responses(rows, land.NEWS, fresh.select("response_id"))
     batch_path = f"{lake.path(root, lake.AUDIT)}/{ld.NEWS_BATCHES}"
     feed = land.feed_articles(responses)
     lake.write_run_table(feed, batch_path, run_id)
 
-    days = [r[0] for r in _request_days(fresh).select("day").distinct().collect()]
-    if not days:
-        return
-    # Chosen responses covering any restated day; their stored extracts rebuild those days.
-    extracts = _covering_extracts(spark, batch_path, feed.schema, chosen, days)
-    rebuilt = art.load_ready(extracts, k).where(day_of(F.col("published_at")).isin(days))
-    # The rebuilt rows come from the stored extracts, not from the article table itself,
-    # but staging them lets a day that lost all its articles be cleared explicitly.
-    lake.replace_partitions(
-        spark, rebuilt, root, lake.ARTICLES, ld.staging_folder(root, run_id), expected=days
-    )
+    # A day that lost all its articles is cleared.
+    ld.rebuild_articles(spark, root, run_id, feed.schema, chosen, ld.covered_days(fresh), k)
 
 
 def process_market_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Apply one micro-batch of landed responses to the price lake, with the stored tokens."""
     spark = batch.sparkSession
-    run_id = _run_id(batch_id)
+    run_id = _run_id(land.MARKET, batch_id)
     candidates = ld.stored_token_candidates(spark, root)
     if candidates is None:
         raise ValueError("the price stream needs a stored token snapshot in the lake")
     rows = batch.where(F.col("kind") == land.MARKET)
     ld.triage_and_record(spark, rows, root, run_id)
-    chosen, fresh = _new_winners(spark, root, run_id)
-    chosen = chosen.where(F.col("kind") == land.MARKET)
-    fresh = fresh.where(F.col("kind") == land.MARKET)
+    chosen, fresh = ld.chosen_near_run(spark, root, run_id, land.MARKET)
 
     responses = land.chosen_responses(rows, land.MARKET, fresh.select("response_id")).select(
         "response_id",
@@ -166,21 +81,21 @@ def process_market_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         "start_date",
         "end_date",
         "fetched_at",
-        *[F.col(f"parsed.{s}").alias(s) for s in land.SERIES],
+        *[land.series(s) for s in land.SERIES],
     )
     batch_path = f"{lake.path(root, lake.AUDIT)}/{ld.MARKET_BATCHES}"
     aligned = mkt.align_series(responses)
     lake.write_run_table(aligned, batch_path, run_id, rebalance=False)
 
     coins = price_coins(candidates)
-    fresh_keys = _request_days(
+    fresh_keys = ld.request_days(
         fresh.join(bounded_broadcast(coins.withColumnRenamed("coingecko_id", "request_key")), "request_key")
     ).select("symbol", "day").distinct()
     days = [r[0] for r in fresh_keys.select("day").distinct().collect()]
     if not days:
         return
     symbols_days = bounded_broadcast(fresh_keys)
-    extracts = _covering_extracts(spark, batch_path, aligned.schema, chosen, days)
+    extracts = ld.covering_extracts(spark, batch_path, aligned.schema, chosen, days)
     stamped = mkt.stamp_symbols(extracts, coins).where(mkt.in_range())
     rebuilt = (
         mkt.last_landed_per_key(stamped)
