@@ -17,7 +17,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words kept per process; beyond that, the half met first stays, which are the frequent ones.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 800_000
 #: Words encoded in one call, which costs far less than a call for each.
 JOINED_WORDS = 64
 
@@ -85,7 +85,7 @@ class Encoder:
                 at = end + 4
         return out
 
-    def _new_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+    def _new_words(self, words: set[bytes]) -> dict[bytes, bytes]:
         """Ids of words not met before; a full stop or comma after a letter is a word of its own."""
         ended = [w for w in words if w[-1:] in (b".", b",") and w[-2:-1].isalpha()]
         stems = {w[:-1] for w in ended}
@@ -98,20 +98,21 @@ class Encoder:
         whole = {k for k, t in enumerate(texts) if self.spaced and _OTHER_SPACE.search(t)}
         words = [[] if k in whole else self.split(t) for k, t in enumerate(texts)]
         known = self.cache
-        new = list(set().union(*words).difference(known))
-        fresh = self._new_words(new)
+        found = [list(map(known.get, text)) for text in words]
+        gaps = [[at for at, ids in enumerate(text) if ids is None] for text in found]
+        fresh = self._new_words({text[at] for text, missing in zip(words, gaps, strict=True) for at in missing})
+        for text, ids, missing in zip(words, found, gaps, strict=True):
+            for at in missing:
+                ids[at] = fresh[text[at]]
         known.update(fresh)
-        get = known.__getitem__
-        out = [b"".join(map(get, text)) for text in words]
         if len(known) > CACHED_WORDS:
             self.cache = dict(islice(known.items(), CACHED_WORDS // 2))
+        out = [b"".join(ids) for ids in found]
         for k in whole:
             out[k] = self._ids([texts[k]])[0]
         return out
 
 
-
-
 def encoder(definition: str) -> Encoder:
     """This process's encoder for a tokenizer's JSON definition."""
     key = hash(definition)
