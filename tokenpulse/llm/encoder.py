@@ -29,7 +29,7 @@ _OTHER_SPACE = re.compile(
 )
 
 #: Texts with none of these have single spaces and line feeds only, and split faster.
-_UNEVEN = (b"  ", b" \n", b"\n ", b"\n\n", b"\t", b"\v", b"\f", b"\r", b"\0")
+_UNEVEN = (b"  ", b" \n", b"\n\n", b"\t", b"\v", b"\f", b"\r", b"\0")
 
 _encoders: dict[int, Encoder] = {}
 
@@ -95,7 +95,7 @@ class Encoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, as bytes."""
-        whole = {k for k, t in enumerate(texts) if self.spaced and _OTHER_SPACE.search(t)}
+        whole = {k for k, t in enumerate(texts) if self.spaced and not t.isascii() and _OTHER_SPACE.search(t)}
         words = [[] if k in whole else self.split(t) for k, t in enumerate(texts)]
         known = self.cache
         found = [list(map(known.get, text)) for text in words]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tokenpulse.llm.encoder import encoder
-from tokenpulse.llm.words import LOWER, WHITE_SPACE, chunks, find_words, mix, sums, text_bytes
+from tokenpulse.llm.words import WHITE_SPACE, chunks, find_words, mix, sums, text_bytes
 
 DIMENSIONS = 4
 BITS = 12  # per dimension
@@ -39,8 +39,7 @@ def document_vectors(texts: pa.Array) -> np.ndarray:
     A word is known by its first eight bytes. The scale is the length to expect of a text's word
     counts if one pair of words in 200 is equal, so long and short texts spread alike.
     """
-    data, offsets = text_bytes(texts)
-    w = find_words(np.take(LOWER, data), offsets, WHITE_SPACE, hashes=False)
+    w = find_words(*text_bytes(texts), WHITE_SPACE, hashes=False)
     padded = np.concatenate([w.data, np.zeros(8, np.uint8)])
     head = np.lib.stride_tricks.sliding_window_view(padded, 8)[w.start].view("<u8")[:, 0]
     keep = np.minimum(w.end - w.start, 8)
