@@ -22,6 +22,7 @@ from tokenpulse.operators import market as mkt
 from tokenpulse.operators import mentions as mn
 from tokenpulse.operators import quality as qa
 from tokenpulse.operators import sentiment as se
+from tokenpulse.operators import signals as sg
 from tokenpulse.operators import tokens as tk
 from tokenpulse.plans import backfill as bf
 from tokenpulse.plans import load as ld
@@ -38,6 +39,9 @@ LOAD_END = dt.date(2025, 1, 1)
 # Range of the backfill plan and gap report: the year the lake covers.
 PLAN_START = dt.date(2023, 7, 1)
 PLAN_END = dt.date(2024, 7, 1)
+# Ranges of two runs into one lake: the daily runs so far, then the quarter before them.
+DAILY_RUNS = (dt.date(2024, 1, 1), dt.date(2024, 7, 1))
+PAST_RANGE = (dt.date(2023, 10, 1), dt.date(2024, 1, 1))
 
 
 def job(fn: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
@@ -609,3 +613,68 @@ def stream_daily_mention_counts(spark: SparkSession, tables_dir: str) -> DataFra
         articles, _tokens(spark, tables_dir), root, checkpoint
     ).awaitTermination()
     return models.read_mention_counts(spark, root)
+
+
+# ---------------------------------------------------------------- signals
+
+
+@job
+def sentiment_divergence_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token days on which a week of news and a week of prices point apart."""
+    return sg.sentiment_divergence_daily(_closes(spark, tables_dir), _mentions(spark, tables_dir))
+
+
+@job
+def positive_news_mass(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next month's mean return by number of recent positive articles."""
+    return sg.positive_news_mass(_closes(spark, tables_dir), _mentions(spark, tables_dir))
+
+
+@job
+def depeg_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spells that stable coins spend off their peg."""
+    closes = mkt.daily_prices(tb.peg_ticks(spark, tables_dir))
+    return sg.depeg_episodes(closes, tb.stable_pegs(spark, tables_dir), _mentions(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- daily responses
+
+
+def _lake_by_token_day(spark: SparkSession, root: str) -> DataFrame:
+    return sg.lake_by_token_day(lake.scan_lake(spark, root, lake.CLOSES), lake.scan_lake(spark, root, lake.MENTIONS))
+
+
+@job
+def load_news_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the daily news responses all or nothing; returns the article table."""
+    root = run_folder(spark, "strict-news")
+    ld.load_news_strict(spark, tb.daily_landing(spark, tables_dir), root, None, None)
+    return lake.scan_lake(spark, root, lake.ARTICLES)
+
+
+@job
+def load_past_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add a past quarter to a lake that daily runs fill; returns its closes and mentions."""
+    root = run_folder(spark, "past-range")
+    lists = tb.coin_list(spark, tables_dir), tb.currency_list(spark, tables_dir)
+    for start, end in (DAILY_RUNS, PAST_RANGE):
+        _run_daily_load(
+            spark,
+            tb.daily_landing(spark, tables_dir),
+            *lists,
+            root,
+            start,
+            end,
+            database=f"tokenpulse_{root.rsplit('-', 1)[-1]}",
+        )
+    return _lake_by_token_day(spark, root)
+
+
+@job
+def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the daily responses into a whole lake; returns its closes and mentions."""
+    root, checkpoint = _stream_root(spark, "ingest")
+    ld.write_token_snapshot(spark, tb.coin_list(spark, tables_dir), tb.currency_list(spark, tables_dir), root, "tokens")
+    stream = ingest.read_landing_stream(spark, tables_dir, "daily_landing.parquet")
+    ingest.start_lake_stream(stream, root, checkpoint).awaitTermination()
+    return _lake_by_token_day(spark, root)

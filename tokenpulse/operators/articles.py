@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tokenpulse.functions.numbers import decimal_text_to_double
+from tokenpulse.functions.numbers import decimal_text_to_double, is_decimal_text
 from tokenpulse.functions.time import day_of, midnight, parse_published
 
 # The topic whose relevance score becomes the article's relevance.
@@ -69,6 +69,37 @@ def quarantine(converted: DataFrame) -> DataFrame:
     )
 
 
+REQUIRED = (
+    "title",
+    "url",
+    "source",
+    "source_domain",
+    "topics",
+    "overall_sentiment_label",
+    "ticker_sentiment",
+)
+
+
+def failed_responses(converted: DataFrame) -> DataFrame:
+    """Responses with an article that doesn't convert whole: response_id and the first bad field.
+
+    Besides what ``quarantine`` lists, a missing field and a relevance of the first
+    ``Blockchain`` topic that is no number fail the article.
+    """
+    topic = F.get(F.filter("topics", lambda t: t["topic"] == "Blockchain"), 0)
+    relevance = F.when(
+        topic.isNotNull() & ~F.coalesce(is_decimal_text(topic["relevance_score"]), F.lit(False)),
+        F.lit("relevance_score"),
+    )
+    missing = [F.when(F.col(name).isNull(), F.lit(name)) for name in REQUIRED]
+    bad = converted.withColumn("field", F.coalesce(_failure(), *missing, relevance))
+    return (
+        bad.where(F.col("field").isNotNull())
+        .groupBy("response_id")
+        .agg(F.min_by("field", "position").alias("field"))
+    )
+
+
 def valid(converted: DataFrame) -> DataFrame:
     """Articles whose time and score both convert."""
     return converted.where(F.col("published_at").isNotNull() & F.col("score").isNotNull())

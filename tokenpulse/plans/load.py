@@ -36,6 +36,7 @@ from tokenpulse.sources import landing as land
 TRIAGE = "triage"
 NEWS_BATCHES = "news_batches"
 MARKET_BATCHES = "market_batches"
+STRICT_BATCHES = "strict_news_batches"
 TOKEN_SNAPSHOTS = "token_snapshots"
 EXTRACTION = "extraction"
 
@@ -215,6 +216,36 @@ def _distinct_days(spark: SparkSession, df: DataFrame, ts_col: str) -> list[dt.d
     return [r[0] for r in df.select(day_of(F.col(ts_col)).alias("d")).distinct().collect()]
 
 
+def load_news_strict(
+    spark: SparkSession, landing: DataFrame, root: str, start, end, k: int = art.ARTICLES_PER_REQUEST
+) -> DataFrame:
+    """Load news all or nothing: a response with one bad article is refused whole.
+
+    Refused responses go to ``failed_responses`` with the field that failed. Each request uses
+    its latest accepted response that isn't refused; days left without articles are cleared.
+    Returns the articles of the days that the requests cover.
+    """
+    run_id = run_id_for("strict-news", start, end)
+    rows = in_load_range(landing, land.NEWS, start, end)
+    tri = triage_and_record(spark, rows, root, run_id)
+    feed = lake.write_run_table(
+        land.feed_articles(land.accepted_responses(rows, land.NEWS)), _audit_path(root, STRICT_BATCHES), run_id
+    )
+    failed = lake.write_run_table(
+        art.failed_responses(art.with_conversions(feed)), lake.path(root, lake.FAILED_RESPONSES), run_id, rebalance=False
+    )
+    good = tri.table.where(F.col("verdict") == land.ACCEPTED).join(
+        bounded_broadcast(failed.select("response_id")), "response_id", "left_anti"
+    )
+    chosen = good.groupBy(*land.REQUEST).agg(F.max(F.struct("fetched_at", "response_id")).alias("b"))
+    used = feed.join(bounded_broadcast(chosen.select("b.response_id")), "response_id", "left_semi")
+    days = covered_days(tri.table)
+    lake.replace_partitions(
+        spark, art.load_ready(used, k), root, lake.ARTICLES, staging_folder(root, run_id), expected=days
+    )
+    return lake.scan_lake_partitions(spark, root, lake.ARTICLES, days)
+
+
 def write_token_snapshot(
     spark: SparkSession, coins: DataFrame, currencies: DataFrame, root: str, run_id: str
 ) -> DataFrame:

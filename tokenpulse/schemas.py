@@ -179,6 +179,8 @@ TABLES = {
     "coin_list": COIN_LIST,
     "currency_list": CURRENCY_LIST,
     "stable_pegs": STABLE_PEGS,
+    "peg_ticks": TICKS,
+    "daily_landing": LANDING,
 }
 
 # One landed response after triage, without its body.

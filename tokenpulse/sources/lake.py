@@ -59,6 +59,10 @@ LAYOUT: dict[str, tuple[T.StructType, str | None, Callable[[], Column] | None]]
 COMPRESSION = "zstd"
 
 
+# Responses that a strict load refused, with the field that failed.
+FAILED_RESPONSES = "failed_responses"
+
+
 def path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 

@@ -26,6 +26,16 @@ def landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "landing")
 
 
+def daily_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responses to the requests that a schedule makes every day."""
+    return read_table(spark, tables_dir, "daily_landing")
+
+
+def peg_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticks of the stable coins from a closer watch."""
+    return read_table(spark, tables_dir, "peg_ticks")
+
+
 def news_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "news_articles")
 

@@ -20,6 +20,8 @@ landed responses, whatever the batch boundaries.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ from tokenpulse.operators import articles as art
 from tokenpulse.operators import market as mkt
 from tokenpulse.operators.tokens import price_coins
 from tokenpulse.plans import load as ld
+from tokenpulse.plans.refresh import refresh_daily_prices, refresh_mentions
 from tokenpulse.sources import lake
 from tokenpulse.sources import landing as land
 from tokenpulse.streaming.models import FILES_PER_BATCH, read_table_stream
@@ -47,8 +50,8 @@ def _run_id(kind: str, batch_id: int) -> str:
     return f"stream-{kind}-{batch_id:010d}"
 
 
-def process_news_batch(batch: DataFrame, batch_id: int, root: str, k: int = art.ARTICLES_PER_REQUEST) -> None:
-    """Apply one micro-batch of landed responses to the article lake (see module doc)."""
+def process_news_batch(batch: DataFrame, batch_id: int, root: str, k: int = art.ARTICLES_PER_REQUEST) -> list[dt.date]:
+    """Apply one micro-batch of landed responses to the article lake; returns the days rebuilt."""
     spark = batch.sparkSession
     run_id = _run_id(land.NEWS, batch_id)
     rows = batch.where(F.col("kind") == land.NEWS)
@@ -61,11 +64,16 @@ def process_news_batch(batch: DataFrame, batch_id: int, root: str, k: int = art.
     lake.write_run_table(feed, batch_path, run_id)
 
     # A day that lost all its articles is cleared.
-    ld.rebuild_articles(spark, root, run_id, feed.schema, chosen, ld.covered_days(fresh), k)
+    days = ld.covered_days(fresh)
+    ld.rebuild_articles(spark, root, run_id, feed.schema, chosen, days, k)
+    return days
+
 
+def process_market_batch(batch: DataFrame, batch_id: int, root: str) -> list[dt.date]:
+    """Apply one micro-batch of landed responses to the price lake, with the stored tokens.
 
-def process_market_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Apply one micro-batch of landed responses to the price lake, with the stored tokens."""
+    Returns the days rebuilt.
+    """
     spark = batch.sparkSession
     run_id = _run_id(land.MARKET, batch_id)
     candidates = ld.stored_token_candidates(spark, root)
@@ -93,7 +101,7 @@ def process_market_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     ).select("symbol", "day").distinct()
     days = [r[0] for r in fresh_keys.select("day").distinct().collect()]
     if not days:
-        return
+        return days
     symbols_days = bounded_broadcast(fresh_keys)
     extracts = ld.covering_extracts(spark, batch_path, aligned.schema, chosen, days)
     stamped = mkt.stamp_symbols(extracts, coins).where(mkt.in_range())
@@ -110,6 +118,18 @@ def process_market_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     lake.replace_partitions(
         spark, merged, root, lake.PRICES, ld.staging_folder(root, run_id), expected=days
     )
+    return days
+
+
+def process_landing_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Apply one micro-batch to the whole lake: articles, prices, then mentions and closes."""
+    spark = batch.sparkSession
+    months = lambda days: sorted({d.replace(day=1) for d in days})
+    batch = batch.persist()
+    news, prices = process_news_batch(batch, batch_id, root), process_market_batch(batch, batch_id, root)
+    batch.unpersist()
+    refresh_mentions(spark, root, lake.scan_lake(spark, root, lake.TOKENS), months=months(news))
+    refresh_daily_prices(spark, root, months=months(prices))
 
 
 def start_news_stream(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
@@ -122,6 +142,16 @@ def start_news_stream(stream: DataFrame, root: str, checkpoint: str, available_n
     return writer.start()
 
 
+def start_lake_stream(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
+    """Start the query that keeps articles, prices, mentions and closes current."""
+    writer = stream.writeStream.foreachBatch(lambda df, i: process_landing_batch(df, i, root)).option(
+        "checkpointLocation", checkpoint
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def start_market_stream(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
     """Start the price ingestion query; returns the StreamingQuery."""
     writer = stream.writeStream.foreachBatch(lambda df, i: process_market_batch(df, i, root)).option(
