@@ -19,7 +19,9 @@ from tokenizers import Tokenizer
 #: Words kept per process; beyond that, the half met first stays, which are the frequent ones.
 CACHED_WORDS = 1_000_000
 #: Words encoded in one call, which costs far less than a call for each.
-JOINED_WORDS = 64
+JOINED_WORDS = 256
+#: Bytes of text to encode in one call.
+ENCODE_BYTES = 4 << 20
 
 #: A space goes with the word after it; of a longer run of white space, the last space does.
 _SPACED = re.compile(rb" ?[^ \t-\r]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+")

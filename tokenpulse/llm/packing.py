@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tokenpulse.llm.encoder import encoder
+from tokenpulse.llm.encoder import ENCODE_BYTES, encoder
 from tokenpulse.llm.words import WHITE_SPACE, chunks, find_words, mix, sums, text_bytes
 
 DIMENSIONS = 4
@@ -104,7 +104,7 @@ def pack(docs: DataFrame, definition: str, end_id: int, length: int = 1024) -> D
         end = np.array([end_id], "<u4").tobytes()
         filled = TaskContext.get().partitionId() * SEQUENCES_PER_PARTITION * length
         for batch in batches:
-            for part in chunks(batch, "text"):
+            for part in chunks(batch, "text", ENCODE_BYTES):
                 data, at = text_bytes(part.column("text"))
                 raw, at = data.tobytes(), at.tolist()
                 ids = code.encode([raw[a:b] for a, b in zip(at[:-1], at[1:], strict=True)])

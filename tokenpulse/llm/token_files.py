@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenpulse.llm import storage
-from tokenpulse.llm.encoder import encoder
+from tokenpulse.llm.encoder import ENCODE_BYTES, encoder
 from tokenpulse.llm.words import chunks, text_bytes
 
 #: Ones between two sampled positions.
@@ -146,7 +146,7 @@ def write_token_files(docs: DataFrame, uri: str, definition: str, end_id: int) -
             return
         with storage.finished_file(uri, f"{name}.ids") as out:
             while batch is not None:
-                for part in chunks(batch, "text"):
+                for part in chunks(batch, "text", ENCODE_BYTES):
                     data, at = text_bytes(part.column("text"))
                     raw, at = data.tobytes(), at.tolist()
                     ids = code.encode([raw[a:b] for a, b in zip(at[:-1], at[1:], strict=True)])
