@@ -162,7 +162,7 @@ def test_contamination(spark, monkeypatch, block_bytes):
     rows = {
         1: f"clean words {passage} and more", 2: "a short -- item!", 3: None, 4: "", 5: "shortitem short", 6: "b " * 12, 7: "B, b; " * 9,
         8: f"{'filler ' * 400}{passage}", 9: "é w8 w9", 10: passage + " short item",
-    }
+    }
     windows = defaultdict(set)
     for item, text in ITEMS.items():
         w = BENCHMARK_WORD.findall(lower(text))
@@ -220,6 +220,6 @@ def test_license_notices(spark):
         repeated_passages.passage_digests, repeated_passages.remove_repeated, license_scan.scan_licenses,
         lambda docs: decontamination.contamination(docs, docs.withColumnRenamed("doc_id", "item_id")),
     ],
-)
+)
 def test_empty_tables(spark, apply):
     assert apply(spark.createDataFrame([], SCHEMA)).collect() == []

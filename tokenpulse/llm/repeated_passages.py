@@ -26,7 +26,7 @@ from tokenpulse.llm.words import WHITE_SPACE, Words, chunks, covered, find_words
 
 WINDOW = 13
 #: Words in one bucket, about; the number of buckets follows from the corpus.
-BUCKET_WORDS = 1_000_000
+BUCKET_WORDS = 600_000
 #: Bytes of text whose windows are settled and packed at once.
 PACK_BYTES = 4 << 20
 #: A word is common from this share of all words on; so there are at most 4,096 common words.
