@@ -29,7 +29,7 @@ def article(n: int, url: str, ticker: str = "CRYPTO:AAA") -> dict:
     return {
         "title": url, "url": url, "time_published": f"{day(n):%Y%m%d}T120000", "source": "s", "source_domain": "s.example",
         "topics": [], "overall_sentiment_score": 0.1, "overall_sentiment_label": "Neutral", "ticker_sentiment": [mention],
-    }
+    }
 
 
 def news(response_id: int, first: int, last: int, articles: list[dict], landed: int = 0):
