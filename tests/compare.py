@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("landing", "news_articles", "market_ticks", "coin_list", "currency_list", "stable_pegs", "peg_ticks")
+TABLES = ("landing", "news_articles", "market_ticks", "coin_list", "currency_list", "stable_pegs", "peg_ticks", "token_lists")
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tokenpulse.operators import analysis as an
 from tokenpulse.operators import articles as art
+from tokenpulse.operators import listings as ls
 from tokenpulse.operators import market as mkt
 from tokenpulse.operators import mentions as mn
 from tokenpulse.operators import quality as qa
@@ -678,3 +679,36 @@ def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = ingest.read_landing_stream(spark, tables_dir, "daily_landing.parquet")
     ingest.start_lake_stream(stream, root, checkpoint).awaitTermination()
     return _lake_by_token_day(spark, root)
+
+
+# ---------------------------------------------------------------- landed token lists
+
+
+def _stored_history(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    lists = tb.token_lists(spark, tables_dir)
+    triaged = ld.triage_token_lists(spark, lists, root, "history")
+    folder = f"{root}/token_history"
+    history = ls.token_history(lists, triaged)
+    history.write.parquet(folder)
+    return spark.read.schema(history.schema).parquet(folder)
+
+
+@job
+def load_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the token snapshot from the landed list responses."""
+    return ld.load_tokens(spark, tb.token_lists(spark, tables_dir), run_folder(spark, "load-tokens"))
+
+
+@job
+def token_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each token was on the providers' lists, under which name."""
+    return _stored_history(spark, tables_dir, run_folder(spark, "token-history"))
+
+
+@job
+def mentions_as_listed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the mention table with the tokens listed when each article appeared; return it."""
+    root = run_folder(spark, "mentions-as-listed")
+    history = _stored_history(spark, tables_dir, root)
+    lake.write_table(ls.mentions_as_listed(tb.news_articles(spark, tables_dir), history), root, lake.MENTIONS)
+    return lake.scan_lake(spark, root, lake.MENTIONS)

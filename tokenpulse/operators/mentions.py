@@ -69,8 +69,12 @@ def token_mentions(articles: DataFrame, tokens: DataFrame) -> DataFrame:
     token rows gives two rows.
     """
     names = bounded_broadcast(tokens.select(F.col("symbol").alias("token"), "name"))
-    joined = crypto_mentions(articles).join(names, "token", "inner")
-    return joined.select(
+    return mention_facts(crypto_mentions(articles).join(names, "token", "inner"))
+
+
+def mention_facts(named: DataFrame) -> DataFrame:
+    """The columns of the mention table, from crypto mentions joined to their token's name."""
+    return named.select(
         "published_at",
         "title",
         "url",

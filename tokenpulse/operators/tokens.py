@@ -8,53 +8,60 @@ inputs are provider lists (thousands of rows), so the joins broadcast them after
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenpulse.functions.joins import bounded_broadcast
 
 
-def first_per_symbol(coins: DataFrame) -> DataFrame:
+def first_per_symbol(coins: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per symbol as sent (exact text): the coin with the lowest position.
 
+    ``by`` names columns that tell several lists apart; each list is then treated on its own.
+
     ``min_by`` is an aggregate, so it combines within each input partition before the
     shuffle; ``dropDuplicates`` would keep an arbitrary row.
     """
     first = F.min_by(F.struct("position", "id", "name"), F.col("position"))
     return (
         coins.where(F.col("symbol").isNotNull())
-        .groupBy("symbol")
+        .groupBy(*by, "symbol")
         .agg(first.alias("c"))
-        .select("symbol", "c.position", "c.id", "c.name")
+        .select(*by, "symbol", "c.position", "c.id", "c.name")
     )
 
 
-def distinct_codes(currencies: DataFrame) -> DataFrame:
-    """Distinct non-NULL codes as sent, with their full-Unicode upper-cased form."""
+def distinct_codes(currencies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Distinct non-NULL codes as sent (of each list), with their full-Unicode upper-cased form."""
     return (
         currencies.where(F.col("currency_code").isNotNull())
-        .select(F.col("currency_code").alias("code"))
+        .select(*by, F.col("currency_code").alias("code"))
         .distinct()
-        .select("code", F.upper("code").alias("symbol"))
+        .select(*by, "code", F.upper("code").alias("symbol"))
     )
 
 
-def token_candidates(coins: DataFrame, currencies: DataFrame, normalize_first: bool = False) -> DataFrame:
+def token_candidates(
+    coins: DataFrame, currencies: DataFrame, normalize_first: bool = False, by: Sequence[str] = ()
+) -> DataFrame:
     """Dimension rows with the coin's list position kept (coingecko_id, symbol, name, position).
 
     With ``normalize_first`` symbols are upper-cased before the first-per-symbol choice, so
-    each upper-case symbol names one coin.
+    each upper-case symbol names one coin. ``by`` names columns that tell several lists apart.
     """
     if normalize_first:
         coins = coins.withColumn("symbol", F.upper("symbol"))
-    kept = first_per_symbol(coins).select(
+    kept = first_per_symbol(coins, by).select(
+        *by,
         F.col("id").alias("coingecko_id"),
         F.upper("symbol").alias("symbol"),
         "name",
         "position",
     )
-    codes = bounded_broadcast(distinct_codes(currencies).select("symbol"))
-    return kept.join(codes, "symbol", "inner").select("coingecko_id", "symbol", "name", "position")
+    codes = bounded_broadcast(distinct_codes(currencies, by).select(*by, "symbol"))
+    return kept.join(codes, [*by, "symbol"], "inner").select(*by, "coingecko_id", "symbol", "name", "position")
 
 
 def token_dimension(coins: DataFrame, currencies: DataFrame, normalize_first: bool = False) -> DataFrame:

@@ -32,6 +32,7 @@ from tokenpulse.operators import market as mkt
 from tokenpulse.operators.tokens import TOKENS_CTE, price_coins, token_candidates
 from tokenpulse.sources import lake
 from tokenpulse.sources import landing as land
+from tokenpulse.sources import token_lists as tl
 
 TRIAGE = "triage"
 NEWS_BATCHES = "news_batches"
@@ -262,6 +263,22 @@ def write_token_snapshot(
     return written
 
 
+def triage_token_lists(spark: SparkSession, lists: DataFrame, root: str, run_id: str) -> DataFrame:
+    """Triage landed list responses once, record the rejected ones, return all of them."""
+    triaged = lake.write_run_table(tl.triage_lists(lists), lake.path(root, lake.LIST_TRIAGE), run_id)
+    rejected = triaged.where(F.col("verdict") == tl.REJECTED)
+    lake.write_run_table(rejected, lake.path(root, lake.LIST_REJECTS), run_id, rebalance=False)
+    return triaged
+
+
+def load_tokens(spark: SparkSession, lists: DataFrame, root: str, run_id: str = "token-lists") -> DataFrame:
+    """Replace the token snapshot by what the newest good page of each landed list gives."""
+    triaged = triage_token_lists(spark, lists, root, run_id)
+    responses = tl.used_responses(lists, tl.newest_per_page(triaged))
+    write_token_snapshot(spark, tl.coins(responses), tl.currencies(responses), root, run_id)
+    return lake.scan_lake(spark, root, lake.TOKENS)
+
+
 def stored_token_candidates(spark: SparkSession, root: str) -> DataFrame | None:
     """The last written token snapshot with positions, or None when there is none yet."""
     snap_path = _audit_path(root, TOKEN_SNAPSHOTS)

@@ -172,6 +172,18 @@ MENTION_SKETCHES = T.StructType(
     ]
 )
 
+# Landed pages of the providers' token lists.
+TOKEN_LISTS = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("kind", S),
+        T.StructField("page", T.LongType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("body", S),
+    ]
+)
+
 TABLES = {
     "landing": LANDING,
     "news_articles": ARTICLES,
@@ -181,6 +193,7 @@ TABLES = {
     "stable_pegs": STABLE_PEGS,
     "peg_ticks": TICKS,
     "daily_landing": LANDING,
+    "token_lists": TOKEN_LISTS,
 }
 
 # One landed response after triage, without its body.

@@ -61,6 +61,9 @@ COMPRESSION = "zstd"
 
 # Responses that a strict load refused, with the field that failed.
 FAILED_RESPONSES = "failed_responses"
+# Every landed token list response with its verdict, and those that were refused.
+LIST_TRIAGE = "list_triage"
+LIST_REJECTS = "list_rejects"
 
 
 def path(root: str, table: str) -> str:

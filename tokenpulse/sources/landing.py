@@ -47,7 +47,7 @@ def parse_body(body: Column) -> Column:
     return F.from_json(body, BODY, JSON_OPTIONS)
 
 
-def _is_json_value(body: Column) -> Column:
+def is_json_value(body: Column) -> Column:
     """True when the text is exactly one complete JSON value of any type.
 
     The parser ignores what follows a complete value. As the value of an object, a text that
@@ -99,7 +99,7 @@ def with_triage(landing: DataFrame) -> DataFrame:
     parsed = F.col("parsed")
     body = F.col("body")
     clean = parsed.isNotNull() & parsed[CORRUPT].isNull()
-    valid = body.isNotNull() & _is_json_value(body)
+    valid = body.isNotNull() & is_json_value(body)
     has_fields = F.when(
         F.col("kind") == NEWS, _field_is_array(parsed, clean, body, "feed")
     ).otherwise(

@@ -31,6 +31,11 @@ def daily_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "daily_landing")
 
 
+def token_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed pages of both providers' token lists."""
+    return read_table(spark, tables_dir, "token_lists")
+
+
 def peg_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticks of the stable coins from a closer watch."""
     return read_table(spark, tables_dir, "peg_ticks")
