@@ -26,6 +26,7 @@ from tokenpulse.operators import sentiment as se
 from tokenpulse.operators import signals as sg
 from tokenpulse.operators import tokens as tk
 from tokenpulse.plans import backfill as bf
+from tokenpulse.plans import late_data
 from tokenpulse.plans import load as ld
 from tokenpulse.plans.daily import run_daily_load as _run_daily_load
 from tokenpulse.session import prepare, run_folder
@@ -681,6 +682,14 @@ def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _lake_by_token_day(spark, root)
 
 
+@job
+def watermark_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late closes and mentions that daily watermark refreshes of the daily responses leave out."""
+    candidates = tk.token_candidates(tb.coin_list(spark, tables_dir), tb.currency_list(spark, tables_dir))
+    root = run_folder(spark, "watermark-misses")
+    return late_data.watermark_misses(spark, tb.daily_landing(spark, tables_dir), candidates, root)
+
+
 # ---------------------------------------------------------------- landed token lists
 
 

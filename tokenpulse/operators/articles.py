@@ -9,6 +9,8 @@ relevant ``k`` per response, the provider's own limit.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -143,9 +145,10 @@ def top_per_response(articles: DataFrame, k: int = ARTICLES_PER_REQUEST) -> Data
     return articles.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def lake_articles(articles: DataFrame) -> DataFrame:
-    """Project validated articles onto the article lake's columns."""
+def lake_articles(articles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Project validated articles onto the article lake's columns, after those in ``keep``."""
     return articles.select(
+        *keep,
         "published_at",
         "title",
         "url",
@@ -158,7 +161,7 @@ def lake_articles(articles: DataFrame) -> DataFrame:
     )
 
 
-def load_ready(feed: DataFrame, k: int = ARTICLES_PER_REQUEST) -> DataFrame:
+def load_ready(feed: DataFrame, k: int = ARTICLES_PER_REQUEST, keep: Sequence[str] = ()) -> DataFrame:
     """From feed elements of chosen responses to the rows the article lake receives."""
     kept = valid(with_conversions(feed)).where(in_request_window())
-    return lake_articles(top_per_response(kept, k))
+    return lake_articles(top_per_response(kept, k), keep)

@@ -7,6 +7,8 @@ size check, so the mention facts never shuffle the articles.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +31,15 @@ ARTICLE_COLUMNS = [
 ]
 
 
-def explode_mentions(articles: DataFrame) -> DataFrame:
+def explode_mentions(articles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per mention element: the article columns, ``element`` (0-based) and ``item``.
 
+    Columns named in ``keep`` are carried along.
+
     NULL or empty arrays give no row; repeated article rows give repeated output.
     """
     return articles.select(
-        *ARTICLE_COLUMNS, F.posexplode("ticker_sentiment").alias("element", "item")
+        *keep, *ARTICLE_COLUMNS, F.posexplode("ticker_sentiment").alias("element", "item")
     )
 
 
@@ -53,28 +57,29 @@ def all_mentions(articles: DataFrame) -> DataFrame:
     )
 
 
-def crypto_mentions(articles: DataFrame) -> DataFrame:
+def crypto_mentions(articles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Mention elements whose ticker starts with ``CRYPTO:``, with ``token`` derived once."""
     return (
-        explode_mentions(articles)
+        explode_mentions(articles, keep)
         .where(is_crypto_ticker(F.col("item.ticker")))
         .withColumn("token", strip_crypto_prefix(F.col("item.ticker")))
     )
 
 
-def token_mentions(articles: DataFrame, tokens: DataFrame) -> DataFrame:
+def token_mentions(articles: DataFrame, tokens: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Mention facts: one row per article row, crypto mention element and matching token.
 
     ``tokens`` is the token dimension (coingecko_id, symbol, name); a symbol held by two
     token rows gives two rows.
     """
     names = bounded_broadcast(tokens.select(F.col("symbol").alias("token"), "name"))
-    return mention_facts(crypto_mentions(articles).join(names, "token", "inner"))
+    return mention_facts(crypto_mentions(articles, keep).join(names, "token", "inner"), keep)
 
 
-def mention_facts(named: DataFrame) -> DataFrame:
-    """The columns of the mention table, from crypto mentions joined to their token's name."""
+def mention_facts(named: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns of the mention table (after those in ``keep``), from crypto mentions joined to their token's name."""
     return named.select(
+        *keep,
         "published_at",
         "title",
         "url",
@@ -88,7 +93,7 @@ def mention_facts(named: DataFrame) -> DataFrame:
         decimal_text_to_double(F.col("item.relevance_score")).alias("token_relevance_score"),
         F.col("item.ticker_sentiment_label").alias("token_sentiment_label"),
         decimal_text_to_double(F.col("item.ticker_sentiment_score")).alias("token_sentiment_score"),
-    ).select([F.col(f.name) for f in MENTION_FACTS.fields])
+    ).select(*keep, *MENTION_FACTS.fieldNames())
 
 
 def unknown_token_mentions(articles: DataFrame, tokens: DataFrame) -> DataFrame:
