@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tokenpulse.llm.encoder import ENCODE_BYTES, encoder
+from tokenpulse.llm.storage import new_folder, stored
 from tokenpulse.llm.words import WHITE_SPACE, chunks, find_words, mix, sums, text_bytes
 
 DIMENSIONS = 4
@@ -122,7 +123,8 @@ def pack(docs: DataFrame, definition: str, end_id: int, length: int = 1024) -> D
                 columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in PIECES.split(", ")])
 
-    # The place is worked out again after the shuffle's sampling, which is cheap next to encoding.
+    # Stored, as the search for range borders and the shuffle itself both read the places.
     placed = docs.select("doc_id", "text", curve_place("text").alias("place"))
+    placed = stored(placed, new_folder(docs.sparkSession, "curve-places"))
     ordered = placed.repartitionByRange("place", "doc_id").sortWithinPartitions("place", "doc_id")
     return ordered.select("doc_id", "text").mapInArrow(cut, PIECES)
