@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tokenpulse import jobs
-from tokenpulse.functions.joins import bounded_broadcast
+from tokenpulse.functions.joins import bounded_broadcast, rows_with_ids
 from tokenpulse.operators import market as mkt
 from tokenpulse.operators import mentions as mn
 from tokenpulse.operators import sentiment as se
@@ -92,3 +92,20 @@ def test_broadcast_bound_also_counts_bytes(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "BroadcastHashJoin" in within
     assert "BroadcastHashJoin" not in beyond
+
+
+@pytest.mark.parametrize("max_rows, join", [(9, "LeftSemi"), (3, "LeftAnti"), (1, "LeftSemi")])
+def test_rows_are_picked_by_the_smaller_set_of_ids(spark, max_rows, join):
+    """Nine of twelve ids are wanted: few enough, or only the other three are, or neither."""
+    rows = spark.range(12).selectExpr("id AS k", "'body' AS body").union(spark.sql("SELECT NULL, 'no key'"))
+    ids = spark.range(9).withColumnRenamed("id", "k")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        picked = rows_with_ids(rows, ids, "k", max_rows)
+        text = plan(picked)
+        assert sorted(r.k for r in picked.collect()) == list(range(9))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert join in text
+    assert ("SortMergeJoin" in text.split("BroadcastExchange")[0]) == (max_rows == 1)

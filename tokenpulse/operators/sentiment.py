@@ -324,15 +324,15 @@ def approx_top_tickers(articles: DataFrame, share: float = 0.01) -> DataFrame:
     """Tickers (exact text) taking at least ``share`` of all mention elements.
 
     Counts are combined per partition before the shuffle, so the exchange carries one row
-    per distinct ticker and partition; the total is a single scalar. The counts are exact,
-    which is within any approximation bound.
+    per distinct ticker and partition; the total is a subquery over the same exchange, so the
+    articles are read once. The counts are exact, which is within any approximation bound.
     """
     tickers = articles.select(F.explode("ticker_sentiment.ticker").alias("ticker")).where(
         F.col("ticker").isNotNull()
     )
     counts = tickers.groupBy("ticker").agg(F.count(F.lit(1)).alias("approx_count"))
-    total = counts.agg(F.sum("approx_count")).first()[0] or 0
-    return counts.where(F.col("approx_count") >= F.lit(share * total))
+    total = counts.agg(F.sum("approx_count")).scalar()
+    return counts.where(F.col("approx_count") >= F.lit(share) * total)
 
 
 # Reference SQL (DuckDB, over the input tables) stating what the operators return.

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tokenpulse.functions.joins import bounded_broadcast
+from tokenpulse.functions.joins import rows_with_ids
 from tokenpulse.functions.numbers import decimal_text_to_double
 from tokenpulse.functions.sqltext import decimal_sql as _num
 from tokenpulse.functions.sqltext import utc_midnight
@@ -179,10 +179,7 @@ def chosen_responses(landing: DataFrame, kind: str, chosen_ids: DataFrame) -> Da
     ``chosen_ids`` is the response_id column of ``latest_good_responses``; it joins before
     the body is parsed so that superseded payloads are never decoded twice.
     """
-    rows = landing.where(F.col("kind") == kind).join(
-        bounded_broadcast(chosen_ids.select("response_id")), "response_id", "left_semi"
-    )
-    return _with_parsed(rows)
+    return _with_parsed(rows_with_ids(landing.where(F.col("kind") == kind), chosen_ids, "response_id"))
 
 
 def feed_articles(responses: DataFrame) -> DataFrame:
