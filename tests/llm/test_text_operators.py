@@ -213,6 +213,23 @@ def test_license_notices(spark):
     assert 0.9 < got[2][0].coverage < 1 and rows[2][got[2][0].start :].startswith("Permission is")
 
 
+def test_sibling_licenses_are_told_apart(spark):
+    rows = {
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0.",
+        "CC-BY-3.0": "Licensed under CC BY 3.0.",
+        "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
+        "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+        None: "This work is licensed under the GNU Imaginary General Public License, version 3.",
+    }
+    notices = [(name, text.replace("{", "").replace("}", "")) for name, group in license_scan.NOTICES.items() for text in group]
+    cases = dict(enumerate([*rows.items(), *notices]))
+    docs = spark.createDataFrame([(k, f"Before. {text} After.") for k, (_, text) in cases.items()], SCHEMA)
+    got = {r.doc_id: [m.license for m in r.licenses] for r in license_scan.scan_licenses(docs).collect()}
+    assert got == {k: [name] if name else [] for k, (name, _) in cases.items()}
+
+
 @pytest.mark.parametrize(
     "apply",
     [

@@ -4,7 +4,8 @@ Each template is cut into runs of three words, and winnowing keeps the run with
 hash of every two neighbours. The inverted index from these fingerprints to templates is small.
 A document's runs are looked up in it, and matches on about the same diagonal make a candidate.
 Aligning the template with the words around that diagonal, within a narrow band, then tells how
-many of its words are there in order, and where they begin and end.
+many of its words are there in order, and where they begin and end. The words that tell a licence
+from its siblings, such as its full name and version, must be there unbroken.
 """
 
 from __future__ import annotations
@@ -18,37 +19,105 @@ from pyspark.sql import DataFrame
 
 from tokenpulse.llm.words import Words, byte_set, chunks, read_words
 
-#: Texts of notices by licence. Comparison ignores case, punctuation and white space.
-NOTICES = {
+#: How a notice begins, before the licence's name.
+_LEADS = ("Licensed under", "Released under", "This work is licensed under", "Distributed under the terms of")
+
+#: Names of licences as notices have them.
+_NAMES = {
+    "MIT": ("the {MIT License}",),
+    "MIT-0": ("the {MIT No Attribution License}", "the {MIT-0 License}"),
+    "ISC": ("the {ISC License}",),
+    "Zlib": ("the {zlib License}",),
+    "BSL-1.0": ("the {Boost Software License, Version 1.0}", "the {Boost Software License 1.0}"),
+    "Unlicense": ("the {Unlicense}",),
+    "BSD-2-Clause": ("the {BSD 2-Clause} License", "the {2-Clause BSD} License", "the {Simplified BSD} License"),
+    "BSD-3-Clause": ("the {BSD 3-Clause} License", "the {3-Clause BSD} License", "the {New BSD} License", "the {Modified BSD} License"),
+    "BSD-4-Clause": ("the {BSD 4-Clause} License", "the {4-Clause BSD} License", "the {Original BSD} License"),
+    "OFL-1.1": ("the {SIL Open Font License, Version 1.1}", "the {SIL Open Font License 1.1}"),
+    "CC0-1.0": ("{CC0 1.0} Universal", "{CC0 1.0}", "the {Creative Commons Zero v1.0} Universal License", "a {Creative Commons CC0 1.0} Universal License"),
+}
+
+
+def _versioned_names() -> Iterator[tuple[str, str]]:
+    """Licences that differ from their siblings by version or by a word, and their names."""
+    families = [
+        ("Apache", "Apache License", ("1.0", "1.1", "2.0")),
+        ("MPL", "Mozilla Public License", ("1.0", "1.1", "2.0")),
+        ("EPL", "Eclipse Public License", ("1.0", "2.0")),
+        ("Artistic", "Artistic License", ("1.0", "2.0")),
+        ("GFDL", "GNU Free Documentation License", ("1.1", "1.2", "1.3")),
+        ("GPL", "GNU General Public License", ("1", "2", "3")),
+        ("LGPL", "GNU Library General Public License", ("2",)),
+        ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
+        ("AGPL", "GNU Affero General Public License", ("3",)),
+    ]
+    for family, name, versions in families:
+        for v in versions:
+            license = f"{family}-{v if '.' in v else v + '.0'}"
+            for phrase in (f"{name}, version {v}", f"{name} {v}", f"{name} v{v}", f"{name}, v. {v}", f"version {v} of the {name}"):
+                yield license, f"{'' if phrase[0] == 'v' else 'the '}{{{phrase}}}"
+            if family.endswith("GPL"):
+                for phrase in (f"GNU {family} v{v}", f"GNU {family} version {v}", f"the {family}v{v}", f"the {family} v{v}", f"the {family} version {v}"):
+                    yield license, f"{{{phrase}}}"
+    parts = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+    apart = parts | {"NC": "Non-Commercial", "SA": "Share-Alike", "ND": "No-Derivatives"}
+    scopes = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+    for code in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
+        for v, scope in scopes.items():
+            license = f"CC-{code}-{v}"
+            yield license, f"{{CC {code} {v}}}"
+            for spelling in (parts, apart, parts | {"ND": "NoDerivs"}):
+                name = "-".join(spelling[p] for p in code.split("-"))
+                yield license, f"a {{Creative Commons {name} {v}}} {scope} License"
+                yield license, f"the {{Creative Commons {name} {v}}} License"
+
+
+def _notices() -> dict[str, tuple[str, ...]]:
+    found = {license: list(texts) for license, texts in _TEXTS.items()}
+    named = [(license, name) for license, names in _NAMES.items() for name in names]
+    for license, name in [*named, *_versioned_names()]:
+        found.setdefault(license, []).extend(f"{lead} {name}." for lead in _LEADS)
+    return {license: tuple(dict.fromkeys(texts)) for license, texts in found.items()}
+
+
+def _gnu_header(name: str, version: str) -> str:
+    return (
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the {{{name} as published by "
+        f"the Free Software Foundation, either version {version}}} of the License, or (at your option) any later version."
+    )
+
+
+_TEXTS = {
     "MIT": (
-        "Released under the MIT License.",
+        "Released under the {MIT License}.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without limitation the '
         "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
         "persons to whom the Software is furnished to do so, subject to the following conditions:",
     ),
     "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with '
+        'Licensed under the {Apache License, Version 2.0} (the "License"); you may not use this file except in compliance with '
         "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ),
+    "GPL-1.0": (_gnu_header("GNU General Public License", "1"),),
+    "GPL-2.0": (_gnu_header("GNU General Public License", "2"),),
+    "GPL-3.0": (_gnu_header("GNU General Public License", "3"),),
+    "LGPL-2.0": (_gnu_header("GNU Library General Public License", "2"),),
+    "LGPL-2.1": (_gnu_header("GNU Lesser General Public License", "2.1"),),
+    "LGPL-3.0": (_gnu_header("GNU Lesser General Public License", "3"),),
+    "AGPL-3.0": (_gnu_header("GNU Affero General Public License", "3"),),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met:",
     ),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
-    "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY 4.0."),
-    "CC-BY-NC-4.0": (
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-        "Licensed under CC BY-NC 4.0.",
-    ),
+    "MPL-1.1": ("The contents of this file are subject to the {Mozilla Public License Version 1.1}",),
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}.",),
 }
 
+#: Texts of notices by licence. Comparison ignores case, punctuation and white space. Words in
+#: braces tell a licence from its siblings: they must all be there, with nothing between them.
+NOTICES = _notices()
+
 RUN = 3
 #: Neighbouring runs of which one is kept; so a common stretch of four words is always found.
 WINNOW = 2
@@ -69,6 +138,7 @@ class Index:
 
     names: list[str]
     words: list[list[int]]
+    keys: list[tuple[int, int]]  # first and after the last of the words that must be there
     fingerprints: np.ndarray  # rising
     places: dict[int, list[tuple[int, int]]]
 
@@ -77,12 +147,21 @@ class Index:
         """Index notices of at least ``RUN`` words."""
         names, texts = zip(*((name, t) for name, group in notices.items() for t in group), strict=True)
         w = read_words(pa.array(texts), _SEPARATORS, lower=True)
+        before, _, rest = zip(*(t.partition("{") for t in texts), strict=True)
+        inside = [t.partition("}")[0] for t in rest]
+        begin, size = (np.diff(read_words(pa.array(t), _SEPARATORS).first).tolist() for t in (before, inside))
+        keys = [(a, a + n) for a, n in zip(begin, size, strict=True)]
         places: dict[int, list[tuple[int, int]]] = {}
         for at, print_ in zip(*(x.tolist() for x in _winnow(w)), strict=True):
             notice = int(np.searchsorted(w.first, at, "right")) - 1
-            places.setdefault(print_, []).append((notice, at - int(w.first[notice])))
+            if size[notice] < RUN:
+                places.setdefault(print_, []).append((notice, at - int(w.first[notice])))
+        runs, _ = w.windows(RUN)
+        for notice, (a, b) in enumerate(keys):
+            if b - a >= RUN:  # the last run that must be there finds the notice
+                places.setdefault(int(runs[w.first[notice] + b - RUN]), []).append((notice, b - RUN))
         words = [w.hash[a:b].tolist() for a, b in zip(w.first[:-1], w.first[1:], strict=True)]
-        return cls(list(names), words, np.array(sorted(places), np.uint64), places)
+        return cls(list(names), words, keys, np.array(sorted(places), np.uint64), places)
 
 
 def _winnow(w: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -106,21 +185,31 @@ def _band(notice: list[int]) -> int:
     return min(BAND, len(notice) // 2)
 
 
-def align(notice: list[int], words: list[int], diagonal: int) -> tuple[int, int, int]:
+def align(notice: list[int], words: list[int], diagonal: int, key: tuple[int, int] = (0, 0)) -> tuple[int, int, int]:
     """Most words of a notice found in order around a diagonal, and the first and last place.
 
-    ``diagonal`` is where the notice's first word is expected in ``words``. The result counts
-    matched words; without any, the places are -1.
+    ``diagonal`` is where the notice's first word is expected in ``words``. The notice's words from
+    ``key[0]`` to before ``key[1]`` must be found next to each other. The result counts matched
+    words; without any, or without the key, it is 0 and the places are -1.
     """
     band = _band(notice)
     width = 2 * band + 1
+    must, stop = key
+    near = range(max(0, diagonal + must - band), diagonal + must + band + 1)
+    if stop > must and not any(words[k : k + stop - must] == notice[must:stop] for k in near):
+        return 0, -1, -1
     nothing = (0, 0, -1, -1)  # matched, minus the length covered, first, last
+    barred = (-len(notice) - 1, 0, -1, -1)  # too little to ever count
     row = [nothing] * (width + 1)
     for i, word in enumerate(notice):
-        new = [nothing] * (width + 1)
+        blank = barred if must <= i and must < stop else nothing
+        new = [blank] * (width + 1)
         for b in range(width):
             k = diagonal + i + b - band
-            best = max(row[b + 1], new[b - 1] if b else nothing)  # a word of either side is left out
+            # A word of either side is left out, but none in the key.
+            best = blank if must <= i < stop else row[b + 1]
+            if b and not must <= i < stop - 1:
+                best = max(best, new[b - 1])
             if 0 <= k < len(words) and words[k] == word:
                 n, _, first, _ = row[b]
                 first = k if first < 0 else first
@@ -128,7 +217,7 @@ def align(notice: list[int], words: list[int], diagonal: int) -> tuple[int, int,
             new[b] = best
         row = new
     n, _, first, last = max(row)
-    return n, first, last
+    return (n, first, last) if n > 0 else (0, -1, -1)
 
 
 def _find(index: Index, words: list[int], hits: list[tuple[int, int]]) -> list[tuple[int, float, int, int]]:
@@ -142,7 +231,7 @@ def _find(index: Index, words: list[int], hits: list[tuple[int, int]]) -> list[t
         last = None
         for d in sorted(diagonals):
             if last is None or d - last > _band(index.words[notice]):
-                n, first, end = align(index.words[notice], words, d)
+                n, first, end = align(index.words[notice], words, d, index.keys[notice])
                 if n >= LEAST_COVERAGE * len(index.words[notice]):
                     found.append((n, n / len(index.words[notice]), notice, first, end))
                 last = d
