@@ -196,6 +196,7 @@ def test_contaminated_spans_point_into_the_original():
 
 def test_license_notices(spark):
     mit = license_scan.NOTICES["MIT"][1]
+    opening = mit[: mit.index("conditions:") + len("conditions:")]
     changed = mit.replace("free of charge", "wholly free of any charge").replace("merge, ", "")
     rows = {
         1: f"é intro.\nReleased under the MIT License.\n{'more ' * 30}licensed UNDER the apache license version 2.0!",
@@ -204,7 +205,7 @@ def test_license_notices(spark):
         4: None,
         5: "",
         6: "Licensed under CC BY-NC 4.0. " * 2,
-        7: mit[: len(mit) // 2],
+        7: opening[: len(opening) // 2],
     }
     got = {r.doc_id: r.licenses for r in license_scan.scan_licenses(spark.createDataFrame(list(rows.items()), SCHEMA)).collect()}
     found = {k: [m.license for m in v] for k, v in got.items()}
@@ -213,6 +214,20 @@ def test_license_notices(spark):
     assert 0.9 < got[2][0].coverage < 1 and rows[2][got[2][0].start :].startswith("Permission is")
 
 
+def test_whole_licenses_and_their_parts(spark):
+    mit, bsd = license_scan.NOTICES["MIT"][1], license_scan.NOTICES["BSD-3-Clause"][0]
+    opening, _, later = mit.partition("conditions:")
+    cases = [mit, opening, later, bsd, bsd.partition("met:")[0], f"{mit}\n{bsd}"]
+    docs = spark.createDataFrame([(k, f"Before.\n{text}") for k, text in enumerate(cases)], SCHEMA)
+    got = {r.doc_id: r.licenses for r in license_scan.scan_licenses(docs).collect()}
+    names = [[m.license for m in got[k]] for k in range(len(cases))]
+    variants = ["BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause"]
+    assert names == [["MIT"], ["MIT"], ["MIT"], ["BSD-3-Clause"], variants, ["MIT", "BSD-3-Clause"]]
+    assert got[0][0].coverage == got[3][0].coverage == 1
+    assert 0.3 < got[1][0].coverage < 0.5 < got[2][0].coverage < 0.7
+    assert f"Before.\n{mit}"[got[0][0].start : got[0][0].end].endswith("DEALINGS IN THE SOFTWARE")
+
+
 def test_sibling_licenses_are_told_apart(spark):
     rows = {
         "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",

@@ -1,17 +1,24 @@
-"""Licence scans: which licence notices a document holds, how completely, and where.
-
-Each template is cut into runs of three words, and winnowing keeps the run with the smallest
-hash of every two neighbours. The inverted index from these fingerprints to templates is small.
-A document's runs are looked up in it, and matches on about the same diagonal make a candidate.
-Aligning the template with the words around that diagonal, within a narrow band, then tells how
-many of its words are there in order, and where they begin and end. The words that tell a licence
-from its siblings, such as its full name and version, must be there unbroken.
+"""Licence scans: which licences and notices a document holds, how completely, and where.
+
+Templates are short notices and whole licence texts, taken passage by passage. Each passage is
+cut into runs of three words, and winnowing keeps the run with the smallest hash of every two
+neighbours. The inverted index from these fingerprints to passages is small. A document's runs
+are looked up in it, and matches on about the same diagonal make a candidate. Aligning the
+passage with the words around that diagonal, within a narrow band, then tells how many of its
+words are there in order, and where they begin and end. The words that tell a notice from those
+of sibling licences, such as the full name and version, must be there unbroken. Passages of one
+template that follow each other in order are one finding, so a changed or partial licence is
+found with the share of the whole text that is there.
 """
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -72,50 +79,55 @@ def _versioned_names() -> Iterator[tuple[str, str]]:
                 yield license, f"the {{Creative Commons {name} {v}}} License"
 
 
-def _notices() -> dict[str, tuple[str, ...]]:
-    found = {license: list(texts) for license, texts in _TEXTS.items()}
-    named = [(license, name) for license, names in _NAMES.items() for name in names]
-    for license, name in [*named, *_versioned_names()]:
-        found.setdefault(license, []).extend(f"{lead} {name}." for lead in _LEADS)
-    return {license: tuple(dict.fromkeys(texts)) for license, texts in found.items()}
-
-
 def _gnu_header(name: str, version: str) -> str:
     return (
         f"This program is free software: you can redistribute it and/or modify it under the terms of the {{{name} as published by "
-        f"the Free Software Foundation, either version {version}}} of the License, or (at your option) any later version."
+        f"the Free Software Foundation, either version {version}}} of the License, or (at your option) any later version.\n\n"
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+        f"warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details.\n\n"
+        f"You should have received a copy of the {name} along with this program. If not, see <https://www.gnu.org/licenses/>."
     )
 
 
-_TEXTS = {
-    "MIT": (
-        "Released under the {MIT License}.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction, including without limitation the '
-        "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
-        "persons to whom the Software is furnished to do so, subject to the following conditions:",
-    ),
+#: Notices for the head of a file.
+_HEADERS = {
     "Apache-2.0": (
         'Licensed under the {Apache License, Version 2.0} (the "License"); you may not use this file except in compliance with '
-        "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0\n\n"
+        'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS '
+        'IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific '
+        "language governing permissions and limitations under the License."
     ),
-    "GPL-1.0": (_gnu_header("GNU General Public License", "1"),),
-    "GPL-2.0": (_gnu_header("GNU General Public License", "2"),),
-    "GPL-3.0": (_gnu_header("GNU General Public License", "3"),),
-    "LGPL-2.0": (_gnu_header("GNU Library General Public License", "2"),),
-    "LGPL-2.1": (_gnu_header("GNU Lesser General Public License", "2.1"),),
-    "LGPL-3.0": (_gnu_header("GNU Lesser General Public License", "3"),),
-    "AGPL-3.0": (_gnu_header("GNU Affero General Public License", "3"),),
-    "BSD": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met:",
+    "GPL-1.0": _gnu_header("GNU General Public License", "1"),
+    "GPL-2.0": _gnu_header("GNU General Public License", "2"),
+    "GPL-3.0": _gnu_header("GNU General Public License", "3"),
+    "LGPL-2.0": _gnu_header("GNU Library General Public License", "2"),
+    "LGPL-2.1": _gnu_header("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": _gnu_header("GNU Lesser General Public License", "3"),
+    "AGPL-3.0": _gnu_header("GNU Affero General Public License", "3"),
+    "MPL-1.1": "The contents of this file are subject to the {Mozilla Public License Version 1.1}",
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}.\n\n"
+        "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
     ),
-    "MPL-1.1": ("The contents of this file are subject to the {Mozilla Public License Version 1.1}",),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}.",),
 }
 
-#: Texts of notices by licence. Comparison ignores case, punctuation and white space. Words in
-#: braces tell a licence from its siblings: they must all be there, with nothing between them.
+
+def _notices() -> dict[str, tuple[str, ...]]:
+    found: dict[str, list[str]] = {"MIT": ["Released under the {MIT License}."]}
+    for file in sorted(files("tokenpulse.llm").joinpath("licenses").iterdir(), key=lambda f: f.name):
+        found.setdefault(file.name.removesuffix(".txt"), []).append(file.read_text(encoding="utf-8"))
+    for license, header in _HEADERS.items():
+        found.setdefault(license, []).append(header)
+    named = [(license, name) for license, names in _NAMES.items() for name in names]
+    for license, name in [*named, *_versioned_names()]:
+        found.setdefault(license, []).extend(f"{lead} {name}." for lead in _LEADS)
+    return {license: tuple(dict.fromkeys(texts)) for license, texts in found.items()}
+
+
+#: Whole texts and notices by licence. Comparison ignores case, punctuation and white space. Empty
+#: lines part passages. Words in braces tell a licence from its siblings: they must all be there,
+#: with nothing between them.
 NOTICES = _notices()
 
 RUN = 3
@@ -123,8 +135,15 @@ RUN = 3
 WINNOW = 2
 #: How far the alignment may stray from its diagonal, in words, and at most half a notice.
 BAND = 8
-#: Share of a notice's words that must be found.
+#: Share of a passage's words that must be found.
 LEAST_COVERAGE = 0.8
+#: Words of a passage; shorter paragraphs are joined to the next.
+PASSAGE = 12
+#: Words that must be found of a text of several passages, if none of them has words in braces.
+LEAST_WORDS = 20
+#: One in so many of a passage's fingerprints must lie on about one diagonal. Where a fifth of the
+#: words are changed one by one, about two in five still do.
+SEEDS = 5
 
 #: ASCII other than digits and letters.
 _SEPARATORS = byte_set((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
@@ -132,36 +151,73 @@ _SEPARATORS = byte_set((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 MATCH = "struct<license: string, coverage: double, start: bigint, end: bigint>"
 
 
+def _passages(text: str) -> list[str]:
+    """The paragraphs of a text, the short ones joined to the next, or at the end to the one before."""
+    out, short = [], ""
+    for paragraph in re.split(r"\n\s*\n", text.strip()):
+        short = f"{short} {paragraph}".strip()
+        if len(short.split()) >= PASSAGE:
+            out.append(short)
+            short = ""
+    if short and out:
+        out[-1] += f" {short}"
+    return out or [short]
+
+
 @dataclass
 class Index:
-    """Notices as word hashes, and where each fingerprint occurs in them."""
+    """Passages of notices as word hashes, and where each fingerprint occurs in them."""
 
-    names: list[str]
+    names: list[str]  # of each notice's licence
+    sizes: list[int]  # words of each notice
+    keyed: list[bool]  # whether a notice has words that must be there
+    uses: list[list[tuple[int, int]]]  # notices that hold a passage, and at which word
     words: list[list[int]]
-    keys: list[tuple[int, int]]  # first and after the last of the words that must be there
+    keys: list[tuple[int, int]]  # first and after the last of a passage's words that must be there
+    seeds: list[int]  # fingerprints that must be met
     fingerprints: np.ndarray  # rising
     places: dict[int, list[tuple[int, int]]]
 
     @classmethod
     def of(cls, notices: dict[str, tuple[str, ...]]) -> Index:
-        """Index notices of at least ``RUN`` words."""
+        """Index notices of at least ``RUN`` words; passages that several notices share are held once."""
         names, texts = zip(*((name, t) for name, group in notices.items() for t in group), strict=True)
-        w = read_words(pa.array(texts), _SEPARATORS, lower=True)
-        before, _, rest = zip(*(t.partition("{") for t in texts), strict=True)
+        parts = [_passages(t) for t in texts]
+        number = {p: k for k, p in enumerate(dict.fromkeys(p for group in parts for p in group))}
+        w = read_words(pa.array(list(number)), _SEPARATORS, lower=True)
+        before, _, rest = zip(*(p.partition("{") for p in number), strict=True)
         inside = [t.partition("}")[0] for t in rest]
         begin, size = (np.diff(read_words(pa.array(t), _SEPARATORS).first).tolist() for t in (before, inside))
         keys = [(a, a + n) for a, n in zip(begin, size, strict=True)]
         places: dict[int, list[tuple[int, int]]] = {}
+        met = [0] * len(keys)
         for at, print_ in zip(*(x.tolist() for x in _winnow(w)), strict=True):
-            notice = int(np.searchsorted(w.first, at, "right")) - 1
-            if size[notice] < RUN:
-                places.setdefault(print_, []).append((notice, at - int(w.first[notice])))
+            passage = int(np.searchsorted(w.first, at, "right")) - 1
+            if size[passage] < RUN:
+                places.setdefault(print_, []).append((passage, at - int(w.first[passage])))
+                met[passage] += 1
         runs, _ = w.windows(RUN)
-        for notice, (a, b) in enumerate(keys):
-            if b - a >= RUN:  # the last run that must be there finds the notice
-                places.setdefault(int(runs[w.first[notice] + b - RUN]), []).append((notice, b - RUN))
+        for passage, (a, b) in enumerate(keys):
+            if b - a >= RUN:  # the last run that must be there finds the passage
+                places.setdefault(int(runs[w.first[passage] + b - RUN]), []).append((passage, b - RUN))
         words = [w.hash[a:b].tolist() for a, b in zip(w.first[:-1], w.first[1:], strict=True)]
-        return cls(list(names), words, keys, np.array(sorted(places), np.uint64), places)
+        uses: list[list[tuple[int, int]]] = [[] for _ in words]
+        sizes = []
+        for notice, group in enumerate(parts):
+            at = 0
+            for p in group:
+                uses[number[p]].append((notice, at))
+                at += len(words[number[p]])
+            sizes.append(at)
+        keyed = [any(size[number[p]] for p in group) for group in parts]
+        seeds = [max(1, n // SEEDS) for n in met]
+        return cls(list(names), sizes, keyed, uses, words, keys, seeds, np.array(sorted(places), np.uint64), places)
+
+
+@cache
+def _standard_index() -> Index:
+    """This process's index of ``NOTICES``."""
+    return Index.of(NOTICES)
 
 
 def _winnow(w: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -220,40 +276,86 @@ def align(notice: list[int], words: list[int], diagonal: int, key: tuple[int, in
     return (n, first, last) if n > 0 else (0, -1, -1)
 
 
+def _chains(index: Index, notice: int, found: list[tuple[int, int, int, int, bool]]) -> Iterator[tuple[int, float, int, int, int]]:
+    """Join a notice's passages that follow each other in order, no farther apart than it is long.
+
+    ``found`` has each passage's first and last place, its word in the notice, its matched words
+    and whether it has words that must be there.
+    """
+    found = sorted(found)
+    total: list[int] = []
+    back: list[int] = []
+    longest = max(last - first for first, last, *_ in found)
+    for i, (first, _, at, n, _) in enumerate(found):
+        best = (0, -1)
+        for j in range(i - 1, -1, -1):
+            if first - found[j][0] > index.sizes[notice] + longest:
+                break
+            if found[j][1] < first <= found[j][1] + index.sizes[notice] and found[j][2] < at:
+                best = max(best, (total[j], j))  # of equal chains the nearest
+        total.append(best[0] + n)
+        back.append(best[1])
+    used: set[int] = set()
+    for i in sorted(range(len(found)), key=lambda i: -total[i]):
+        chain = []
+        while i >= 0 and i not in used:
+            used.add(i)
+            chain.append(found[i])
+            i = back[i]
+        n = sum(c[3] for c in chain)
+        whole = index.sizes[notice]
+        if chain and (any(c[4] for c in chain) if index.keyed[notice] else n >= min(LEAST_WORDS, LEAST_COVERAGE * whole)):
+            yield n, n / whole, notice, chain[-1][0], chain[0][1]
+
+
 def _find(index: Index, words: list[int], hits: list[tuple[int, int]]) -> list[tuple[int, float, int, int]]:
     """Notices in one text, from its fingerprint hits (place, fingerprint), best first at each place."""
     seeds: dict[int, list[int]] = {}
     for at, print_ in hits:
-        for notice, place in index.places[print_]:
-            seeds.setdefault(notice, []).append(at - place)
-    found = []
-    for notice, diagonals in seeds.items():
-        last = None
-        for d in sorted(diagonals):
-            if last is None or d - last > _band(index.words[notice]):
-                n, first, end = align(index.words[notice], words, d, index.keys[notice])
-                if n >= LEAST_COVERAGE * len(index.words[notice]):
-                    found.append((n, n / len(index.words[notice]), notice, first, end))
-                last = d
-    # Where notices overlap, the one with more matched words stands.
+        for passage, place in index.places[print_]:
+            seeds.setdefault(passage, []).append(at - place)
+    parts: dict[int, list[tuple[int, int, int, int, bool]]] = {}
+    for passage, diagonals in seeds.items():
+        if len(diagonals) < index.seeds[passage]:
+            continue
+        diagonals.sort()
+        notice, key = index.words[passage], index.keys[passage]
+        k = 0
+        while k < len(diagonals):
+            upto = bisect_right(diagonals, diagonals[k] + _band(notice))
+            if upto - k < index.seeds[passage]:
+                k += 1
+                continue
+            n, first, last = align(notice, words, diagonals[(k + upto) // 2], key)
+            if n >= LEAST_COVERAGE * len(notice):
+                for use, at in index.uses[passage]:
+                    parts.setdefault(use, []).append((first, last, at, n, key[1] > key[0]))
+            k = upto
+    found = [chain for notice, group in parts.items() for chain in _chains(index, notice, group)]
+    # Where notices overlap, the one with more matched words stands, then the more complete one. A
+    # part that several licences share can't tell them apart, so it stands for each of them.
     kept: list[tuple[int, float, int, int]] = []
-    for _, coverage, notice, first, end in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[3])):
-        if all(end < a or first > b for _, _, a, b in kept):
+    for n, coverage, notice, first, end in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[3])):
+        over = [k for k in kept if first <= k[3] and end >= k[2]]
+        shared = all(
+            k[1] < LEAST_COVERAGE and k[2:] == (first, end) and round(k[1] * index.sizes[k[0]]) == n and index.names[k[0]] != index.names[notice]
+            for k in over
+        )
+        if shared:
             kept.append((notice, coverage, first, end))
     return sorted(kept, key=lambda f: f[2])
 
 
 def scan_licenses(docs: DataFrame, notices: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
-    """One row per document: its id and the licence notices found in it, in order.
+    """One row per document: its id and the licences and notices found in it, in order.
 
-    Each has the licence, the share of the notice's words found, and the offsets of the first and
-    after the last of them in the text. ``docs`` holds ``doc_id`` and ``text``; other columns are
+    Each has the licence, the share of the words of its text or notice found, and the offsets of the
+    first and after the last of them in the text. A part that several licences share is given for each
+    of them. ``docs`` holds ``doc_id`` and ``text``; other columns are
     ignored. Null and empty texts have none; repeated rows each get their row.
     """
-    texts = notices or NOTICES
-
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = Index.of(texts)
+        index = Index.of(notices) if notices else _standard_index()
         kind = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
             for part in chunks(batch, "text"):
