@@ -8,6 +8,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -109,6 +110,14 @@ def test_packing_places_every_id_once(docs):
     assert short <= table.sparkSession.conf.get("spark.sql.shuffle.partitions", "4").__len__() * 4
 
 
+def test_vectors_know_whole_words_without_case():
+    same = packing.document_vectors(pa.array(["Some Plain WORDS here", "some plain words here"]))
+    assert (same[0] == same[1]).all()
+    # Words that differ only after their first eight bytes.
+    long = packing.document_vectors(pa.array([f"{start}{k}" for start in ("преобразование", "transformation") for k in range(20)]))
+    assert len(np.unique(long[:20], axis=0)) > 1 and len(np.unique(long[20:], axis=0)) > 1
+
+
 def test_hilbert_curve_steps_to_neighbours():
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     keys = packing.hilbert_keys(grid, 3)

@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType
 
 from tokenpulse.llm.encoder import ENCODE_BYTES, encoder
 from tokenpulse.llm.storage import new_folder, stored
-from tokenpulse.llm.words import WHITE_SPACE, chunks, find_words, mix, sums, text_bytes
+from tokenpulse.llm.words import WHITE_SPACE, chunks, read_words, sums, text_bytes
 
 DIMENSIONS = 4
 BITS = 12  # per dimension
@@ -28,24 +28,17 @@ BITS = 12  # per dimension
 #: Sequences of one partition; a partition's number times this starts its sequence ids.
 SEQUENCES_PER_PARTITION = 1 << 40
 
-#: Masks that keep the first bytes of eight, by their number.
-_HEAD = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
-
 PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
 def document_vectors(texts: pa.Array) -> np.ndarray:
     """Each text as a vector: a random sign per word and dimension, summed and scaled to about 1.
 
-    A word is known by its first eight bytes. The scale is the length to expect of a text's word
-    counts if one pair of words in 200 is equal, so long and short texts spread alike.
+    Words that differ only in the case of A to Z are the same. The scale is the length to expect of a
+    text's word counts if one pair of words in 200 is equal, so long and short texts spread alike.
     """
-    w = find_words(*text_bytes(texts), WHITE_SPACE, hashes=False)
-    padded = np.concatenate([w.data, np.zeros(8, np.uint8)])
-    head = np.lib.stride_tricks.sliding_window_view(padded, 8)[w.start].view("<u8")[:, 0]
-    keep = np.minimum(w.end - w.start, 8)
-    word = mix(head & _HEAD[keep])
-    n = np.diff(w.first)
+    w = read_words(texts, WHITE_SPACE, lower=True)
+    word, n = w.hash, np.diff(w.first)
     ones = []
     for k in range(0, DIMENSIONS, 2):  # two counts at once, in the halves of 64 bits
         bits = (word >> np.uint64(k)) & np.uint64(1) | ((word >> np.uint64(k + 1)) & np.uint64(1)) << np.uint64(32)
