@@ -1,10 +1,10 @@
 """Chat formatting that reads back exactly: render, parse again, escape what conflicts.
 
 A turn is rendered as ``### role: text`` and ends with a line ``</turn>``. A parser for this
-grammar recovers roles and texts from the rendered text. Where a text holds one of the control
-strings, what the parser recovers differs from the source; that turn is then escaped with a
-backslash before each control string, which the parser takes off again. All other text stays
-as written. Only Spark SQL functions are used.
+grammar recovers roles and texts from the rendered text. Every control string inside a text gets
+a backslash before it, which the parser takes off again, so no text holds what looks like a live
+marker. All other text stays as written. Each turn is parsed again and compared with its source.
+Only Spark SQL functions are used.
 """
 
 from __future__ import annotations
@@ -51,14 +51,17 @@ def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> D
 
     ``turns`` holds ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Turns
     are ordered by ``turn`` (nulls first), ties by role and text, and repeated rows stay. Null
-    roles and texts are empty. ``loss_spans`` holds the start (from 0) and length in ``formatted``
+    roles and texts are empty, and bytes that are not UTF-8 are replaced. A turn that would not read
+    back as it is raises an error. ``loss_spans`` holds the start (from 0) and length in ``formatted``
     of each text of ``learned_role``, without markers.
     """
-    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
+    role, text = (F.make_valid_utf8(F.coalesce(c, F.lit(""))) for c in ("role", "text"))
     rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
     source = F.array(F.struct("role", "text"))
-    safe = F.when(parse(render(F.col("role"), F.col("text"))) == source, F.col("text")).otherwise(escape(F.col("text")))
-    rows = rows.withColumn("body", safe).withColumn("rendered", render(F.col("role"), F.col("body")))
+    rows = rows.withColumn("body", escape(F.col("text")))
+    reads_back = parse(render(F.col("role"), F.col("body"))) == source
+    rows = rows.withColumn("body", F.when(reads_back, F.col("body")).otherwise(F.raise_error(F.lit("A turn does not read back"))))
+    rows = rows.withColumn("rendered", render(F.col("role"), F.col("body")))
 
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     before = F.sum(F.length("rendered")).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.length("rendered")
