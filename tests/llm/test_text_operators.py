@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tokenpulse.llm import decontamination, license_scan, near_duplicates, quality_rules, repeated_passages
+from tokenpulse.llm import decontamination, license_scan, near_duplicates, quality_rules, repeated_passages, storage
 from tokenpulse.llm.components import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -187,6 +187,17 @@ def test_contamination(spark, monkeypatch, block_bytes):
     assert left == {k for k, t in rows.items() if not plain(t)[4]}
 
 
+def test_benchmark_blocks_are_written_by_tasks(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 1000)
+    items = {str(k): f"item {k} " * (1 + k % 9) for k in range(300)} | {"long": "word " * 500}
+    table = spark.createDataFrame([*items.items(), (None, "x"), ("y", None)], "item_id string, text string")
+    uri = storage.new_folder(spark, "test-blocks")
+    names = decontamination.write_blocks(table, uri)
+    blocks = [decontamination.read_block(uri, name) for name in names]
+    assert sorted((k, t.decode()) for block in blocks for k, t in block) == sorted(items.items())
+    assert len(blocks) > 5 and all(len(b) == 1 or sum(len(t) for _, t in b) <= 1000 for b in blocks)
+
+
 def test_contaminated_spans_point_into_the_original():
     text = "é Up: SHORT,  item? x short item"
     words = BENCHMARK_WORD.findall(lower(text))

@@ -3,11 +3,13 @@
 Benchmark questions and answers are normalised to lower-case words and cut into windows of
 consecutive words. An Aho-Corasick automaton over all windows reads each document once,
 normalised the same way, and reports every window in it. Positions in the normalised text map
-back to words, and so to offsets in the original.
+back to words, and so to offsets in the original. A large benchmark is read in blocks, one pass
+each; tasks write the blocks to the shared folder and read them there.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import ahocorasick
@@ -21,14 +23,16 @@ from tokenpulse.llm import storage
 from tokenpulse.llm.words import LOWER, byte_set, chunks, covered, text_bytes
 
 WINDOW = 13
-#: Bytes of benchmark text in one automaton, which tasks receive; more items take more passes.
+#: Bytes of benchmark text in one automaton; more items take more passes.
 BLOCK_BYTES = 8 << 20
+#: Blocks that one task writes.
+BLOCKS_PER_TASK = 8
 
 #: Everything in ASCII but digits and letters; other characters belong to words.
 SEPARATORS = byte_set((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 _NORMAL = bytes(0x20 if SEPARATORS[b] else int(LOWER[b]) for b in range(256))
 
-_automata: dict[int, ahocorasick.Automaton] = {}
+_automata: dict[tuple[str, str], ahocorasick.Automaton | None] = {}
 
 FOUND = "id bigint, n_words bigint, hit_words array<int>, items array<string>"
 
@@ -57,13 +61,18 @@ def _automaton(items: list[tuple[str, bytes]]) -> ahocorasick.Automaton | None:
     return found
 
 
-def _shared_automaton(items: list[tuple[str, bytes]]) -> ahocorasick.Automaton | None:
+def read_block(uri: str, name: str) -> list[tuple[str, bytes]]:
+    """The items of a block and their texts."""
+    with storage.read_file(uri, name) as file, pa.ipc.open_stream(file) as stream:
+        return [(row["item"], row["text"].encode()) for batch in stream for row in batch.to_pylist()]
+
+
+def _shared_automaton(uri: str, name: str) -> ahocorasick.Automaton | None:
     """This process's automaton for a block of items."""
-    key = hash(tuple(items))
-    if key not in _automata:
+    if (uri, name) not in _automata:
         _automata.clear()
-        _automata[key] = _automaton(items)
-    return _automata[key]
+        _automata[uri, name] = _automaton(read_block(uri, name))
+    return _automata[uri, name]
 
 
 def _scan(automaton: ahocorasick.Automaton | None, text: bytes) -> tuple[int, list[int], list[str]]:
@@ -85,18 +94,37 @@ def _scan(automaton: ahocorasick.Automaton | None, text: bytes) -> tuple[int, li
     return len(words), hit.tolist(), sorted(items)
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, bytes]]]:
-    """The benchmark's items in lists of bounded size, read from the cluster one by one."""
-    block, size = [], 0
+def write_blocks(benchmark: DataFrame, uri: str) -> list[str]:
+    """Write the benchmark's items as blocks of bounded size to a shared folder; returns their names.
+
+    An item larger than a block is one alone.
+    """
+    limit = BLOCK_BYTES
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def save(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+            name = f"{uuid.uuid4().hex}.arrow"  # a repeated task writes blocks of its own
+            with storage.finished_file(uri, name) as out, pa.ipc.new_stream(out, parts[0].schema) as stream:
+                for part in parts:
+                    stream.write_batch(part)
+            return pa.RecordBatch.from_pydict({"name": [name]})
+
+        block, size = [], 0
+        for batch in batches:
+            for part in chunks(batch, "text", limit // 16):
+                more = len(text_bytes(part.column("text"))[0])
+                if block and size + more > limit:
+                    yield save(block)
+                    block, size = [], 0
+                block.append(part)
+                size += more
+        if block:
+            yield save(block)
+
     rows = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where("item_id is not null and text is not null")
-    for row in rows.orderBy("item", "text").toLocalIterator():
-        text = row.text.encode()
-        if block and size + len(text) > BLOCK_BYTES:
-            yield block
-            block, size = [], 0
-        block.append((row.item, text))
-        size += len(text)
-    yield block
+    total = rows.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
+    tasks = 1 + total // (BLOCKS_PER_TASK * limit)
+    return sorted(r.name for r in rows.repartition(tasks).mapInArrow(write, "name string").collect())
 
 
 def scan(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -108,9 +136,11 @@ def scan(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     only where the benchmark needs more than one pass; else each row gets its own.
     """
 
-    def scanner(items: list[tuple[str, bytes]]):
+    uri = storage.new_folder(docs.sparkSession, "benchmark")
+
+    def scanner(block: str | None):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            automaton = _shared_automaton(items)
+            automaton = _shared_automaton(uri, block) if block else None
             kinds = [pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.string())]
             for batch in batches:
                 for part in chunks(batch, "text"):
@@ -123,7 +153,7 @@ def scan(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return run
 
     rows = docs.select(F.col("doc_id").alias("id"), "text")
-    passes = [rows.mapInArrow(scanner(items), FOUND) for items in _blocks(benchmark)]
+    passes = [rows.mapInArrow(scanner(block), FOUND) for block in write_blocks(benchmark, uri) or [None]]
     found = passes[0]
     if len(passes) > 1:
         for more in passes[1:]:
