@@ -16,6 +16,7 @@ from tokenpulse.llm import (
     storage,
     token_counts,
     token_files,
+    toxicity,
     web_archive,
 )
 from tokenpulse.llm.encoder import read_definition
@@ -81,3 +82,8 @@ def word_piece_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Word pieces of every document under greedy longest match."""
     vocabulary = token_counts.read_vocabulary(tokenizer_path("piece_bpe_32k.model"))
     return token_counts.token_counts(table(spark, folder, "documents"), vocabulary)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, learnt from labelled ones."""
+    return toxicity.toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
