@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tokenpulse.llm import packing, storage, token_counts, token_files, web_archive
 from tokenpulse.llm.chat_format import conversation_digests, format_conversations
-from tokenpulse.llm.encoder import Encoder, read_definition
+from tokenpulse.llm.encoder import Encoder, encoder, read_definition
 from tokenpulse.llm.queries import tokenizer_path
 
 TOKENIZERS = ["word_bpe_49k.json", "byte_bpe_50k.json"]
@@ -35,7 +35,6 @@ def crc(ids):
 def direct(name):
     """Ids of a text by one call of the tokenizer."""
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -72,6 +71,16 @@ def test_token_files_read_back(spark, docs):
         assert found.tolist() == [*ids(rows[doc]), 2]
 
 
+def test_token_files_of_repeated_and_missing_ids(spark):
+    rows = [(7, "a b", 0), (None, "c", 0), (7, "a b", 0), (3, None, 0), (None, "d e", 0)]
+    uri, ids = storage.new_folder(spark, "test-ids"), direct(TOKENIZERS[0])
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, start int")
+    manifest = token_files.write_token_files(docs, uri, read_definition(tokenizer_path(TOKENIZERS[0])), end_id=2)
+    found = token_files.read_token_files(manifest, uri).orderBy("start").collect()
+    assert [r.doc_id for r in found] == [None, None, 3, 7, 7]
+    assert sorted(r.ids_crc32 for r in found) == sorted(crc([*ids(t), 2]) for _, t, _ in rows)
+
+
 @pytest.mark.parametrize("top", [1, 40, 10**6, 2**40])
 def test_elias_fano(top):
     values = np.sort(np.random.default_rng(top).integers(0, top, 3000))
@@ -107,7 +116,7 @@ def test_packing_places_every_id_once(docs):
             at += size
         assert at <= length
         short += at < length
-    assert short <= table.sparkSession.conf.get("spark.sql.shuffle.partitions", "4").__len__() * 4
+    assert short <= len({s // packing.SEQUENCES_PER_PARTITION for s in by_sequence})  # one a partition
 
 
 def test_vectors_know_whole_words_without_case():
@@ -142,6 +151,25 @@ def test_word_pieces_are_the_longest_matches(docs):
     assert got == {k: (len(w), sum(plain("▁" + x) for x in w)) for k, w in words.items()}
 
 
+def test_words_that_no_piece_ends():
+    counter = token_counts.WordPieceCounter(["▁", "a", "abc"])
+    assert [counter[w] for w in (b"abd", b"ab", b"abab", b"aabc")] == [4, 3, 5, 3]
+
+
+def test_control_strings_in_texts():
+    for name in TOKENIZERS:
+        definition = read_definition(tokenizer_path(name))
+        code, plain = encoder(definition), Tokenizer.from_str(definition)
+        texts = ["a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|", "long" * 9000 + " word"]
+        ids = lambda found: [np.frombuffer(x, "<u4").tolist() for x in found]
+        want = [plain.encode(t, add_special_tokens=False).ids for t in texts]
+        assert ids(code.encode([t.encode() for t in texts])) == want
+        assert max(map(len, code.cache)) < 200
+        plain.encode_special_tokens = True
+        want = [plain.encode(t, add_special_tokens=False).ids for t in texts]
+        assert ids(encoder(definition, literal=True).encode([t.encode() for t in texts])) == want
+
+
 def test_word_pieces_of_a_small_vocabulary():
     counter = token_counts.WordPieceCounter(["▁a", "▁", "ab", "abcd", "b", "c", "bc", "e"])
     assert [counter[w] for w in (b"abcd", b"abc", b"xabcd", b"abcabce", b"")] == [4 - 1, 2, 3, 5, 1]
@@ -158,13 +186,12 @@ def test_archives_read_back(spark):
     for k, _, html in rows:
         last[html] = max(last[html], k)
     want = []
-    for k, _, html in rows:
+    for k, _, html in rows:  # of page 5's two payloads, one is stored with another page
         data = (html or "").encode()
         revisit = len(data) >= 1000 and last[html] != k
         want.append((k, len(data), hashlib.sha1(data).hexdigest(), "revisit" if revisit else "response", last[html] if revisit else -1))
     got = [(*tuple(r)[:4], -1 if r.refers_to is None else r.refers_to) for r in web_archive.read_archives(manifest, uri).collect()]
-    once = lambda found: sorted(r for r in found if r[0] != 5)
-    assert once(got) == once(want) and len(got) == len(rows)
+    assert sorted(got) == sorted(want)
     assert manifest.count() > 3
     # Written again, every file is the same to the byte.
     again = storage.new_folder(spark, "test-pages")

@@ -7,11 +7,13 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tokenpulse.llm import decontamination, license_scan, near_duplicates, quality_rules, repeated_passages, storage
 from tokenpulse.llm.components import components
+from tokenpulse.llm.words import read_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BENCHMARK_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -180,11 +182,14 @@ def test_contamination(spark, monkeypatch, block_bytes):
         names = hashlib.sha256(",".join(sorted(items)).encode()).hexdigest()
         return len(w), len(hit), len(items), names, 0 < len(w) <= 20 * len(hit)
 
-    docs, benchmark = spark.createDataFrame(list(rows.items()), SCHEMA), spark.createDataFrame(list(ITEMS.items()), "item_id bigint, text string")
-    got = {r.doc_id: tuple(r)[1:6] for r in decontamination.contamination(docs, benchmark).collect()}
-    assert got == {k: plain(t) for k, t in rows.items()}
-    left = {r.doc_id for r in decontamination.remove_contaminated(docs, benchmark).collect()}
-    assert left == {k for k, t in rows.items() if not plain(t)[4]}
+    # Ids may be missing or repeated, with the same text or another; other columns may bear any name.
+    rows = [*rows.items(), (1, rows[1]), (1, "clean"), (None, "clean"), (None, "clean"), (None, rows[2])]
+    docs = spark.createDataFrame([(*r, 0) for r in rows], f"{SCHEMA}, digest int")
+    benchmark = spark.createDataFrame([(*r, "x") for r in ITEMS.items()], "item_id bigint, text string, id string")
+    got = Counter(tuple(r)[:6] for r in decontamination.contamination(docs, benchmark).collect())
+    assert got == Counter((k, *plain(t)) for k, t in rows)
+    left = Counter(tuple(r) for r in decontamination.remove_contaminated(docs, benchmark).collect())
+    assert left == Counter((k, t, 0) for k, t in rows if not plain(t)[4])
 
 
 def test_benchmark_blocks_are_written_by_tasks(spark, monkeypatch):
@@ -198,11 +203,11 @@ def test_benchmark_blocks_are_written_by_tasks(spark, monkeypatch):
     assert len(blocks) > 5 and all(len(b) == 1 or sum(len(t) for _, t in b) <= 1000 for b in blocks)
 
 
-def test_contaminated_spans_point_into_the_original():
+def test_contaminated_spans_point_into_the_original(spark):
     text = "é Up: SHORT,  item? x short item"
-    words = BENCHMARK_WORD.findall(lower(text))
-    hit = [k for k, w in enumerate(words) if w in ("short", "item")]
-    assert [text[a:b] for a, b in decontamination.spans(text, hit)] == ["SHORT,  item", "short item"]
+    docs, benchmark = spark.createDataFrame([(1, text), (2, "x")], SCHEMA), spark.createDataFrame([("a", "Short item")], "item_id string, text string")
+    found = {r.doc_id: [text[a:b] for a, b in r.spans] for r in decontamination.contamination(docs, benchmark).collect()}
+    assert found == {1: ["SHORT,  item", "short item"], 2: []}
 
 
 def test_license_notices(spark):
@@ -266,3 +271,10 @@ def test_sibling_licenses_are_told_apart(spark):
 )
 def test_empty_tables(spark, apply):
     assert apply(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_long_words_built_to_collide_differ():
+    # Thue-Morse strings and their complements have equal polynomial hashes modulo powers of two.
+    bits = [bin(k).count("1") % 2 for k in range(2048)]
+    pair = ["".join("ab"[b ^ flip] for b in bits) for flip in (0, 1)]
+    assert len(set(read_words(pa.array(pair)).hash.tolist())) == 2

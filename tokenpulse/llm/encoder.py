@@ -16,8 +16,13 @@ from itertools import islice
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words kept per process; beyond that, the half met first stays, which are the frequent ones.
+from tokenpulse.llm.worker import kept
+
+#: Words kept per process, and their bytes; beyond that, the half met first stays, which are the
+#: frequent ones. Longer words than LONGEST_CACHED are never kept.
 CACHED_WORDS = 1_000_000
+CACHED_BYTES = 32 << 20
+LONGEST_CACHED = 128
 #: Words encoded in one call, which costs far less than a call for each.
 JOINED_WORDS = 256
 #: Bytes of text to encode in one call.
@@ -33,8 +38,6 @@ _OTHER_SPACE = re.compile(
 #: Texts with none of these have single spaces and line feeds only, and split faster.
 _UNEVEN = (b"  ", b" \n", b"\n\n", b"\t", b"\v", b"\f", b"\r", b"\0")
 
-_encoders: dict[int, Encoder] = {}
-
 
 def _spaced_words(text: bytes) -> list[bytes]:
     """A text's words with the white space that belongs to each."""
@@ -48,13 +51,19 @@ def _lower_words(text: bytes) -> list[bytes]:
 
 
 class Encoder:
-    """Encodes UTF-8 texts into little-endian unsigned 32-bit ids."""
+    """Encodes UTF-8 texts into little-endian unsigned 32-bit ids.
+
+    A text that holds one of the tokenizer's control strings gets its id there, as one plain call
+    of the tokenizer gives. With ``literal``, such strings are ordinary text.
+    """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, literal: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # control strings in a text are plain text
+        self.tokenizer.encode_special_tokens = literal
         parts = json.loads(definition)
+        added = [t["content"].encode() for t in parts["added_tokens"] if t["content"] and not (literal and t["special"])]
+        self.control = added
         # A normalizer that drops white space leaves bare words; without one, words keep theirs.
         self.spaced = not parts["normalizer"]
         lower = "Lowercase" in json.dumps(parts["normalizer"])
@@ -64,6 +73,7 @@ class Encoder:
         self.between = b"\n" if self.spaced else b" ~ "
         (self.mark_id,) = self.tokenizer.encode(self.mark.decode(), add_special_tokens=False).ids
         self.cache: dict[bytes, bytes] = {b"": b""}
+        self.cached_bytes = 0
 
     def _ids(self, texts: list[bytes]) -> list[bytes]:
         """Ids of texts of any kind, one by one."""
@@ -98,6 +108,7 @@ class Encoder:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, as bytes."""
         whole = {k for k, t in enumerate(texts) if self.spaced and not t.isascii() and _OTHER_SPACE.search(t)}
+        whole.update(k for k, t in enumerate(texts) if any(c in t for c in self.control))
         words = [[] if k in whole else self.split(t) for k, t in enumerate(texts)]
         known = self.cache
         found = [list(map(known.get, text)) for text in words]
@@ -106,21 +117,24 @@ class Encoder:
         for text, ids, missing in zip(words, found, gaps, strict=True):
             for at in missing:
                 ids[at] = fresh[text[at]]
+        sizes = list(map(len, fresh))
+        if sizes and max(sizes) > LONGEST_CACHED:
+            fresh = {w: ids for w, ids in fresh.items() if len(w) <= LONGEST_CACHED}
+            sizes = list(map(len, fresh))
         known.update(fresh)
-        if len(known) > CACHED_WORDS:
-            self.cache = dict(islice(known.items(), CACHED_WORDS // 2))
+        self.cached_bytes += sum(sizes)
+        if len(known) > CACHED_WORDS or self.cached_bytes > CACHED_BYTES:
+            self.cache = dict(islice(known.items(), len(known) // 2))
+            self.cached_bytes = sum(map(len, self.cache))
         out = [b"".join(ids) for ids in found]
         for k in whole:
             out[k] = self._ids([texts[k]])[0]
         return out
 
 
-def encoder(definition: str) -> Encoder:
+def encoder(definition: str, literal: bool = False) -> Encoder:
     """This process's encoder for a tokenizer's JSON definition."""
-    key = hash(definition)
-    if key not in _encoders:
-        _encoders[key] = Encoder(definition)
-    return _encoders[key]
+    return kept(("encoder", hash(definition), literal), lambda: Encoder(definition, literal))
 
 
 def read_definition(path: str) -> str:

@@ -28,6 +28,7 @@ from tokenpulse.functions.joins import bounded_broadcast
 from tokenpulse.llm.components import components
 from tokenpulse.llm.storage import stored
 from tokenpulse.llm.words import chunks, mix, read_words
+from tokenpulse.llm.worker import release
 from tokenpulse.session import run_folder
 
 SHINGLE = 5
@@ -88,6 +89,7 @@ def shingle_sets(texts: pa.Array) -> Sets:
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Sets]]:
     """Ids and shingle sets of a few texts at a time."""
+    release()
     for batch in batches:
         for at in range(0, batch.num_rows, _PART_ROWS):
             for part in chunks(batch.slice(at, _PART_ROWS), "text"):

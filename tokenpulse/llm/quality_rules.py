@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tokenpulse.llm.words import byte_set, chunks, covered, read_words, sums
+from tokenpulse.llm.worker import release
 
 #: Each rule's bit in ``failed``, lowest first.
 RULES = (
@@ -49,6 +50,7 @@ def policy_mask(policy: str) -> int:
 
 def _measure(texts: pa.Array) -> dict[str, np.ndarray]:
     """What the rules need to know of each text."""
+    release()
     w = read_words(texts)
     n = len(w.hash)
     lead = (w.data & 0xC0) != 0x80  # first bytes of characters

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tokenpulse.llm.words import WHITE_SPACE, Words, chunks, covered, find_words, read_words, text_bytes
+from tokenpulse.llm.worker import release
 
 WINDOW = 13
 #: Words in one bucket, about; the number of buckets follows from the corpus.
@@ -47,6 +48,7 @@ def common_words(docs: DataFrame) -> tuple[np.ndarray, int]:
     """A table of flags by word hash, true for common words, and the number of all words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         total, found = 0, {}
         for batch in batches:
             for part in chunks(batch, "text"):
@@ -113,6 +115,7 @@ def _minimisers(rank: np.ndarray) -> np.ndarray:
 
 def _pack(batches: Iterator[pa.RecordBatch], common: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
     """Settle windows repeated within a part of the corpus, and pack the others by bucket."""
+    release()
     squeeze = zstandard.ZstdCompressor(level=1)
     for batch in batches:
         for part in chunks(batch, "text", PACK_BYTES):
@@ -190,7 +193,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 def _with_spans(docs: DataFrame) -> tuple[DataFrame, str]:
     """Documents with their repeated spans in a new column, whose name is returned."""
     name = "spans"
-    while name in docs.columns:
+    while name in {c.lower() for c in docs.columns}:
         name += "_"
     spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias(name))
     return docs.join(spans, "doc_id", "left"), name

@@ -17,13 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tokenpulse.llm.words import chunks, text_bytes
+from tokenpulse.llm.worker import kept
 
 #: Marks a word's beginning in the vocabulary.
 WORD_START = "▁"
-#: Words whose counts are kept per process; beyond that, the half met first stays.
+#: Words whose counts are kept per process; beyond that, the half met first stays. Longer words
+#: than LONGEST_CACHED are never kept.
 CACHED_WORDS = 600_000
-
-_counters: dict[int, WordPieceCounter] = {}
+LONGEST_CACHED = 128
 
 
 class WordPieceCounter(dict):
@@ -41,21 +42,22 @@ class WordPieceCounter(dict):
             for c in piece:
                 node = self._step(node, c)
             whole.add(node)
-        # Breadth first, as a node's link needs those of shorter prefixes. Without a link (-1),
-        # what was read so far can't be split.
-        self.link, self.popped = [-1] * len(self.next), [0] * len(self.next)
+        # Breadth first, as a node's link needs those of shorter prefixes.
+        self.link, self.popped = [0] * len(self.next), [0] * len(self.next)
         queue = [0]
         for node in queue:
             for c, child in self.next[node].items():
                 queue.append(child)
                 if child in whole:
-                    self.link[child], self.popped[child] = 0, 1
+                    self.popped[child] = 1
                     continue
                 at, popped = self.link[node], self.popped[node]
-                while at >= 0 and c not in self.next[at]:
+                while at and c not in self.next[at]:
                     at, popped = self.link[at], popped + self.popped[at]
-                if at >= 0:
+                if node and c in self.next[at]:
                     self.link[child], self.popped[child] = self.next[at][c], popped
+                else:  # no piece begins here
+                    self.popped[child] = popped + len(c.encode())
 
     def _step(self, node: int, c: str) -> int:
         if c not in self.next[node]:
@@ -79,16 +81,15 @@ class WordPieceCounter(dict):
         return n
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = n = self.count(WORD_START + word.decode())
+        n = self.count(WORD_START + word.decode())
+        if len(word) <= LONGEST_CACHED:
+            self[word] = n
         return n
 
 
 def counter(vocabulary: list[str]) -> WordPieceCounter:
     """This process's counter for a vocabulary."""
-    key = hash(tuple(vocabulary))
-    if key not in _counters:
-        _counters[key] = WordPieceCounter(vocabulary)
-    return _counters[key]
+    return kept(("word pieces", hash(tuple(vocabulary))), lambda: WordPieceCounter(vocabulary))
 
 
 def read_vocabulary(path: str) -> list[str]:

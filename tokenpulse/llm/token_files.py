@@ -76,11 +76,11 @@ class EliasFano:
         return [self.low, self.high, self.samples]
 
 
-def _write_index(uri: str, name: str, doc_ids: np.ndarray, bounds: np.ndarray, width: int) -> int:
+def _write_index(uri: str, name: str, nameless: int, doc_ids: np.ndarray, bounds: np.ndarray, width: int) -> int:
     """Write a shard's index: a line of JSON, then the packed arrays in its order."""
     least = int(doc_ids[0]) if len(doc_ids) else 0
     coded = {"doc_ids": EliasFano.of(doc_ids - least), "bounds": EliasFano.of(bounds)}
-    head = {"width": width, "least_id": least}
+    head = {"width": width, "least_id": least, "nameless": nameless}
     head |= {k: [e.n, e.low_bits, *(p.nbytes for p in e.parts())] for k, e in coded.items()}
     data = json.dumps(head).encode() + b"\n" + b"".join(p.tobytes() for e in coded.values() for p in e.parts())
     with storage.finished_file(uri, f"{name}.index") as out:
@@ -104,33 +104,36 @@ class Shard:
             coded[key] = EliasFano(n, low_bits, *parts)
         self.type = np.dtype(f"<u{head['width']}")
         self.least_id = head["least_id"]
+        self.nameless = head["nameless"]  # documents without an id, which come first
         self.doc_ids: EliasFano = coded["doc_ids"]
         self.bounds: EliasFano = coded["bounds"]
         self.ids = storage.read_file(uri, f"{name}.ids")
 
     def __len__(self) -> int:
-        return self.doc_ids.n
+        return self.bounds.n - 1
 
     def _read(self, start: int, end: int) -> np.ndarray:
         w = self.type.itemsize
         return np.frombuffer(self.ids.read_at((end - start) * w, start * w), self.type)
 
-    def document(self, k: int) -> tuple[int, np.ndarray]:
+    def document(self, k: int) -> tuple[int | None, np.ndarray]:
         """The id and token ids of the shard's k-th document."""
-        return self.least_id + self.doc_ids.select(k), self._read(self.bounds.select(k), self.bounds.select(k + 1))
+        doc = None if k < self.nameless else self.least_id + self.doc_ids.select(k - self.nameless)
+        return doc, self._read(self.bounds.select(k), self.bounds.select(k + 1))
 
-    def documents(self) -> Iterator[tuple[int, int, np.ndarray]]:
+    def documents(self) -> Iterator[tuple[int | None, int, np.ndarray]]:
         """Each document's id, start in the shard and token ids."""
         bounds = self.bounds.all().tolist()
-        for k, doc in enumerate((self.least_id + self.doc_ids.all()).tolist()):
+        for k, doc in enumerate([None] * self.nameless + (self.least_id + self.doc_ids.all()).tolist()):
             yield doc, bounds[k], self._read(bounds[k], bounds[k + 1])
 
 
 def write_token_files(docs: DataFrame, uri: str, definition: str, end_id: int) -> DataFrame:
     """Encode documents into shards in ascending ``doc_id`` order; returns the manifest.
 
-    ``docs`` holds unique ``doc_id`` (not null) and ``text``; other columns are ignored. A null
-    or empty text becomes its end id alone, an empty table no shards. ``definition`` is the
+    ``docs`` holds ``doc_id`` and ``text``; other columns are ignored. Documents without an id come
+    first, and repeated rows are each written. A null or empty text becomes its end id alone, an
+    empty table no shards. ``definition`` is the
     tokenizer's JSON. The manifest, also stored as ``manifest`` in the folder, has one row per
     shard: name, documents, ids, the ids before it, and bytes of its index.
     """
@@ -140,7 +143,7 @@ def write_token_files(docs: DataFrame, uri: str, definition: str, end_id: int) -
         width = 2 if max(end_id, code.tokenizer.get_vocab_size() - 1) < 1 << 16 else 4
         end = np.array([end_id], f"<u{width}").tobytes()
         name = f"shard-{TaskContext.get().partitionId():06d}"
-        doc_ids, bounds = [], [np.zeros(1, np.int64)]
+        nameless, doc_ids, bounds = 0, [], [np.zeros(1, np.int64)]
         batch = next(batches, None)
         if batch is None:
             return
@@ -151,11 +154,12 @@ def write_token_files(docs: DataFrame, uri: str, definition: str, end_id: int) -
                     raw, at = data.tobytes(), at.tolist()
                     ids = code.encode([raw[a:b] for a, b in zip(at[:-1], at[1:], strict=True)])
                     out.write(b"".join(np.frombuffer(x, "<u4").astype(f"<u{width}").tobytes() + end for x in ids))
-                    doc_ids.append(part.column("doc_id").to_numpy())
+                    nameless += part.column("doc_id").null_count
+                    doc_ids.append(part.column("doc_id").drop_null().to_numpy())
                     bounds.append(bounds[-1][-1:] + np.cumsum([len(x) // 4 + 1 for x in ids]))
                 batch = next(batches, None)
         bounds = np.concatenate(bounds)
-        size = _write_index(uri, name, np.concatenate(doc_ids), bounds, width)
+        size = _write_index(uri, name, nameless, np.concatenate(doc_ids), bounds, width)
         yield pa.RecordBatch.from_pylist([{"shard": name, "n_docs": len(bounds) - 1, "n_ids": int(bounds[-1]), "index_bytes": size}])
 
     rows = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")

@@ -77,12 +77,12 @@ def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
 
 
 def revisits(pages: DataFrame) -> DataFrame:
-    """Pages whose payload another page stores: ``page_id`` and ``refers_to``."""
+    """Payloads that another page stores: ``page_id``, ``digest`` and ``refers_to``."""
     payload = F.coalesce("html", F.lit(""))
     long = pages.where(F.octet_length(payload) >= LEAST_SHARED_BYTES).select("page_id", F.sha1(payload.cast("binary")).alias("digest"))
     # Most payloads are unique and need no join.
     shared = long.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return long.join(shared, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    return long.join(shared, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, uri: str, file_bytes: int = FILE_BYTES, date: str = DATE) -> DataFrame:
@@ -95,21 +95,24 @@ def write_archives(pages: DataFrame, uri: str, file_bytes: int = FILE_BYTES, dat
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, files = TaskContext.get().partitionId(), []
-        refers: dict[int, int] = {}
+        owner, refers = None, {}  # one page's references, by payload
         with ExitStack() as opened:
             out = None
             for batch in batches:
                 for row in batch.to_pylist():
                     page = row["page_id"]
-                    if row["refers_to"] is not None:  # sorted before the page's own row
-                        refers = {page: row["refers_to"]}
+                    if row["refers_to"] is not None:  # sorted before the page's own rows
+                        owner, refers = page, refers if page == owner else {}
+                        refers[row["digest"]] = row["refers_to"]
                         continue
                     if out is None or files[-1]["n_bytes"] >= file_bytes:
                         opened.close()
                         name = f"pages-{shard:06d}-{len(files):05d}.warc.gz"
                         out = opened.enter_context(storage.finished_file(uri, name))
                         files.append({"file": name, "n_records": 0, "n_bytes": 0})
-                    record = _record(page, row["url"], (row["html"] or "").encode(), refers.get(page), date)
+                    payload = (row["html"] or "").encode()
+                    shared = refers.get(hashlib.sha1(payload).hexdigest()) if page == owner else None
+                    record = _record(page, row["url"], payload, shared, date)
                     data = gzip.compress(record, 6, mtime=0)
                     out.write(data)
                     files[-1]["n_records"] += 1
@@ -119,10 +122,10 @@ def write_archives(pages: DataFrame, uri: str, file_bytes: int = FILE_BYTES, dat
 
     spark = pages.sparkSession
     revisits(pages).write.parquet(f"{uri}/revisits")
-    found = spark.read.schema("page_id bigint, refers_to bigint").parquet(f"{uri}/revisits")
+    found = spark.read.schema("page_id bigint, digest string, refers_to bigint").parquet(f"{uri}/revisits")
     # A page's reference travels beside it in the same sort, which spares a join of payloads.
     rows = pages.select("page_id", "url", "html", F.lit(None).cast("bigint").alias("refers_to")).unionByName(
-        found.select("page_id", "refers_to"), allowMissingColumns=True
+        found, allowMissingColumns=True
     )
     ordered = rows.repartitionByRange("page_id").sortWithinPartitions("page_id", F.col("refers_to").desc_nulls_last(), "url", "html")
     ordered.mapInArrow(write, FILES).write.parquet(f"{uri}/manifest")

@@ -6,6 +6,7 @@ multi-byte character. Words and windows of words are named by 64-bit hashes.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,10 +17,11 @@ import pyarrow as pa
 CHUNK_BYTES = 2 << 20
 #: Bytes whose powers are held at once while words are hashed.
 HASH_SPAN = 1 << 18
+#: Words from this many bytes on get a cryptographic hash, as long ones can be built to collide.
+LONG_WORD = 512
 
 U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15
-_MASK = (1 << 64) - 1
 
 
 def byte_set(*spans: tuple[int, int]) -> np.ndarray:
@@ -74,13 +76,7 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         origin = int(starts[at])
         upto = max(at + 1, int(np.searchsorted(ends, origin + HASH_SPAN, "right")))
         last = int(ends[upto - 1])
-        if last - origin > HASH_SPAN:  # one word longer than the tables: fold it piece by piece
-            h = 0
-            for k in range(origin, last, HASH_SPAN):
-                piece = _BYTE_VALUE[data[k : min(k + HASH_SPAN, last)]]
-                h = (h * 31 + int((piece * powers[: len(piece)]).sum(dtype=U64))) & _MASK
-            out[at] = U64(h)
-        else:
+        if last - origin <= HASH_SPAN:  # else one word longer than the tables
             total = np.zeros(last - origin + 1, U64)
             value = np.take(_BYTE_VALUE, data[origin:last])
             value *= powers[: last - origin]
@@ -88,6 +84,8 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
             s, e = starts[at:upto] - origin, ends[at:upto] - origin
             out[at:upto] = (total[e] - total[s]) * inverse[s] + (e - s).astype(U64)
         at = upto
+    for k in np.flatnonzero(ends - starts >= LONG_WORD).tolist():
+        out[k] = int.from_bytes(hashlib.blake2b(data[starts[k] : ends[k]].tobytes(), digest_size=8).digest(), "little")
     return mix(out)
 
 
