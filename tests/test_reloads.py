@@ -93,6 +93,39 @@ def test_overlapping_market_loads_keep_what_landed_last(spark, landed, coins, cu
         assert prices(spark, root) == [1.0, 7.0]
 
 
+@pytest.mark.parametrize("later", [[1], []])
+def test_a_later_response_replaces_its_requests_ticks(spark, landed, coins, currencies, later):
+    first = market(1, 0, 2, 3.0)
+    ms = int(dt.datetime.combine(day(0), dt.time(6), dt.timezone.utc).timestamp() * 1000)
+    body = json.dumps({k: [[ms + 1000, v] for v in later] for k in land.SERIES})
+    second = (2, *first[1:5], dt.datetime(2024, 3, 2), 200, body)
+    # A tick that came from no response stays.
+    own = spark.createDataFrame([(dt.datetime.combine(day(0), dt.time(1)), "AAA", 9.0, 1.0, 1.0)], schemas.TICKS)
+    for streamed in (False, True):
+        root = run_folder(spark, "reload")
+        lake.write_table(own, root, lake.PRICES)
+        ld.write_token_snapshot(spark, coins, currencies, root, "tokens")
+        for k, rows in enumerate(([first], [first, second])):
+            if streamed:
+                ingest.process_market_batch(landed(rows[-1]), k, root)
+            else:
+                ld.load_market(spark, landed(*rows), coins, currencies, root, day(0), day(2))
+        assert prices(spark, root) == [9.0, *map(float, later)]
+
+
+def test_streams_record_bad_articles_and_totals_like_a_load(spark, landed):
+    bad = article(0, "bad") | {"overall_sentiment_score": "n/a"}
+    rows = [news(1, 0, 1, [article(0, "a"), bad]), news(2, 1, 2, [article(1, "b")]), (3, *news(3, 2, 3, [])[1:6], 500, None)]
+    loaded, streamed = run_folder(spark, "quarantine"), run_folder(spark, "quarantine")
+    ld.load_news(spark, landed(*rows), loaded, None, None)
+    for k, row in enumerate(rows):
+        ingest.process_news_batch(landed(row), k, streamed)
+    read = lambda root: spark.read.parquet(lake.path(root, lake.QUARANTINE)).drop("run_id").collect()
+    assert read(loaded) == read(streamed) and len(read(loaded)) == 1
+    totals = lambda root: [tuple(r) for r in ld.load_totals(spark, root).groupBy("kind").sum().collect()]
+    assert totals(loaded) == totals(streamed) == [("news", 3, 2, 3, 1)]
+
+
 def test_the_snapshot_written_last_is_reused(spark, coins, currencies):
     root = run_folder(spark, "reload")
     ld.write_token_snapshot(spark, coins, currencies, root, "z-first")
@@ -145,6 +178,19 @@ def test_an_article_in_two_batches_counts_once(spark, tokens):
     assert [(r.mentions, r.articles) for r in models.read_mention_counts(spark, root).collect()] == [(5, 3)]
 
 
+def test_a_replayed_batch_appends_what_is_missing(spark, tokens):
+    root = run_folder(spark, "mentions")
+    files = lambda: {f for f in spark.read.parquet(lake.path(root, lake.MENTIONS)).inputFiles()}
+    models.append_mentions_batch(loaded(spark, (0, "a"), (1, "b")), 0, root, tokens)
+    before = files()
+    # The first attempt at batch 1 stopped after part of its rows, one of which occurs twice.
+    models.append_mentions_batch(loaded(spark, (2, "c")), 1, root, tokens)
+    models.append_mentions_batch(loaded(spark, (2, "c"), (2, "c"), (3, "d")), 1, root, tokens)
+    assert sorted(r.url for r in lake.scan_lake(spark, root, lake.MENTIONS).collect()) == ["a", "b", "c", "c", "d"]
+    assert before < files()
+    assert not lake.exists(spark, f"{root}/_staging/mentions-0000000001")
+
+
 def test_streamed_mentions_can_be_restated(spark, tokens):
     root = run_folder(spark, "mentions")
     for k in (0, 1, 1):

@@ -476,6 +476,16 @@ def load_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.scan_lake(spark, root, lake.PRICES)
 
 
+@job
+def load_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all landed responses into an empty lake; return what each load counted as it wrote."""
+    root = run_folder(spark, "load-totals")
+    landing = tb.landing(spark, tables_dir)
+    ld.load_news(spark, landing, root, None, None)
+    ld.load_market(spark, landing, tb.coin_list(spark, tables_dir), tb.currency_list(spark, tables_dir), root, None, None)
+    return ld.load_totals(spark, root).drop("run_id")
+
+
 @job
 def landing_to_daily_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load landed market responses into an empty lake, then write and return daily closes."""

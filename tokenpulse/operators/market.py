@@ -177,13 +177,6 @@ def lake_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.select("date", "symbol", "price", "volume", "market_cap")
 
 
-def upsert_ticks(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Old rows whose (symbol, date) no new row has, plus all new rows."""
-    keys = new.select("symbol", "date").distinct()
-    kept = old.join(keys, ["symbol", "date"], "left_anti")
-    return lake_ticks(kept).unionByName(lake_ticks(new))
-
-
 def close_order() -> Column:
     """The ordering that picks a day's close: latest second, then highest price, volume and
     market cap, NULLs losing each comparison (Spark orders NULL below every value)."""

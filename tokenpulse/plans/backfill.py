@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tokenpulse.functions.sqltext import utc_day, utc_month
 from tokenpulse.operators.tokens import TOKENS_CTE
-from tokenpulse.plans.load import _as_date, load_market, loaded_ticks_cte
+from tokenpulse.plans.load import _as_date, covered_months, load_market, loaded_ticks_cte, run_id_for
 from tokenpulse.plans.refresh import RESTATE, refresh_daily_prices, touched_months
 from tokenpulse.sources import lake
 from tokenpulse.sources.landing import MARKET, NEWS, TRIAGE_CTE
@@ -92,7 +92,7 @@ def backfill_closes(
     Returns the daily closes of the months the backfill touched.
     """
     new = load_market(spark, landing, coins, currencies, root, start, end)
-    refresh_daily_prices(spark, root, RESTATE, batch=new)
+    refresh_daily_prices(spark, root, RESTATE, months=covered_months(spark, root, run_id_for(MARKET, start, end), MARKET))
     months = touched_months(new, "date")
     return lake.scan_lake_partitions(spark, root, lake.CLOSES, months)
 

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenpulse.operators.market import closes_cte
 from tokenpulse.operators.mentions import mention_facts_cte
 from tokenpulse.plans.load import (
-    chosen_near_run,
-    covered_days,
+    covered_months,
     load_market,
     load_news,
     loaded_ticks_cte,
@@ -18,7 +17,7 @@ from tokenpulse.plans.load import (
 )
 from tokenpulse.plans.refresh import RESTATE, refresh_daily_prices, refresh_mentions
 from tokenpulse.sources import lake
-from tokenpulse.sources.landing import NEWS, TOP_ARTICLES_CTE, TRIAGE_CTE
+from tokenpulse.sources.landing import MARKET, NEWS, TOP_ARTICLES_CTE, TRIAGE_CTE
 
 DATABASE = "tokenpulse"
 
@@ -48,12 +47,10 @@ def run_daily_load(
     if start is None or end is None:
         start, end = default_range()
     news = load_news(spark, landing, root, start, end)
-    ticks = load_market(spark, landing, coins, currencies, root, start, end)
-    refresh_daily_prices(spark, root, mode, batch=ticks)
+    load_market(spark, landing, coins, currencies, root, start, end)
+    refresh_daily_prices(spark, root, mode, months=covered_months(spark, root, run_id_for(MARKET, start, end), MARKET))
     tokens = lake.scan_lake(spark, root, lake.TOKENS)
-    # The days that the news requests cover, whether or not articles are left on them.
-    _, own = chosen_near_run(spark, root, run_id_for(NEWS, start, end), NEWS)
-    months = sorted({d.replace(day=1) for d in covered_days(own)})
+    months = covered_months(spark, root, run_id_for(NEWS, start, end), NEWS)
     refresh_mentions(spark, root, tokens, mode, batch=news, months=months)
     lake.register_lake(spark, database, root)
     return lake.scan_lake(spark, root, lake.MENTIONS)

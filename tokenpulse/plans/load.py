@@ -12,7 +12,9 @@ loop over days or tokens on the driver:
    cuts the lineage back to the JSON and is never parsed twice.
 4. Rebuild the lake rows of every day the load's requests cover, from the stored extracts of
    all chosen responses covering it, whichever load extracted them. So a rerun changes
-   nothing, a later empty response clears its day, and loads may come in any order.
+   nothing, a later empty response clears its day, and loads may come in any order. Price ticks
+   that came from no response stay.
+5. Record the load's totals, which the writes above count as they go.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tokenpulse import schemas
 from tokenpulse.functions.joins import bounded_broadcast
@@ -40,6 +43,7 @@ MARKET_BATCHES = "market_batches"
 STRICT_BATCHES = "strict_news_batches"
 TOKEN_SNAPSHOTS = "token_snapshots"
 EXTRACTION = "extraction"
+TOTALS = "load_totals"
 
 
 def _as_date(value) -> dt.date:
@@ -70,11 +74,16 @@ class Triaged:
 
     table: DataFrame
     chosen: DataFrame
+    totals: dict[str, int]
 
 
 def triage_and_record(spark: SparkSession, landing: DataFrame, root: str, run_id: str) -> Triaged:
     """Triage the landing rows, write triage and rejects tables, return both read back."""
-    t = lake.write_run_table(land.triage(landing), lake.path(root, TRIAGE), run_id)
+    totals: dict[str, int] = {}
+    t = lake.write_run_table(
+        land.triage(landing), lake.path(root, TRIAGE), run_id, totals=totals,
+        responses=F.count(F.lit(1)), accepted=F.count_if(F.col("verdict") == land.ACCEPTED),
+    )
     lake.write_run_table(
         t.where(F.col("verdict") == land.REJECTED), lake.path(root, lake.REJECTS), run_id,
         rebalance=False,
@@ -84,7 +93,18 @@ def triage_and_record(spark: SparkSession, landing: DataFrame, root: str, run_id
     chosen = accepted.groupBy(*land.REQUEST).agg(best.alias("b")).select(
         F.col("b.response_id").alias("response_id")
     )
-    return Triaged(t, chosen)
+    return Triaged(t, chosen, totals)
+
+
+def record_totals(spark: SparkSession, root: str, run_id: str, kind: str, totals: dict[str, int]) -> DataFrame:
+    """Write one row for a load: its responses, and the rows extracted and quarantined."""
+    row = (kind, *(totals.get(name) for name in ("responses", "accepted", "extracted", "quarantined")))
+    return lake.write_run_table(spark.createDataFrame([row], schemas.LOAD_TOTALS), _audit_path(root, TOTALS), run_id, rebalance=False)
+
+
+def load_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Totals of every load into a lake, with its ``run_id``."""
+    return lake.read_run_table(spark, _audit_path(root, TOTALS), schemas.LOAD_TOTALS)
 
 
 def chosen_near_run(spark: SparkSession, root: str, run_id: str, kind: str) -> tuple[DataFrame, DataFrame]:
@@ -120,6 +140,12 @@ def request_days(requests: DataFrame) -> DataFrame:
     )
 
 
+def covered_months(spark: SparkSession, root: str, run_id: str, kind: str) -> list[dt.date]:
+    """The months that a run's requests cover, whether or not rows are left in them."""
+    _, own = chosen_near_run(spark, root, run_id, kind)
+    return sorted({d.replace(day=1) for d in covered_days(own)})
+
+
 def covered_days(requests: DataFrame) -> list[dt.date]:
     """The days that requests cover, once each: a list bounded by the calendar."""
     return [r[0] for r in request_days(requests).select("day").distinct().collect()]
@@ -174,6 +200,16 @@ def record_extraction(
     return lake.write_run_table(audit, _audit_path(root, EXTRACTION), run_id, rebalance=False)
 
 
+def record_articles(feed: DataFrame, root: str, run_id: str, totals: dict[str, int]) -> DataFrame:
+    """Store a run's articles as sent (returned, read back), those that fail conversion, and the totals."""
+    n = F.count(F.lit(1))
+    feed = lake.write_run_table(feed, _audit_path(root, NEWS_BATCHES), run_id, totals=totals, extracted=n)
+    bad = art.quarantine(art.with_conversions(feed))
+    lake.write_run_table(bad, lake.path(root, lake.QUARANTINE), run_id, rebalance=False, totals=totals, quarantined=n)
+    record_totals(feed.sparkSession, root, run_id, land.NEWS, totals)
+    return feed
+
+
 def load_news(
     spark: SparkSession,
     landing: DataFrame,
@@ -195,17 +231,12 @@ def load_news(
     tri = triage_and_record(spark, rows, root, run_id)
 
     responses = land.chosen_responses(rows, land.NEWS, tri.chosen)
-    feed = lake.write_run_table(land.feed_articles(responses), _audit_path(root, NEWS_BATCHES), run_id)
+    feed = record_articles(land.feed_articles(responses), root, run_id, tri.totals)
 
     counts = feed.groupBy("response_id").agg(F.count(F.lit(1)).alias("rows_extracted"))
     meta = tri.table.join(tri.chosen, "response_id", "left_semi")
     record_extraction(spark, root, run_id, meta, counts)
 
-    converted = art.with_conversions(feed)
-    lake.write_run_table(
-        art.quarantine(converted), lake.path(root, lake.QUARANTINE), run_id, rebalance=False
-    )
-
     chosen, own = chosen_near_run(spark, root, run_id, land.NEWS)
     days = covered_days(own)
     rebuild_articles(spark, root, run_id, feed.schema, chosen, days, k)
@@ -289,17 +320,9 @@ def stored_token_candidates(spark: SparkSession, root: str) -> DataFrame | None:
     return snaps.where(F.col("run_id") == latest).drop("run_id", "written_at")
 
 
-def extract_market(
-    spark: SparkSession, landing: DataFrame, root: str, run_id: str, candidates: DataFrame
-) -> DataFrame:
-    """Triage and align market responses; return stamped, in-range ticks of the last landing.
-
-    Where a response of another load overlaps these, whichever landed last counts, not
-    whichever was loaded last. Columns: date, symbol, price, volume, market_cap (plus
-    response metadata).
-    """
-    tri = triage_and_record(spark, landing, root, run_id)
-    responses = land.chosen_responses(landing, land.MARKET, tri.chosen).select(
+def market_series(responses: DataFrame) -> DataFrame:
+    """Parsed market responses as the series that are aligned, with their request."""
+    return responses.select(
         "response_id",
         F.col("request_key").alias("coin_id"),
         "start_date",
@@ -307,40 +330,61 @@ def extract_market(
         "fetched_at",
         *[land.series(s) for s in land.SERIES],
     )
+
+
+def record_ticks(responses: DataFrame, root: str, run_id: str, totals: dict[str, int]) -> DataFrame:
+    """Align a run's market responses, store the ticks (returned, read back) and the totals."""
+    aligned = mkt.align_series(market_series(responses))
     aligned = lake.write_run_table(
-        mkt.align_series(responses), _audit_path(root, MARKET_BATCHES), run_id, rebalance=False
+        aligned, _audit_path(root, MARKET_BATCHES), run_id, rebalance=False, totals=totals, extracted=F.count(F.lit(1))
     )
+    record_totals(aligned.sparkSession, root, run_id, land.MARKET, totals)
+    return aligned
 
-    counts = aligned.groupBy("response_id").agg(F.count(F.lit(1)).alias("rows_extracted"))
-    meta = tri.table.join(tri.chosen, "response_id", "left_semi")
-    record_extraction(spark, root, run_id, meta, counts)
 
-    chosen, own = chosen_near_run(spark, root, run_id, land.MARKET)
-    days = covered_days(own)
-    extracts = covering_extracts(spark, _audit_path(root, MARKET_BATCHES), aligned.schema, chosen, days)
-    stamped = mkt.stamp_symbols(extracts, price_coins(candidates)).where(
-        mkt.in_range() & day_of(F.col("date")).isin(days)
-    )
-    return mkt.last_landed_per_key(stamped)
+def rebuild_prices(
+    spark: SparkSession, root: str, run_id: str, schema, chosen: DataFrame, days: list, candidates: DataFrame
+) -> DataFrame:
+    """Bring ``days`` of the price lake to what all chosen responses covering them give.
+
+    Where responses overlap, whichever landed last counts, not whichever was loaded last. Ticks of
+    responses that their request no longer uses go. Returns the ticks of the chosen ones.
+    """
+    extracts = covering_extracts(spark, _audit_path(root, MARKET_BATCHES), schema, chosen, days)
+    stamped = mkt.stamp_symbols(extracts, price_coins(candidates)).where(mkt.in_range() & day_of(F.col("date")).isin(days))
+    symbols = candidates.select("symbol").distinct()
+    return upsert_prices(spark, mkt.last_landed_per_key(stamped), root, staging_folder(root, run_id), days, symbols)
+
 
+# Stored with each tick: the response it came from, null for ticks from elsewhere.
+RESPONSE = T.StructField("response_id", T.LongType())
 
-def upsert_prices(spark: SparkSession, new_ticks: DataFrame, root: str, staging: str) -> DataFrame:
-    """Merge new ticks into the price lake; only days receiving new rows are rewritten.
 
-    Per touched day: old rows whose (symbol, date) no new row has, plus every new row. The
-    new rows are first written under ``staging`` (a folder for this run), which fixes them
-    and cuts their lineage; the merged days are staged again before they replace the
+def upsert_prices(
+    spark: SparkSession, new_ticks: DataFrame, root: str, staging: str, days: list | None = None, symbols: DataFrame | None = None
+) -> DataFrame:
+    """Merge new ticks into the price lake; only days with new rows, and ``days``, are rewritten.
+
+    Per such day: old rows whose (symbol, date) no new row has, plus every new row. If the new ticks
+    are all that responses give for ``symbols`` on ``days``, other ticks of these that came from a
+    response go. The new rows are first written under ``staging`` (a folder for this run), which
+    fixes them and cuts their lineage; the merged days are staged again before they replace the
     lake's partitions, so a failure leaves the old lake readable. Returns the new rows.
     """
     stage_new = f"{staging.rstrip('/')}/new_ticks"
-    mkt.lake_ticks(new_ticks).write.mode("overwrite").parquet(stage_new)
-    new = spark.read.schema(schemas.TICKS).parquet(stage_new)
-    days = _distinct_days(spark, new, "date")
+    source = F.col(RESPONSE.name) if RESPONSE.name in new_ticks.columns else F.lit(None)
+    columns = [f.name for f in schemas.TICKS.fields]
+    new_ticks.select(*columns, source.cast("bigint").alias(RESPONSE.name)).write.mode("overwrite").parquet(stage_new)
+    new = spark.read.schema(T.StructType([*schemas.TICKS.fields, RESPONSE])).parquet(stage_new)
+    days = sorted({*(days or []), *_distinct_days(spark, new, "date")})
     if days:
-        old = lake.scan_lake_partitions(spark, root, lake.PRICES, days)
-        merged = mkt.upsert_ticks(old, new)
-        lake.replace_partitions(spark, merged, root, lake.PRICES, staging)
-    return new
+        old = lake.scan_stored(spark, root, lake.PRICES, days, RESPONSE)
+        if symbols is not None:
+            rebuilt = bounded_broadcast(symbols.select(F.col("symbol").alias("rebuilt")))
+            old = old.join(rebuilt, (F.col("symbol") == F.col("rebuilt")) & F.col(RESPONSE.name).isNotNull(), "left_anti")
+        kept = old.join(new.select("symbol", "date").distinct(), ["symbol", "date"], "left_anti")
+        lake.replace_partitions(spark, kept.unionByName(new), root, lake.PRICES, staging, expected=days, also=(RESPONSE.name,))
+    return new.select(columns)
 
 
 def load_market(
@@ -367,8 +411,12 @@ def load_market(
         if candidates is None:
             raise ValueError("no coin list given and no stored token snapshot in the lake")
     rows = in_load_range(landing, land.MARKET, start, end)
-    ticks = extract_market(spark, rows, root, run_id, candidates)
-    return upsert_prices(spark, ticks, root, staging_folder(root, run_id))
+    tri = triage_and_record(spark, rows, root, run_id)
+    aligned = record_ticks(land.chosen_responses(rows, land.MARKET, tri.chosen), root, run_id, tri.totals)
+    counts = aligned.groupBy("response_id").agg(F.count(F.lit(1)).alias("rows_extracted"))
+    record_extraction(spark, root, run_id, tri.table.join(tri.chosen, "response_id", "left_semi"), counts)
+    chosen, own = chosen_near_run(spark, root, run_id, land.MARKET)
+    return rebuild_prices(spark, root, run_id, aligned.schema, chosen, covered_days(own), candidates)
 
 
 def staging_folder(root: str, run_id: str) -> str:
@@ -418,3 +466,20 @@ WHERE NOT EXISTS (SELECT 1 FROM new_ticks n WHERE n.symbol = o.symbol AND n.date
 UNION ALL
 SELECT date, symbol, price, volume, market_cap FROM new_ticks
 """
+
+# What the recorded totals of a news and a market load are.
+LOAD_TOTALS_SQL = f"""
+WITH {land.TRIAGE_CTE}, {land._feed_cte('chosen')}, {land._series_cte('chosen')},
+responses AS (
+    SELECT kind, count(*) AS responses, count(*) FILTER (WHERE reason IS NULL) AS accepted
+    FROM triage GROUP BY 1
+),
+rows AS (
+    SELECT 'news' AS kind, count(*) AS extracted,
+           count(*) FILTER (WHERE published_at IS NULL OR overall_sentiment_score IS NULL) AS quarantined
+    FROM converted
+    UNION ALL
+    SELECT 'market', count(*), NULL FROM aligned
+)
+SELECT kind, responses, accepted, extracted, quarantined FROM responses JOIN rows USING (kind)
+"""

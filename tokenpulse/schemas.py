@@ -210,3 +210,9 @@ TRIAGE = T.StructType(
         T.StructField("reason", T.StringType()),
     ]
 )
+
+# What a load counted: its responses, and the rows it extracted and set aside (news only).
+LOAD_TOTALS = T.StructType(
+    [T.StructField("kind", T.StringType())]
+    + [T.StructField(name, T.LongType()) for name in ("responses", "accepted", "extracted", "quarantined")]
+)

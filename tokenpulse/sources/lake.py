@@ -29,7 +29,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -160,8 +160,17 @@ def scan_lake_partitions(
     return scan_lake_where(spark, root, table, lambda v: v in wanted)
 
 
-def _read_partitions(spark: SparkSession, root: str, table: str, values: list[dt.date]) -> DataFrame:
+def scan_stored(spark: SparkSession, root: str, table: str, values: list[dt.date], column: T.StructField) -> DataFrame:
+    """Partitions of a lake table with a stored column that other readers don't show."""
+    present = set(partition_values(spark, root, table)).intersection(values)
+    return _read_partitions(spark, root, table, sorted(present), [column])
+
+
+def _read_partitions(
+    spark: SparkSession, root: str, table: str, values: list[dt.date], also: list[T.StructField] | None = None
+) -> DataFrame:
     schema, part_col, _ = LAYOUT[table]
+    schema = T.StructType(schema.fields + (also or []))
     if not values:
         return spark.createDataFrame([], schema)
     location = path(root, table)
@@ -175,24 +184,24 @@ def _read_partitions(spark: SparkSession, root: str, table: str, values: list[dt
     )
 
 
-def _with_partition(df: DataFrame, table: str) -> DataFrame:
+def _with_partition(df: DataFrame, table: str, also: tuple[str, ...] = ()) -> DataFrame:
     schema, part_col, expr = LAYOUT[table]
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields] + [F.col(name) for name in also]
     if part_col is None:
         return df.select(cols)
     return df.select(*cols, expr().alias(part_col))
 
 
-def write_table(df: DataFrame, root: str, table: str, mode: str = "overwrite") -> None:
+def write_table(df: DataFrame, root: str, table: str, mode: str = "overwrite", also: tuple[str, ...] = ()) -> None:
     """Write rows into a lake table.
 
     ``overwrite`` replaces only the partitions present in ``df`` (dynamic overwrite);
     ``append`` adds files. The ``rebalance`` hint clusters rows by partition so each task
     writes few files, while adaptive execution splits a hot partition (one very busy day)
-    over several tasks instead of one.
+    over several tasks instead of one. ``also`` names columns to store that readers don't show.
     """
     _, part_col, _ = LAYOUT[table]
-    out = _with_partition(df, table)
+    out = _with_partition(df, table, also)
     writer = out.write.option("compression", COMPRESSION)
     if part_col is None:
         writer.mode(mode).parquet(path(root, table))
@@ -215,23 +224,22 @@ def replace_partitions(
     table: str,
     staging: str,
     expected: list | None = None,
+    also: tuple[str, ...] = (),
 ) -> None:
     """Replace the partitions ``df`` covers, when ``df`` was computed from the same table.
 
     The rows are first written to ``staging`` (a folder the caller created for this run),
     then copied into the table with dynamic overwrite, and the staging folder is removed.
     A failure before the final commit leaves the table as it was. Partitions listed in
-    ``expected`` that end up without rows are cleared, so they do not keep stale rows.
+    ``expected`` that end up without rows are cleared, so they do not keep stale rows. ``also``
+    names columns to store that readers don't show.
     """
     stage = f"{staging.rstrip('/')}/{table}"
-    _with_partition(df, table).write.option("compression", COMPRESSION).mode(
+    _with_partition(df, table, also).write.option("compression", COMPRESSION).mode(
         "overwrite"
     ).parquet(stage)
     staged = spark.read.parquet(stage)
     _, part_col, _ = LAYOUT[table]
-    if expected:
-        present = {r[0] for r in staged.select(part_col).distinct().collect()}
-        clear_partitions(spark, root, table, [v for v in expected if v not in present])
     (
         staged.hint("rebalance", part_col)
         .sortWithinPartitions(part_col)
@@ -241,6 +249,10 @@ def replace_partitions(
         .mode("overwrite")
         .parquet(path(root, table))
     )
+    if expected:
+        # Last, so that a failure in between leaves stale rows rather than missing ones.
+        present = {r[0] for r in staged.select(part_col).distinct().collect()}
+        clear_partitions(spark, root, table, [v for v in expected if v not in present])
     remove_own_folder(spark, stage)
 
 
@@ -275,7 +287,9 @@ def clear_partitions(spark: SparkSession, root: str, table: str, values: list) -
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def write_run_table(df: DataFrame, location: str, run_id: str, rebalance: bool = True) -> DataFrame:
+def write_run_table(
+    df: DataFrame, location: str, run_id: str, rebalance: bool = True, totals: dict[str, int] | None = None, **metrics: Column
+) -> DataFrame:
     """Write one run's rows to a table partitioned by ``run_id`` (rejects, audit, quarantine).
 
     Rewriting the same run id replaces that run's partition, so replays are idempotent.
@@ -286,10 +300,17 @@ def write_run_table(df: DataFrame, location: str, run_id: str, rebalance: bool =
     full parallelism and adaptive execution sizes the written files, where ``coalesce``
     would shrink the computing stage itself. Rows that already come out of a shuffle, or
     from a small table read back, are written as they are partitioned.
+
+    ``metrics`` are aggregates over the rows, worked out while they are written and added to
+    ``totals`` by name, so that counts need no job of their own.
     """
     out = df.withColumn("run_id", F.lit(run_id))
     if rebalance:
         out = out.hint("rebalance")
+    seen = Observation()
+    if metrics:
+        # Behind the shuffle, where a task that runs again counts once.
+        out = out.observe(seen, *(value.alias(name) for name, value in metrics.items()))
     (
         out.write.option("compression", COMPRESSION)
         .option("partitionOverwriteMode", "dynamic")
@@ -297,6 +318,8 @@ def write_run_table(df: DataFrame, location: str, run_id: str, rebalance: bool =
         .mode("overwrite")
         .parquet(location)
     )
+    if metrics:
+        totals.update({name: value or 0 for name, value in seen.get.items()})
     spark = df.sparkSession
     return read_run_table(spark, location, df.schema).where(F.col("run_id") == run_id).drop("run_id")
 

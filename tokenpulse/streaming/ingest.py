@@ -26,11 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenpulse import schemas
-from tokenpulse.functions.joins import bounded_broadcast
-from tokenpulse.functions.time import day_of
 from tokenpulse.operators import articles as art
-from tokenpulse.operators import market as mkt
-from tokenpulse.operators.tokens import price_coins
 from tokenpulse.plans import load as ld
 from tokenpulse.plans.refresh import refresh_daily_prices, refresh_mentions
 from tokenpulse.sources import lake
@@ -55,13 +51,11 @@ def process_news_batch(batch: DataFrame, batch_id: int, root: str, k: int = art.
     spark = batch.sparkSession
     run_id = _run_id(land.NEWS, batch_id)
     rows = batch.where(F.col("kind") == land.NEWS)
-    ld.triage_and_record(spark, rows, root, run_id)
+    tri = ld.triage_and_record(spark, rows, root, run_id)
     chosen, fresh = ld.chosen_near_run(spark, root, run_id, land.NEWS)
 
     responses = land.chosen_responses(rows, land.NEWS, fresh.select("response_id"))
-    batch_path = f"{lake.path(root, lake.AUDIT)}/{ld.NEWS_BATCHES}"
-    feed = land.feed_articles(responses)
-    lake.write_run_table(feed, batch_path, run_id)
+    feed = ld.record_articles(land.feed_articles(responses), root, run_id, tri.totals)
 
     # A day that lost all its articles is cleared.
     days = ld.covered_days(fresh)
@@ -80,44 +74,13 @@ def process_market_batch(batch: DataFrame, batch_id: int, root: str) -> list[dt.
     if candidates is None:
         raise ValueError("the price stream needs a stored token snapshot in the lake")
     rows = batch.where(F.col("kind") == land.MARKET)
-    ld.triage_and_record(spark, rows, root, run_id)
+    tri = ld.triage_and_record(spark, rows, root, run_id)
     chosen, fresh = ld.chosen_near_run(spark, root, run_id, land.MARKET)
-
-    responses = land.chosen_responses(rows, land.MARKET, fresh.select("response_id")).select(
-        "response_id",
-        F.col("request_key").alias("coin_id"),
-        "start_date",
-        "end_date",
-        "fetched_at",
-        *[land.series(s) for s in land.SERIES],
-    )
-    batch_path = f"{lake.path(root, lake.AUDIT)}/{ld.MARKET_BATCHES}"
-    aligned = mkt.align_series(responses)
-    lake.write_run_table(aligned, batch_path, run_id, rebalance=False)
-
-    coins = price_coins(candidates)
-    fresh_keys = ld.request_days(
-        fresh.join(bounded_broadcast(coins.withColumnRenamed("coingecko_id", "request_key")), "request_key")
-    ).select("symbol", "day").distinct()
-    days = [r[0] for r in fresh_keys.select("day").distinct().collect()]
-    if not days:
-        return days
-    symbols_days = bounded_broadcast(fresh_keys)
-    extracts = ld.covering_extracts(spark, batch_path, aligned.schema, chosen, days)
-    stamped = mkt.stamp_symbols(extracts, coins).where(mkt.in_range())
-    rebuilt = (
-        mkt.last_landed_per_key(stamped)
-        .withColumn("day", day_of(F.col("date")))
-        .join(symbols_days, ["symbol", "day"], "left_semi")
-    )
-    old = lake.scan_lake_partitions(spark, root, lake.PRICES, days).withColumn(
-        "day", day_of(F.col("date"))
-    )
-    kept = old.join(symbols_days, ["symbol", "day"], "left_anti")
-    merged = mkt.lake_ticks(kept).unionByName(mkt.lake_ticks(rebuilt))
-    lake.replace_partitions(
-        spark, merged, root, lake.PRICES, ld.staging_folder(root, run_id), expected=days
-    )
+    responses = land.chosen_responses(rows, land.MARKET, fresh.select("response_id"))
+    aligned = ld.record_ticks(responses, root, run_id, tri.totals)
+    days = ld.covered_days(fresh)
+    ld.rebuild_prices(spark, root, run_id, aligned.schema, chosen, days, candidates)
+    lake.remove_own_folder(spark, ld.staging_folder(root, run_id))
     return days
 
 
