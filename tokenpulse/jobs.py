@@ -22,6 +22,7 @@ from tokenpulse.operators import listings as ls
 from tokenpulse.operators import market as mkt
 from tokenpulse.operators import mentions as mn
 from tokenpulse.operators import quality as qa
+from tokenpulse.operators import reactions as rx
 from tokenpulse.operators import sentiment as se
 from tokenpulse.operators import signals as sg
 from tokenpulse.operators import tokens as tk
@@ -29,11 +30,13 @@ from tokenpulse.plans import backfill as bf
 from tokenpulse.plans import late_data
 from tokenpulse.plans import load as ld
 from tokenpulse.plans.daily import run_daily_load as _run_daily_load
+from tokenpulse.plans.difference import lake_difference
+from tokenpulse.plans.ranks import with_global_rank
 from tokenpulse.session import prepare, run_folder
 from tokenpulse.sources import lake
 from tokenpulse.sources import landing as land
 from tokenpulse.sources import tables as tb
-from tokenpulse.streaming import ingest, models
+from tokenpulse.streaming import ingest, models, reactions
 
 # Range of the news loads; market loads take every landed request.
 LOAD_START = dt.date(2023, 1, 1)
@@ -42,6 +45,7 @@ LOAD_END = dt.date(2025, 1, 1)
 PLAN_START = dt.date(2023, 7, 1)
 PLAN_END = dt.date(2024, 7, 1)
 # Ranges of two runs into one lake: the daily runs so far, then the quarter before them.
+QUARTER = (dt.date(2024, 1, 1), dt.date(2024, 4, 1))
 DAILY_RUNS = (dt.date(2024, 1, 1), dt.date(2024, 7, 1))
 PAST_RANGE = (dt.date(2023, 10, 1), dt.date(2024, 1, 1))
 
@@ -298,6 +302,38 @@ def sentiment_vs_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _panel(spark, tables_dir)
 
 
+@job
+def mention_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rx.mention_prices(_mentions(spark, tables_dir), tb.market_ticks(spark, tables_dir))
+
+
+@job
+def news_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rx.news_bursts(_mentions(spark, tables_dir))
+
+
+@job
+def score_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each mention's score stands among all, the most negative first."""
+    mentions = _mentions(spark, tables_dir).select("token", "published_at", "url", "token_sentiment_score")
+    return with_global_rank(mentions, "token_sentiment_score", run_folder(spark, "score-ranks"))
+
+
+@job
+def sentiment_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rx.sentiment_cube(_mentions(spark, tables_dir))
+
+
+@job
+def score_quantiles_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store daily score sketches by month, then merge those of one quarter."""
+    root = run_folder(spark, "score-sketches")
+    lake.write_table(se.score_sketches_daily(_mentions(spark, tables_dir)), root, lake.SCORE_SKETCHES)
+    first, after = QUARTER
+    stored = lake.scan_lake_where(spark, root, lake.SCORE_SKETCHES, lambda month: first <= month < after)
+    return se.score_quantiles(stored, first, after)
+
+
 @job
 def lagged_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.lagged_correlation(_panel(spark, tables_dir))
@@ -486,6 +522,17 @@ def load_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ld.load_totals(spark, root).drop("run_id")
 
 
+@job
+def reload_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles that later landings added to or removed from the lake of the scheduled requests."""
+    landing = tb.daily_landing(spark, tables_dir)
+    first = landing.where(F.to_date("fetched_at") <= F.date_add("end_date", 1))
+    roots = [run_folder(spark, "difference") for _ in range(2)]
+    for root, rows in zip(roots, (first, landing), strict=True):
+        ld.load_news(spark, rows, root, None, None)
+    return lake_difference(spark, *roots, lake.ARTICLES)
+
+
 @job
 def landing_to_daily_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load landed market responses into an empty lake, then write and return daily closes."""
@@ -614,6 +661,20 @@ def stream_token_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.read_stream_mentions(spark, root)
 
 
+@job
+def stream_price_reactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream articles and ticks, and join each mention with the ticks of the hour after it."""
+    from tokenpulse.schemas import ARTICLES, TICKS
+
+    root, checkpoint = _stream_root(spark, "stream-reactions")
+    articles = models.read_table_stream(spark, tables_dir, ARTICLES, "news_articles.parquet")
+    ticks = models.read_table_stream(spark, tables_dir, TICKS, "market_ticks.parquet")
+    # The tables' rows are in no order, so any may be as late as the tables are long.
+    joined = reactions.price_reactions(articles, ticks, _tokens(spark, tables_dir), lateness="20000 days")
+    reactions.start_reactions_stream(joined, f"{root}/reactions", checkpoint).awaitTermination()
+    return reactions.read_reactions(spark, f"{root}/reactions")
+
+
 @job
 def stream_daily_mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the article table into running daily mention counts per token."""

@@ -243,6 +243,8 @@ def outlet_token_bias(mentions: DataFrame, min_mentions: int = MIN_OUTLET_MENTIO
 # Size parameter of the URL sketches: 2^14 registers, about 0.8% standard error once a
 # group outgrows the sketch's exact coupon list.
 URL_SKETCH_LG_K = 14
+# Size of a score sketch: a rank is off by about 1.3 % at most.
+SCORE_SKETCH_K = 200
 
 
 def mention_sketches_daily(mentions: DataFrame, lg_config_k: int = URL_SKETCH_LG_K) -> DataFrame:
@@ -300,6 +302,33 @@ def approx_score_quantiles(mentions: DataFrame, accuracy: int = 10000) -> DataFr
     return agg.select("token", "month", "n", F.get("q", 0).alias("p50"), F.get("q", 1).alias("p90"))
 
 
+def score_sketches_daily(mentions: DataFrame, k: int = SCORE_SKETCH_K) -> DataFrame:
+    """Per (token, UTC day): a KLL sketch of the mention scores, which answers any quantile.
+
+    Sketches are built once and stored; those of any days and tokens merge into one for their union
+    (``score_quantiles``), at the same accuracy. Days without scored mentions have no row.
+    """
+    scored = mentions.where(F.col("token_sentiment_score").isNotNull())
+    return scored.groupBy("token", day_of(F.col("published_at")).alias("day")).agg(
+        F.kll_sketch_agg_double("token_sentiment_score", k).alias("score_sketch")
+    )
+
+
+def score_quantiles(sketches: DataFrame, start=None, end=None, ranks: tuple[float, ...] = (0.1, 0.5, 0.9)) -> DataFrame:
+    """Approximate quantiles of each token's mention scores over the days in [start, end).
+
+    ``sketches`` are rows of ``score_sketches_daily``; either bound may be None (open). Columns: token,
+    scored, and one per rank, such as ``p50``.
+    """
+    if start is not None:
+        sketches = sketches.where(F.col("day") >= F.lit(start))
+    if end is not None:
+        sketches = sketches.where(F.col("day") < F.lit(end))
+    merged = sketches.groupBy("token").agg(F.kll_merge_agg_double("score_sketch").alias("s"))
+    quantiles = [F.kll_sketch_get_quantile_double("s", F.lit(rank)).alias(f"p{round(100 * rank)}") for rank in ranks]
+    return merged.select("token", F.kll_sketch_get_n_double("s").alias("scored"), *quantiles)
+
+
 def article_label_daily(articles: DataFrame) -> DataFrame:
     """Per UTC day and overall label (NULL its own group): article rows and mean score."""
     return articles.groupBy(

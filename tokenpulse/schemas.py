@@ -162,6 +162,11 @@ MENTION_FACTS = T.StructType(
     ]
 )
 
+# Daily mergeable sketches of each token's mention scores.
+SCORE_SKETCHES = T.StructType(
+    [T.StructField("token", S), T.StructField("day", T.DateType()), T.StructField("score_sketch", T.BinaryType())]
+)
+
 # Daily mergeable sketches of the distinct article URLs mentioning each token.
 MENTION_SKETCHES = T.StructType(
     [

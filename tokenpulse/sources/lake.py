@@ -11,6 +11,7 @@ prices        price_date                  price ticks, one (symbol, second) per
 closes        collected_month             daily closes
 mentions      published_month             mention facts
 mention_sketches  sketch_month            daily URL sketches per token
+score_sketches    sketch_month            daily score sketches per token
 rejects       run_id                      rejected responses with reason
 quarantine    run_id                      articles that failed conversion
 audit/<key>   run_id                      copies of extracted batches
@@ -42,6 +43,7 @@ PRICES = "prices"
 CLOSES = "closes"
 MENTIONS = "mentions"
 MENTION_SKETCHES = "mention_sketches"
+SCORE_SKETCHES = "score_sketches"
 REJECTS = "rejects"
 QUARANTINE = "quarantine"
 AUDIT = "audit"
@@ -54,6 +56,7 @@ LAYOUT: dict[str, tuple[T.StructType, str | None, Callable[[], Column] | None]]
     CLOSES: (schemas.CLOSES, "collected_month", lambda: month_of(F.col("collected_at"))),
     MENTIONS: (schemas.MENTION_FACTS, "published_month", lambda: month_of(F.col("published_at"))),
     MENTION_SKETCHES: (schemas.MENTION_SKETCHES, "sketch_month", lambda: month_of(F.col("day"))),
+    SCORE_SKETCHES: (schemas.SCORE_SKETCHES, "sketch_month", lambda: month_of(F.col("day"))),
 }
 
 COMPRESSION = "zstd"
