@@ -16,12 +16,13 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenpulse.session import run_folder
+from tokenpulse.sources.lake import qualified
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A new folder below the session's shared checkpoint folder, as a URI."""
-    folder = run_folder(spark, name)
-    return folder if ":/" in folder else f"file://{folder}"
+    uri = qualified(spark, run_folder(spark, name))
+    return uri if "://" in uri else uri.replace(":/", ":///", 1)
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
