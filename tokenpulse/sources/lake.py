@@ -349,7 +349,7 @@ def register_lake(spark: SparkSession, database: str, root: str) -> list[str]:
             continue
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         name = f"`{database}`.`{table}`"
-        if spark.catalog.tableExists(f"{database}.{table}") and _location(spark, name) != _qualified(
+        if spark.catalog.tableExists(f"{database}.{table}") and _location(spark, name) != qualified(
             spark, location
         ):
             # An external table: dropping the definition leaves its files alone.
@@ -376,6 +376,7 @@ def _location(spark: SparkSession, name: str) -> str | None:
     return None
 
 
-def _qualified(spark: SparkSession, location: str) -> str:
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location as a full URI; without a scheme it lies in the session's default file system."""
     fs, p = _hadoop_fs(spark, location)
     return str(fs.makeQualified(p).toString())
