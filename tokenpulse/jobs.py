@@ -27,10 +27,11 @@ from tokenpulse.operators import sentiment as se
 from tokenpulse.operators import signals as sg
 from tokenpulse.operators import tokens as tk
 from tokenpulse.plans import backfill as bf
-from tokenpulse.plans import late_data
+from tokenpulse.plans import difference, forecast, late_data, report
 from tokenpulse.plans import load as ld
+from tokenpulse.plans.daily import one_archive
+from tokenpulse.plans.daily import rebuild_lake as _rebuild_lake
 from tokenpulse.plans.daily import run_daily_load as _run_daily_load
-from tokenpulse.plans.difference import lake_difference
 from tokenpulse.plans.ranks import with_global_rank
 from tokenpulse.session import prepare, run_folder
 from tokenpulse.sources import lake
@@ -44,6 +45,8 @@ LOAD_END = dt.date(2025, 1, 1)
 # Range of the backfill plan and gap report: the year the lake covers.
 PLAN_START = dt.date(2023, 7, 1)
 PLAN_END = dt.date(2024, 7, 1)
+# Up to when responses count for the first of two loads that are compared.
+FIRST_LOAD = dt.datetime(2024, 1, 15, tzinfo=dt.timezone.utc)
 # Ranges of two runs into one lake: the daily runs so far, then the quarter before them.
 QUARTER = (dt.date(2024, 1, 1), dt.date(2024, 4, 1))
 DAILY_RUNS = (dt.date(2024, 1, 1), dt.date(2024, 7, 1))
@@ -303,8 +306,8 @@ def sentiment_vs_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 @job
-def mention_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rx.mention_prices(_mentions(spark, tables_dir), tb.market_ticks(spark, tables_dir))
+def price_around_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rx.price_around_mentions(_mentions(spark, tables_dir), tb.market_ticks(spark, tables_dir))
 
 
 @job
@@ -313,9 +316,9 @@ def news_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 @job
-def score_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mention_score_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each mention's score stands among all, the most negative first."""
-    mentions = _mentions(spark, tables_dir).select("token", "published_at", "url", "token_sentiment_score")
+    mentions = _mentions(spark, tables_dir).select(*rx.MENTION)
     return with_global_rank(mentions, "token_sentiment_score", run_folder(spark, "score-ranks"))
 
 
@@ -334,6 +337,16 @@ def score_quantiles_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return se.score_quantiles(stored, first, after)
 
 
+@job
+def score_quantiles_by_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store daily score sketches by month; answer the last week, month, quarter and year from them."""
+    root = run_folder(spark, "score-ranges")
+    lake.write_table(se.score_sketches_daily(_mentions(spark, tables_dir)), root, lake.SCORE_SKETCHES)
+    first = (PLAN_END - dt.timedelta(days=max(se.SCORE_RANGES))).replace(day=1)
+    stored = lake.scan_lake_where(spark, root, lake.SCORE_SKETCHES, lambda month: first <= month < PLAN_END)
+    return se.score_quantiles_by_range(stored, PLAN_END)
+
+
 @job
 def lagged_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.lagged_correlation(_panel(spark, tables_dir))
@@ -522,6 +535,44 @@ def load_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ld.load_totals(spark, root).drop("run_id")
 
 
+@job
+def load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all daily responses into an empty lake; account for everything they held."""
+    root = run_folder(spark, "load-report")
+    landing = tb.daily_landing(spark, tables_dir)
+    ld.load_news(spark, landing, root, None, None)
+    ld.load_market(spark, landing, tb.coin_list(spark, tables_dir), tb.currency_list(spark, tables_dir), root, None, None)
+    return report.load_report(spark, root, [ld.run_id_for(kind, None, None) for kind in (land.NEWS, land.MARKET)])
+
+
+@job
+def lake_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that a second load of the daily requests added to and removed from each day of the lake."""
+    landing = tb.daily_landing(spark, tables_dir)
+    lists = tb.coin_list(spark, tables_dir), tb.currency_list(spark, tables_dir)
+    old, new, out = (run_folder(spark, "lake-changes") for _ in range(3))
+    for root, rows in ((old, landing.where(F.col("fetched_at") < F.lit(FIRST_LOAD))), (new, landing)):
+        ld.load_news(spark, rows, root, None, None)
+        ld.load_market(spark, rows, *lists, root, None, None)
+    return difference.lake_changes(spark, old, new, [lake.ARTICLES, lake.PRICES], out)
+
+
+@job
+def rebuild_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the lake from the archived responses alone; returns its closes and mentions."""
+    root = run_folder(spark, "rebuild")
+    landing = one_archive(tb.landing(spark, tables_dir), tb.daily_landing(spark, tables_dir))
+    _rebuild_lake(spark, landing, tb.token_lists(spark, tables_dir), root)
+    return _lake_by_token_day(spark, root)
+
+
+@job
+def close_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value a daily close has had, and when the lake held it."""
+    candidates = tk.token_candidates(tb.coin_list(spark, tables_dir), tb.currency_list(spark, tables_dir))
+    return late_data.close_revisions(tb.daily_landing(spark, tables_dir), candidates, run_folder(spark, "revisions"))
+
+
 @job
 def reload_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Articles that later landings added to or removed from the lake of the scheduled requests."""
@@ -530,7 +581,7 @@ def reload_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
     roots = [run_folder(spark, "difference") for _ in range(2)]
     for root, rows in zip(roots, (first, landing), strict=True):
         ld.load_news(spark, rows, root, None, None)
-    return lake_difference(spark, *roots, lake.ARTICLES)
+    return difference.lake_difference(spark, *roots, lake.ARTICLES)
 
 
 @job
@@ -662,15 +713,15 @@ def stream_token_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 @job
-def stream_price_reactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_price_reaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream articles and ticks, and join each mention with the ticks of the hour after it."""
     from tokenpulse.schemas import ARTICLES, TICKS
 
     root, checkpoint = _stream_root(spark, "stream-reactions")
     articles = models.read_table_stream(spark, tables_dir, ARTICLES, "news_articles.parquet")
     ticks = models.read_table_stream(spark, tables_dir, TICKS, "market_ticks.parquet")
-    # The tables' rows are in no order, so any may be as late as the tables are long.
-    joined = reactions.price_reactions(articles, ticks, _tokens(spark, tables_dir), lateness="20000 days")
+    # The tables' rows are in no order, so any may be late.
+    joined = reactions.price_reactions(articles, ticks, _tokens(spark, tables_dir))
     reactions.start_reactions_stream(joined, f"{root}/reactions", checkpoint).awaitTermination()
     return reactions.read_reactions(spark, f"{root}/reactions")
 
@@ -697,6 +748,19 @@ def sentiment_divergence_daily(spark: SparkSession, tables_dir: str) -> DataFram
     return sg.sentiment_divergence_daily(_closes(spark, tables_dir), _mentions(spark, tables_dir))
 
 
+@job
+def backtest_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily returns and growth of five token groups, from the worst to the best recent news."""
+    return sg.backtest_sentiment(_closes(spark, tables_dir), _mentions(spark, tables_dir))
+
+
+@job
+def forecast_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that each token closes higher the next day, by models learned from earlier months."""
+    root = run_folder(spark, "forecast")
+    return forecast.forecast_direction(spark, _closes(spark, tables_dir), _mentions(spark, tables_dir), root)
+
+
 @job
 def positive_news_mass(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next month's mean return by number of recent positive articles."""
@@ -758,7 +822,7 @@ def watermark_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late closes and mentions that daily watermark refreshes of the daily responses leave out."""
     candidates = tk.token_candidates(tb.coin_list(spark, tables_dir), tb.currency_list(spark, tables_dir))
     root = run_folder(spark, "watermark-misses")
-    return late_data.watermark_misses(spark, tb.daily_landing(spark, tables_dir), candidates, root)
+    return late_data.watermark_misses(tb.daily_landing(spark, tables_dir), candidates, root)
 
 
 # ---------------------------------------------------------------- landed token lists

@@ -8,6 +8,8 @@ costs no more than a quiet one once the daily aggregate is built.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -243,8 +245,10 @@ def outlet_token_bias(mentions: DataFrame, min_mentions: int = MIN_OUTLET_MENTIO
 # Size parameter of the URL sketches: 2^14 registers, about 0.8% standard error once a
 # group outgrows the sketch's exact coupon list.
 URL_SKETCH_LG_K = 14
-# Size of a score sketch: a rank is off by about 1.3 % at most.
-SCORE_SKETCH_K = 200
+# Size of a score sketch: a rank is off by about 0.7 % at most.
+SCORE_SKETCH_K = 400
+# Ranges that a dashboard offers, in days.
+SCORE_RANGES = (7, 30, 90, 365)
 
 
 def mention_sketches_daily(mentions: DataFrame, lg_config_k: int = URL_SKETCH_LG_K) -> DataFrame:
@@ -329,6 +333,20 @@ def score_quantiles(sketches: DataFrame, start=None, end=None, ranks: tuple[floa
     return merged.select("token", F.kll_sketch_get_n_double("s").alias("scored"), *quantiles)
 
 
+def score_quantiles_by_range(sketches: DataFrame, end: dt.date, ranges: tuple[int, ...] = SCORE_RANGES) -> DataFrame:
+    """Approximate quantiles of each token's mention scores over the last days before ``end``.
+
+    ``sketches`` are rows of ``score_sketches_daily``. A day's sketch goes to every range holding it,
+    and all ranges are merged in one aggregation. One row per token and range with scored mentions.
+    """
+    ago = F.datediff(F.lit(end), "day")
+    recent = sketches.where((ago > 0) & (ago <= max(ranges)))
+    spread = recent.select("token", "score_sketch", F.explode(F.filter(F.lit(list(ranges)), lambda n: n >= ago)).alias("days"))
+    merged = spread.groupBy("token", "days").agg(F.kll_merge_agg_double("score_sketch").alias("s"))
+    quantiles = [F.kll_sketch_get_quantile_double("s", F.lit(q)).alias(name) for name, q in (("p10", 0.1), ("p50", 0.5), ("p90", 0.9))]
+    return merged.select("token", "days", F.kll_sketch_get_n_double("s").alias("n"), *quantiles)
+
+
 def article_label_daily(articles: DataFrame) -> DataFrame:
     """Per UTC day and overall label (NULL its own group): article rows and mean score."""
     return articles.groupBy(

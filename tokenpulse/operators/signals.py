@@ -29,7 +29,7 @@ def daily_scores(mentions: DataFrame) -> DataFrame:
     )
 
 
-def _days(first: int, last: int) -> Window:
+def days_away(first: int, last: int) -> Window:
     """A token's rows from ``first`` to ``last`` calendar days away."""
     return Window.partitionBy("token").orderBy(F.unix_date("day")).rangeBetween(first, last)
 
@@ -38,19 +38,49 @@ def _daily_closes(closes: DataFrame) -> DataFrame:
     return closes.select(F.col("symbol").alias("token"), F.col("collected_at").alias("day"), "price")
 
 
-def sentiment_divergence_daily(closes: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Token days whose 7-day mean score and 7-day price change clearly point apart."""
+def weekly_signals(closes: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Per token and day: the price, its change in 7 days and the mean score of 7 days of mentions.
+
+    Days with mentions but without a close are there too, with a null price.
+    """
     rows = _daily_closes(closes).join(daily_scores(mentions), ["token", "day"], "full")
-    week = _days(-6, 0)
+    week = days_away(-6, 0)
     score = F.try_divide(F.sum("score").over(week), F.sum("scored").over(week))
-    change = F.try_divide(F.col("price"), F.max("price").over(_days(-7, -7))) - 1
-    rows = rows.select("token", "day", score.alias("mean_score_7d"), change.alias("price_change_7d"))
+    change = F.try_divide(F.col("price"), F.max("price").over(days_away(-7, -7))) - 1
+    return rows.select("token", "day", "price", score.alias("mean_score_7d"), change.alias("price_change_7d"))
+
+
+def sentiment_divergence_daily(closes: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Token days whose 7-day mean score and 7-day price change clearly point apart."""
+    rows = weekly_signals(closes, mentions).drop("price")
     s, c = F.col("mean_score_7d"), F.col("price_change_7d")
     good_news_falling = (s > MIN_SCORE) & (c < -MIN_PRICE_CHANGE)
     bad_news_rising = (s < -MIN_SCORE) & (c > MIN_PRICE_CHANGE)
     return rows.where(good_news_falling | bad_news_rising)
 
 
+def backtest_sentiment(closes: DataFrame, mentions: DataFrame, groups: int = 5) -> DataFrame:
+    """Next-day returns of token groups formed each day from the worst to the best news of the week.
+
+    ``growth`` is what one unit would have become by holding the group's tokens since the first day;
+    a day without a next price leaves it as it is. Days are ranked one by one, and the running
+    product covers one row per day and group.
+    """
+    rows = weekly_signals(closes, mentions)
+    later = F.max("price").over(days_away(1, 1))
+    # Rounded, so that the order of a sum doesn't decide between equal means.
+    rows = rows.select("token", "day", "price", F.round("mean_score_7d", 9).alias("score"), later.alias("later"))
+    rows = rows.where("price > 0 AND score IS NOT NULL")
+    place = F.row_number().over(Window.partitionBy("day").orderBy("score", "token"))
+    size = F.count(F.lit(1)).over(Window.partitionBy("day"))
+    rows = rows.withColumn("sentiment_group", F.ceil(groups * place / size).cast("int"))
+    daily = rows.groupBy("day", "sentiment_group").agg(
+        F.count(F.lit(1)).alias("tokens"), F.avg(F.col("later") / F.col("price") - 1).alias("return_1d")
+    )
+    so_far = Window.partitionBy("sentiment_group").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.withColumn("growth", F.product(1 + F.coalesce("return_1d", F.lit(0.0))).over(so_far))
+
+
 def positive_news_mass(closes: DataFrame, mentions: DataFrame) -> DataFrame:
     """Mean return of the next 30 days by number of positive articles in the last 30.
 
@@ -73,7 +103,7 @@ def positive_news_mass(closes: DataFrame, mentions: DataFrame) -> DataFrame:
     steps = steps.groupBy("token", F.col("s.day").alias("day")).agg(F.sum("s.step").alias("step"))
     rows = _daily_closes(closes).join(steps, ["token", "day"], "full")
     past = Window.partitionBy("token").orderBy(F.unix_date("day"))
-    later = F.max("price").over(_days(RETURN_DAYS, RETURN_DAYS))
+    later = F.max("price").over(days_away(RETURN_DAYS, RETURN_DAYS))
     rows = rows.select(
         "token",
         F.coalesce(F.sum("step").over(past), F.lit(0)).alias("positive_articles"),
@@ -155,6 +185,25 @@ SELECT * FROM rows
 WHERE (mean_score_7d > 0.15 AND price_change_7d < -0.05) OR (mean_score_7d < -0.15 AND price_change_7d > 0.05)
 """
 
+BACKTEST_SENTIMENT_SQL = f"""
+WITH {MENTION_FACTS_CTE}, {CLOSES_CTE}, {_SCORED},
+rows AS (
+    SELECT c.symbol, c.collected_at AS day, l.price / c.price - 1 AS change,
+           (SELECT round(avg(s.score), 9) FROM scored s
+            WHERE s.token = c.symbol AND s.day BETWEEN c.collected_at - 6 AND c.collected_at) AS score
+    FROM closes c LEFT JOIN closes l ON l.symbol = c.symbol AND l.collected_at = c.collected_at + 1
+    WHERE c.price > 0
+),
+placed AS (
+    SELECT *, CAST(ceil(5 * row_number() OVER (PARTITION BY day ORDER BY score, symbol)
+                        / count(*) OVER (PARTITION BY day)) AS INTEGER) AS sentiment_group
+    FROM rows WHERE score IS NOT NULL
+),
+daily AS (SELECT day, sentiment_group, count(*) AS tokens, avg(change) AS return_1d FROM placed GROUP BY 1, 2)
+SELECT *, product(1 + coalesce(return_1d, 0)) OVER (PARTITION BY sentiment_group ORDER BY day) AS growth
+FROM daily
+"""
+
 POSITIVE_NEWS_MASS_SQL = f"""
 WITH {MENTION_FACTS_CTE}, {CLOSES_CTE}, {_SCORED},
 rows AS (

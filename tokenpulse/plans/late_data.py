@@ -1,4 +1,4 @@
-"""What watermark refreshes leave out because data landed late.
+"""What late data changes: what watermark refreshes leave out, and every value a close has had.
 
 A refresh at the end of each day sees every response landed by then, and each request uses its
 latest good one. So a response is *in use* from one refresh until a later landing of its request
@@ -96,8 +96,8 @@ def missed_mentions(mentions: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def missed_closes(closes: DataFrame, days: DataFrame) -> DataFrame:
-    """Closes before the mark that a refresh changes or adds.
+def close_changes(closes: DataFrame) -> DataFrame:
+    """Every change of a day's close: symbol, day, the refresh n and its ``values``, null once gone.
 
     ``closes`` has each response's last tick per symbol and day, with the refreshes
     [first, until) that use it. A day's close is looked at only where a response covering it
@@ -112,9 +112,13 @@ def missed_closes(closes: DataFrame, days: DataFrame) -> DataFrame:
     )
     values = F.when(F.col("close").isNotNull(), F.struct(*[f"close.{v}" for v in VALUES]))
     before = F.lag("values").over(Window.partitionBy(*key).orderBy("n"))
-    changed = used.withColumn("values", values).withColumn("before", before).where(
-        F.col("values").isNotNull() & ~F.col("values").eqNullSafe(F.col("before"))
-    )
+    states = used.select(*key, "n", values.alias("values")).withColumn("before", before)
+    return states.where(~F.col("values").eqNullSafe(F.col("before"))).drop("before")
+
+
+def missed_closes(closes: DataFrame, days: DataFrame) -> DataFrame:
+    """Closes before the mark that a refresh changes or adds."""
+    changed = close_changes(closes).where(F.col("values").isNotNull())
     return (
         changed.join(F.broadcast(marks(closes, "day", days)), "n")
         .where(F.col("day") < F.col("mark"))
@@ -122,25 +126,14 @@ def missed_closes(closes: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def watermark_misses(spark: SparkSession, landing: DataFrame, candidates: DataFrame, root: str) -> DataFrame:
-    """Per daily refresh, token and day: rows that a restate applies and a watermark leaves out.
+def stored(df: DataFrame, folder: str) -> DataFrame:
+    """Write a working table to a new folder and read it back."""
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
-    ``candidates`` are the tokens with their list positions. Working tables go under ``root``.
-    """
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{root}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
-
-    triaged = stored(land.triage(landing), "triage")
-    days = refreshes(triaged)
-    used = stored(in_use(triaged, days), "in_use")
-    spans = bounded_broadcast(used.drop("kind"))
-
-    feed = land.feed_articles(land.chosen_responses(landing, land.NEWS, used))
-    articles = art.load_ready(feed, keep=["response_id"])
-    mentions = token_mentions(articles, candidates, keep=["response_id"]).join(spans, "response_id")
 
+def response_closes(landing: DataFrame, candidates: DataFrame, used: DataFrame) -> DataFrame:
+    """Each used response's last tick per symbol and day, with the refreshes [first, until) that use it."""
     responses = land.chosen_responses(landing, land.MARKET, used).select(
         "response_id",
         F.col("request_key").alias("coin_id"),
@@ -150,12 +143,45 @@ def watermark_misses(spark: SparkSession, landing: DataFrame, candidates: DataFr
         *[land.series(s) for s in land.SERIES],
     )
     ticks = mkt.stamp_symbols(mkt.align_series(responses), price_coins(candidates)).where(mkt.in_range())
-    closes = (
+    return (
         ticks.groupBy("response_id", "fetched_at", "symbol", day_of(F.col("date")).alias("day"))
         .agg(F.max(mkt.close_order()).alias("c"))
         .select("response_id", "fetched_at", "symbol", "day", "c.*")
-        .join(spans, "response_id")
+        .join(bounded_broadcast(used.drop("kind")), "response_id")
     )
-    return missed_closes(stored(closes, "closes"), days).unionByName(
-        missed_mentions(stored(mentions, "mentions"), days)
+
+
+def watermark_misses(landing: DataFrame, candidates: DataFrame, root: str) -> DataFrame:
+    """Per daily refresh, token and day: rows that a restate applies and a watermark leaves out.
+
+    ``candidates`` are the tokens with their list positions. Working tables go under ``root``.
+    """
+    triaged = stored(land.triage(landing), f"{root}/triage")
+    days = refreshes(triaged)
+    used = stored(in_use(triaged, days), f"{root}/in_use")
+
+    feed = land.feed_articles(land.chosen_responses(landing, land.NEWS, used))
+    articles = art.load_ready(feed, keep=["response_id"])
+    mentions = token_mentions(articles, candidates, keep=["response_id"])
+    mentions = stored(mentions.join(bounded_broadcast(used.drop("kind")), "response_id"), f"{root}/mentions")
+    closes = stored(response_closes(landing, candidates, used), f"{root}/closes")
+    return missed_closes(closes, days).unionByName(missed_mentions(mentions, days))
+
+
+def close_revisions(landing: DataFrame, candidates: DataFrame, root: str) -> DataFrame:
+    """Every value that a daily close has had, and the refreshes between which the lake held it.
+
+    ``known_from`` is the day of the first refresh with the value, ``known_to`` that of the first one
+    without it, null while it still holds. So the closes as they were known on a day are the rows with
+    known_from up to then and known_to later or null. Working tables go under ``root``.
+    """
+    triaged = stored(land.triage(landing.where(F.col("kind") == land.MARKET)), f"{root}/triage")
+    # Refreshes follow all landings, also those without prices.
+    days = refreshes(landing)
+    used = stored(in_use(triaged, days), f"{root}/in_use")
+    closes = stored(response_closes(landing, candidates, used), f"{root}/closes")
+    changes = close_changes(closes).join(F.broadcast(days), "n")
+    until = F.lead("refresh_day").over(Window.partitionBy("symbol", "day").orderBy("n"))
+    return changes.withColumn("known_to", until).where(F.col("values").isNotNull()).select(
+        "symbol", F.col("day").alias("collected_at"), "values.*", F.col("refresh_day").alias("known_from"), "known_to"
     )

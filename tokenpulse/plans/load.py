@@ -44,6 +44,8 @@ STRICT_BATCHES = "strict_news_batches"
 TOKEN_SNAPSHOTS = "token_snapshots"
 EXTRACTION = "extraction"
 TOTALS = "load_totals"
+# Stored with each article and tick: the response it came from, null for rows from elsewhere.
+RESPONSE = T.StructField("response_id", T.LongType())
 
 
 def _as_date(value) -> dt.date:
@@ -174,9 +176,9 @@ def rebuild_articles(
     if not days:
         return
     extracts = covering_extracts(spark, _audit_path(root, NEWS_BATCHES), feed_schema, chosen, days)
-    rebuilt = art.load_ready(extracts, k).where(day_of(F.col("published_at")).isin(days))
+    rebuilt = art.load_ready(extracts, k, keep=[RESPONSE.name]).where(day_of(F.col("published_at")).isin(days))
     lake.replace_partitions(
-        spark, rebuilt, root, lake.ARTICLES, staging_folder(root, run_id), expected=days
+        spark, rebuilt, root, lake.ARTICLES, staging_folder(root, run_id), expected=days, also=(RESPONSE.name,)
     )
 
 
@@ -356,10 +358,6 @@ def rebuild_prices(
     return upsert_prices(spark, mkt.last_landed_per_key(stamped), root, staging_folder(root, run_id), days, symbols)
 
 
-# Stored with each tick: the response it came from, null for ticks from elsewhere.
-RESPONSE = T.StructField("response_id", T.LongType())
-
-
 def upsert_prices(
     spark: SparkSession, new_ticks: DataFrame, root: str, staging: str, days: list | None = None, symbols: DataFrame | None = None
 ) -> DataFrame:

@@ -11,7 +11,9 @@ from tokenpulse.operators.mentions import MENTION_FACTS_CTE
 
 
 def with_global_rank(rows: DataFrame, column: str, folder: str) -> DataFrame:
-    """Add ``rank``, one more than the number of rows with a smaller value; null for null values.
+    """Add ``rank``, one more than the number of rows with a smaller value, and ``lower_share``.
+
+    The share is that number by the number of rows with a value. Rows without a value are left out.
 
     Each value is counted once, and the distinct values are sorted by range. A value's rank then
     follows from the running count in its range and from the sizes of the ranges before, of which
@@ -23,19 +25,21 @@ def with_global_rank(rows: DataFrame, column: str, folder: str) -> DataFrame:
     values.repartitionByRange("value").withColumn("range", F.spark_partition_id()).write.parquet(folder)
     values = spark.read.parquet(folder)
     sizes = values.groupBy("range").agg(F.sum("n").alias("n")).orderBy("range").collect()
-    before = [(r["range"], total - r.n) for r, total in zip(sizes, accumulate(r.n for r in sizes), strict=True)]
+    total = sum(r.n for r in sizes)
+    before = [(r["range"], upto - r.n) for r, upto in zip(sizes, accumulate(r.n for r in sizes), strict=True)]
     ranges = spark.createDataFrame(before, "range int, before bigint")
     upto = F.sum("n").over(Window.partitionBy("range").orderBy("value"))
     ranks = values.withColumn("upto", upto).join(F.broadcast(ranges), "range")
-    ranks = ranks.select("value", (F.col("before") + F.col("upto") - F.col("n") + 1).alias("rank"))
-    return rows.join(ranks, F.col(column) == F.col("value"), "left").drop("value")
+    lower = F.col("before") + F.col("upto") - F.col("n")
+    ranks = ranks.select("value", (lower + 1).alias("rank"), (lower / F.lit(total)).alias("lower_share"))
+    return rows.join(ranks, F.col(column) == F.col("value")).drop("value")
 
 
 # Reference SQL (DuckDB, over the input tables): mentions from the most negative to the most positive.
-SCORE_RANKS_SQL = f"""
+MENTION_SCORE_RANKS_SQL = f"""
 WITH {MENTION_FACTS_CTE}
-SELECT token, published_at, url, token_sentiment_score,
-       CASE WHEN token_sentiment_score IS NOT NULL
-            THEN rank() OVER (ORDER BY token_sentiment_score NULLS LAST) END AS rank
-FROM mentions
+SELECT published_at, url, token, token_name, token_sentiment_score,
+       rank() OVER (ORDER BY token_sentiment_score) AS rank,
+       (rank() OVER (ORDER BY token_sentiment_score) - 1) / count(*) OVER () AS lower_share
+FROM mentions WHERE token_sentiment_score IS NOT NULL
 """

@@ -6,25 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenpulse.operators.mentions import token_mentions
-from tokenpulse.operators.reactions import REACTION
+from tokenpulse.operators.reactions import MENTION, REACTION
 
-#: How much later than the newest rows others may arrive. Older state is given up.
-LATENESS = "2 days"
+REACTIONS = (
+    "published_at timestamp, url string, token string, token_name string, token_sentiment_score double, "
+    "tick_at timestamp, price double"
+)
 
-REACTIONS = "token string, published_at timestamp, url string, token_sentiment_score double, date timestamp, price double"
 
+def price_reactions(articles: DataFrame, ticks: DataFrame, tokens: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Every mention with each of its token's ticks with a price after it, until an hour later.
 
-def price_reactions(articles: DataFrame, ticks: DataFrame, tokens: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Every mention with each of its token's ticks from then until an hour later.
-
-    Both sides are streams. Each keeps its rows only until the watermarks say that no partner can
-    come any more, so state is bounded by ``lateness`` and the hour, not by the streams' age.
+    Both sides are streams, and either may come first. With a ``lateness`` such as "2 days", rows
+    that far behind the newest ones are left out, and state holds no more than that time and the
+    hour. Without one every late row counts, and both sides stay in the state store for good.
     """
-    mentions = token_mentions(articles, tokens).select("token", "published_at", "url", "token_sentiment_score")
-    mentions, ticks = mentions.withWatermark("published_at", lateness), ticks.withWatermark("date", lateness)
-    within = F.col("date").between(F.col("published_at"), F.col("published_at") + F.expr(f"INTERVAL {REACTION}"))
-    joined = mentions.join(ticks, (F.col("token") == F.col("symbol")) & within)
-    return joined.select("token", "published_at", "url", "token_sentiment_score", "date", "price")
+    mentions = token_mentions(articles, tokens).select(*MENTION)
+    ticks = ticks.where("price is not null").select("symbol", F.col("date").alias("tick_at"), "price")
+    if lateness:
+        mentions, ticks = mentions.withWatermark("published_at", lateness), ticks.withWatermark("tick_at", lateness)
+    after, until = F.col("published_at"), F.col("published_at") + F.expr(f"INTERVAL {REACTION}")
+    joined = mentions.join(ticks, (F.col("token") == F.col("symbol")) & (F.col("tick_at") > after) & (F.col("tick_at") <= until))
+    return joined.select(*MENTION, "tick_at", "price")
 
 
 def start_reactions_stream(reactions: DataFrame, folder: str, checkpoint: str, available_now: bool = True):
