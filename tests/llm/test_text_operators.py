@@ -230,6 +230,45 @@ def test_license_notices(spark):
     assert 0.9 < got[2][0].coverage < 1 and rows[2][got[2][0].start :].startswith("Permission is")
 
 
+def longest_common(a: list[str], b: list[str]) -> int:
+    """Number of words in the longest word sequence that both have."""
+    above = [0] * (len(b) + 1)
+    for x in a:
+        row = [0]
+        for k, y in enumerate(b):
+            row.append(above[k] + 1 if x == y else max(row[k], above[k + 1]))
+        above = row
+    return above[-1]
+
+
+def test_licenses_against_plain_comparison(spark):
+    pick = random.Random(11)
+    # Made-up notices and texts; fillers share no word with the notices.
+    notices = {name: [f"{name}{pick.randrange(90)}" for _ in range(60)] for name in ("aa", "bb", "cc")}
+    filler = lambda n: [f"zz{pick.randrange(500)}" for _ in range(n)]
+    docs, want = {}, {}
+    for doc in range(60):
+        words, want[doc] = filler(pick.randint(0, 80)), []
+        for _ in range(pick.randint(0, 5)):
+            name = pick.choice(list(notices))
+            part = list(notices[name])
+            for _ in range(pick.choice([0, 0, 1, 3, 5])):
+                part[pick.randrange(1, 59)] = filler(1)[0]
+            counts = {other: longest_common(text, part) / len(text) for other, text in notices.items()}
+            assert max(counts, key=counts.get) == name
+            start = len(" ".join([*words, ""]))
+            words += part
+            want[doc].append((name, round(counts[name], 9), start, len(" ".join(words))))
+            words += filler(pick.randint(60, 90))
+        docs[doc] = " ".join(words)
+    # One text repeats a notice thousands of times.
+    docs[60] = " ".join([*notices["aa"], *filler(30)] * 3000)
+    rows = license_scan.scan_licenses(spark.createDataFrame(list(docs.items()), SCHEMA), {k: (" ".join(v),) for k, v in notices.items()})
+    got = {r.doc_id: [(m.license, round(m.coverage, 9), m.start, m.end) for m in r.licenses] for r in rows.collect()}
+    assert [m[:2] for m in got.pop(60)] == [("aa", 1.0)] * 3000
+    assert got == want
+
+
 def test_whole_licenses_and_their_parts(spark):
     mit, bsd = license_scan.NOTICES["MIT"][1], license_scan.NOTICES["BSD-3-Clause"][0]
     opening, _, later = mit.partition("conditions:")

@@ -334,16 +334,21 @@ def _find(index: Index, words: list[int], hits: list[tuple[int, int]]) -> list[t
     found = [chain for notice, group in parts.items() for chain in _chains(index, notice, group)]
     # Where notices overlap, the one with more matched words stands, then the more complete one. A
     # part that several licences share can't tell them apart, so it stands for each of them.
-    kept: list[tuple[int, float, int, int]] = []
+    # So spans kept are equal or apart, and only the last one that starts by a new one's end can touch it.
+    starts: list[int] = []
+    kept: dict[int, list[tuple[int, float, int, int]]] = {}
     for n, coverage, notice, first, end in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[3])):
-        over = [k for k in kept if first <= k[3] and end >= k[2]]
+        near = bisect_right(starts, end) - 1
+        over = kept[starts[near]] if near >= 0 and kept[starts[near]][0][3] >= first else []
         shared = all(
             k[1] < LEAST_COVERAGE and k[2:] == (first, end) and round(k[1] * index.sizes[k[0]]) == n and index.names[k[0]] != index.names[notice]
             for k in over
         )
         if shared:
-            kept.append((notice, coverage, first, end))
-    return sorted(kept, key=lambda f: f[2])
+            if not over:
+                starts.insert(near + 1, first)
+            kept.setdefault(first, []).append((notice, coverage, first, end))
+    return [f for first in starts for f in kept[first]]
 
 
 def scan_licenses(docs: DataFrame, notices: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
