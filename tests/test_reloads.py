@@ -219,6 +219,11 @@ BODIES = {
     "[]": "missing_field",
     '"feed"': "missing_field",
     '{"feed": {}}': "missing_field",
+    '{"feed": []}]': "malformed",
+    '{"feed": []}]} x': "malformed",
+    '{"feed": []}, {"feed": []}': "malformed",
+    '{"feed": [{"url": {"a": 1}}, 3]}': None,
+    '{"feed": [], "feed": 3}': "missing_field",
 }
 
 

@@ -66,6 +66,9 @@ BODY = T.StructType(
     ]
 )
 
+# As much of a body as shows which of its fields are arrays; articles are passed over.
+BODY_OUTLINE = T.StructType([T.StructField("feed", T.ArrayType(T.StructType([T.StructField("url", S)]))), *BODY.fields[1:]])
+
 # The same fields as raw JSON text, used to tell an absent field from a mistyped one.
 BODY_TEXT = T.StructType(
     [

@@ -14,12 +14,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tokenpulse.functions.joins import rows_with_ids
 from tokenpulse.functions.numbers import decimal_text_to_double
 from tokenpulse.functions.sqltext import decimal_sql as _num
 from tokenpulse.functions.sqltext import utc_midnight
-from tokenpulse.schemas import BODY, BODY_TEXT, CORRUPT, FEED_ARTICLE
+from tokenpulse.schemas import BODY, BODY_OUTLINE, BODY_TEXT, CORRUPT, FEED_ARTICLE
 
 # Strict JSON: the parser would by default also take single quotes and NaN.
 JSON_OPTIONS = {
@@ -29,6 +30,9 @@ JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
 }
 
+# Marks the end of a body while it is parsed.
+END = "end_of_response_body"
+
 REQUEST = ["kind", "request_key", "start_date", "end_date"]
 
 NEWS = "news"
@@ -42,11 +46,6 @@ MALFORMED = "malformed"
 MISSING_FIELD = "missing_field"
 
 
-def parse_body(body: Column) -> Column:
-    """Typed parse of a response body (news feed and market series fields)."""
-    return F.from_json(body, BODY, JSON_OPTIONS)
-
-
 def is_json_value(body: Column) -> Column:
     """True when the text is exactly one complete JSON value of any type.
 
@@ -75,13 +74,36 @@ def _field_is_array(parsed: Column, clean: Column, body: Column, field: str) ->
     )
 
 
-def _with_parsed(landing: DataFrame) -> DataFrame:
-    """Add the parsed body as ``parsed``.
+def _once(value: Column) -> Column:
+    """A value worked out once a row.
+
+    Exploding an array of one keeps the optimiser from copying an expensive expression into
+    every filter and column that reads it.
+    """
+    return F.explode(F.array(value))
+
 
-    Exploding an array of one keeps the optimiser from copying the parse into every filter
-    and column that reads it.
+def _with_parsed(landing: DataFrame, schema: T.StructType = BODY) -> DataFrame:
+    """Add the parsed body as ``parsed``, and ``whole``: it is one complete JSON object with well-typed fields.
+
+    The body is parsed as the first element of an array that a marker ends. The parser only
+    reaches the marker as the second element if the body is exactly one value, so one parse
+    tells both what the body holds and that nothing follows it. Other bodies, which are rare,
+    are parsed again as they are.
     """
-    return landing.select("*", F.explode(F.array(parse_body(F.col("body")))).alias("parsed"))
+    fields = [f for f in schema if f.name != CORRUPT]
+    elements = T.ArrayType(T.StructType([*fields, T.StructField(END, T.BooleanType())]))
+    marked = F.from_json(
+        F.concat(F.lit('{"response":['), F.col("body"), F.lit(f',{{"{END}":true}}]}}')),
+        T.StructType([T.StructField("response", elements), T.StructField(CORRUPT, T.StringType())]),
+        JSON_OPTIONS,
+    )
+    found, first, last = F.col("marked.response"), F.get("marked.response", F.lit(0)), F.get("marked.response", F.lit(1))
+    whole = F.col(f"marked.{CORRUPT}").isNull() & (F.size(found) == 2) & first.isNotNull() & last[END]
+    values = F.struct(*(first[f.name].alias(f.name) for f in fields), F.lit(None).cast("string").alias(CORRUPT))
+    parsed = F.when(F.col("whole"), values).otherwise(F.from_json(F.col("body"), schema, JSON_OPTIONS))
+    rows = landing.select("*", _once(marked).alias("marked")).withColumn("whole", F.coalesce(whole, F.lit(False)))
+    return rows.select(*landing.columns, "whole", _once(parsed).alias("parsed"))
 
 
 def series(name: str) -> Column:
@@ -89,7 +111,7 @@ def series(name: str) -> Column:
     return F.transform(F.col(f"parsed.{name}"), lambda p: F.transform(p, decimal_text_to_double)).alias(name)
 
 
-def with_triage(landing: DataFrame) -> DataFrame:
+def with_triage(landing: DataFrame, schema: T.StructType = BODY) -> DataFrame:
     """Add ``verdict`` and ``reason`` to landing rows (body kept, parsed as ``parsed``).
 
     Reasons, in order: ``http_status`` (status is not 200), ``malformed`` (NULL body or not
@@ -99,7 +121,7 @@ def with_triage(landing: DataFrame) -> DataFrame:
     parsed = F.col("parsed")
     body = F.col("body")
     clean = parsed.isNotNull() & parsed[CORRUPT].isNull()
-    valid = body.isNotNull() & is_json_value(body)
+    valid = F.col("whole") | (body.isNotNull() & is_json_value(body))
     has_fields = F.when(
         F.col("kind") == NEWS, _field_is_array(parsed, clean, body, "feed")
     ).otherwise(
@@ -113,15 +135,16 @@ def with_triage(landing: DataFrame) -> DataFrame:
         .when(~has_fields, F.lit(MISSING_FIELD))
     )
     return (
-        _with_parsed(landing)
+        _with_parsed(landing, schema)
         .withColumn("reason", reason)
         .withColumn("verdict", F.when(F.col("reason").isNull(), ACCEPTED).otherwise(REJECTED))
+        .drop("whole")
     )
 
 
 def triage(landing: DataFrame) -> DataFrame:
     """One row per landing row without its body: ids, request, fetched_at, verdict, reason."""
-    return with_triage(landing).select(
+    return with_triage(landing, BODY_OUTLINE).select(
         "response_id", *REQUEST, "fetched_at", "status", "verdict", "reason"
     )
 
@@ -179,7 +202,7 @@ def chosen_responses(landing: DataFrame, kind: str, chosen_ids: DataFrame) -> Da
     ``chosen_ids`` is the response_id column of ``latest_good_responses``; it joins before
     the body is parsed so that superseded payloads are never decoded twice.
     """
-    return _with_parsed(rows_with_ids(landing.where(F.col("kind") == kind), chosen_ids, "response_id"))
+    return _with_parsed(rows_with_ids(landing.where(F.col("kind") == kind), chosen_ids, "response_id")).drop("whole")
 
 
 def feed_articles(responses: DataFrame) -> DataFrame:
