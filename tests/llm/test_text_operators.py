@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tokenpulse.llm import decontamination, license_scan, near_duplicates, quality_rules, repeated_passages, storage
 from tokenpulse.llm.components import components
+from tokenpulse.llm.skew import join_summary
 from tokenpulse.llm.words import read_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -100,13 +101,22 @@ def groups(rows):
     return {k: (len(sets[k]), find(k)) for k in rows}
 
 
-@pytest.mark.parametrize("group_docs", [2000, 5])
-def test_near_duplicates(corpus, group_docs):
+@pytest.mark.parametrize(("group_docs", "group_shingles"), [(2000, 1_000_000), (5, 1_000_000), (2000, 200)])
+def test_near_duplicates(corpus, group_docs, group_shingles):
     rows, docs = corpus
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs, group_docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs, group_docs, group_shingles).collect()}
     assert got == groups(rows)
 
 
+@pytest.mark.parametrize("max_rows", [100, 1])
+def test_frequent_keys_join_like_others(spark, max_rows):
+    rows = spark.createDataFrame([(k % 3 if k % 2 else 0, k) for k in range(40)] + [(None, 40), (9, 41)], "key int, row int")
+    summary = rows.where("key is not null").groupBy("key").count().where("count > 1").withColumnRenamed("count", "times")
+    plain = sorted(map(tuple, rows.join(summary, ["key"]).collect()))
+    assert sorted(map(tuple, join_summary(rows, summary, ["key"], max_rows, frequent=10).collect())) == plain
+    assert len({key for key, *_ in plain}) == 3
+
+
 def test_one_of_each_group_stays(corpus):
     rows, docs = corpus
     kept = near_duplicates.keep_one(docs)

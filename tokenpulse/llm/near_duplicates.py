@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tokenpulse.functions.joins import bounded_broadcast
 from tokenpulse.llm.components import components
+from tokenpulse.llm.skew import join_summary
 from tokenpulse.llm.storage import stored
 from tokenpulse.llm.words import chunks, mix, read_words
 from tokenpulse.llm.worker import release
@@ -47,6 +48,8 @@ COUNT_BLOCK = 2_000_000
 BUCKET_CELLS = 1_000_000
 #: Documents compared with each other in one group; larger groups are split.
 GROUP_DOCS = 2000
+#: Shingles compared with each other in one group, so that long documents are in smaller groups.
+GROUP_SHINGLES = 1_000_000
 #: Members of groups that are sent to every task; more are joined by a shuffle of the texts.
 BROADCAST_ROWS = 1_000_000
 #: Texts of one part of a batch, as the number of a text takes 12 bits beside its shingles' 52.
@@ -288,10 +291,10 @@ def _compare(table: pa.Table) -> pa.Table:
 def _links(docs: DataFrame, members: DataFrame) -> DataFrame:
     """Compare the documents of each (leader, part)."""
     spark = docs.sparkSession
-    n = members.count()
-    buckets = n // GROUP_DOCS + spark.sparkContext.defaultParallelism * 4
+    total = members.agg(F.count("*").alias("docs"), F.coalesce(F.sum("n"), F.lit(0)).alias("shingles")).first()
+    buckets = max(total.docs // GROUP_DOCS, total.shingles // GROUP_SHINGLES) + spark.sparkContext.defaultParallelism * 4
     # Texts stay where they are while the list of members is small enough to send everywhere.
-    rows = docs.join(bounded_broadcast(members, BROADCAST_ROWS), "doc_id").withColumn("bucket", F.pmod(F.xxhash64("leader", "part"), F.lit(buckets)))
+    rows = docs.join(bounded_broadcast(members.drop("n"), BROADCAST_ROWS), "doc_id").withColumn("bucket", F.pmod(F.xxhash64("leader", "part"), F.lit(buckets)))
     return rows.groupBy("bucket").applyInArrow(_compare, "leader bigint, a bigint, b bigint")
 
 
@@ -300,37 +303,44 @@ def _numbers(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
-def _all_links(docs: DataFrame, pairs: DataFrame, folder: str, group_docs: int) -> DataFrame:
+def _groups(group_docs: int, group_shingles: int) -> Column:
+    """Into how many groups documents are split, by their number and their shingles."""
+    return F.greatest(F.ceil(F.count("*") / group_docs), F.ceil(F.sum("n") / group_shingles), F.lit(1)).cast("bigint")
+
+
+def _all_links(docs: DataFrame, pairs: DataFrame, folder: str, group_docs: int, group_shingles: int) -> DataFrame:
     """Links between documents that meet at a leader, whatever the number of those.
 
-    A group above ``group_docs`` is split into parts that each hold the leader. Links across parts
+    A group above ``group_docs`` or ``group_shingles`` is split into parts that each hold the leader. Links across parts
     matter only for documents that their own part doesn't connect with the leader. Those are dealt
     into blocks, and each block is compared with each part.
     """
-    sizes = pairs.groupBy("leader").agg(F.count("*").alias("n"))
-    sizes = sizes.select("leader", F.ceil(F.col("n") / group_docs).cast("bigint").alias("parts"))
+    # A leader is about as long as the documents like it.
+    typical = F.avg("n").cast("bigint").alias("typical")
+    sizes = pairs.groupBy("leader").agg(_groups(group_docs, group_shingles).alias("parts"), typical)
     hashed = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
     split = (F.col("parts") > 1).alias("split")
-    leaders = sizes.select(F.col("leader").alias("doc_id"), "leader", _numbers("parts").alias("part"), split)
-    members = pairs.join(sizes, "leader").select("doc_id", "leader", hashed.alias("part"), split).unionByName(leaders)
+    leaders = sizes.select(F.col("leader").alias("doc_id"), "leader", _numbers("parts").alias("part"), split, F.col("typical").alias("n"))
+    members = pairs.join(sizes, "leader").select("doc_id", "leader", hashed.alias("part"), split, "n").unionByName(leaders)
     members = stored(members, f"{folder}/members")
     found = stored(_links(docs, members), f"{folder}/links")
     links = found.where("b is not null").select("a", "b")
     apart = found.where("b is null").select("leader", F.col("a").alias("doc_id")).distinct()
     if not apart.isEmpty():
-        blocks = apart.groupBy("leader").agg(F.ceil(F.count("*") / group_docs).cast("bigint").alias("blocks"))
+        apart = apart.join(members.where("split").select("leader", "doc_id", "n"), ["leader", "doc_id"])
+        blocks = apart.groupBy("leader").agg(_groups(group_docs, group_shingles).alias("blocks"))
         parts = members.where("split").groupBy("leader").agg((F.max("part") + 1).alias("parts"))
         grid = blocks.join(parts, "leader")
         number = F.col("part") * F.col("blocks") + F.col("block")
         ours = members.where("split").join(grid, "leader").withColumn("block", _numbers("blocks"))
         theirs = apart.join(grid, "leader").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))).withColumn("part", _numbers("parts"))
-        both = [x.select("doc_id", "leader", number.alias("part"), F.lit(False).alias("split")) for x in (ours, theirs)]
+        both = [x.select("doc_id", "leader", number.alias("part"), F.lit(False).alias("split"), "n") for x in (ours, theirs)]
         more = stored(both[0].union(both[1]).distinct(), f"{folder}/apart")
         links = links.union(_links(docs, more).select("a", "b"))
     return links
 
 
-def near_duplicates(docs: DataFrame, group_docs: int = GROUP_DOCS) -> DataFrame:
+def near_duplicates(docs: DataFrame, group_docs: int = GROUP_DOCS, group_shingles: int = GROUP_SHINGLES) -> DataFrame:
     """Per document: the size of its shingle set and the smallest id that links lead to.
 
     ``docs`` holds ``doc_id`` and ``text``; other columns are ignored. Texts without words are linked
@@ -349,7 +359,7 @@ def near_duplicates(docs: DataFrame, group_docs: int = GROUP_DOCS) -> DataFrame:
     common[[r.x for r in often.select("x").collect()]] = True  # at most one entry for each slot of the table
 
     copies = own.where("n > 0").groupBy("n", "x", "y").agg(F.min("doc_id").alias("first"), F.count("*").alias("times")).where("times > 1")
-    copies = own.join(copies, ["n", "x", "y"]).where("doc_id > first").select("doc_id", "first")
+    copies = join_summary(own, stored(copies, f"{folder}/copied"), ["n", "x", "y"]).where("doc_id > first").select("doc_id", "first")
     copies = stored(copies, f"{folder}/copies")
 
     buckets = total.shingles // (3 * BUCKET_CELLS) + spark.sparkContext.defaultParallelism * 4
@@ -359,9 +369,10 @@ def near_duplicates(docs: DataFrame, group_docs: int = GROUP_DOCS) -> DataFrame:
     for end in ("leader", "doc_id"):
         first = copies.select(F.col("doc_id").alias(end), "first")
         pairs = pairs.join(first, end, "left").withColumn(end, F.coalesce("first", end)).drop("first")
-    pairs = stored(pairs.where("leader <> doc_id").distinct(), f"{folder}/pairs")
+    sizes = own.groupBy("doc_id").agg(F.max("n").alias("n"))
+    pairs = stored(pairs.where("leader <> doc_id").distinct().join(sizes, "doc_id"), f"{folder}/pairs")
 
-    links = _all_links(docs, pairs, folder, group_docs)
+    links = _all_links(docs, pairs, folder, group_docs, group_shingles)
     found = components(links.union(copies))
     return (
         own.join(found, own.doc_id == found.node, "left")

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenpulse.llm import storage
+from tokenpulse.llm.skew import join_summary
 
 #: Payloads below this many bytes are stored as they come, even if repeated.
 LEAST_SHARED_BYTES = 1000
@@ -76,13 +77,18 @@ def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     return f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n"
 
 
-def revisits(pages: DataFrame) -> DataFrame:
-    """Payloads that another page stores: ``page_id``, ``digest`` and ``refers_to``."""
+def revisits(pages: DataFrame, uri: str) -> DataFrame:
+    """Payloads that another page stores: ``page_id``, ``digest`` and ``refers_to``.
+
+    Digests are stored below ``uri``, so that each payload is hashed once.
+    """
     payload = F.coalesce("html", F.lit(""))
     long = pages.where(F.octet_length(payload) >= LEAST_SHARED_BYTES).select("page_id", F.sha1(payload.cast("binary")).alias("digest"))
+    long = storage.stored(long, f"{uri}/digests")
     # Most payloads are unique and need no join.
-    shared = long.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return long.join(shared, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
+    shared = long.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("times")).where("times > 1")
+    found = join_summary(long, storage.stored(shared, f"{uri}/shared"), ["digest"])
+    return found.where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, uri: str, file_bytes: int = FILE_BYTES, date: str = DATE) -> DataFrame:
@@ -121,8 +127,7 @@ def write_archives(pages: DataFrame, uri: str, file_bytes: int = FILE_BYTES, dat
             yield pa.RecordBatch.from_pylist(files)
 
     spark = pages.sparkSession
-    revisits(pages).write.parquet(f"{uri}/revisits")
-    found = spark.read.schema("page_id bigint, digest string, refers_to bigint").parquet(f"{uri}/revisits")
+    found = storage.stored(revisits(pages, uri), f"{uri}/revisits")
     # A page's reference travels beside it in the same sort, which spares a join of payloads.
     rows = pages.select("page_id", "url", "html", F.lit(None).cast("bigint").alias("refers_to")).unionByName(
         found, allowMissingColumns=True
