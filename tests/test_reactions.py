@@ -92,6 +92,25 @@ def test_reactions_survive_a_restart(spark):
     assert found == [("a", 1.0), ("a", 3.0), ("b", 4.0), ("late", 2.0)]
 
 
+def test_a_busy_token_is_compared_hour_by_hour(spark):
+    root, n = run_folder(spark, "reactions"), 15_000
+    tokens = spark.createDataFrame([("aaa", "AAA", "Aaa")], schemas.TOKENS)
+    # A mention and a tick every full hour: the tick an hour later counts, that of the same second doesn't.
+    times = spark.range(n).selectExpr("timestamp_seconds((id - 5000) * 3600) AS at")
+    news = articles(spark, (at(0), "a")).drop("published_at").crossJoin(times.withColumnRenamed("at", "published_at"))
+    prices = ticks(spark, ("AAA", at(0), 1.0)).drop("date").crossJoin(times.withColumnRenamed("at", "date"))
+    news.select(*schemas.ARTICLES.fieldNames()).write.parquet(f"{root}/news")
+    prices.select(*schemas.TICKS.fieldNames()).write.parquet(f"{root}/ticks")
+    streams = [models.read_table_stream(spark, f"{root}/{name}", schema) for name, schema in (("news", schemas.ARTICLES), ("ticks", schemas.TICKS))]
+    query = reactions.start_reactions_stream(reactions.price_reactions(*streams, tokens), f"{root}/out", f"{root}/checkpoint")
+    try:
+        assert query.awaitTermination(60), "comparing every mention with every tick takes minutes"
+    finally:
+        query.stop()
+    found = reactions.read_reactions(spark, f"{root}/out")
+    assert found.count() == found.where("tick_at = published_at + INTERVAL 1 HOUR").select("tick_at").distinct().count() == n - 1
+
+
 def test_ranges_are_answered_within_their_error(spark):
     end, ranges = dt.date(2024, 3, 1), (7, 30)
     rows = spark.range(6000).selectExpr(
